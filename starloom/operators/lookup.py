@@ -1,0 +1,32 @@
+"""Joins of many rows to a table with few rows per key, such as sales to their dimensions."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+    """Join on equally named columns in such a way that Spark can always split a hot key.
+
+    No broadcast is forced: Spark broadcasts ``table`` while its size is under the session's
+    threshold, and shuffles beyond it. In a shuffle, adaptive execution cuts an oversized partition
+    of ``rows`` into pieces, but only if both sides come straight from a shuffle and no later step
+    relies on the join's partitioning. A de-duplicated dimension breaks the first condition, and
+    grouping by the key afterwards breaks the second. Joining on the key's hash as well restores
+    both, as no neighbouring step is partitioned that way.
+
+    ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    key_hash = F.hash(*keys)
+    left, right = rows.withColumn("_key_hash", key_hash), table.withColumn("_key_hash", key_hash)
+    return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
+
+
+def mark_known(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
+    """Add a flag that says whether a row's values occur in ``keys``, a table of different keys."""
+    marked = lookup(rows, keys.withColumn(name, F.lit(True)), keys.columns)
+    return marked.withColumn(name, F.col(name).isNotNull())
