@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -10,12 +11,22 @@ from pyspark.sql import functions as F
 
 def instant(moment: datetime | None) -> Column:
     """A wall-clock literal. ``F.lit`` would read the value in the machine's zone and could shift it."""
-    return F.lit(moment.isoformat(sep=" ") if moment else None).cast("timestamp_ntz")
+    return F.expr(_literal(moment))
+
+
+def instants(moments: Sequence[datetime]) -> Column:
+    """An array of wall-clock literals."""
+    return F.expr(f"CAST(array({', '.join(map(_literal, moments))}) AS array<timestamp_ntz>)")
+
+
+def month_start(time: Column | str) -> Column:
+    """The first day of the month. Grouping by it, and labelling the groups, spares formatting every row."""
+    return F.trunc(F.to_date(time), "month")
 
 
 def month_label(time: Column | str) -> Column:
     """The month as ``yyyy-MM``."""
-    return F.date_format(F.trunc(F.to_date(time), "month"), "yyyy-MM")
+    return F.date_format(month_start(time), "yyyy-MM")
 
 
 def month_number(time: Column | str) -> Column:
@@ -26,3 +37,12 @@ def month_number(time: Column | str) -> Column:
 def days_between(earlier: Column | str, later: Column | str) -> Column:
     """Calendar days from one time's date to another's."""
     return F.datediff(F.to_date(later), F.to_date(earlier))
+
+
+def microseconds(time: str) -> Column:
+    """A time column as the microseconds since 1970 on the same wall clock."""
+    return F.expr(f"({time} - TIMESTAMP_NTZ '1970-01-01 00:00:00') div INTERVAL '0.000001' SECOND")
+
+
+def _literal(moment: datetime | None) -> str:
+    return f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'" if moment else "CAST(NULL AS timestamp_ntz)"

@@ -9,6 +9,7 @@ from pyspark.sql.types import (
     BooleanType,
     DataType,
     DecimalType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -17,6 +18,7 @@ from pyspark.sql.types import (
 )
 
 INTEGER = LongType()
+ORDINAL = IntegerType()
 TEXT = StringType()
 TIME = TimestampNTZType()
 FLAG = BooleanType()
@@ -65,6 +67,16 @@ class Entity:
         """The level above a dimension in its hierarchy."""
         return self.links[0] if self.links and not self.is_fact else None
 
+    @property
+    def link_ids(self) -> list[str]:
+        """The source columns that name members of other entities."""
+        return [link.id_column for link in self.links]
+
+    @property
+    def link_keys(self) -> list[str]:
+        """The target columns that point to versions of other entities."""
+        return [link.key_column for link in self.links]
+
     @property
     def values(self) -> list[str]:
         """All source columns but the primary key."""
@@ -134,10 +146,11 @@ ENTITY_BY_NAME = {entity.name: entity for entity in ENTITIES}
 MONTH_STORE = "month_store"
 TARGETS = (*ENTITY_BY_NAME, MONTH_STORE)
 
+VALIDITY = {"start_date": TIME, "close_date": TIME, "active_flag": FLAG}
 FACT_SCHEMA = schema_of(
     id_sk=INTEGER,
     source_id=INTEGER,
-    **{link.key_column: INTEGER for link in SALES.links},
+    **dict.fromkeys(SALES.link_keys, INTEGER),
     **SALE_MEASURES,
     load_date=TIME,
 )
@@ -151,20 +164,23 @@ def version_schema(dimension: Entity) -> StructType:
     return schema_of(
         id_sk=INTEGER,
         source_id=INTEGER,
-        **{link.key_column: INTEGER for link in dimension.links},
+        **dict.fromkeys(dimension.link_keys, INTEGER),
         **dict.fromkeys(dimension.texts, TEXT),
-        start_date=TIME,
-        close_date=TIME,
-        active_flag=FLAG,
+        **VALIDITY,
     )
 
 
 def dimension_schema(dimension: Entity) -> StructType:
     """A stored dimension: each version with the run and parent it began with, which overwrites leave alone."""
-    origin = schema_of(created_ts=TIME, created_parent_sk=INTEGER)
+    origin = schema_of(created_ts=TIME, created_parent_sk=INTEGER) if dimension.parent else schema_of(created_ts=TIME)
     return StructType([*version_schema(dimension), *origin])
 
 
+def source_of(target: str) -> Entity:
+    """The entity whose extract feeds a target."""
+    return SALES if target == MONTH_STORE else ENTITY_BY_NAME[target]
+
+
 def targets_read_by(target: str) -> list[str]:
     """The targets whose keys a target stores, and that a run must therefore load first."""
     links = (STORE,) if target == MONTH_STORE else ENTITY_BY_NAME[target].links

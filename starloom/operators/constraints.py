@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.model import Entity
-from starloom.operators.lookup import lookup
+from starloom.operators.joins import lookup
 
 
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
@@ -23,8 +23,17 @@ def orphans(rows: DataFrame, parents: DataFrame, on: Sequence[str]) -> DataFrame
 
 
 def overlong_texts(rows: DataFrame, entity: Entity) -> DataFrame:
-    """One row per text that exceeds its declared width, as ``column_name`` and ``char_count`` in place of the texts."""
+    """One row per text that exceeds its declared width, with ``column_name`` and ``char_count`` for the texts."""
     lengths = rows.withColumns({text: F.length(text) for text in entity.texts})
-    suspects = lengths.where(" OR ".join(f"{text} > {entity.max_chars}" for text in entity.texts))
     others = [name for name in rows.columns if name not in entity.texts]
-    return suspects.unpivot(others, entity.texts, "column_name", "char_count").where(f"char_count > {entity.max_chars}")
+    return lengths.unpivot(others, entity.texts, "column_name", "char_count").where(f"char_count > {entity.max_chars}")
+
+
+def constraint_findings(rows: DataFrame, entity: Entity) -> DataFrame:
+    """An extract's repeated ids and over-long texts; ``extent`` is the number of rows or characters."""
+    findings = repeated_keys(rows, "id").selectExpr(
+        "'repeated_id' AS problem", "id", "'id' AS column_name", "row_count AS extent"
+    )
+    if not entity.texts:
+        return findings
+    return findings.union(overlong_texts(rows, entity).selectExpr("'too_long'", "id", "column_name", "char_count"))

@@ -2,16 +2,16 @@
 
 Each active version meets its member's extract row, and the first rule that applies decides:
 
-=============  ==============================  ==================================================
-``close``      the member is gone              the version is closed
-``overwrite``  a text changed                  texts, parent and start date are replaced in place
-``version``    the parent's version changed    the version is closed, and a successor opens
-``keep``       anything else                   nothing happens
-=============  ==============================  ==================================================
-
-A change from or to null is no change. Members left without an active version get a new one, so a
-returning member starts afresh. Parents are compared by version key, not by id; a parent's new
-version therefore passes down the hierarchy when parents are merged first.
+=============  ================================  ==================================================
+``open``       the member has no active version  it gets one; a returning member starts afresh
+``close``      the member is gone                the version is closed
+``overwrite``  a text changed                    texts, parent and start date are replaced in place
+``version``    the parent's version changed      the version is closed, and a successor opens
+``keep``       anything else                     nothing happens
+=============  ================================  ==================================================
+
+A change from or to null is no change. Parents are compared by version key, not by id; a parent's
+new version therefore passes down the hierarchy when parents are merged first.
 """
 
 from __future__ import annotations
@@ -21,10 +21,12 @@ from pyspark.sql import functions as F
 
 from starloom.functions.compare import changed
 from starloom.model import Entity
+from starloom.operators.joins import lookup
 from starloom.operators.keys import with_new_keys
-from starloom.operators.lookup import lookup
 from starloom.operators.rows import latest_rows
 
+_CLOSING = "action IN ('close', 'version')"
+
 
 def version_keys(active: DataFrame, dimension: Entity) -> DataFrame:
     """Map ids to version keys, under the names that other tables use; ``active`` has one row per id."""
@@ -38,60 +40,84 @@ def newest_active_keys(versions: DataFrame, dimension: Entity) -> DataFrame:
 
 
 def resolve_members(extract: DataFrame, dimension: Entity, parent_keys: DataFrame | None = None) -> DataFrame:
-    """One row per extracted ``source_id``, with its texts and the key of its parent's active version."""
-    members = latest_rows(extract, ["id"])
+    """One row per extracted ``source_id``; the struct ``new`` holds its texts and its parent's active key."""
     if dimension.parent:
-        members = lookup(members, parent_keys, dimension.parent.id_column)
-    return members.selectExpr("id AS source_id", *_attributes(dimension))
+        extract = lookup(extract, parent_keys, dimension.parent.id_column)
+    # Choosing each id's row after the lookup leaves the members partitioned by id, as the merge needs them.
+    members = extract.selectExpr("id AS source_id", "row_id", f"struct({', '.join(_attributes(dimension))}) AS new")
+    return latest_rows(members, ["source_id"]).drop("row_id")
 
 
 def judge_versions(active: DataFrame, members: DataFrame, dimension: Entity) -> DataFrame:
-    """Each active version as struct ``old``, its member as struct ``new``, and the ``action`` due."""
-    stored = active.selectExpr("source_id", "struct(*) AS old")
-    extracted = members.selectExpr("source_id", f"struct({', '.join(_attributes(dimension))}) AS new")
-    action = (
-        F.when(F.isnull("new"), "close")
-        .when(changed("old", "new", dimension.texts), "overwrite")
-        .when(changed("old", "new", [link.key_column for link in dimension.links]), "version")
-        .otherwise("keep")
-    )
-    return lookup(stored, extracted, "source_id").withColumn("action", action)
+    """Each active version as struct ``old``, beside its member and the ``action`` due, however many an id has."""
+    return _with_action(lookup(_packed(active), members, "source_id"), dimension)
 
 
 def merge_members(active: DataFrame, members: DataFrame, dimension: Entity, now: Column, after: Column) -> DataFrame:
     """What becomes of the active versions, together with the versions that the run opens.
 
     Args:
-        active: The active versions; several of one id are judged separately. Closed history takes
-            no part in a merge and is not returned.
+        active: The active versions, one per id. Closed history takes no part in a merge.
         members: The result of ``resolve_members``.
         dimension: The entity being merged.
         now: The run's clock, at which versions close and their successors start.
         after: The greatest key in the whole dimension.
     """
-    judged = judge_versions(active, members, dimension).withColumn("now", now)
-    closing = "action IN ('close', 'version')"
+    judged = _with_action(_packed(active).join(members, "source_id", "full"), dimension)
+    revised = _revised(judged.where("old IS NOT NULL"), dimension, now)
+    opened = _opened(judged.where("new IS NOT NULL AND action IN ('open', 'version')"), dimension, now, after)
+    return revised.union(opened.selectExpr(*active.columns))
+
+
+def merge_into_damaged(active: DataFrame, members: DataFrame, dimension: Entity, now: Column, after: Column) -> DataFrame:
+    """``merge_members`` for a table in which an id may have several active versions.
+
+    Each is judged separately, and the member gets a new version only if none of them stays active.
+    """
+    judged = judge_versions(active, members, dimension)
+    staying = judged.where(f"NOT {_CLOSING}").select("source_id").distinct()
+    opened = _opened(members.join(staying, "source_id", "anti"), dimension, now, after)
+    return _revised(judged, dimension, now).union(opened.selectExpr(*active.columns))
+
+
+def _attributes(dimension: Entity) -> list[str]:
+    return [*dimension.link_keys, *dimension.texts]
+
+
+def _packed(active: DataFrame) -> DataFrame:
+    return active.selectExpr("source_id", "struct(*) AS old")
+
+
+def _with_action(paired: DataFrame, dimension: Entity) -> DataFrame:
+    action = (
+        F.when(F.isnull("old"), "open")
+        .when(F.isnull("new"), "close")
+        .when(changed("old", "new", dimension.texts), "overwrite")
+        .when(changed("old", "new", dimension.link_keys), "version")
+        .otherwise("keep")
+    )
+    return paired.withColumn("action", action)
+
+
+def _revised(judged: DataFrame, dimension: Entity, now: Column) -> DataFrame:
     updates = {
         **{name: f"if(action = 'overwrite', new.{name}, old.{name})" for name in _attributes(dimension)},
         "start_date": "if(action = 'overwrite', now, old.start_date)",
-        "close_date": f"if({closing}, now, old.close_date)",
-        "active_flag": f"NOT {closing}",
+        "close_date": f"if({_CLOSING}, now, old.close_date)",
+        "active_flag": f"NOT {_CLOSING}",
     }
-    revised = judged.selectExpr(*[f"{updates.get(name, f'old.{name}')} AS {name}" for name in active.columns])
-
-    still_active = judged.where(f"NOT {closing}").select("source_id").distinct()
-    opening = members.join(still_active, "source_id", "anti")
-    opened = with_new_keys(opening, ["source_id"], after).withColumns(
-        {
-            "start_date": now,
-            "close_date": F.lit(None),
-            "active_flag": F.lit(True),
-            "created_ts": now,
-            "created_parent_sk": F.col(dimension.parent.key_column) if dimension.parent else F.lit(None),
-        }
+    stored = {name: f"old.{name}" for name in judged.schema["old"].dataType.names}
+    return judged.withColumn("now", now).selectExpr(*[f"{sql} AS {name}" for name, sql in (stored | updates).items()])
+
+
+def _opened(members: DataFrame, dimension: Entity, now: Column, after: Column) -> DataFrame:
+    versions = members.withColumn("now", now).selectExpr(
+        "source_id",
+        "new.*",
+        "now AS start_date",
+        "CAST(NULL AS timestamp_ntz) AS close_date",
+        "true AS active_flag",
+        "now AS created_ts",
+        *(f"new.{key} AS created_parent_sk" for key in dimension.link_keys),
     )
-    return revised.unionByName(opened.selectExpr(*active.columns))
-
-
-def _attributes(dimension: Entity) -> list[str]:
-    return [*(link.key_column for link in dimension.links), *dimension.texts]
+    return with_new_keys(versions, ["source_id"], after)

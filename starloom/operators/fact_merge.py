@@ -7,53 +7,54 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.clock import month_label
+from starloom.functions.clock import month_label, month_start
 from starloom.functions.money import sum_or_null
 from starloom.model import FACT_SCHEMA, SALE_MEASURES, SALES, WHOLE_TOTAL, Entity
+from starloom.operators.joins import lookup, mark_known
 from starloom.operators.keys import with_new_keys
-from starloom.operators.lookup import lookup
 from starloom.operators.rows import number_copies, union_all
 
-_REFRESHED = [*(link.key_column for link in SALES.links), *SALE_MEASURES]
-
-
-def reject_reason(store_known: Column, product_known: Column) -> Column:
-    """Why a sale cannot become a fact; null if it can. An unknown customer never rejects a sale."""
-    return (
-        F.when(~store_known & ~product_known, "unknown_both")
-        .when(~store_known, "unknown_store")
-        .when(~product_known, "unknown_product")
-    )
+_REFRESHED = [*SALES.link_keys, *SALE_MEASURES]
 
 
 def resolve_sales(sales: DataFrame, keys: Mapping[Entity, DataFrame]) -> DataFrame:
     """Add the keys of the active store, product and customer versions, and a ``reason`` to reject."""
     for dimension in SALES.links:
         sales = lookup(sales, keys[dimension], dimension.id_column)
-    return sales.withColumn("reason", reject_reason(F.isnotnull("store_id_sk"), F.isnotnull("product_id_sk")))
+    return sales.withColumn("reason", _reject_reason(F.isnotnull("store_id_sk"), F.isnotnull("product_id_sk")))
+
 
+def screen_sales(sales: DataFrame, store_ids: DataFrame, product_ids: DataFrame) -> DataFrame:
+    """Add the ``reason`` that ``resolve_sales`` would give, knowing only which stores and products exist."""
+    marked = mark_known(mark_known(sales, store_ids, "_store_known"), product_ids, "_product_known")
+    reason = _reject_reason(F.col("_store_known"), F.col("_product_known"))
+    return marked.select(*sales.columns, reason.alias("reason"))
 
-def merge_facts(stored: DataFrame, identified: DataFrame, anonymous: DataFrame, now: Column, after: Column) -> DataFrame:
-    """Upsert resolved sales into the stored facts that have an id.
+
+def merge_facts(stored: DataFrame, named: DataFrame, unnamed: DataFrame, now: Column, after: Column) -> DataFrame:
+    """Upsert resolved sales into the stored facts.
 
     A stored fact takes its sale's dimension keys and measures, nulls too, and keeps its own key and
     load date. Facts whose sale is missing or rejected stay as they are; nothing is ever deleted.
 
     Args:
-        stored: The facts with a ``source_id``.
-        identified: Loadable sales with an id, one row each.
-        anonymous: Loadable sales without an id. They can match nothing, so every run inserts them.
+        stored: The fact table.
+        named: Loadable sales with an id, one row each.
+        unnamed: Loadable sales without an id. They can match nothing, so every run inserts them.
         now: The load date of new facts.
-        after: The greatest key in the whole fact table.
+        after: The greatest key in the fact table.
     """
-    incoming = identified.selectExpr("id AS source_id", f"struct({', '.join(_REFRESHED)}) AS sale")
-    refreshed = stored.join(incoming, "source_id", "left").withColumns(
+    # Facts without an id bypass the join, where they would all meet in one task.
+    matchable, unmatchable = stored.where("source_id IS NOT NULL"), stored.where("source_id IS NULL")
+    incoming = named.selectExpr("id AS source_id", f"struct({', '.join(_REFRESHED)}) AS sale")
+    refreshed = matchable.join(incoming, "source_id", "left").withColumns(
         {name: F.expr(f"if(sale IS NULL, {name}, sale.{name})") for name in _REFRESHED}
     )
-    first_seen = incoming.join(stored, "source_id", "anti").select("source_id", "sale.*")
-    copies = number_copies(anonymous.selectExpr("row_id", *_REFRESHED), "copy_no")
+    first_seen = incoming.join(matchable, "source_id", "anti").select("source_id", "sale.*")
+    copies = number_copies(unnamed.selectExpr("row_id", *_REFRESHED), "copy_no")
     inserted = with_new_keys(union_all([first_seen, copies]), ["source_id", "row_id", "copy_no"], after)
-    return union_all(part.selectExpr(*FACT_SCHEMA.names) for part in (refreshed, inserted.withColumn("load_date", now)))
+    parts = (refreshed, unmatchable, inserted.withColumn("load_date", now))
+    return union_all(part.selectExpr(*FACT_SCHEMA.names) for part in parts)
 
 
 def month_store_totals(sales: DataFrame, *also_by: str) -> DataFrame:
@@ -61,11 +62,12 @@ def month_store_totals(sales: DataFrame, *also_by: str) -> DataFrame:
 
     Callers join stores to these totals instead of to the sales, so a busy store is one row a month by then.
     """
-    return sales.groupBy(*also_by, month_label("transaction_time").alias("month"), "store_id").agg(
+    totals = sales.groupBy(*also_by, month_start("transaction_time").alias("month"), "store_id").agg(
         F.count("*").alias("sale_count"),
         sum_or_null("amount").alias("amount"),
         sum_or_null("discount").alias("discount"),
     )
+    return totals.withColumn("month", month_label("month"))
 
 
 def aggregate_rows(sales: DataFrame, store_keys: DataFrame, now: Column, after: Column) -> DataFrame:
@@ -76,3 +78,12 @@ def aggregate_rows(sales: DataFrame, store_keys: DataFrame, now: Column, after:
     totals = lookup(month_store_totals(sales), store_keys, "store_id", "inner")
     whole = {name: F.col(name).cast(WHOLE_TOTAL) for name in ("amount", "discount")}
     return with_new_keys(totals, ["month", "store_id"], after).withColumns({**whole, "run_ts": now})
+
+
+def _reject_reason(store_known: Column, product_known: Column) -> Column:
+    """Why a sale cannot become a fact; null if it can. An unknown customer never rejects a sale."""
+    return (
+        F.when(~store_known & ~product_known, "unknown_both")
+        .when(~store_known, "unknown_store")
+        .when(~product_known, "unknown_product")
+    )

@@ -21,37 +21,38 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 def for_entities(entities: Iterable[Entity], build: Callable[[Entity], DataFrame]) -> DataFrame:
     """Stack one table per entity under a leading ``entity`` column."""
-    return union_all(build(entity).select(F.lit(entity.name).alias("entity"), "*") for entity in entities)
+    return union_all(build(entity).selectExpr(f"'{entity.name}' AS entity", "*") for entity in entities)
 
 
-def latest_rows(rows: DataFrame, keys: Sequence[str], order: str = "row_id") -> DataFrame:
-    """Per non-null key, the row that is greatest in the SQL expression ``order``.
+def latest_rows(rows: DataFrame, keys: Sequence[str], order: str = "row_id", **totals: Column) -> DataFrame:
+    """Per non-null key, the row that is greatest in the SQL expression ``order``, beside any ``totals``.
 
     Rows that tie in ``order`` must be copies. An aggregate is used instead of a window, so that the
     rows of a much-repeated key are combined before the shuffle and unused columns are pruned.
     """
-    picks = [F.expr(f"max_by({name}, {order}) AS {name}") for name in rows.columns if name not in keys]
-    return rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys)).groupBy(*keys).agg(*picks)
+    picked = [name for name in rows.columns if name not in (*keys, *totals)]
+    return (
+        rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+        .groupBy(*keys)
+        .agg(
+            *(F.expr(f"max_by({name}, {order}) AS {name}") for name in picked),
+            *(total.alias(name) for name, total in totals.items()),
+        )
+    )
 
 
-def counted_sales(extracts: DataFrame) -> DataFrame:
-    """The sales that a run tries to load: the last row of each id, and every row without an id."""
-    return latest_rows(extracts, ["run_ts", "id"]).unionByName(extracts.where("id IS NULL"))
-
-
-def explode_range(rows: DataFrame, count: Column, name: str, block_size: int = NUMBERS_PER_BLOCK) -> DataFrame:
-    """Repeat each row with the numbers 1 to ``count`` in the column ``name``; ``count`` is at least 1.
+def explode_range(rows: DataFrame, count: str, name: str, block_size: int = NUMBERS_PER_BLOCK) -> DataFrame:
+    """Repeat each row with the numbers from 1 to its column ``count``, which is at least 1, in the column ``name``.
 
     A long range is cut into blocks that different tasks expand. The task count is explicit, because
     Spark would otherwise merge the small input of the expansion into one partition.
     """
-    starts = F.sequence(F.lit(1).cast("long"), F.col("_count"), F.lit(block_size).cast("long"))
-    blocks = rows.withColumn("_count", count.cast("long")).withColumn("_start", F.explode(starts))
+    blocks = rows.selectExpr("*", f"explode(sequence(1, {count}, {block_size})) AS _start")
     spread = blocks.repartition(shuffle_width(rows.sparkSession), *blocks.columns)
-    numbers = F.sequence("_start", F.least("_count", F.col("_start") + (block_size - 1)))
-    return spread.withColumn(name, F.explode(numbers)).drop("_count", "_start")
+    numbers = f"sequence(_start, least({count}, _start + {block_size - 1}))"
+    return spread.selectExpr(*rows.columns, f"explode({numbers}) AS {name}").drop(count)
 
 
 def number_copies(rows: DataFrame, name: str) -> DataFrame:
     """Tell identical rows apart by numbering them from 1, without gathering them in one task."""
-    return explode_range(rows.groupBy(*rows.columns).count(), F.col("count"), name).drop("count")
+    return explode_range(rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")), "_copies", name)

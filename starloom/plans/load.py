@@ -7,107 +7,65 @@ are therefore the same call as the first load.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from datetime import datetime
-from functools import partial
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-from starloom.model import (
-    CATEGORY,
-    COUNTRY,
-    CUSTOMER,
-    DIMENSIONS,
-    MONTH_STORE,
-    PRODUCT,
-    REGION,
-    SALES,
-    STORE,
-    SUBCATEGORY,
-    TARGETS,
-    Entity,
-    with_prerequisites,
-)
+from starloom.model import DIMENSIONS, TARGETS, Entity, source_of, with_prerequisites
 from starloom.plans import steps
-from starloom.plans.warehouse import Warehouse, source_of
-from starloom.session import run_together
+from starloom.plans.gates import Gate
+from starloom.plans.warehouse import Warehouse
 from starloom.sources.landing import Landing
 
 log = logging.getLogger(__name__)
 
-# Dimensions by depth in their hierarchy. Those of one level do not depend on each other.
-LEVELS = ((COUNTRY, CATEGORY, CUSTOMER), (REGION, SUBCATEGORY), (STORE, PRODUCT))
-
-Gate = Callable[[Warehouse, str], None]
-"""A check of a target whose extract is staged but not yet stored. It stops the run by raising."""
-
-
-class LoadStopped(RuntimeError):
-    """Raised by a gate to stop a run. Targets that were finished stay loaded."""
-
 
 def load_run(
     warehouse: Warehouse,
     landing: Landing,
     run_ts: datetime,
     targets: Iterable[str] = TARGETS,
-    gate: Gate | None = None,
+    gates: Sequence[Gate] = (),
     extract_ts: datetime | None = None,
 ) -> None:
     """Load one run into an existing warehouse: parents before children, then the fact, then the aggregate.
 
-    Steps that do not depend on each other run side by side. After a failure no further level starts.
+    All entities are staged side by side, and each is merged as soon as its parent is stored. Once
+    an entity has failed no further merge starts; targets that were finished stay loaded.
 
     Args:
         warehouse: The tables to load.
         landing: Where the extracts are.
         run_ts: The run's clock, stamped on all that it changes.
         targets: The targets to load, to which their prerequisites are added.
-        gate: Called before each target is written.
+        gates: Checks to call before each target is written.
         extract_ts: The run whose extracts to load, if they are not this run's own.
     """
-    pending = [target for target in with_prerequisites(targets) if not warehouse.has_loaded(target, run_ts)]
-    entities = {source_of(target) for target in pending}
+    pending = [target for target in with_prerequisites(targets) if not warehouse.has_reached(target, run_ts)]
+    loads: dict[Entity, Future] = {}
 
-    def for_each(step: Callable[[Entity], None], candidates: Iterable[Entity]) -> None:
-        run_together(warehouse.spark, *(partial(step, entity) for entity in candidates if entity in entities))
-
-    def stage(entity: Entity) -> None:
+    @inheritable_thread_target(warehouse.spark)
+    def load_entity(entity: Entity, earlier: list[Future]) -> None:
         steps.stage_extract(warehouse, entity, landing.extract(entity, extract_ts or run_ts))
         steps.report_findings(warehouse, entity, run_ts)
-
-    def store(target: str, write: Callable[[], None]) -> None:
-        if target in pending:
-            if gate:
-                gate(warehouse, target)
-            write()
+        wait(earlier)
+        if any(load.done() and load.exception() for load in list(loads.values())):
+            return
+        for target in (target for target in pending if source_of(target) is entity):
+            for gate in gates:
+                gate(warehouse, target, run_ts)
+            steps.load_target(warehouse, target, run_ts)
             log.info("run %s: loaded %s", run_ts, target)
 
-    def merge(dimension: Entity) -> None:
-        store(dimension.name, partial(steps.load_dimension, warehouse, dimension, run_ts))
-
-    def load_dimensions() -> None:
-        for_each(stage, DIMENSIONS)
-        for level in LEVELS:
-            for_each(merge, level)
-
-    run_together(warehouse.spark, load_dimensions, partial(for_each, stage, [SALES]))
-    store(SALES.name, partial(steps.load_facts, warehouse, run_ts))
-    store(MONTH_STORE, partial(steps.append_month_store, warehouse, run_ts))
-
-
-def load_runs(
-    warehouse: Warehouse,
-    landing: Landing,
-    runs: Iterable[datetime],
-    targets: Iterable[str] = TARGETS,
-    gate: Gate | None = None,
-) -> None:
-    """Create the tables that are absent, then load the given runs, oldest first."""
-    targets = with_prerequisites(targets)
-    warehouse.create({source_of(target) for target in targets}, targets)
-    for run_ts in sorted(runs):
-        load_run(warehouse, landing, run_ts, targets, gate)
+    with ThreadPoolExecutor(len(TARGETS)) as pool:
+        for entity in dict.fromkeys(map(source_of, pending)):
+            awaited = DIMENSIONS if entity.is_fact else entity.links
+            loads[entity] = pool.submit(load_entity, entity, [loads[other] for other in awaited if other in loads])
+    for load in loads.values():
+        load.result()
 
 
 def load_warehouse(
@@ -115,12 +73,14 @@ def load_warehouse(
     source_dir: str,
     root: str | None = None,
     targets: Iterable[str] = TARGETS,
-    gate: Gate | None = None,
+    gates: Sequence[Gate] = (),
 ) -> Warehouse:
     """Bring the warehouse at ``root`` up to date with every run in a landing folder, and return it.
 
-    Without ``root`` a new warehouse is built in the session's shared folder.
+    Absent tables are created. Without ``root`` a new warehouse is built in the session's shared folder.
     """
-    warehouse, landing = Warehouse(spark, root), Landing(spark, source_dir)
-    load_runs(warehouse, landing, landing.runs, targets, gate)
+    warehouse, landing, targets = Warehouse(spark, root), Landing(spark, source_dir), with_prerequisites(targets)
+    warehouse.create(set(map(source_of, targets)), targets)
+    for run_ts in landing.runs:
+        load_run(warehouse, landing, run_ts, targets, gates)
     return warehouse

@@ -7,61 +7,72 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from starloom.functions.clock import instant
-from starloom.model import MONTH_STORE, SALES, STORE, Entity
-from starloom.operators.constraints import overlong_texts, repeated_keys
+from starloom.model import MONTH_STORE, SALES, STORE, Entity, source_of
+from starloom.operators.constraints import constraint_findings
 from starloom.operators.dimension_merge import merge_members, resolve_members
 from starloom.operators.fact_merge import aggregate_rows, merge_facts, resolve_sales
 from starloom.operators.keys import last_key
 from starloom.operators.rows import latest_rows
 from starloom.plans.warehouse import Warehouse, run_version
 from starloom.session import cached
-from starloom.sources.exchange import export_csv, import_csv
 
 
 def stage_extract(warehouse: Warehouse, entity: Entity, extract: DataFrame) -> None:
-    """Export an extract as CSV, replace staging from all exported files, and replace temp from staging."""
-    staging = warehouse.staging(entity)
-    export_csv(extract.selectExpr(*staging.schema.names), entity, warehouse.exchange_folder)
-    staging.replace(import_csv(warehouse.spark, entity, warehouse.exchange_folder, staging.schema))
-    warehouse.temp(entity).replace(staging.read())
+    """Export an extract as compressed CSV, and refill staging and temp from all exported files."""
+    export = warehouse.exports[entity]
+    export.write(extract)
+    refill_layers(warehouse, entity, export.read())
+
+
+def refill_layers(warehouse: Warehouse, entity: Entity, rows: DataFrame) -> None:
+    """Replace the staging table by the rows, and then the temp table by staging."""
+    staging = warehouse.staging[entity]
+    staging.write(rows)
+    warehouse.temp[entity].write(staging.read())
 
 
 def report_findings(warehouse: Warehouse, entity: Entity, run_ts: datetime) -> None:
     """Record the temp table's repeated ids and over-long texts. Neither stops the load."""
-    rows = warehouse.temp(entity).read()
-    findings = repeated_keys(rows, "id").selectExpr(
-        "'repeated_id' AS problem", "id", "'id' AS column_name", "row_count AS extent"
-    )
-    if entity.texts:
-        overlong = overlong_texts(rows, entity).distinct()
-        findings = findings.union(overlong.selectExpr("'too_long'", "id", "column_name", "char_count"))
-    warehouse.findings(entity).append(run_version(run_ts), findings.withColumn("run_ts", instant(run_ts)))
+    findings = constraint_findings(warehouse.temp[entity].read(), entity)
+    warehouse.findings[entity].write(findings.withColumn("run_ts", instant(run_ts)), run_version(run_ts))
+
+
+def load_target(warehouse: Warehouse, target: str, run_ts: datetime) -> None:
+    """Load one of the nine targets from its temp table."""
+    if target == MONTH_STORE:
+        append_month_store(warehouse, run_ts)
+    elif target == SALES.name:
+        load_facts(warehouse, run_ts)
+    else:
+        load_dimension(warehouse, source_of(target), run_ts)
 
 
 def load_dimension(warehouse: Warehouse, dimension: Entity, run_ts: datetime) -> None:
     """Merge the temp table into its dimension. Closed versions and their successors are one write."""
-    table = warehouse.target(dimension.name)
+    table = warehouse.targets[dimension.name]
+    stored = table.read()
     parent_keys = warehouse.active_keys(dimension.parent, run_ts) if dimension.parent else None
-    members = resolve_members(warehouse.temp(dimension).read(), dimension, parent_keys)
-    merged = merge_members(table.read_open(), members, dimension, instant(run_ts), last_key(table.read()))
-    table.replace_open(run_version(run_ts), merged)
+    members = resolve_members(warehouse.temp[dimension].read(), dimension, parent_keys)
+    merged = merge_members(stored.where("active_flag"), members, dimension, instant(run_ts), last_key(stored))
+    table.write(merged, run_version(run_ts))
 
 
 def load_facts(warehouse: Warehouse, run_ts: datetime) -> None:
     """Upsert the temp sales into the fact, after storing those that cannot be loaded."""
-    table, version, now = warehouse.target(SALES.name), run_version(run_ts), instant(run_ts)
+    table, version, now = warehouse.targets[SALES.name], run_version(run_ts), instant(run_ts)
+    stored = table.read()
     keys = {dimension: warehouse.active_keys(dimension, run_ts) for dimension in SALES.links}
-    resolved = resolve_sales(warehouse.temp(SALES).read(), keys)
+    resolved = resolve_sales(warehouse.temp[SALES].read(), keys)
     # Choosing each id's row after the lookups leaves the sales partitioned by id, as the merge needs them.
-    with cached(latest_rows(resolved, ["id"])) as identified, cached(resolved.where("id IS NULL")) as anonymous:
-        rejected = identified.unionByName(anonymous).where("reason IS NOT NULL")
-        warehouse.rejects().append(version, rejected.withColumn("run_ts", now))
-        loadable = [sales.where("reason IS NULL") for sales in (identified, anonymous)]
-        table.replace_open(version, merge_facts(table.read_open(), *loadable, now, last_key(table.read())))
+    with cached(latest_rows(resolved, ["id"])) as named, cached(resolved.where("id IS NULL")) as unnamed:
+        rejected = named.unionByName(unnamed).where("reason IS NOT NULL")
+        warehouse.rejects.write(rejected.withColumn("run_ts", now), version)
+        loadable = [sales.where("reason IS NULL") for sales in (named, unnamed)]
+        table.write(merge_facts(stored, *loadable, now, last_key(stored)), version)
 
 
 def append_month_store(warehouse: Warehouse, run_ts: datetime) -> None:
     """Append the temp sales' totals by month and store version to the aggregate."""
-    table = warehouse.target(MONTH_STORE)
-    sales, store_keys = warehouse.temp(SALES).read(), warehouse.active_keys(STORE, run_ts)
-    table.append(run_version(run_ts), aggregate_rows(sales, store_keys, instant(run_ts), last_key(table.read())))
+    table = warehouse.targets[MONTH_STORE]
+    sales, store_keys = warehouse.temp[SALES].read(), warehouse.active_keys(STORE, run_ts)
+    table.write(aggregate_rows(sales, store_keys, instant(run_ts), last_key(table.read())), run_version(run_ts))

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.model import (
+    DIMENSIONS,
     ENTITIES,
-    ENTITY_BY_NAME,
     FACT_SCHEMA,
     INTEGER,
     MONTH_STORE,
@@ -34,8 +34,10 @@ from starloom.model import (
 )
 from starloom.operators.dimension_merge import version_keys
 from starloom.session import output_folder, run_together
-from starloom.sources.tables import AppendTable, SnapshotTable, Table
+from starloom.sources.exchange import Export
+from starloom.sources.tables import AppendTable, DimensionTable, Table, WorkTable
 
+MONTH_STORE_TABLE = "DWH_F_AGG_SALES_STORE_MONTH_T"
 FINDINGS_SCHEMA = schema_of(run_ts=TIME, problem=TEXT, id=INTEGER, column_name=TEXT, extent=INTEGER)
 REJECTS_SCHEMA = schema_of(run_ts=TIME, row_id=INTEGER, **SALES.columns, reason=TEXT)
 
@@ -45,64 +47,67 @@ def run_version(run_ts: datetime) -> int:
     return int(run_ts.strftime("%Y%m%d%H%M%S%f"))
 
 
-def source_of(target: str) -> Entity:
-    """The entity whose extract feeds a target."""
-    return SALES if target == MONTH_STORE else ENTITY_BY_NAME[target]
-
-
 class Warehouse:
-    """The tables under one root folder. All state is in those tables, so any process can open them again."""
+    """The tables under one root folder. All state is in those tables, so any process can open them again.
+
+    Attributes:
+        exports: Each entity's exchange files.
+        staging: Each entity's staging table.
+        temp: Each entity's temp table.
+        targets: The nine tables of the star schema, by name.
+        findings: Each entity's repeated ids and over-long texts, by run. ``extent`` is the number
+            of rows or characters.
+        rejects: The sales that each run could not load.
+    """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = output_folder(spark, root)
-        self.exchange_folder = f"{self.root}/exchange"
-        self.audit_folder = f"{self.root}/AUDIT"
-
-    def staging(self, entity: Entity) -> Table:
-        return Table(self.spark, f"{self.root}/STG", entity.table_name("STG"), entity.staging_schema)
-
-    def temp(self, entity: Entity) -> Table:
-        return Table(self.spark, f"{self.root}/TMP", entity.table_name("TMP"), entity.staging_schema)
-
-    def target(self, name: str) -> SnapshotTable | AppendTable:
-        """A target table. Closed versions and facts without an id never change, and are not rewritten."""
-        folder = f"{self.root}/TGT"
-        if name == MONTH_STORE:
-            return AppendTable(self.spark, folder, "DWH_F_AGG_SALES_STORE_MONTH_T", MONTH_STORE_SCHEMA)
-        entity = ENTITY_BY_NAME[name]
-        if entity.is_fact:
-            return SnapshotTable(self.spark, folder, entity.table_name("DWH"), FACT_SCHEMA, "source_id IS NULL")
-        return SnapshotTable(self.spark, folder, entity.table_name("DWH"), dimension_schema(entity), "NOT active_flag")
-
-    def findings(self, entity: Entity) -> AppendTable:
-        """Each run's repeated ids and over-long texts; ``extent`` is the number of rows or characters."""
-        return AppendTable(self.spark, self.audit_folder, f"{entity.name.upper()}_FINDINGS", FINDINGS_SCHEMA)
-
-    def rejects(self) -> AppendTable:
-        """The sales that each run could not load."""
-        return AppendTable(self.spark, self.audit_folder, "SALES_REJECTS", REJECTS_SCHEMA)
+        self.root = root = output_folder(spark, root)
+        self.audit_folder = audit = f"{root}/AUDIT"
+        self.exports: dict[Entity, Table] = {}
+        self.staging: dict[Entity, Table] = {}
+        self.temp: dict[Entity, Table] = {}
+        self.findings: dict[Entity, Table] = {}
+        for entity in ENTITIES:
+            label, schema = entity.name.upper(), entity.staging_schema
+            self.exports[entity] = Export(spark, f"{root}/exchange/{label}_export", schema, not_null=entity.not_null)
+            self.staging[entity] = WorkTable(spark, f"{root}/STG/{entity.table_name('STG')}", schema)
+            self.temp[entity] = WorkTable(spark, f"{root}/TMP/{entity.table_name('TMP')}", schema)
+            self.findings[entity] = AppendTable(spark, f"{audit}/{label}_FINDINGS", FINDINGS_SCHEMA)
+        self.rejects = AppendTable(spark, f"{audit}/SALES_REJECTS", REJECTS_SCHEMA)
+
+        self.targets: dict[str, Table] = {
+            entity.name: DimensionTable(spark, f"{root}/TGT/{entity.table_name('DWH')}", dimension_schema(entity))
+            for entity in DIMENSIONS
+        }
+        self.targets[SALES.name] = Table(spark, f"{root}/TGT/{SALES.table_name('DWH')}", FACT_SCHEMA)
+        self.targets[MONTH_STORE] = AppendTable(spark, f"{root}/TGT/{MONTH_STORE_TABLE}", MONTH_STORE_SCHEMA)
+
+    def tables(self, entities: Iterable[Entity] = ENTITIES, targets: Iterable[str] = TARGETS) -> list[Table]:
+        """The staging and temp tables of these entities, and these targets."""
+        layers = [layer[entity] for entity in entities for layer in (self.staging, self.temp)]
+        return [*layers, *(self.targets[target] for target in targets)]
 
     def create(self, entities: Iterable[Entity] = ENTITIES, targets: Iterable[str] = TARGETS) -> None:
         """Create the layers and the typed tables that are absent; existing ones stay as they are."""
-        run_together(self.spark, *(table.create for table in self._tables(entities, targets)))
+        run_together(self.spark, *(table.create for table in self.tables(entities, targets)))
 
     def register_views(self) -> None:
         """Make every staging, temp and target table, as it stands now, available to SQL by its name."""
-        self.create()
-        for table in self._tables(ENTITIES, TARGETS):
+        for table in self.tables():
             table.read().createOrReplaceTempView(table.name)
 
     def read(self, target: str, as_of: datetime | None = None) -> DataFrame:
         """A target after its last complete load, or as it stood at ``as_of``."""
-        return self.target(target).read(run_version(as_of) if as_of else None)
+        return self.targets[target].read(run_version(as_of) if as_of else None)
 
-    def has_loaded(self, target: str, run_ts: datetime) -> bool:
-        return run_version(run_ts) in self.target(target).versions()
+    def has_reached(self, target: str, run_ts: datetime) -> bool:
+        """Whether a target holds this run or a later one. Loads only move forward in time."""
+        return self.targets[target].has_reached(run_version(run_ts))
 
     def active(self, dimension: Entity, as_of: datetime | None = None) -> DataFrame:
-        """A dimension's active versions, read without its history."""
-        return self.target(dimension.name).read_open(run_version(as_of) if as_of else None)
+        """A dimension's active versions. They lie in a partition of their own, so history is not read."""
+        return self.read(dimension.name, as_of).where("active_flag")
 
     def active_keys(self, dimension: Entity, as_of: datetime | None = None) -> DataFrame:
         """The key of each member's active version."""
@@ -121,9 +126,5 @@ class Warehouse:
             f"version_no AS {dimension.name}_version",
             f"active_flag AS {dimension.name}_active",
             *dimension.texts,
-            *(link.key_column for link in dimension.links),
+            *dimension.link_keys,
         )
-
-    def _tables(self, entities: Iterable[Entity], targets: Iterable[str]) -> list[Table | SnapshotTable | AppendTable]:
-        layers = [layer(entity) for entity in entities for layer in (self.staging, self.temp)]
-        return [*layers, *map(self.target, targets)]

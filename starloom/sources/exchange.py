@@ -7,11 +7,15 @@ backslash, which the import takes off again.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starloom.model import Entity
+from starloom.model import TEXT
+from starloom.sources.tables import WorkTable, marked_writer
 
 DIALECT = {
     "header": "false",
@@ -29,30 +33,40 @@ DIALECT = {
 RECORDS_PER_FILE = 1_000_000
 
 
-def export_path(folder: str, entity: Entity) -> str:
-    """The subfolder of an exchange folder that holds one entity's files."""
-    return f"{folder}/{entity.name.upper()}_export"
-
+def export_csv(rows: DataFrame, folder: str) -> None:
+    """Write the rows as exchange files into a new folder."""
+    texts = _texts(rows.schema)
+    guarded = rows.withColumns({text: F.regexp_replace(text, r"\A(\\+N)\z", r"\\$1") for text in texts})
+    writer = marked_writer(guarded).options(**DIALECT, maxRecordsPerFile=RECORDS_PER_FILE)
+    # The files are read once, so the fastest level is the cheapest: a third less time for a fifth more bytes.
+    writer.option("zlib.compress.level", "BEST_SPEED").csv(folder, compression="gzip", quoteAll=bool(texts))
 
-def export_csv(rows: DataFrame, entity: Entity, folder: str) -> None:
-    """Write the rows as the entity's export in an exchange folder, in place of the previous export."""
-    guarded = rows.withColumns({text: F.regexp_replace(text, r"\A(\\+N)\z", r"\\$1") for text in entity.texts})
-    writer = guarded.write.mode("overwrite").options(**DIALECT, maxRecordsPerFile=RECORDS_PER_FILE)
-    writer.csv(export_path(folder, entity), compression="gzip", quoteAll=bool(entity.texts))
 
-
-def import_csv(spark: SparkSession, entity: Entity, folder: str, schema: StructType) -> DataFrame:
-    """Read all files of the entity's export, typed by position.
+def import_csv(spark: SparkSession, folder: str, schema: StructType, not_null: Sequence[str] = ()) -> DataFrame:
+    """Read all exchange files of a folder, typed by position.
 
     Reading fails on a record with the wrong number of fields, a value that does not fit its type,
-    or a null in a column that the entity declares NOT NULL.
+    or a null in one of the columns ``not_null``.
     """
-    reader = spark.read.schema(schema).options(**DIALECT)
-    rows = reader.csv(export_path(folder, entity), mode="FAILFAST", multiLine=bool(entity.texts))
-    restored = {text: F.regexp_replace(text, r"\A\\(\\+N)\z", "$1") for text in entity.texts}
-    checked = {column: _required(entity, column) for column in entity.not_null}
+    texts = _texts(schema)
+    rows = spark.read.schema(schema).options(**DIALECT).csv(folder, mode="FAILFAST", multiLine=bool(texts))
+    restored = {text: F.regexp_replace(text, r"\A\\(\\+N)\z", "$1") for text in texts}
+    checked = {name: F.coalesce(name, F.raise_error(f"{name} must not be null")) for name in not_null}
     return rows.withColumns(restored | checked)
 
 
-def _required(entity: Entity, column: str) -> Column:
-    return F.coalesce(column, F.raise_error(f"{entity.name}.{column} must not be null"))
+@dataclass
+class Export(WorkTable):
+    """One table's exchange files. Each export is a folder of its own and replaces the one before."""
+
+    not_null: Sequence[str] = ()
+
+    def _fill(self, rows: DataFrame, folder: str) -> None:
+        export_csv(rows, folder)
+
+    def _load(self, folders: list[str]) -> DataFrame:
+        return import_csv(self.spark, folders[0], self.schema, self.not_null) if folders else self._empty()
+
+
+def _texts(schema: StructType) -> list[str]:
+    return [column.name for column in schema if column.dataType == TEXT]

@@ -5,28 +5,25 @@ from __future__ import annotations
 from datetime import datetime
 from functools import cached_property
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.functions.clock import instant
+from starloom.functions.runs import Runs
 from starloom.model import INTEGER, TEXT, TIME, Entity, schema_of, version_schema
 from starloom.operators.rows import latest_rows
 
 RUNS_SCHEMA = schema_of(run_ts=TIME)
-CALENDAR_SCHEMA = schema_of(run_ts=TIME, previous_run=TIME, next_run=TIME)
 RECORDS_SCHEMA = schema_of(record_id=INTEGER, source_table=TEXT, file_name=TEXT, record_text=TEXT)
 
-FILES_PER_BATCH = 10_000
-
 
 class Landing:
     """Typed access to the input tables, each a Parquet file or folder called ``<table>.parquet``.
 
     An entity's *extract* for a run is its rows with that ``run_ts``. Rows whose ``run_ts`` is not
-    listed in ``load_runs`` belong to no extract. Runs are filtered by literals, so that the filter
-    reaches the scan and prunes partitions and row groups.
+    listed in ``load_runs`` belong to no extract. Where an extract holds an id more than once, the
+    row with the greatest ``row_id`` is the one that *counts*.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -34,29 +31,18 @@ class Landing:
         self.folder = folder.rstrip("/")
 
     @cached_property
-    def runs(self) -> list[datetime]:
-        """The clocks of all load runs, oldest first. The control table has one row per run."""
-        return sorted(row.run_ts for row in self._read("load_runs", RUNS_SCHEMA).collect())
-
-    @property
-    def first_run(self) -> datetime | None:
-        return min(self.runs, default=None)
-
-    @property
-    def latest_run(self) -> datetime | None:
-        return max(self.runs, default=None)
+    def runs(self) -> Runs:
+        """The load runs. Holding their clocks as literals lets every scan skip the other runs' data."""
+        return Runs(row.run_ts for row in self.run_table().collect())
 
     @property
     def now(self) -> Column:
         """The latest run's clock, which reports take as the present."""
-        return instant(self.latest_run)
+        return instant(self.runs.latest)
 
-    @cached_property
-    def calendar(self) -> DataFrame:
-        """One row per run, with the runs just before and after it."""
-        padded = [None, *self.runs, None]
-        columns = [pa.array(runs, pa.timestamp("us")) for runs in (self.runs, padded[:-2], padded[2:])]
-        return self.spark.createDataFrame(pa.table(columns, CALENDAR_SCHEMA.names), CALENDAR_SCHEMA)
+    def run_table(self) -> DataFrame:
+        """The control table, with one ``run_ts`` per run."""
+        return self._read("load_runs", RUNS_SCHEMA)
 
     def landed(self, entity: Entity) -> DataFrame:
         """Every landed row, whether or not its run is listed."""
@@ -68,20 +54,19 @@ class Landing:
 
     def extracts(self, entity: Entity) -> DataFrame:
         """The extracts of all runs, repeats included."""
-        return self.landed(entity).where(self.in_listed_run)
+        return self.landed(entity).where(self.runs.includes())
 
-    @cached_property
-    def in_listed_run(self) -> Column:
-        """Whether a landed row belongs to an extract."""
-        return F.col("run_ts").isin([instant(run) for run in self.runs])
+    def counted(self, entity: Entity) -> DataFrame:
+        """The row that counts for each run and non-null id."""
+        return latest_rows(self.extracts(entity), ["run_ts", "id"])
 
     def latest(self, entity: Entity) -> DataFrame:
         """The latest run's extract, repeats included."""
-        return self.extract(entity, self.latest_run)
+        return self.extract(entity, self.runs.latest)
 
     def current(self, entity: Entity) -> DataFrame:
-        """The source table as it stands now: the last row of each non-null id in the latest extract."""
-        return latest_rows(self.latest(entity), ["id"]).select(*entity.columns)
+        """The source table as it stands now: the row that counts for each non-null id of the latest extract."""
+        return latest_rows(self.latest(entity), ["id"]).selectExpr(*entity.columns)
 
     def members(self, dimension: Entity) -> DataFrame:
         """A dimension's current rows, with the id under the name that other tables use for it."""
@@ -89,11 +74,11 @@ class Landing:
 
     def member_ids(self, dimension: Entity) -> DataFrame:
         """Just the ids of ``members``."""
-        return self.members(dimension).select(dimension.id_column)
+        return self.latest(dimension).selectExpr(f"id AS {dimension.id_column}").distinct()
 
     def member_ids_by_run(self, dimension: Entity) -> DataFrame:
         """The different ids in every run's extract, beside ``run_ts``."""
-        return self.extracts(dimension).select("run_ts", F.col("id").alias(dimension.id_column)).distinct()
+        return self.extracts(dimension).selectExpr("run_ts", f"id AS {dimension.id_column}").distinct()
 
     def standing(self, dimension: Entity) -> DataFrame:
         """A versioned dimension as an earlier system left it, possibly damaged."""
@@ -103,11 +88,11 @@ class Landing:
         """An entity's raw CSV records that wait in the exchange folder."""
         return _records_of(entity, self._read("export_records", RECORDS_SCHEMA))
 
-    def landed_stream(self, entity: Entity, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    def landed_stream(self, entity: Entity, files_per_batch: int) -> DataFrame:
         """``landed`` as a stream of the table's files."""
         return self._stream(f"src_{entity.name}", entity.landed_schema, files_per_batch)
 
-    def records_stream(self, entity: Entity, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    def records_stream(self, entity: Entity, files_per_batch: int) -> DataFrame:
         """``records`` as a stream of the table's files."""
         return _records_of(entity, self._stream("export_records", RECORDS_SCHEMA, files_per_batch))
 

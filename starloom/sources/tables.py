@@ -1,144 +1,173 @@
-"""Parquet tables in a folder on any file system that Spark can reach.
+"""Parquet tables on any file system that Spark can reach.
 
-Plain Parquet has no ``MERGE`` and no transactions. Tables that must never be seen half written get
-one subfolder per write, called a version, which counts once Spark has left its ``_SUCCESS`` marker
-there. A failed write is thus invisible, and repeating a finished one does nothing. Each table has
-one writer at a time.
+Plain Parquet has no ``MERGE`` and no transactions. So every write goes to a new subfolder of its
+table, a *version*, which counts once Spark has left its ``_SUCCESS`` marker there. Readers never
+see half a write, a failed write changes nothing, and a table can be rewritten from its own rows.
+The kinds of table differ only in which folders a reader is shown. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import uuid
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from starloom.session import output_folder
+from starloom.session import locate, output_folder
 
+MARKER = "_SUCCESS"
 
-@dataclass(frozen=True)
-class ParquetFolder:
-    """A typed table in the subfolder ``name`` of ``folder``. Nothing outside that subfolder is touched."""
+
+@dataclass
+class Table:
+    """A typed table in which each write replaces all rows."""
 
     spark: SparkSession
-    folder: str
-    name: str
+    path: str
     schema: StructType
+    partition_by: str | None = None
 
     @property
-    def path(self) -> str:
-        return f"{self.folder}/{self.name}"
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
 
-    def _empty(self) -> DataFrame:
-        nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema]
-        return self.spark.range(1).selectExpr(*nulls).limit(0)
+    def create(self) -> None:
+        """Create the table, typed and empty, unless it exists."""
+        self._empty().write.mode("ignore").parquet(f"{self.path}/schema")
 
-    def _scan(self, paths: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self._empty()
+    def write(self, rows: DataFrame, version: int | None = None) -> None:
+        """Store the table's columns of these rows as one version, by default the next in number.
 
+        Writing the newest version again does nothing, which makes a numbered step safe to repeat.
+        """
+        newest = max(self.versions(), default=-1)
+        version = newest + 1 if version is None else version
+        if version < newest:
+            raise ValueError(f"{self.name} is at version {newest} and cannot go back to {version}")
+        if version > newest:
+            self._save(rows.selectExpr(*self.schema.names), f"{self.path}/version={version}_{uuid.uuid4().hex[:8]}")
 
-class Table(ParquetFolder):
-    """A table that can be rebuilt from its input at any time, and so is replaced in place."""
+    def read(self, up_to: int | None = None) -> DataFrame:
+        """The table after the newest version, or as it stood after version ``up_to``."""
+        return self._load(self.live_folders(up_to))
 
-    def create(self) -> None:
-        """Create the table, typed and empty, unless it exists."""
-        self._empty().write.mode("ignore").parquet(self.path)
+    def versions(self, up_to: int | None = None) -> list[int]:
+        """The numbers of the complete versions, oldest first."""
+        return [_number_of(folder) for folder in self._complete(up_to)]
+
+    def has_reached(self, version: int) -> bool:
+        """Whether this version or a later one is complete."""
+        return any(number >= version for number in self.versions())
+
+    def live_folders(self, up_to: int | None = None) -> list[str]:
+        """The folders that hold the table's rows, for this and any other Parquet reader."""
+        return self._complete(up_to)[-1:]
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that only serve reads of earlier versions, for a retention policy to expire."""
+        live = set(self.live_folders())
+        replaced = [folder for folder in self._complete()[:-1] if folder not in live]
+        return [folder for folder in self._partitions(replaced) if folder not in live]
+
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        if self.partition_by:
+            # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
+            rows = rows.hint("rebalance", self.partition_by)
+        marked_writer(rows).parquet(folder, partitionBy=self.partition_by)
+
+    def _load(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self._empty()
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*folders).selectExpr(*self.schema.names)
 
-    def read(self) -> DataFrame:
-        return self._scan([self.path]).selectExpr(*self.schema.names)
+    def _empty(self) -> DataFrame:
+        nulls = [f"CAST(NULL AS {column.dataType.simpleString()}) AS {column.name}" for column in self.schema]
+        return self.spark.range(1).selectExpr(*nulls).limit(0)
 
-    def replace(self, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Replace all rows; columns are matched by position."""
-        self._overwrite(rows, partition_by, "static")
+    def _complete(self, up_to: int | None = None) -> list[str]:
+        folders = sorted((marker.rpartition("/")[0] for marker in self._entries(MARKER)), key=_number_of)
+        return [folder for folder in folders if up_to is None or _number_of(folder) <= up_to]
 
-    def replace_partitions(self, rows: DataFrame, partition_by: str) -> None:
-        """Replace the partitions that the rows fall into, and leave the others untouched."""
-        self._overwrite(rows, partition_by, "dynamic")
+    def _partitions(self, folders: list[str]) -> list[str]:
+        """The partitions inside these version folders, oldest first; without partitioning, the folders."""
+        if not self.partition_by:
+            return folders
+        inside = [entry for entry in self._entries(f"{self.partition_by}=*") if entry.rpartition("/")[0] in folders]
+        return sorted(inside, key=_number_of)
 
-    def _overwrite(self, rows: DataFrame, partition_by: str | None, mode: str) -> None:
-        rows = rows.toDF(*self.schema.names)
-        if partition_by:
-            # Rebalancing gathers small partitions into few files and splits a large one over many tasks.
-            rows = rows.hint("rebalance", partition_by)
-        rows.write.option("partitionOverwriteMode", mode).parquet(self.path, "overwrite", partition_by)
+    def _entries(self, pattern: str) -> list[str]:
+        file_system, location = locate(self.spark, f"{self.path}/version=*/{pattern}")
+        return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
-def publish(rows: DataFrame, out_dir: str | None, name: str, partition_by: str | None = None) -> DataFrame:
-    """Store a job's result as the table ``name`` in its output folder, and return what is stored."""
-    table = Table(rows.sparkSession, output_folder(rows.sparkSession, out_dir), name, rows.schema)
-    table.replace(rows, partition_by)
-    return table.read()
+class AppendTable(Table):
+    """A table to which each write adds rows."""
 
+    def live_folders(self, up_to: int | None = None) -> list[str]:
+        return self._complete(up_to)
 
-class VersionedTable(ParquetFolder):
-    """A table written in numbered steps, each of which is stored whole or not at all."""
+    def read_after(self, version: int, up_to: int | None = None) -> DataFrame:
+        """The rows that the versions after this one added."""
+        return self._load([folder for folder in self._complete(up_to) if _number_of(folder) > version])
 
-    def create(self) -> None:
-        """Create the table, typed and empty, unless it exists."""
-        self._empty().write.mode("ignore").parquet(f"{self.path}/empty")
 
-    def versions(self, up_to: int | None = None) -> list[int]:
-        """The complete versions, oldest first."""
-        return [version for version in self._versions_holding("_SUCCESS") if up_to is None or version <= up_to]
+class PartitionTable(Table):
+    """A table in which a write replaces the partitions that its rows fall into, and no others."""
 
-    def _write(self, version: int, rows: DataFrame, partition_by: str | None = None) -> None:
-        complete = self.versions()
-        if version in complete:
-            return
-        if complete and version < complete[-1]:
-            raise ValueError(f"{self.name} is at version {complete[-1]} and cannot go back to {version}")
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._version_path(version), "overwrite", partition_by)
+    def live_folders(self, up_to: int | None = None) -> list[str]:
+        newest = {folder.rpartition("/")[2]: folder for folder in self._partitions(self._complete(up_to))}
+        return list(newest.values())
 
-    def _version_path(self, version: int) -> str:
-        return f"{self.path}/version={version}"
 
-    def _versions_holding(self, entry: str) -> list[int]:
-        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/version=*/{entry}")
-        found = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
-        return sorted(int(status.getPath().getParent().getName().removeprefix("version=")) for status in found)
+@dataclass
+class DimensionTable(Table):
+    """A table in which a write replaces the active rows and adds closed ones.
 
+    Closed versions never change. They are written once, so a load does not grow with the history.
+    """
 
-class AppendTable(VersionedTable):
-    """A table to which each version adds rows, exactly once."""
+    partition_by: str = field(default="active_flag", init=False)
 
-    def append(self, version: int, rows: DataFrame) -> None:
-        self._write(version, rows.selectExpr(*self.schema.names))
+    def live_folders(self, up_to: int | None = None) -> list[str]:
+        complete = self._complete(up_to)
+        partitions = self._partitions(complete)
+        return [folder for folder in partitions if folder.endswith("=false") or folder.startswith(complete[-1])]
 
-    def read(self, up_to: int | None = None) -> DataFrame:
-        """The table after the newest version, or as it stood after version ``up_to``."""
-        return self._scan([self._version_path(version) for version in self.versions(up_to)])
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        marked_writer(rows).parquet(folder, partitionBy=self.partition_by)
 
 
-@dataclass(frozen=True)
-class SnapshotTable(VersionedTable):
-    """A table whose open rows are replaced by each version, while settled rows are written only once.
+@dataclass
+class WorkTable(Table):
+    """A table that is emptied and refilled: each write frees the folder that this object wrote before."""
 
-    ``settled`` is a SQL condition for rows that can never change again, such as closed dimension
-    versions. They stay in the version that settled them, so a write does not grow with the history.
-    """
+    _own_folder: str | None = field(default=None, init=False, repr=False)
 
-    settled: str = "false"
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        self._fill(rows, folder)
+        if self._own_folder:
+            file_system, location = locate(self.spark, self._own_folder)
+            file_system.delete(location, True)
+        self._own_folder = folder
 
-    def replace_open(self, version: int, rows: DataFrame) -> None:
-        """Replace the open rows by these, some of which may now be settled."""
-        self._write(version, rows.selectExpr(*self.schema.names).withColumn("settled", F.expr(self.settled)), "settled")
+    def _fill(self, rows: DataFrame, folder: str) -> None:
+        super()._save(rows, folder)
 
-    def read_open(self, up_to: int | None = None) -> DataFrame:
-        """The rows that a later version can still change."""
-        return self._scan(self._parts("settled=false", self.versions(up_to)[-1:]))
 
-    def read(self, up_to: int | None = None) -> DataFrame:
-        """The table after the newest version, or as it stood after version ``up_to``."""
-        versions = self.versions(up_to)
-        return self._scan(self._parts("settled=true", versions) + self._parts("settled=false", versions[-1:]))
+def publish(rows: DataFrame, out_dir: str | None, name: str, partition_by: str | None = None) -> DataFrame:
+    """Store a job's result as the table ``name``, replacing the earlier one, and return what is stored."""
+    spark = rows.sparkSession
+    table = Table(spark, f"{output_folder(spark, out_dir)}/{name}", rows.schema, partition_by)
+    table.write(rows)
+    return table.read()
+
+
+def marked_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that leaves the marker of a complete write, even where the cluster has turned it off."""
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 
-    def superseded_paths(self) -> list[str]:
-        """Folders that only serve reads of earlier versions, for a retention policy to expire."""
-        return self._parts("settled=false", self.versions()[:-1])
 
-    def _parts(self, part: str, versions: Sequence[int]) -> list[str]:
-        present = set(self._versions_holding(part))
-        return [f"{self._version_path(version)}/{part}" for version in versions if version in present]
+def _number_of(folder: str) -> int:
+    return int(folder.rpartition("/version=")[2].partition("_")[0])
