@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.model import PRODUCT, SUBCATEGORY
-from starloom.operators.dimension_merge import judge_versions, merge_into_damaged, newest_active_keys, resolve_members
+from starloom.operators.dimension_merge import judge_versions, merge_into_damaged, newest_active_keys, resolve_parents
 from starloom.operators.keys import last_key
-from starloom.operators.rows import union_all
+from starloom.operators.rows import latest_rows, union_all
 from starloom.sources.landing import Landing
 from starloom.sources.tables import publish
 
@@ -20,8 +20,8 @@ def product_change_plan(spark: SparkSession, source_dir: str) -> DataFrame:
     product without one gets ``insert`` if it is new, and ``reopen`` if it has only inactive versions.
     """
     landing = Landing(spark, source_dir)
-    standing, members = landing.standing(PRODUCT), _latest_products(landing)
-    judged = judge_versions(standing.where("active_flag"), members, PRODUCT).selectExpr(
+    standing, extract = landing.standing(PRODUCT), _latest_products(landing)
+    judged = judge_versions(standing.where("active_flag"), extract, PRODUCT).selectExpr(
         "source_id",
         "old.id_sk",
         "action",
@@ -29,7 +29,7 @@ def product_change_plan(spark: SparkSession, source_dir: str) -> DataFrame:
         "new.subcategory_id_sk AS new_parent_sk",
     )
     known = standing.groupBy("source_id").agg(F.expr("bool_or(active_flag IS TRUE) AS has_active"))
-    opening = members.join(known, "source_id", "left").where("has_active IS NOT TRUE")
+    opening = latest_rows(extract, ["source_id"]).join(known, "source_id", "left").where("has_active IS NOT TRUE")
     opened = opening.selectExpr(
         "source_id", "if(has_active IS NULL, 'insert', 'reopen') AS action", "new.subcategory_id_sk AS new_parent_sk"
     )
@@ -53,4 +53,4 @@ def product_merge_into_standing(spark: SparkSession, source_dir: str, out_dir: s
 
 def _latest_products(landing: Landing) -> DataFrame:
     parent_keys = newest_active_keys(landing.standing(SUBCATEGORY), SUBCATEGORY)
-    return resolve_members(landing.latest(PRODUCT), PRODUCT, parent_keys)
+    return resolve_parents(landing.latest(PRODUCT), PRODUCT, parent_keys)

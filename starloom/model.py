@@ -181,10 +181,9 @@ def source_of(target: str) -> Entity:
     return SALES if target == MONTH_STORE else ENTITY_BY_NAME[target]
 
 
-def targets_read_by(target: str) -> list[str]:
-    """The targets whose keys a target stores, and that a run must therefore load first."""
-    links = (STORE,) if target == MONTH_STORE else ENTITY_BY_NAME[target].links
-    return [link.name for link in links]
+def links_of(target: str) -> tuple[Entity, ...]:
+    """The dimensions whose keys a target stores, and that a run must therefore load first."""
+    return (STORE,) if target == MONTH_STORE else ENTITY_BY_NAME[target].links
 
 
 def with_prerequisites(targets: Iterable[str]) -> list[str]:
@@ -194,5 +193,5 @@ def with_prerequisites(targets: Iterable[str]) -> list[str]:
         raise ValueError(f"unknown targets {sorted(unknown)}; choose from {list(TARGETS)}")
     for target in reversed(TARGETS):
         if target in needed:
-            needed.update(targets_read_by(target))
+            needed.update(link.name for link in links_of(target))
     return [target for target in TARGETS if target in needed]

@@ -11,12 +11,6 @@ from starloom.model import Entity
 from starloom.operators.joins import lookup
 
 
-def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The non-null values of a key that occur more than once, with their ``row_count``."""
-    counts = rows.where(F.isnotnull(key)).groupBy(key).agg(F.count("*").alias("row_count"))
-    return counts.where("row_count > 1")
-
-
 def orphans(rows: DataFrame, parents: DataFrame, on: Sequence[str]) -> DataFrame:
     """Rows whose foreign key is filled in but is not among the different keys in ``parents``."""
     return lookup(rows.dropna(subset=list(on)), parents, on, "anti")
@@ -31,9 +25,13 @@ def overlong_texts(rows: DataFrame, entity: Entity) -> DataFrame:
 
 def constraint_findings(rows: DataFrame, entity: Entity) -> DataFrame:
     """An extract's repeated ids and over-long texts; ``extent`` is the number of rows or characters."""
-    findings = repeated_keys(rows, "id").selectExpr(
-        "'repeated_id' AS problem", "id", "'id' AS column_name", "row_count AS extent"
-    )
+    findings = repeated_id_findings(rows.groupBy("id").agg(F.count("*").alias("row_count")))
     if not entity.texts:
         return findings
     return findings.union(overlong_texts(rows, entity).selectExpr("'too_long'", "id", "column_name", "char_count"))
+
+
+def repeated_id_findings(ids: DataFrame) -> DataFrame:
+    """The findings among ids whose ``row_count`` is already known."""
+    repeated = ids.where("id IS NOT NULL AND row_count > 1")
+    return repeated.selectExpr("'repeated_id' AS problem", "id", "'id' AS column_name", "row_count AS extent")

@@ -23,7 +23,7 @@ from starloom.functions.compare import changed
 from starloom.model import Entity
 from starloom.operators.joins import lookup
 from starloom.operators.keys import with_new_keys
-from starloom.operators.rows import latest_rows
+from starloom.operators.rows import latest_rows, union_all
 
 _CLOSING = "action IN ('close', 'version')"
 
@@ -39,45 +39,47 @@ def newest_active_keys(versions: DataFrame, dimension: Entity) -> DataFrame:
     return version_keys(newest, dimension)
 
 
-def resolve_members(extract: DataFrame, dimension: Entity, parent_keys: DataFrame | None = None) -> DataFrame:
-    """One row per extracted ``source_id``; the struct ``new`` holds its texts and its parent's active key."""
+def resolve_parents(extract: DataFrame, dimension: Entity, parent_keys: DataFrame | None = None) -> DataFrame:
+    """Each extract row's ``source_id`` and ``row_id``, and as struct ``new`` its texts and its parent's active key."""
     if dimension.parent:
         extract = lookup(extract, parent_keys, dimension.parent.id_column)
-    # Choosing each id's row after the lookup leaves the members partitioned by id, as the merge needs them.
-    members = extract.selectExpr("id AS source_id", "row_id", f"struct({', '.join(_attributes(dimension))}) AS new")
-    return latest_rows(members, ["source_id"]).drop("row_id")
+    return extract.selectExpr("id AS source_id", "row_id", f"struct({', '.join(_attributes(dimension))}) AS new")
 
 
-def judge_versions(active: DataFrame, members: DataFrame, dimension: Entity) -> DataFrame:
-    """Each active version as struct ``old``, beside its member and the ``action`` due, however many an id has."""
-    return _with_action(lookup(_packed(active), members, "source_id"), dimension)
-
-
-def merge_members(active: DataFrame, members: DataFrame, dimension: Entity, now: Column, after: Column) -> DataFrame:
+def merge_extract(active: DataFrame, resolved: DataFrame, dimension: Entity, now: Column, after: Column) -> DataFrame:
     """What becomes of the active versions, together with the versions that the run opens.
 
     Args:
         active: The active versions, one per id. Closed history takes no part in a merge.
-        members: The result of ``resolve_members``.
+        resolved: The result of ``resolve_parents``. Of an id's rows the last one counts.
         dimension: The entity being merged.
         now: The run's clock, at which versions close and their successors start.
         after: The greatest key in the whole dimension.
     """
-    judged = _with_action(_packed(active).join(members, "source_id", "full"), dimension)
+    # One aggregation both picks each id's row and pairs it with its version, in a single shuffle.
+    sides = union_all([_packed(active), resolved]).groupBy("source_id")
+    judged = _with_action(sides.agg(F.expr("any_value(old, true) AS old"), F.expr("max_by(new, row_id) AS new")), dimension)
     revised = _revised(judged.where("old IS NOT NULL"), dimension, now)
-    opened = _opened(judged.where("new IS NOT NULL AND action IN ('open', 'version')"), dimension, now, after)
+    opened = _opened(judged.where("action IN ('open', 'version')"), dimension, now, after)
     return revised.union(opened.selectExpr(*active.columns))
 
 
-def merge_into_damaged(active: DataFrame, members: DataFrame, dimension: Entity, now: Column, after: Column) -> DataFrame:
-    """``merge_members`` for a table in which an id may have several active versions.
+def judge_versions(active: DataFrame, resolved: DataFrame, dimension: Entity) -> DataFrame:
+    """Each active version as struct ``old``, beside its member and the ``action`` due, however many an id has."""
+    return _with_action(lookup(_packed(active), latest_rows(resolved, ["source_id"]), "source_id"), dimension)
+
+
+def merge_into_damaged(
+    active: DataFrame, resolved: DataFrame, dimension: Entity, now: Column, after: Column
+) -> DataFrame:
+    """``merge_extract`` for a table in which an id may have several active versions.
 
     Each is judged separately, and the member gets a new version only if none of them stays active.
     """
-    judged = judge_versions(active, members, dimension)
+    judged = judge_versions(active, resolved, dimension)
     staying = judged.where(f"NOT {_CLOSING}").select("source_id").distinct()
-    opened = _opened(members.join(staying, "source_id", "anti"), dimension, now, after)
-    return _revised(judged, dimension, now).union(opened.selectExpr(*active.columns))
+    opening = latest_rows(resolved, ["source_id"]).join(staying, "source_id", "anti")
+    return _revised(judged, dimension, now).union(_opened(opening, dimension, now, after).selectExpr(*active.columns))
 
 
 def _attributes(dimension: Entity) -> list[str]:

@@ -12,18 +12,31 @@ from starloom.functions.money import sum_or_null
 from starloom.model import FACT_SCHEMA, SALE_MEASURES, SALES, WHOLE_TOTAL, Entity
 from starloom.operators.joins import lookup, mark_known
 from starloom.operators.keys import with_new_keys
-from starloom.operators.rows import number_copies, union_all
+from starloom.operators.rows import explode_range, latest_rows, union_all
 
 _REFRESHED = [*SALES.link_keys, *SALE_MEASURES]
+_MATCH = ["match_number", "match_space"]
 
 
-def resolve_sales(sales: DataFrame, keys: Mapping[Entity, DataFrame]) -> DataFrame:
-    """Add the keys of the active store, product and customer versions, and a ``reason`` to reject."""
+def resolve_sales(extract: DataFrame, keys: Mapping[Entity, DataFrame]) -> DataFrame:
+    """An extract's sales with the keys of their active store, product and customer, and a ``reason`` to reject.
+
+    Each id is given once, by its last row, and so is each different row without an id. ``row_count``
+    says how many extract rows it stands for.
+    """
     for dimension in SALES.links:
-        sales = lookup(sales, keys[dimension], dimension.id_column)
+        extract = lookup(extract, keys[dimension], dimension.id_column)
+    # Choosing rows after the lookups leaves the sales partitioned as the merge needs them.
+    sales = latest_rows(_with_match(extract, "id", "row_id", 1), _MATCH, row_count=F.count("*"))
     return sales.withColumn("reason", _reject_reason(F.isnotnull("store_id_sk"), F.isnotnull("product_id_sk")))
 
 
+def counted_copies(resolved: DataFrame) -> DataFrame:
+    """Resolved sales as they count: an id once, and every copy of a row without one, under its ``copy_no``."""
+    repeated = F.expr("id IS NULL AND row_count > 1")
+    return union_all([resolved.where(~repeated), explode_range(resolved.where(repeated), "row_count", "copy_no")])
+
+
 def screen_sales(sales: DataFrame, store_ids: DataFrame, product_ids: DataFrame) -> DataFrame:
     """Add the ``reason`` that ``resolve_sales`` would give, knowing only which stores and products exist."""
     marked = mark_known(mark_known(sales, store_ids, "_store_known"), product_ids, "_product_known")
@@ -31,30 +44,27 @@ def screen_sales(sales: DataFrame, store_ids: DataFrame, product_ids: DataFrame)
     return marked.select(*sales.columns, reason.alias("reason"))
 
 
-def merge_facts(stored: DataFrame, named: DataFrame, unnamed: DataFrame, now: Column, after: Column) -> DataFrame:
+def merge_facts(stored: DataFrame, loadable: DataFrame, now: Column, after: Column) -> DataFrame:
     """Upsert resolved sales into the stored facts.
 
     A stored fact takes its sale's dimension keys and measures, nulls too, and keeps its own key and
     load date. Facts whose sale is missing or rejected stay as they are; nothing is ever deleted.
+    Sales without an id can match nothing, so every run inserts them.
 
     Args:
         stored: The fact table.
-        named: Loadable sales with an id, one row each.
-        unnamed: Loadable sales without an id. They can match nothing, so every run inserts them.
+        loadable: The rows of ``resolve_sales`` that have no reason to be rejected.
         now: The load date of new facts.
         after: The greatest key in the fact table.
     """
-    # Facts without an id bypass the join, where they would all meet in one task.
-    matchable, unmatchable = stored.where("source_id IS NOT NULL"), stored.where("source_id IS NULL")
-    incoming = named.selectExpr("id AS source_id", f"struct({', '.join(_REFRESHED)}) AS sale")
-    refreshed = matchable.join(incoming, "source_id", "left").withColumns(
-        {name: F.expr(f"if(sale IS NULL, {name}, sale.{name})") for name in _REFRESHED}
-    )
-    first_seen = incoming.join(matchable, "source_id", "anti").select("source_id", "sale.*")
-    copies = number_copies(unnamed.selectExpr("row_id", *_REFRESHED), "copy_no")
-    inserted = with_new_keys(union_all([first_seen, copies]), ["source_id", "row_id", "copy_no"], after)
-    parts = (refreshed, unmatchable, inserted.withColumn("load_date", now))
-    return union_all(part.selectExpr(*FACT_SCHEMA.names) for part in parts)
+    facts = _with_match(stored, "source_id", "id_sk", 2)
+    incoming = loadable.selectExpr(*_MATCH, f"struct({', '.join(_REFRESHED)}) AS sale")
+    updates = {name: f"if(sale IS NULL, {name}, sale.{name}) AS {name}" for name in _REFRESHED}
+    refreshed = facts.join(incoming, _MATCH, "left").selectExpr(*[updates.get(name, name) for name in FACT_SCHEMA.names])
+    first_seen = loadable.where("id IS NOT NULL").join(facts, _MATCH, "anti")
+    copies = explode_range(loadable.where("id IS NULL"), "row_count", "copy_no")
+    inserted = with_new_keys(union_all([first_seen, copies]), [*_MATCH, "copy_no"], after)
+    return refreshed.union(inserted.withColumns({"source_id": F.col("id"), "load_date": now}).selectExpr(*FACT_SCHEMA.names))
 
 
 def month_store_totals(sales: DataFrame, *also_by: str) -> DataFrame:
@@ -70,14 +80,25 @@ def month_store_totals(sales: DataFrame, *also_by: str) -> DataFrame:
     return totals.withColumn("month", month_label("month"))
 
 
-def aggregate_rows(sales: DataFrame, store_keys: DataFrame, now: Column, after: Column) -> DataFrame:
+def aggregate_rows(sales: DataFrame, store_keys: DataFrame, after: Column) -> DataFrame:
     """The rows that a run appends to the aggregate: totals of its active stores, in whole money units.
 
     They come from the extract and not from the fact, so repeats and unknown products count too.
     """
     totals = lookup(month_store_totals(sales), store_keys, "store_id", "inner")
     whole = {name: F.col(name).cast(WHOLE_TOTAL) for name in ("amount", "discount")}
-    return with_new_keys(totals, ["month", "store_id"], after).withColumns({**whole, "run_ts": now})
+    return with_new_keys(totals, ["month", "store_id"], after).withColumns(whole)
+
+
+def _with_match(rows: DataFrame, sale_id: str, own_number: str, own_space: int) -> DataFrame:
+    """Add the key by which sales and facts meet.
+
+    Rows without an id would all fall to one task. They go by a number of their own instead, in a
+    space that the other side does not use.
+    """
+    return rows.selectExpr(
+        "*", f"coalesce({sale_id}, {own_number}) AS match_number", f"if({sale_id} IS NULL, {own_space}, 0) AS match_space"
+    )
 
 
 def _reject_reason(store_known: Column, product_known: Column) -> Column:

@@ -51,8 +51,3 @@ def explode_range(rows: DataFrame, count: str, name: str, block_size: int = NUMB
     spread = blocks.repartition(shuffle_width(rows.sparkSession), *blocks.columns)
     numbers = f"sequence(_start, least({count}, _start + {block_size - 1}))"
     return spread.selectExpr(*rows.columns, f"explode({numbers}) AS {name}").drop(count)
-
-
-def number_copies(rows: DataFrame, name: str) -> DataFrame:
-    """Tell identical rows apart by numbering them from 1, without gathering them in one task."""
-    return explode_range(rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")), "_copies", name)

@@ -14,7 +14,7 @@ from datetime import datetime
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-from starloom.model import DIMENSIONS, TARGETS, Entity, source_of, with_prerequisites
+from starloom.model import TARGETS, Entity, source_of, with_prerequisites
 from starloom.plans import steps
 from starloom.plans.gates import Gate
 from starloom.plans.warehouse import Warehouse
@@ -47,10 +47,8 @@ def load_run(
     pending = [target for target in with_prerequisites(targets) if not warehouse.has_reached(target, run_ts)]
     loads: dict[Entity, Future] = {}
 
-    @inheritable_thread_target(warehouse.spark)
     def load_entity(entity: Entity, earlier: list[Future]) -> None:
         steps.stage_extract(warehouse, entity, landing.extract(entity, extract_ts or run_ts))
-        steps.report_findings(warehouse, entity, run_ts)
         wait(earlier)
         if any(load.done() and load.exception() for load in list(loads.values())):
             return
@@ -62,8 +60,8 @@ def load_run(
 
     with ThreadPoolExecutor(len(TARGETS)) as pool:
         for entity in dict.fromkeys(map(source_of, pending)):
-            awaited = DIMENSIONS if entity.is_fact else entity.links
-            loads[entity] = pool.submit(load_entity, entity, [loads[other] for other in awaited if other in loads])
+            earlier = [load for other, load in loads.items() if entity.is_fact or other is entity.parent]
+            loads[entity] = pool.submit(inheritable_thread_target(warehouse.spark)(load_entity), entity, earlier)
     for load in loads.values():
         load.result()
 

@@ -3,22 +3,26 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from starloom.functions.clock import instant
 from starloom.model import MONTH_STORE, SALES, STORE, Entity, source_of
-from starloom.operators.constraints import constraint_findings
-from starloom.operators.dimension_merge import merge_members, resolve_members
-from starloom.operators.fact_merge import aggregate_rows, merge_facts, resolve_sales
+from starloom.operators.constraints import constraint_findings, repeated_id_findings
+from starloom.operators.dimension_merge import merge_extract, resolve_parents
+from starloom.operators.fact_merge import aggregate_rows, counted_copies, merge_facts, resolve_sales
 from starloom.operators.keys import last_key
-from starloom.operators.rows import latest_rows
 from starloom.plans.warehouse import Warehouse, run_version
-from starloom.session import cached
+from starloom.session import cached, run_together
+from starloom.sources.tables import Table
 
 
 def stage_extract(warehouse: Warehouse, entity: Entity, extract: DataFrame) -> None:
     """Export an extract as compressed CSV, and refill staging and temp from all exported files."""
+    if entity.is_fact and extract.rdd.getNumPartitions() < warehouse.spark.sparkContext.defaultParallelism:
+        # A gzip file cannot be split, so sales that landed in few pieces would leave cores idle in every step.
+        extract = extract.hint("rebalance")
     export = warehouse.exports[entity]
     export.write(extract)
     refill_layers(warehouse, entity, export.read())
@@ -31,12 +35,6 @@ def refill_layers(warehouse: Warehouse, entity: Entity, rows: DataFrame) -> None
     warehouse.temp[entity].write(staging.read())
 
 
-def report_findings(warehouse: Warehouse, entity: Entity, run_ts: datetime) -> None:
-    """Record the temp table's repeated ids and over-long texts. Neither stops the load."""
-    findings = constraint_findings(warehouse.temp[entity].read(), entity)
-    warehouse.findings[entity].write(findings.withColumn("run_ts", instant(run_ts)), run_version(run_ts))
-
-
 def load_target(warehouse: Warehouse, target: str, run_ts: datetime) -> None:
     """Load one of the nine targets from its temp table."""
     if target == MONTH_STORE:
@@ -48,31 +46,45 @@ def load_target(warehouse: Warehouse, target: str, run_ts: datetime) -> None:
 
 
 def load_dimension(warehouse: Warehouse, dimension: Entity, run_ts: datetime) -> None:
-    """Merge the temp table into its dimension. Closed versions and their successors are one write."""
+    """Merge the temp table into its dimension, and record its repeated ids and over-long texts.
+
+    Closed versions and their successors are one write, and so succeed or fail together.
+    """
     table = warehouse.targets[dimension.name]
-    stored = table.read()
+    stored, extract = table.read(), warehouse.temp[dimension].read()
     parent_keys = warehouse.active_keys(dimension.parent, run_ts) if dimension.parent else None
-    members = resolve_members(warehouse.temp[dimension].read(), dimension, parent_keys)
-    merged = merge_members(stored.where("active_flag"), members, dimension, instant(run_ts), last_key(stored))
-    table.write(merged, run_version(run_ts))
+    resolved = resolve_parents(extract, dimension, parent_keys)
+    merged = merge_extract(stored.where("active_flag"), resolved, dimension, instant(run_ts), last_key(stored))
+    _store(run_ts, (table, merged), (warehouse.findings[dimension], constraint_findings(extract, dimension)))
 
 
 def load_facts(warehouse: Warehouse, run_ts: datetime) -> None:
-    """Upsert the temp sales into the fact, after storing those that cannot be loaded."""
-    table, version, now = warehouse.targets[SALES.name], run_version(run_ts), instant(run_ts)
+    """Upsert the temp sales into the fact, and record repeated ids and the sales that cannot be loaded."""
+    table = warehouse.targets[SALES.name]
     stored = table.read()
     keys = {dimension: warehouse.active_keys(dimension, run_ts) for dimension in SALES.links}
-    resolved = resolve_sales(warehouse.temp[SALES].read(), keys)
-    # Choosing each id's row after the lookups leaves the sales partitioned by id, as the merge needs them.
-    with cached(latest_rows(resolved, ["id"])) as named, cached(resolved.where("id IS NULL")) as unnamed:
-        rejected = named.unionByName(unnamed).where("reason IS NOT NULL")
-        warehouse.rejects.write(rejected.withColumn("run_ts", now), version)
-        loadable = [sales.where("reason IS NULL") for sales in (named, unnamed)]
-        table.write(merge_facts(stored, *loadable, now, last_key(stored)), version)
+    with cached(resolve_sales(warehouse.temp[SALES].read(), keys)) as sales:
+        _store(
+            run_ts,
+            (table, merge_facts(stored, sales.where("reason IS NULL"), instant(run_ts), last_key(stored))),
+            (warehouse.rejects, counted_copies(sales.where("reason IS NOT NULL"))),
+            (warehouse.findings[SALES], repeated_id_findings(sales)),
+        )
 
 
 def append_month_store(warehouse: Warehouse, run_ts: datetime) -> None:
     """Append the temp sales' totals by month and store version to the aggregate."""
     table = warehouse.targets[MONTH_STORE]
     sales, store_keys = warehouse.temp[SALES].read(), warehouse.active_keys(STORE, run_ts)
-    table.write(aggregate_rows(sales, store_keys, instant(run_ts), last_key(table.read())), run_version(run_ts))
+    _store(run_ts, (table, aggregate_rows(sales, store_keys, last_key(table.read()))))
+
+
+def _store(run_ts: datetime, *outputs: tuple[Table, DataFrame]) -> None:
+    """Write a step's tables side by side as the run's version, but for those that an earlier attempt finished."""
+    version = run_version(run_ts)
+
+    def write(table: Table, rows: DataFrame) -> None:
+        if not table.has_reached(version):
+            table.write(rows.withColumn("run_ts", instant(run_ts)), version)
+
+    run_together(outputs[0][0].spark, *(partial(write, *output) for output in outputs))

@@ -31,6 +31,7 @@ from starloom.model import (
     Entity,
     dimension_schema,
     schema_of,
+    source_of,
 )
 from starloom.operators.dimension_merge import version_keys
 from starloom.session import output_folder, run_together
@@ -93,17 +94,26 @@ class Warehouse:
         run_together(self.spark, *(table.create for table in self.tables(entities, targets)))
 
     def register_views(self) -> None:
-        """Make every staging, temp and target table, as it stands now, available to SQL by its name."""
-        for table in self.tables():
+        """Make every staging, temp, target and audit table, as it stands now, available to SQL by its name."""
+        for table in (*self.tables(), *self.findings.values(), self.rejects):
             table.read().createOrReplaceTempView(table.name)
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that no current table needs, for a retention policy to expire. Reads ``as_of`` use them."""
+        return [folder for table in (*self.exports.values(), *self.tables()) for folder in table.superseded_folders()]
+
     def read(self, target: str, as_of: datetime | None = None) -> DataFrame:
         """A target after its last complete load, or as it stood at ``as_of``."""
         return self.targets[target].read(run_version(as_of) if as_of else None)
 
     def has_reached(self, target: str, run_ts: datetime) -> bool:
-        """Whether a target holds this run or a later one. Loads only move forward in time."""
-        return self.targets[target].has_reached(run_version(run_ts))
+        """Whether a target and its audit tables hold this run or a later one. Loads only move forward in time."""
+        tables = [self.targets[target]]
+        if target != MONTH_STORE:
+            tables.append(self.findings[source_of(target)])
+        if target == SALES.name:
+            tables.append(self.rejects)
+        return all(table.has_reached(run_version(run_ts)) for table in tables)
 
     def active(self, dimension: Entity, as_of: datetime | None = None) -> DataFrame:
         """A dimension's active versions. They lie in a partition of their own, so history is not read."""

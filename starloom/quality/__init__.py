@@ -1,6 +1,7 @@
 """Jobs that check extracts and stored tables, and explain what the loads lose or leave behind."""
 
 from starloom.quality.customers import customer_duplicate_clusters, customer_fuzzy_matches
+from starloom.quality.deliveries import extract_completeness, store_feed_gaps
 from starloom.quality.dimensions import (
     dimension_source_drift,
     dimension_version_causes,
@@ -25,6 +26,7 @@ from starloom.quality.sales import (
     month_store_restatements,
     sales_price_outliers,
 )
+from starloom.quality.warehouse import fact_changes_by_run, warehouse_key_audit
 
 __all__ = [
     "customer_duplicate_clusters",
@@ -40,11 +42,15 @@ __all__ = [
     "dq_text_length",
     "dq_validity_intervals",
     "extract_column_profile",
+    "extract_completeness",
     "fact_aggregate_reconciliation",
+    "fact_changes_by_run",
     "fact_stale_rows",
     "late_dimension_recovery",
     "late_sales_by_month",
     "mass_close_guard",
     "month_store_restatements",
     "sales_price_outliers",
+    "store_feed_gaps",
+    "warehouse_key_audit",
 ]

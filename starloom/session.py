@@ -59,7 +59,7 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds a path, and the path in its terms."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -79,9 +79,10 @@ def materialized(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows for several actions; lineage stays, so lost blocks are computed again."""
-    rows.persist()
+    """Compute rows once for several actions; lineage stays, so lost blocks are computed again."""
     try:
+        # Filling the cache at once keeps concurrent actions from each computing the same blocks.
+        rows.persist().count()
         yield rows
     finally:
         rows.unpersist()
