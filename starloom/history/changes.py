@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from starloom.functions.compare import changed, differs
 from starloom.model import CUSTOMER, DIMENSIONS, SALES, Entity
-from starloom.operators.rows import for_entities, latest_rows
-from starloom.operators.successive import run_to_run_changes
+from starloom.operators.rows import for_entities
+from starloom.operators.successive import counted_by_key, run_to_run_changes
 from starloom.sources.landing import Landing
 from starloom.sources.tables import publish
 
@@ -18,12 +18,12 @@ def dimension_extract_delta(spark: SparkSession, source_dir: str) -> DataFrame:
     landing = Landing(spark, source_dir)
 
     def in_one_shape(dimension: Entity) -> DataFrame:
-        parent = [f"{name} AS parent_id" for name in dimension.link_ids]
-        texts = f"array({', '.join(dimension.texts)}) AS texts"
-        return landing.extracts(dimension).selectExpr("run_ts", "row_id", "id", texts, *parent)
+        parent = dimension.parent.id_column if dimension.parent else "CAST(NULL AS bigint)"
+        value = f"struct(array({', '.join(dimension.texts)}) AS texts, {parent} AS parent_id) AS value"
+        return landing.extracts(dimension).selectExpr("run_ts", "row_id", "id", value)
 
-    counted = latest_rows(for_entities(DIMENSIONS, in_one_shape), ["entity", "run_ts", "id"])
-    changes = run_to_run_changes(counted, landing.runs, ["entity", "id"], ["texts", "parent_id"])
+    member = ["id", "entity"]
+    changes = run_to_run_changes(counted_by_key(for_entities(DIMENSIONS, in_one_shape), member), landing.runs, member)
     in_both = F.isnotnull("old") & F.isnotnull("new")
     kind = F.when(in_both, "changed").when(F.isnull("new"), "missing").when(F.col("seen_before"), "returned")
     return changes.select(
@@ -69,4 +69,5 @@ def customer_full_history(spark: SparkSession, source_dir: str, out_dir: str | N
 
 
 def _changes(landing: Landing, entity: Entity) -> DataFrame:
-    return run_to_run_changes(landing.counted(entity), landing.runs, ["id"], entity.values)
+    rows = landing.extracts(entity).select("run_ts", "row_id", "id", F.struct(*entity.values).alias("value"))
+    return run_to_run_changes(counted_by_key(rows, ["id"]), landing.runs, ["id"])

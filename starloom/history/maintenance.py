@@ -39,7 +39,7 @@ def product_history_compaction(spark: SparkSession, source_dir: str, out_dir: st
     with cached(_with_kept_key(products_with_subcategory(Landing(spark, source_dir)))) as versions:
         key_map = publish(versions.select("id_sk", "source_id", "kept_sk"), folder, "product_key_map")
         spans = latest_rows(
-            versions, ["kept_sk"], "id_sk", start_date=F.min_by("start_date", "id_sk"), span_versions=F.count("*")
+            versions, ["kept_sk"], ["id_sk"], start_date=F.min_by("start_date", "id_sk"), span_versions=F.count("*")
         )
         rows = spans.withColumn("id_sk", F.col("kept_sk")).select(*version_schema(PRODUCT).names, "span_versions")
         compacted = publish(rows, folder, "product_compacted")

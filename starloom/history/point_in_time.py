@@ -12,12 +12,11 @@ from datetime import date, datetime, time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.clock import instants, month_label
+from starloom.functions.clock import instant, month_label
 from starloom.functions.money import sum_or_zero
 from starloom.model import PRODUCT, SALES, SUBCATEGORY
 from starloom.operators.intervals import in_force, with_version_in_force
 from starloom.operators.joins import lookup
-from starloom.operators.rows import latest_rows
 from starloom.sources.landing import Landing
 from starloom.sources.tables import publish
 
@@ -62,10 +61,15 @@ def product_month_end_snapshots(
 ) -> DataFrame:
     """Store the product range as it stood at the last instant of each month of a year, by month."""
     ends = [datetime.combine(date(year, month, monthrange(year, month)[1]), time.max) for month in range(1, 13)]
-    versions = products_with_subcategory(Landing(spark, source_dir))
-    covering = versions.withColumn("month_end", F.explode(instants(ends))).where(in_force("month_end"))
-    snapshots = latest_rows(covering, ["month_end", "source_id"], order="id_sk").select(
-        month_label("month_end").alias("month"), "source_id", "id_sk", "product_desc", "subcategory_id", "subcategory_desc"
+    landing = Landing(spark, source_dir)
+    # The twelve winners of a product are found side by side, so that rows multiply only after the shuffle.
+    winners = [
+        F.struct(month_label(end).alias("month"), F.max(F.when(in_force(end), F.col("id_sk"))).alias("id_sk"))
+        for end in map(instant, ends)
+    ]
+    chosen = landing.standing(PRODUCT).groupBy("source_id").agg(F.array(*winners).alias("winners"))
+    snapshots = chosen.select(F.inline("winners")).join(products_with_subcategory(landing), "id_sk").select(
+        "month", "source_id", "id_sk", "product_desc", "subcategory_id", "subcategory_desc"
     )
     return publish(snapshots, out_dir, "product_month_end", partition_by="month")
 

@@ -27,9 +27,9 @@ def customer_segments(spark: SparkSession, source_dir: str, segments: int = SEGM
     dominate. Segments are numbered from 0 by rising spend, which keeps their meaning from run to run.
     """
     customers = materialized(buying_habits(Landing(spark, source_dir)))
-    if customers.isEmpty():
-        return customers.withColumn("segment", F.lit(0))
     habits = [F.greatest(F.col(name), F.lit(0)) for name in ("recency_days", "frequency", "monetary")]
+    if not any(customers.agg(*(F.min(habit) < F.max(habit) for habit in habits)).first()):
+        return customers.withColumn("segment", F.lit(0))
     logged = customers.withColumn("logs", _log_vector(habits))
     points = StandardScaler(withMean=True, inputCol="logs", outputCol="features").fit(logged).transform(logged)
     model = KMeans(k=segments, seed=SEED, maxIter=30, tol=0.01).fit(points)

@@ -62,7 +62,7 @@ def label_by_words(rows: DataFrame, examples: DataFrame) -> DataFrame:
     """
     word = F.explode_outer(distinct_words("text")).alias("word")
     votes = examples.select("label", word).groupBy("word", "label").count()
-    rules = latest_rows(votes, ["word"], "(count, label)", reliability=F.max("count") / (F.sum("count") + WORD_DOUBT))
+    rules = latest_rows(votes, ["word"], ["count", "label"], reliability=F.max("count") / (F.sum("count") + WORD_DOUBT))
     commonest = examples.groupBy("label").count().selectExpr("max_by(label, (count, label))").scalar()
     identity = rows.drop("text").columns
     evidence = lookup(rows.select(*identity, F.isnotnull("text").alias("has_text"), word), rules, "word")
@@ -79,7 +79,7 @@ def recommend(purchases: DataFrame, places: int) -> DataFrame:
     """
     # Products without a subcategory form a taste too; hashing gives it a key that is not null.
     spread = purchases.groupBy("customer_id", F.xxhash64("subcategory_id").alias("taste")).count()
-    profiles = latest_rows(spread, ["customer_id"], "(count, taste)", depth=F.sum("count") + places)
+    profiles = latest_rows(spread, ["customer_id"], ["count", "taste"], depth=F.sum("count") + places)
     customers = materialized(profiles.drop("count"))
     offered = lookup(explode_range(customers, "depth", "rank"), _charts(purchases, customers), ["taste", "rank"], "inner")
     unbought = offered.join(purchases, ["customer_id", "product_id"], "anti")

@@ -10,8 +10,10 @@ from starloom.operators.dimension_merge import version_keys
 from starloom.operators.fact_merge import screen_sales
 from starloom.operators.joins import lookup
 from starloom.operators.ordered import sum_before, with_running
+from starloom.operators.rows import latest_rows
 from starloom.plans.load import load_warehouse
 from starloom.plans.warehouse import Warehouse
+from starloom.session import materialized
 from starloom.sources.landing import Landing
 from starloom.sources.tables import publish
 
@@ -36,9 +38,13 @@ def sales_fact_key_versions(spark: SparkSession, source_dir: str, out_dir: str |
 def sales_rejects(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine, run by run, the sales that cannot become facts because their store or product is unknown."""
     landing = Landing(spark, source_dir)
-    counted = landing.counted(SALES).unionByName(landing.extracts(SALES).where("id IS NULL"))
-    screened = screen_sales(counted, landing.member_ids_by_run(STORE), landing.member_ids_by_run(PRODUCT))
-    stored = publish(screened.where("reason IS NOT NULL"), out_dir, "sales_rejects", partition_by="run_ts")
+    sales, sale = landing.extracts(SALES), ["id", "run_ts"]
+    screened = screen_sales(sales, landing.member_ids_by_run(STORE), landing.missing_ids_by_run(PRODUCT))
+    # Few rows fail, so it is only for their ids that the row that counts has to be found.
+    failing = materialized(screened.where("reason IS NOT NULL"))
+    counted = lookup(sales, failing.select(*sale).distinct(), sale, "semi").groupBy(*sale).agg(F.max("row_id").alias("row_id"))
+    rejects = latest_rows(failing, sale).join(counted, counted.columns).unionByName(failing.where("id IS NULL"))
+    stored = publish(rejects, out_dir, "sales_rejects", partition_by="run_ts")
     return stored.select("run_ts", "row_id", "id", "store_id", "product_id", "transaction_time", "amount", "reason")
 
 

@@ -84,7 +84,7 @@ class Entity:
 
     @property
     def texts(self) -> list[str]:
-        return [name for name, kind in self.columns.items() if kind == TEXT]
+        return self.columns_of(TEXT)
 
     @property
     def source_schema(self) -> StructType:
@@ -100,6 +100,9 @@ class Entity:
         """Source columns after ``row_id``, which later decides between rows of one id."""
         return schema_of(row_id=INTEGER, **self.columns)
 
+    def columns_of(self, kind: DataType) -> list[str]:
+        return [name for name, own_kind in self.columns.items() if own_kind == kind]
+
     def table_name(self, prefix: str) -> str:
         """The physical name in the layer with this prefix: STG, TMP or DWH."""
         kind, suffix = ("F", "TRXN_B") if self.is_fact else ("D", "LU")

@@ -24,10 +24,10 @@ def resolve_sales(extract: DataFrame, keys: Mapping[Entity, DataFrame]) -> DataF
     Each id is given once, by its last row, and so is each different row without an id. ``row_count``
     says how many extract rows it stands for.
     """
-    for dimension in SALES.links:
-        extract = lookup(extract, keys[dimension], dimension.id_column)
-    # Choosing rows after the lookups leaves the sales partitioned as the merge needs them.
+    # Copies are combined first: they compress so well that a join would not notice how many meet in one task.
     sales = latest_rows(_with_match(extract, "id", "row_id", 1), _MATCH, row_count=F.count("*"))
+    for dimension in SALES.links:
+        sales = lookup(sales, keys[dimension], dimension.id_column)
     return sales.withColumn("reason", _reject_reason(F.isnotnull("store_id_sk"), F.isnotnull("product_id_sk")))
 
 
@@ -37,10 +37,10 @@ def counted_copies(resolved: DataFrame) -> DataFrame:
     return union_all([resolved.where(~repeated), explode_range(resolved.where(repeated), "row_count", "copy_no")])
 
 
-def screen_sales(sales: DataFrame, store_ids: DataFrame, product_ids: DataFrame) -> DataFrame:
-    """Add the ``reason`` that ``resolve_sales`` would give, knowing only which stores and products exist."""
-    marked = mark_known(mark_known(sales, store_ids, "_store_known"), product_ids, "_product_known")
-    reason = _reject_reason(F.col("_store_known"), F.col("_product_known"))
+def screen_sales(sales: DataFrame, store_ids: DataFrame, missing_products: DataFrame) -> DataFrame:
+    """Add the ``reason`` that ``resolve_sales`` would give, from the stores that exist and the products that do not."""
+    marked = mark_known(mark_known(sales, store_ids, "_has_store"), missing_products, "_lacks_product")
+    reason = _reject_reason(F.col("_has_store"), ~F.col("_lacks_product"))
     return marked.select(*sales.columns, reason.alias("reason"))
 
 

@@ -10,17 +10,31 @@ from pyspark.sql import functions as F
 from starloom.operators.joins import lookup
 from starloom.session import materialized
 
+# Rows up to this number are no burden to one task's window.
+MAX_WINDOW_ROWS = 10_000
+# Group sizes are estimated from so many rows that a group at the limit shows this many.
+WITNESSES = 100
+
 
 def split_large_groups(
-    rows: DataFrame, keys: Sequence[str], limit: int, size_column: str | None = None
+    rows: DataFrame, keys: Sequence[str], limit: int | None = None, size_column: str | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups with at most ``limit`` rows, and those of larger groups or None if there are none.
 
-    The groups are counted right away, in a pass over the keys alone, so that callers plan the costly
-    treatment of large groups only when it is needed. Keys must not be null. ``size_column`` names a
-    column in which the rows of large groups carry their group's size.
+    The groups are sized right away, in a pass over the keys alone, so that callers plan the costly
+    treatment of large groups only when it is needed. Above a limit of 100 the sizes are estimates,
+    which spares most of the shuffle; every group still goes to exactly one side, whole.
+
+    Args:
+        rows: The rows to split.
+        keys: The columns that form a group; they must not be null.
+        limit: The size of the largest small group, by default what a window can take.
+        size_column: A column in which the rows of large groups are to carry their group's size.
     """
-    large = materialized(rows.groupBy(*keys).agg(F.count("*").alias("_size")).where(F.col("_size") > limit))
+    limit = limit or MAX_WINDOW_ROWS
+    share = min(1.0, WITNESSES / limit)
+    sizes = rows.select(*keys).sample(share, seed=0).groupBy(*keys).agg((F.count("*") / share).alias("_size"))
+    large = materialized(sizes.where(F.col("_size") > limit))
     if large.isEmpty():
         return rows, None
     size = [F.col("_size").alias(size_column)] if size_column else []

@@ -11,24 +11,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.clock import microseconds
 from starloom.operators.groups import split_large_groups
 from starloom.operators.joins import lookup
+from starloom.session import shuffle_width
 
 SHORT_HISTORY = 64
-END_OF_TIME = 2**63 - 1
+# In microseconds since 1970: long after the year 9999, and on a cell boundary of every level.
+END_OF_TIME = 2**60
 
 # A level is named by the number of low bits of a microsecond count that its cells ignore.
 _LEVELS = "explode(sequence(0, 60, 4)) AS level"
 
 
-def in_force(time: str, version: str = "") -> str:
-    """SQL for whether a version covers a time: from its start, inclusive, to its close, exclusive."""
-    start, close = (f"{version}.{name}" if version else name for name in ("start_date", "close_date"))
-    return f"{start} <= {time} AND ({close} IS NULL OR {close} > {time})"
+def in_force(time: Column, version: Column | None = None) -> Column:
+    """Whether a version, by default the row itself, covers a time: from its start up to but not including its close."""
+    start, close = (F.col(name) if version is None else version[name] for name in ("start_date", "close_date"))
+    return (start <= time) & (close.isNull() | (close > time))
 
 
 def with_span(versions: DataFrame) -> DataFrame:
@@ -59,37 +61,40 @@ def with_version_in_force(
     )
     short, long = split_large_groups(packed, [member], SHORT_HISTORY)
     histories = short.groupBy(member).agg(F.expr("collect_list(struct(start_date, close_date, version)) AS _history"))
-    found = f"array_max(filter(_history, entry -> {in_force(time, 'entry')}).version)"
+    found = F.array_max(F.filter("_history", lambda entry: in_force(F.col(time), entry))["version"])
     columns = rows.columns
     if long is not None:
         long_members = long.select(member).distinct()
         times = lookup(rows.select(member, time), long_members, member, "semi").distinct()
         rows = lookup(rows, _search_grid(times, long, member, time), [member, time])
         histories = histories.union(long_members.selectExpr(member, "array()"))
-        found = f"coalesce(_on_grid, {found})"
-    return lookup(rows, histories, member).selectExpr(
-        *columns, f"{found} AS version", "_history IS NOT NULL AS has_versions"
-    )
+        found = F.coalesce("_on_grid", found)
+    searched = lookup(rows, histories, member)
+    return searched.select(*columns, found.alias("version"), F.isnotnull("_history").alias("has_versions"))
 
 
 def _search_grid(times: DataFrame, versions: DataFrame, member: str, time: str) -> DataFrame:
+    """The version ``_on_grid`` for each member and time that has one."""
     # A version covers the cells low to high - 1 of a level. The next level takes over between the
     # multiples of sixteen, which leaves this one at most fifteen cells at either end.
     claims = (
         with_span(versions)
-        .selectExpr(member, "version", "span_start", "span_end", _LEVELS)
+        .select(member, "version.id_sk", "span_start", "span_end")
+        .repartition(shuffle_width(versions.sparkSession), "id_sk")
+        .selectExpr("*", _LEVELS)
         .selectExpr("*", "shiftright(span_start - 1, level) + 1 AS low", "shiftright(span_end, level) AS high")
         .where("low < high")
         .selectExpr("*", "explode(sequence(-15, 14)) AS step")
         .selectExpr("*", "if(step < 0, high, low) + step AS cell")
         .where("cell >= low AND cell < high AND (cell < ((low + 15) & -16) OR cell >= (high & -16))")
-        .groupBy(member, "level", "cell")
-        .agg(F.max("version").alias("version"))
+        .groupBy("cell", "level", member)
+        .agg(F.max("id_sk").alias("id_sk"))
     )
     probes = (
         times.withColumn("moment", microseconds(time))
         .selectExpr("*", _LEVELS)
         .selectExpr(member, time, "level", "shiftright(moment, level) AS cell")
     )
-    hits = lookup(probes, claims, [member, "level", "cell"], "inner")
-    return hits.groupBy(member, time).agg(F.max("version").alias("_on_grid"))
+    hits = lookup(probes, claims, ["cell", "level", member], "inner")
+    winners = hits.groupBy(member, time).agg(F.max("id_sk").alias("id_sk"))
+    return lookup(winners, versions.selectExpr("version.id_sk", "version AS _on_grid"), "id_sk").drop("id_sk")

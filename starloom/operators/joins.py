@@ -6,8 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-from starloom.session import shuffle_width
+from starloom.session import materialized, shuffle_width
 
 # A tile of a many-to-many join pairs about this many rows of each side.
 TILE_ROWS = 500
@@ -20,15 +21,18 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     threshold, and shuffles beyond it. In a shuffle, adaptive execution cuts an oversized partition
     of ``rows`` into pieces, but only if both sides come straight from a shuffle and no later step
     relies on the join's partitioning. A de-duplicated dimension breaks the first condition, and
-    grouping by the key afterwards breaks the second. Joining on the key's hash as well restores
-    both, as no neighbouring step is partitioned that way.
+    grouping by the key afterwards breaks the second. Joining on a stand-in for the key restores
+    both, as no neighbouring step is partitioned by that.
 
     ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    key_hash = f"hash({', '.join(keys)}) AS _key_hash"
-    joined = rows.selectExpr("*", key_hash).join(table.selectExpr("*", key_hash), [*keys, "_key_hash"], how)
-    return joined.drop("_key_hash")
+    # An integer's complement can replace it outright, which keeps Spark's fast table for a single integer key.
+    replaced = [key for key in keys if rows.schema[key].dataType == LongType()][:1]
+    stand_in = f"~{replaced[0]} AS _stand_in" if replaced else f"hash({', '.join(keys)}) AS _stand_in"
+    entries = table.selectExpr(*[name for name in table.columns if name not in replaced], stand_in)
+    kept = [key for key in keys if key not in replaced]
+    return rows.selectExpr("*", stand_in).join(entries, ["_stand_in", *kept], how).drop("_stand_in")
 
 
 def mark_known(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
@@ -37,6 +41,17 @@ def mark_known(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
     return marked.withColumn(name, F.isnotnull(name))
 
 
+def missing_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The different non-null keys that the rows name but ``keys`` lacks, stored so that their size is known.
+
+    They are usually few even when ``keys`` is far too large to broadcast. Looking the rows up in them
+    instead then shuffles only the key columns, not the rows.
+    """
+    named = rows.select(*keys.columns).dropna().distinct()
+    # Spark could move an anti join below the distinct, and would then shuffle every row.
+    return materialized(mark_known(named, keys, "_known").where("NOT _known").drop("_known"))
+
+
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
     """An inner join for keys that may be frequent on both sides.
 

@@ -17,8 +17,6 @@ from starloom.operators.groups import split_large_groups
 from starloom.operators.joins import lookup
 from starloom.session import materialized
 
-MAX_WINDOW_ROWS = 10_000
-
 
 @dataclass(frozen=True)
 class Running:
@@ -57,7 +55,7 @@ def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **t
     """
     if not keys:
         return _in_slices(rows.withColumn("_table", F.lit(0)), ["_table"], order, totals).drop("_table")
-    small, large = split_large_groups(rows, keys, MAX_WINDOW_ROWS)
+    small, large = split_large_groups(rows, keys)
     result = small.withColumns(
         {name: total.combine(total.over(keys, order), F.lit(None)) for name, total in totals.items()}
     )

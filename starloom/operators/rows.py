@@ -24,21 +24,20 @@ def for_entities(entities: Iterable[Entity], build: Callable[[Entity], DataFrame
     return union_all(build(entity).selectExpr(f"'{entity.name}' AS entity", "*") for entity in entities)
 
 
-def latest_rows(rows: DataFrame, keys: Sequence[str], order: str = "row_id", **totals: Column) -> DataFrame:
-    """Per non-null key, the row that is greatest in the SQL expression ``order``, beside any ``totals``.
+def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("row_id",), **totals: Column) -> DataFrame:
+    """Per non-null key, the row that is greatest in the columns ``order``, beside any ``totals``.
 
     Rows that tie in ``order`` must be copies. An aggregate is used instead of a window, so that the
-    rows of a much-repeated key are combined before the shuffle and unused columns are pruned.
+    rows of a much-repeated key are combined before the shuffle.
     """
     picked = [name for name in rows.columns if name not in (*keys, *totals)]
-    return (
-        rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
-        .groupBy(*keys)
-        .agg(
-            *(F.expr(f"max_by({name}, {order}) AS {name}") for name in picked),
-            *(total.alias(name) for name, total in totals.items()),
-        )
-    )
+    groups = rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys)).groupBy(*keys)
+    named_totals = [total.alias(name) for name, total in totals.items()]
+    if len(order) == 1:
+        # Picking column by column lets Spark prune those that nothing uses, down to the scan.
+        return groups.agg(*(F.expr(f"max_by({name}, {order[0]}) AS {name}") for name in picked), *named_totals)
+    whole_row = F.max(F.struct(*dict.fromkeys([*order, *picked]))).alias("_latest")
+    return groups.agg(whole_row, *named_totals).select(*keys, *(f"_latest.{name}" for name in picked), *totals)
 
 
 def explode_range(rows: DataFrame, count: str, name: str, block_size: int = NUMBERS_PER_BLOCK) -> DataFrame:

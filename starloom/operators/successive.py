@@ -8,22 +8,36 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.runs import Runs
+from starloom.operators.groups import split_large_groups
+from starloom.operators.rows import latest_rows
 
 
-def run_to_run_changes(counted: DataFrame, runs: Runs, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
-    """One row per run and key whose fields differ from those in the run before; null is a value like any other.
+def counted_by_key(extracts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The row that counts for each run and non-null key, with all runs of a key in one partition.
 
-    ``old`` and ``new`` are structs of the fields, null where the key is absent from that extract.
-    ``seen_before`` says whether any earlier extract held the key. All runs are compared in one
-    shuffle: ``counted`` has one row per run and key, so a window is never longer than the list of runs.
+    Windows and totals per key then need no second shuffle. A key with very many rows is cut down to
+    one row per run beforehand, by an aggregate that many tasks share.
+    """
+    rows, crowded = split_large_groups(extracts.dropna(subset=list(keys)), keys)
+    if crowded is not None:
+        rows = rows.unionByName(latest_rows(crowded, [*keys, "run_ts"]))
+    following = F.lead("run_ts").over(Window.partitionBy(*keys).orderBy("run_ts", "row_id"))
+    return rows.withColumn("_following", following).where("_following IS DISTINCT FROM run_ts").drop("_following")
+
+
+def run_to_run_changes(counted: DataFrame, runs: Runs, keys: Sequence[str]) -> DataFrame:
+    """One row per run and key whose ``value`` differs from that in the run before.
+
+    ``counted`` has one row per run and key, so a window is never longer than the list of runs. In
+    the result, ``old`` and ``new`` are null where the key is absent from that extract, and
+    ``seen_before`` says whether any earlier extract held the key.
     """
     history = Window.partitionBy(*keys).orderBy("run_ts")
-    value = F.struct(*fields)
     rows = counted.select(
         *keys,
         "run_ts",
-        value.alias("value"),
-        F.lag(value).over(history).alias("last_value"),
+        "value",
+        F.lag("value").over(history).alias("last_value"),
         F.lag("run_ts").over(history).alias("last_seen"),
         F.lead("run_ts").over(history).alias("next_seen"),
     ).withColumns({"old": F.when(F.col("last_seen") == runs.before(), F.col("last_value")), "next_run": runs.after()})

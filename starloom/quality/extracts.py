@@ -2,62 +2,66 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from starloom.functions.money import ratio, sum_or_null
 from starloom.model import CHILD_DIMENSIONS, DIMENSIONS, ENTITIES, INTEGER, MONEY, MONEY_TOTAL, SALES, TEXT, TIME, Entity
 from starloom.operators.constraints import orphans, overlong_texts
 from starloom.operators.joins import lookup
 from starloom.operators.rows import for_entities, union_all
-from starloom.operators.successive import run_to_run_changes
+from starloom.operators.successive import counted_by_key, run_to_run_changes
+from starloom.session import materialized, run_together
 from starloom.sources.landing import Landing
 
 ALERT_PERCENT = 5
 
-# The column of the profile's long table that takes the values of each type.
-_SLOTS = {INTEGER: "whole", MONEY: "money", TIME: "time", TEXT: "text"}
-
 
 def dq_null_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count the nulls in every key column of every extract, and flag those where the key is required."""
     landing = Landing(spark, source_dir)
 
-    def key_values(entity: Entity) -> DataFrame:
+    def key_counts(entity: Entity) -> DataFrame:
+        keys = ["id", *entity.link_ids]
         # The run table adds a row without a row_id to each extract, so that an empty one is reported too.
-        rows = union_all([landing.extracts(entity), landing.run_table()])
-        keys = [f"'{name}', {name in ('id', *entity.not_null)}, {name}" for name in ("id", *entity.link_ids)]
-        stacked = f"stack({len(keys)}, {', '.join(keys)}) AS (column_name, required, value)"
-        return rows.selectExpr("run_ts", "row_id", stacked)
-
-    counts = (
-        for_entities(ENTITIES, key_values)
-        .groupBy("run_ts", "entity", "column_name", "required")
-        .agg(F.count("row_id").alias("row_count"), (F.count("row_id") - F.count("value")).alias("null_rows"))
-    )
-    return counts.selectExpr(
-        "run_ts", "entity", "column_name", "row_count", "null_rows", "required", "required AND null_rows > 0 AS violated"
-    )
+        by_run = union_all([landing.extracts(entity), landing.run_table()]).groupBy("run_ts")
+        filled = by_run.agg(F.count("row_id").alias("row_count"), *(F.count(key).alias(key) for key in keys))
+        return filled.unpivot(["run_ts", "row_count"], keys, "column_name", "filled").withColumns(
+            {"null_rows": F.expr("row_count - filled"), "required": F.col("column_name").isin("id", *entity.not_null)}
+        )
+
+    counts = for_entities(ENTITIES, key_counts).withColumn("violated", F.expr("required AND null_rows > 0"))
+    return counts.select("run_ts", "entity", "column_name", "row_count", "null_rows", "required", "violated")
 
 
 def dq_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the ids that an extract holds more than once, telling mere repeats from rows that disagree."""
     landing = Landing(spark, source_dir)
+    key = ["id", "run_ts", "entity"]
 
-    def variants(entities: tuple[Entity, ...]) -> DataFrame:
-        rows = for_entities(entities, landing.extracts).where("id IS NOT NULL")
-        counted = rows.groupBy(*rows.drop("row_id").columns).agg(
-            F.count("*").alias("row_count"), F.max("row_id").alias("row_id")
-        )
-        return counted.select("run_ts", "entity", "id", "row_count", "row_id")
+    def packed(entity: Entity) -> DataFrame:
+        return landing.extracts(entity).select("id", "run_ts", "row_id", F.struct(*entity.values).alias(entity.name))
 
-    keys = variants(DIMENSIONS).union(variants((SALES,))).groupBy("run_ts", "entity", "id")
-    return keys.agg(
-        F.sum("row_count").alias("row_count"),
-        F.count("*").alias("variant_count"),
-        (F.count("*") > 1).alias("conflicting"),
-        F.max("row_id").alias("kept_row_id"),
-    ).where("row_count > 1")
+    rows = for_entities(ENTITIES, packed).where("id IS NOT NULL")
+    ids = rows.groupBy(*key).agg(
+        F.count("*").alias("row_count"), F.min("row_id").alias("first_row_id"), F.max("row_id").alias("kept_row_id")
+    )
+    repeated = materialized(ids.where("row_count > 1"))
+    # Only the few ids under several row numbers can disagree, so only their values are compared.
+    doubtful = lookup(rows.drop("row_id"), repeated.where("first_row_id < kept_row_id"), key, "semi")
+    variants = doubtful.distinct().groupBy(*key).count()
+    return repeated.join(variants, key, "left").selectExpr(
+        "run_ts",
+        "entity",
+        "id",
+        "row_count",
+        "coalesce(count, 1) AS variant_count",
+        "coalesce(count, 1) > 1 AS conflicting",
+        "kept_row_id",
+    )
 
 
 def dq_orphan_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -81,18 +85,21 @@ def dq_orphan_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
 def dq_orphan_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the stores, products and customers that sales name but the run's extracts lack, with the money at stake."""
     landing = Landing(spark, source_dir)
-    key = ["run_ts", "column_name", "missing_id"]
-    named = landing.extracts(SALES).unpivot(["run_ts", "amount", "transaction_time"], SALES.link_ids, *key[1:])
-    totals = named.groupBy(*key).agg(
+    sales = landing.extracts(SALES)
+
+    def naming_missing(link: Entity) -> DataFrame:
+        missing = landing.missing_ids_by_run(link)
+        return lookup(sales, missing, missing.columns, "semi").selectExpr(
+            "*", f"'{link.id_column}' AS column_name", f"{link.id_column} AS missing_id"
+        )
+
+    broken = union_all(run_together(spark, *(partial(naming_missing, link) for link in SALES.links)))
+    return broken.groupBy("run_ts", "column_name", "missing_id").agg(
         F.count("*").alias("row_count"),
         sum_or_null("amount").alias("amount"),
         F.min("transaction_time").alias("first_time"),
         F.max("transaction_time").alias("last_time"),
     )
-    known = union_all(
-        landing.extracts(link).selectExpr("run_ts", f"'{link.id_column}'", "id").toDF(*key) for link in SALES.links
-    )
-    return orphans(totals, known.distinct(), key)
 
 
 def dq_text_length(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -111,29 +118,30 @@ def extract_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Profile every source column of the latest extracts: nulls, exact distinct counts and extremes."""
     landing = Landing(spark, source_dir)
 
-    def cells(entity: Entity) -> DataFrame:
+    def cells(entity: Entity, kind: DataType) -> DataFrame:
         # One more row, without a row_id, keeps the columns of an empty extract in the profile.
-        rows = union_all([landing.latest(entity), spark.range(1).drop("id")])
-        slots = [
-            f"'{name}', " + ", ".join(name if kind == slot else f"CAST(NULL AS {slot.simpleString()})" for slot in _SLOTS)
-            for name, kind in entity.columns.items()
+        rows = union_all([landing.latest(entity), spark.range(1, numPartitions=1).drop("id")])
+        return rows.unpivot("row_id", entity.columns_of(kind), "column_name", "value")
+
+    def profile(kind: DataType, *extremes: Column) -> DataFrame:
+        stacked = for_entities([entity for entity in ENTITIES if entity.columns_of(kind)], partial(cells, kind=kind))
+        values = stacked.groupBy("value", "entity", "column_name").agg(F.count("row_id").alias("copies"))
+        return values.groupBy("entity", "column_name").agg(
+            F.sum("copies").alias("row_count"),
+            F.expr("sum(if(value IS NULL, copies, 0)) AS null_count"),
+            F.count("value").alias("distinct_count"),
+            *extremes,
+        )
+
+    least, greatest = F.min("value"), F.max("value")
+    numbers = least.cast(MONEY_TOTAL).alias("min_number"), greatest.cast(MONEY_TOTAL).alias("max_number")
+    return union_all(
+        [
+            profile(INTEGER, *numbers),
+            profile(MONEY, *numbers),
+            profile(TIME, least.alias("min_time"), greatest.alias("max_time")),
+            profile(TEXT, F.max(F.length("value")).alias("max_chars")),
         ]
-        names = ", ".join(_SLOTS.values())
-        return rows.selectExpr("row_id", f"stack({len(slots)}, {', '.join(slots)}) AS (column_name, {names})")
-
-    column = ["entity", "column_name"]
-    values = for_entities(ENTITIES, cells).groupBy(*column, *_SLOTS.values()).agg(F.count("row_id").alias("copies"))
-    is_null = F.expr(" AND ".join(f"{slot} IS NULL" for slot in _SLOTS.values()))
-    number = F.coalesce("whole", "money").cast(MONEY_TOTAL)
-    return values.groupBy(*column).agg(
-        F.sum("copies").alias("row_count"),
-        F.sum(F.when(is_null, F.col("copies")).otherwise(0)).alias("null_count"),
-        F.count_if(~is_null).alias("distinct_count"),
-        F.min(number).alias("min_number"),
-        F.max(number).alias("max_number"),
-        F.min("time").alias("min_time"),
-        F.max("time").alias("max_time"),
-        F.max(F.length("text")).alias("max_chars"),
     )
 
 
@@ -144,8 +152,9 @@ def mass_close_guard(spark: SparkSession, source_dir: str, alert_percent: int =
     makes a load stop at one.
     """
     landing = Landing(spark, source_dir)
-    ids = for_entities(DIMENSIONS, lambda dimension: landing.extracts(dimension).select("run_ts", "id")).distinct()
-    changes = run_to_run_changes(ids, landing.runs, ["entity", "id"], ["id"])
+    ids = for_entities(DIMENSIONS, lambda dimension: landing.extracts(dimension).select("run_ts", "row_id", "id"))
+    member = ["id", "entity"]
+    changes = run_to_run_changes(counted_by_key(ids, member).withColumn("value", F.lit(True)), landing.runs, member)
     names = F.lit([dimension.name for dimension in DIMENSIONS])
     every_run = landing.run_table().select("run_ts", F.explode(names).alias("entity"))
     moves = (

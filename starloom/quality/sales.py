@@ -12,6 +12,7 @@ from starloom.operators.fact_merge import month_store_totals, screen_sales
 from starloom.operators.joins import lookup, mark_known
 from starloom.operators.ordered import count_below
 from starloom.operators.rows import union_all
+from starloom.operators.successive import counted_by_key
 from starloom.session import materialized
 from starloom.sources.landing import Landing
 
@@ -85,15 +86,14 @@ def fact_aggregate_reconciliation(spark: SparkSession, source_dir: str) -> DataF
 def fact_stale_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the facts that the latest run no longer refreshes, and why. The merge never deletes them."""
     landing = Landing(spark, source_dir)
-    loaded_by = F.when(F.isnull("reason"), F.col("run_ts"))
-    held = [F.max_by(name, loaded_by).alias(name) for name in ("store_id", "product_id", "transaction_time", "amount")]
-    latest_reason = F.max(F.when(F.col("run_ts") == landing.now, F.col("reason")))
-    facts = (
-        _screened(landing)
-        .groupBy(F.col("id").alias("source_id"))
-        .agg(F.max(loaded_by).alias("last_loaded"), *held, F.coalesce(latest_reason, F.lit("deleted")).alias("reason"))
+    is_latest = F.col("run_ts") == landing.now
+    telling = _screened(landing).where(F.isnull("reason") | is_latest)
+    # After a load comes another load, with no reason, or the latest run's rejection, or nothing.
+    fate = F.lead("reason", default="deleted").over(Window.partitionBy("id").orderBy("run_ts"))
+    stale = telling.withColumn("reason", fate).where(~is_latest & F.isnotnull("reason"))
+    return stale.selectExpr(
+        "id AS source_id", "run_ts AS last_loaded", "store_id", "product_id", "transaction_time", "amount", "reason"
     )
-    return facts.where(F.col("last_loaded") < landing.now)
 
 
 def late_dimension_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -145,4 +145,5 @@ def sales_price_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _screened(landing: Landing) -> DataFrame:
     """Every run's counted sales that have an id, with the ``reason`` for which that run rejects them."""
-    return screen_sales(landing.counted(SALES), landing.member_ids_by_run(STORE), landing.member_ids_by_run(PRODUCT))
+    counted = counted_by_key(landing.extracts(SALES), ["id"])
+    return screen_sales(counted, landing.member_ids_by_run(STORE), landing.missing_ids_by_run(PRODUCT))

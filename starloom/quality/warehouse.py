@@ -49,8 +49,12 @@ def key_violations(warehouse: Warehouse) -> DataFrame:
 
 def fact_changes(warehouse: Warehouse, runs: Runs) -> DataFrame:
     """Compare the fact as it stood after each run with the run before; a run that changed nothing has no row."""
-    states = [warehouse.read(SALES.name, run_ts).withColumn("run_ts", instant(run_ts)) for run_ts in runs.clocks or [None]]
-    changes = run_to_run_changes(union_all(states), runs, ["id_sk"], [*SALES.link_keys, *SALE_MEASURES])
+    content = F.struct(*SALES.link_keys, *SALE_MEASURES).alias("value")
+    states = union_all(
+        warehouse.read(SALES.name, run_ts).select("id_sk", instant(run_ts).alias("run_ts"), content)
+        for run_ts in runs.clocks or [None]
+    )
+    changes = run_to_run_changes(states, runs, ["id_sk"])
     updated = F.isnotnull("old")
     return changes.groupBy("run_ts").agg(
         F.count_if(~updated).alias("inserted"),

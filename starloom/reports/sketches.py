@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.clock import month_label, month_start
 from starloom.functions.money import sum_or_null
-from starloom.model import SALES
+from starloom.model import MONEY_TOTAL, SALES
 from starloom.sources.landing import Landing
 from starloom.sources.tables import publish
 
@@ -17,6 +17,8 @@ SKETCH_BITS = 14
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # An estimate's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 2000
+# The quantile summary holds doubles, which give back the cents of any amount below this one.
+EXACT_AS_DOUBLE = 10**13
 
 
 def approx_distinct_customers(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -47,11 +49,18 @@ def approx_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimate the median and upper quantiles of receipt values per store and, under a null store, in all."""
     sales = Landing(spark, source_dir).current(SALES).where("amount IS NOT NULL AND transaction_time IS NOT NULL")
     receipts = sales.groupBy("store_id", "transaction_time", "customer_id").agg(sum_or_null("amount").alias("value"))
-    stores = receipts.rollup("store_id").agg(
-        F.count("*").alias("receipts"),
-        F.percentile_approx("value", list(QUANTILES.values()), QUANTILE_ACCURACY).alias("estimates"),
+    scoped = receipts.selectExpr("explode(array(struct(store_id), struct(NULL AS store_id))) AS scope", "value")
+    summary = F.percentile_approx(F.col("value").cast("double"), list(QUANTILES.values()), QUANTILE_ACCURACY)
+    estimates = (
+        scoped.groupBy("scope")
+        .agg(F.count("*").alias("receipts"), summary.alias("estimates"))
+        .selectExpr("scope", "receipts", "posexplode(estimates) AS (position, estimate)")
     )
-    return stores.select("store_id", "receipts", *(F.get("estimates", at).alias(name) for at, name in enumerate(QUANTILES)))
+    huge = scoped.where(F.abs("value") >= EXACT_AS_DOUBLE)
+    originals = huge.groupBy("scope", F.col("value").cast("double").alias("estimate")).agg(F.min("value").alias("value"))
+    value = F.coalesce("value", F.col("estimate").cast(MONEY_TOTAL))
+    quantiles = [F.max(F.when(F.col("position") == at, value)).alias(name) for at, name in enumerate(QUANTILES)]
+    return estimates.join(originals, ["scope", "estimate"], "left").groupBy("scope.store_id", "receipts").agg(*quantiles)
 
 
 def approx_hot_keys(spark: SparkSession, source_dir: str, min_percent: float = 1) -> DataFrame:

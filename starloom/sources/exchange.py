@@ -21,6 +21,8 @@ DIALECT = {
     "header": "false",
     "encoding": "UTF-8",
     "escape": '"',
+    # Left at its default, this would make the reader drop a zero character beside a quote.
+    "charToEscapeQuoteEscaping": '"',
     # Naming the separator stops the reader from rewriting carriage returns inside quoted text.
     "lineSep": "\n",
     "nullValue": r"\N",

@@ -11,7 +11,8 @@ from pyspark.sql.types import StructType
 
 from starloom.functions.clock import instant
 from starloom.functions.runs import Runs
-from starloom.model import INTEGER, TEXT, TIME, Entity, schema_of, version_schema
+from starloom.model import INTEGER, SALES, TEXT, TIME, Entity, schema_of, version_schema
+from starloom.operators.joins import missing_keys
 from starloom.operators.rows import latest_rows
 
 RUNS_SCHEMA = schema_of(run_ts=TIME)
@@ -56,10 +57,6 @@ class Landing:
         """The extracts of all runs, repeats included."""
         return self.landed(entity).where(self.runs.includes())
 
-    def counted(self, entity: Entity) -> DataFrame:
-        """The row that counts for each run and non-null id."""
-        return latest_rows(self.extracts(entity), ["run_ts", "id"])
-
     def latest(self, entity: Entity) -> DataFrame:
         """The latest run's extract, repeats included."""
         return self.extract(entity, self.runs.latest)
@@ -80,6 +77,10 @@ class Landing:
         """The different ids in every run's extract, beside ``run_ts``."""
         return self.extracts(dimension).selectExpr("run_ts", f"id AS {dimension.id_column}").distinct()
 
+    def missing_ids_by_run(self, dimension: Entity) -> DataFrame:
+        """The ids that a run's sales name but its extract of the dimension lacks, beside ``run_ts``."""
+        return missing_keys(self.extracts(SALES), self.member_ids_by_run(dimension))
+
     def standing(self, dimension: Entity) -> DataFrame:
         """A versioned dimension as an earlier system left it, possibly damaged."""
         return self._read(f"dwh_{dimension.name}", version_schema(dimension))

@@ -20,11 +20,13 @@ QUARANTINE_SCHEMA = schema_of(record_id=INTEGER, file_name=TEXT, record_text=TEX
 # How null and the values of each type are spelled in a record.
 NULL_FIELDS = ("", r"\N")
 FIELD_FORMS = {
-    INTEGER: r"\A-?[0-9]{1,18}\z",
-    MONEY: r"\A-?[0-9]{1,18}(\.[0-9]{1,2})?\z",
-    TIME: r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z",
+    INTEGER: r"-?[0-9]{1,18}",
+    MONEY: r"-?[0-9]{1,18}(?:\.[0-9]{1,2})?",
+    TIME: r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?",
 }
 
+_ID = rf"\A{FIELD_FORMS[INTEGER]}\z"
+_SALES_RECORD = r"\A" + ",".join(rf"(?:{FIELD_FORMS[kind]}|\\N)?" for kind in SALES.columns.values()) + r"\z"
 # Possessive quantifiers keep matching linear and off the stack, however long a record is.
 _PAIRED_ESCAPES = r"(?s)\A(?:[^\\]++|\\.)*+\z"
 _ESCAPED_FIELD = r"(?s)\G((?:[^,\\]++|\\.)*+),"
@@ -35,14 +37,14 @@ def type_sales_records(records: DataFrame) -> DataFrame:
     """Type sales records. The faults are ``field_count``, ``bad_value`` and ``missing_required``."""
     fields = _fields(SALES)
     typed = records.withColumn("_fields", F.split("record_text", ",")).withColumns(
-        {name: _typed(fields[name], SALES, name) for name in SALES.columns}
+        {name: fields[name].try_cast(kind) for name, kind in SALES.columns.items()}
     )
-    unreadable = reduce(or_, [fields[name].isNotNull() & F.col(name).isNull() for name in SALES.columns])
-    incomplete = reduce(or_, [F.col(name).isNull() for name in SALES.not_null])
+    # A time can have the right form and still, like 30 February, not exist.
+    no_such_time = fields["transaction_time"].isNotNull() & F.isnull("transaction_time")
     status = (
         F.when(F.size("_fields") != len(SALES.columns), "field_count")
-        .when(unreadable, "bad_value")
-        .when(incomplete, "missing_required")
+        .when(~F.col("record_text").rlike(_SALES_RECORD) | no_such_time, "bad_value")
+        .when(reduce(or_, map(F.isnull, SALES.not_null)), "missing_required")
     )
     return _with_status(typed, SALES, status)
 
@@ -54,7 +56,7 @@ def type_customer_records(records: DataFrame) -> DataFrame:
     typed = (
         records.withColumn("_fields", split)
         .withColumns(unescaped)
-        .withColumn("id", _typed(F.col("id"), CUSTOMER, "id"))
+        .withColumn("id", F.when(F.col("id").rlike(_ID), F.col("id").try_cast(INTEGER)))
     )
     status = (
         F.when(~F.col("record_text").rlike(_PAIRED_ESCAPES), "bad_escape")
@@ -71,12 +73,6 @@ def _fields(entity: Entity) -> dict[str, Column]:
     return {name: F.when(~field.isin(*NULL_FIELDS), field) for name, field in raw.items()}
 
 
-def _typed(field: Column, entity: Entity, name: str) -> Column:
-    """The field's value; null if it breaks its form or, like 30 February, does not exist."""
-    kind = entity.columns[name]
-    return F.when(field.rlike(FIELD_FORMS[kind]), field.try_cast(kind))
-
-
 def _with_status(typed: DataFrame, entity: Entity, fault: Column) -> DataFrame:
     judged = typed.withColumn("status", fault.otherwise(OK)).drop("_fields")
     return judged.withColumns({name: F.when(F.col("status") == OK, F.col(name)) for name in entity.columns})

@@ -34,7 +34,7 @@ def stream_customer_current(
 
     def newest(rows: DataFrame) -> DataFrame:
         sightings = rows.withColumn("runs", F.explode("runs"))
-        return latest_rows(sightings, ["id"], "(run_ts, row_id)", runs=F.collect_set("runs"))
+        return latest_rows(sightings, ["id"], ["run_ts", "row_id"], runs=F.collect_set("runs"))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         # The runs are read anew for each batch, as a stream may outlive many of them.

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from starloom.functions.clock import microseconds
 from starloom.functions.money import sum_or_zero
-from starloom.model import CUSTOMER, INTEGER, MONEY_TOTAL, PRODUCT, SALES, STORE, TEXT, TIME, schema_of
+from starloom.model import INTEGER, MONEY_TOTAL, SALES, TEXT, TIME, schema_of
 from starloom.operators.fact_merge import month_store_totals, screen_sales
-from starloom.operators.joins import mark_known
+from starloom.operators.joins import mark_known, missing_keys
 from starloom.operators.rows import latest_rows
 from starloom.session import cached, output_folder
 from starloom.sources.landing import Landing
@@ -47,18 +47,13 @@ def stream_sales_fact_upsert(
     quarantine = AppendTable(spark, f"{folder}/quarantine", UNQUALIFIED_SCHEMA)
 
     def newest(rows: DataFrame) -> DataFrame:
-        return latest_rows(rows, ["source_id"], "(updated_ts, row_id)", load_date=F.min("load_date"))
+        return latest_rows(rows, ["source_id"], ["updated_ts", "row_id"], load_date=F.min("load_date"))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(_qualified(batch, landing)) as sales:
-            quarantine.write(sales.where("reason IS NOT NULL"), batch_id)
-            fact_columns = {
-                "source_id": F.col("id"),
-                "customer_id": F.when(F.col("customer_known"), F.col("customer_id")),
-                "load_date": F.col("run_ts"),
-                "updated_ts": F.col("run_ts"),
-            }
-            facts.fold(batch_id, sales.where("reason IS NULL").withColumns(fact_columns), newest)
+        sales = _qualified(batch, landing)
+        quarantine.write(sales.where("reason IS NOT NULL"), batch_id)
+        renamed = sales.selectExpr("*", "id AS source_id", "run_ts AS load_date", "run_ts AS updated_ts")
+        facts.fold(batch_id, renamed.where("reason IS NULL"), newest)
 
     run_stream(landing.landed_stream(SALES, pace.files_per_batch), apply_batch, folder, pace)
     return facts.read().drop("row_id")
@@ -78,7 +73,7 @@ def stream_month_store_totals(
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         with (
             cached(contributions.read(batch_id - 1, batch.select("id"))) as old,
-            cached(latest_rows(old.union(batch.select(*old.columns)), ["id"], "(run_ts, row_id)")) as new,
+            cached(latest_rows(old.union(batch.select(*old.columns)), ["id"], ["run_ts", "row_id"])) as new,
         ):
             contributions.upsert(batch_id, new)
             totals.write(_adjusted_totals(totals.read(batch_id - 1), old, new), batch_id)
@@ -134,10 +129,14 @@ def stream_customer_visits(
 
 
 def _qualified(sales: DataFrame, landing: Landing) -> DataFrame:
-    """Add the ``reason`` why a row cannot become a fact, and whether its run knows its customer."""
-    known = {link: landing.landed(link).selectExpr("run_ts", f"id AS {link.id_column}").distinct() for link in SALES.links}
-    screened = mark_known(screen_sales(sales, known[STORE], known[PRODUCT]), known[CUSTOMER], "customer_known")
-    return screened.withColumn("reason", F.expr("if(id IS NULL, 'no_id', reason)"))
+    """Add the ``reason`` why a row cannot become a fact, and clear a customer that the row's run does not know."""
+    stores, products, customers = (
+        landing.landed(link).selectExpr("run_ts", f"id AS {link.id_column}").distinct() for link in SALES.links
+    )
+    screened = screen_sales(sales, stores, missing_keys(sales, products))
+    return mark_known(screened, missing_keys(sales, customers), "is_stranger").withColumns(
+        {"reason": F.expr("if(id IS NULL, 'no_id', reason)"), "customer_id": F.expr("if(is_stranger, NULL, customer_id)")}
+    )
 
 
 def _adjusted_totals(totals: DataFrame, old_sales: DataFrame, new_sales: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ class KeyedTable:
         if matching is not None:
             parts = [lookup(part, matching.distinct(), matching.columns, "semi") for part in parts]
         snapshot, changes = parts
-        return self._applied(snapshot, latest_rows(changes, self.key, "batch_id"))
+        return self._applied(snapshot, latest_rows(changes, self.key, ["batch_id"]))
 
     def upsert(self, batch_id: int, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Store the rows in place of those with the same keys, and delete the keys of ``removed``."""
