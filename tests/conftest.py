@@ -7,7 +7,7 @@ from functools import cache
 import pytest
 from pyspark.sql import SparkSession
 
-from starloom.operators import ordered
+from starloom.operators import groups
 from starloom.plans.load import load_warehouse
 from starloom.plans.warehouse import Warehouse
 from starloom.session import build_session
@@ -50,7 +50,7 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
 def spread_out(configure: Callable, monkeypatch: pytest.MonkeyPatch) -> None:
     """Make small tables take the paths of large ones: no broadcast, many partitions, sliced windows."""
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    monkeypatch.setattr(ordered, "MAX_WINDOW_ROWS", 10)
+    monkeypatch.setattr(groups, "MAX_WINDOW_ROWS", 10)
 
 
 @pytest.fixture(scope="session")

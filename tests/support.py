@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from starloom.definitions import sql_definition, with_shared_subqueries
 from starloom.model import ENTITIES, PRODUCT, SUBCATEGORY, version_schema
 from starloom.sources.landing import RECORDS_SCHEMA, RUNS_SCHEMA
+from starloom.sources.tables import Table
 
 SCHEMAS = {
     "load_runs": RUNS_SCHEMA,
@@ -84,6 +88,28 @@ def assert_as_defined(result: DataFrame, job: Callable, source_dir: str) -> None
     assert_same_rows(result.select(*stated), expected.fetchall())
 
 
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage produces."""
+    sizes = Counter(row.task for row in rows.withColumn("task", F.spark_partition_id()).collect())
+    return max(sizes.values()) / sizes.total()
+
+
+@contextmanager
+def failing_write(path_end: str, version: int | None = None, after_writing: bool = False) -> Iterator[None]:
+    """Make the writes of one table, or of one of its versions, fail as if the process had died there."""
+    write = Table.write
+
+    def fail(table: Table, rows: DataFrame, number: int | None = None) -> None:
+        is_hit = table.path.endswith(path_end) and version in (None, number)
+        if after_writing or not is_hit:
+            write(table, rows, number)
+        if is_hit:
+            raise OSError(f"{path_end} was made to fail")
+
+    with mock.patch.object(Table, "write", fail):
+        yield
+
+
 def _comparable(value: object) -> object:
     if isinstance(value, (list, tuple)):
         return tuple(map(_comparable, value))
