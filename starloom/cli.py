@@ -70,7 +70,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
 
     load = commands.add_parser("load", parents=[source, warehouse], help="load the runs that are not stored yet")
-    load.add_argument("--targets", nargs="+", choices=TARGETS, default=TARGETS, help="load only these and their parents")
+    load.add_argument("--targets", nargs="+", choices=TARGETS, default=TARGETS, help="only these and their parents")
     load.add_argument("--max-close-percent", type=float, help="stop before more of a dimension is closed")
     load.add_argument("--strict", action="store_true", help="stop at a repeated id or an over-long text")
     load.set_defaults(action=_load)

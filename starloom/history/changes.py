@@ -63,7 +63,12 @@ def customer_full_history(spark: SparkSession, source_dir: str, out_dir: str | N
         {"close_date": F.lead("run_ts").over(history), "version_no": F.count("new").over(history).cast("int")}
     )
     versions = spans.where("new IS NOT NULL").selectExpr(
-        "id AS source_id", "version_no", "new.*", "run_ts AS start_date", "close_date", "close_date IS NULL AS active_flag"
+        "id AS source_id",
+        "version_no",
+        "new.*",
+        "run_ts AS start_date",
+        "close_date",
+        "close_date IS NULL AS active_flag",
     )
     return publish(versions, out_dir, "customer_history")
 

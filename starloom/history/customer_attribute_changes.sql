@@ -5,7 +5,8 @@ WITH counted AS (
 ),
 cells AS (
     SELECT r.run_ts, n.id,
-        unnest(['customer_first_name', 'customer_middle_name', 'customer_last_name', 'customer_address']) AS column_name,
+        unnest(['customer_first_name', 'customer_middle_name', 'customer_last_name', 'customer_address'])
+            AS column_name,
         unnest(o.texts) AS old_value, unnest(n.texts) AS new_value
     FROM runs r
     JOIN counted n ON n.run_ts = r.run_ts

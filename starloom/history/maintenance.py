@@ -10,7 +10,7 @@ from starloom.model import PRODUCT, VALIDITY, version_schema
 from starloom.operators.joins import lookup
 from starloom.operators.ordered import max_before, min_after, with_running
 from starloom.operators.rows import latest_rows
-from starloom.session import cached, output_folder
+from starloom.session import output_folder, scratch_table
 from starloom.sources.landing import Landing
 from starloom.sources.tables import publish
 
@@ -36,7 +36,7 @@ def product_history_compaction(spark: SparkSession, source_dir: str, out_dir: st
     version's parent, close and flag, and the map by which facts can be moved to the keys that are kept.
     """
     folder = output_folder(spark, out_dir)
-    with cached(_with_kept_key(products_with_subcategory(Landing(spark, source_dir)))) as versions:
+    with scratch_table(_with_kept_key(products_with_subcategory(Landing(spark, source_dir)))) as versions:
         key_map = publish(versions.select("id_sk", "source_id", "kept_sk"), folder, "product_key_map")
         spans = latest_rows(
             versions, ["kept_sk"], ["id_sk"], start_date=F.min_by("start_date", "id_sk"), span_versions=F.count("*")

@@ -1,5 +1,6 @@
 WITH packed AS (
-    SELECT run_ts, id, struct_pack(store_id, product_id, customer_id, transaction_time, quantity, amount, discount) AS sale
+    SELECT run_ts, id,
+        struct_pack(store_id, product_id, customer_id, transaction_time, quantity, amount, discount) AS sale
     FROM counted_sales
 ),
 carried AS (SELECT r.run_ts, id, sale FROM packed p JOIN runs r ON r.previous_ts = p.run_ts)

@@ -69,7 +69,7 @@ def customer_churn_scores(spark: SparkSession, source_dir: str, days: int = CHUR
 
 
 def _standing_at(moment: Column, period: Column) -> Column:
-    """Aggregate receipts to the features known at a moment and the next period's outcome; null if there are none yet."""
+    """Aggregate receipts to what is known at a moment, and the next period's outcome; null if nothing is."""
     time = F.col("transaction_time")
     before = F.when(time < moment, time)
     standing = F.struct(

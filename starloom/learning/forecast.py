@@ -85,6 +85,7 @@ def _best_decay(history: DataFrame, sales_by_age: Mapping[int, int]) -> float:
             for age in origins
         )
 
-    by_store = history.groupBy("store_id").agg(*(F.expr(f"{misses(decay)} AS d{at}") for at, decay in enumerate(DECAYS)))
+    candidates = [F.expr(misses(decay)).alias(f"misses_{at}") for at, decay in enumerate(DECAYS)]
+    by_store = history.groupBy("store_id").agg(*candidates)
     errors = by_store.drop("store_id").groupBy().sum().first()
     return min(zip(errors, DECAYS, strict=True))[1]

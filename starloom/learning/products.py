@@ -81,7 +81,8 @@ def recommend(purchases: DataFrame, places: int) -> DataFrame:
     spread = purchases.groupBy("customer_id", F.xxhash64("subcategory_id").alias("taste")).count()
     profiles = latest_rows(spread, ["customer_id"], ["count", "taste"], depth=F.sum("count") + places)
     customers = materialized(profiles.drop("count"))
-    offered = lookup(explode_range(customers, "depth", "rank"), _charts(purchases, customers), ["taste", "rank"], "inner")
+    wanted_ranks = explode_range(customers, "depth", "rank")
+    offered = lookup(wanted_ranks, _charts(purchases, customers), ["taste", "rank"], "inner")
     unbought = offered.join(purchases, ["customer_id", "product_id"], "anti")
     position = F.row_number().over(Window.partitionBy("customer_id").orderBy("rank"))
     return unbought.select("customer_id", position.alias("position"), "product_id").where(F.col("position") <= places)

@@ -42,7 +42,8 @@ def sales_rejects(spark: SparkSession, source_dir: str, out_dir: str | None = No
     screened = screen_sales(sales, landing.member_ids_by_run(STORE), landing.missing_ids_by_run(PRODUCT))
     # Few rows fail, so it is only for their ids that the row that counts has to be found.
     failing = materialized(screened.where("reason IS NOT NULL"))
-    counted = lookup(sales, failing.select(*sale).distinct(), sale, "semi").groupBy(*sale).agg(F.max("row_id").alias("row_id"))
+    rivals = lookup(sales, failing.select(*sale).distinct(), sale, "semi")
+    counted = rivals.groupBy(*sale).agg(F.max("row_id").alias("row_id"))
     rejects = latest_rows(failing, sale).join(counted, counted.columns).unionByName(failing.where("id IS NULL"))
     stored = publish(rejects, out_dir, "sales_rejects", partition_by="run_ts")
     return stored.select("run_ts", "row_id", "id", "store_id", "product_id", "transaction_time", "amount", "reason")

@@ -13,7 +13,7 @@ from starloom.operators.joins import lookup
 from starloom.operators.rows import union_all
 from starloom.plans.steps import refill_layers
 from starloom.plans.warehouse import Warehouse
-from starloom.session import cached, output_folder, run_together
+from starloom.session import output_folder, run_together, scratch_table
 from starloom.sources.exchange import Export
 from starloom.sources.landing import Landing
 from starloom.sources.records import OK, QUARANTINE_SCHEMA, type_customer_records, type_sales_records
@@ -66,7 +66,7 @@ def csv_strict_load_gate(spark: SparkSession, source_dir: str, out_dir: str | No
     """
     warehouse = Warehouse(spark, out_dir)
     is_bad = F.col("status") != OK
-    with cached(type_sales_records(Landing(spark, source_dir).records(SALES)).drop("record_text")) as typed:
+    with scratch_table(type_sales_records(Landing(spark, source_dir).records(SALES)).drop("record_text")) as typed:
         accepted = F.count_if(is_bad) == 0
         files = typed.groupBy("file_name").agg(
             F.count("*").alias("record_count"),
@@ -86,7 +86,7 @@ def stage_records(warehouse: Warehouse, entity: Entity, typed: DataFrame) -> Dat
     staging = warehouse.staging[entity]
     quarantine = Table(warehouse.spark, f"{warehouse.audit_folder}/{entity.name.upper()}_QUARANTINE", QUARANTINE_SCHEMA)
     is_ok = F.col("status") == OK
-    with cached(typed.withColumn("record_text", F.when(~is_ok, F.col("record_text")))) as records:
+    with scratch_table(typed.withColumn("record_text", F.when(~is_ok, F.col("record_text")))) as records:
         quarantine.write(records.where(~is_ok))
         staging.write(records.where(is_ok).withColumnRenamed("record_id", "row_id"))
     staged = staging.read().selectExpr("row_id AS record_id", f"'{OK}' AS status", *entity.columns)
@@ -112,7 +112,8 @@ def _row_measures(table: Table, entity: Entity) -> DataFrame:
     nulls = " + ".join(f"int({name} IS NULL)" for name in entity.columns)
     chars = " + ".join(["0L", *(f"zeroifnull(length({text}))" for text in entity.texts)])
     money = ["amount"] if entity.is_fact else []
-    return table.read().selectExpr(f"'{table.name}' AS table_name", "id", f"{nulls} AS nulls", f"{chars} AS chars", *money)
+    measures = ["id", f"{nulls} AS nulls", f"{chars} AS chars", *money]
+    return table.read().selectExpr(f"'{table.name}' AS table_name", *measures)
 
 
 def _export_and_import(spark: SparkSession, source_dir: str, out_dir: str | None, entity: Entity) -> DataFrame:

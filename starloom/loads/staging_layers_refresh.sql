@@ -8,7 +8,7 @@ WITH measured AS (
     WHERE run_ts = (FROM latest_run)
     UNION ALL
     SELECT 'sales', id,
-        list_sum([(field IS NULL)::INT FOR field IN [id, customer_id, epoch(transaction_time), quantity, amount, discount]]),
+        6 - list_count([id, customer_id, epoch(transaction_time), quantity, amount, discount]),
         0, amount
     FROM latest_sales
 )

@@ -58,7 +58,8 @@ def merge_extract(active: DataFrame, resolved: DataFrame, dimension: Entity, now
     """
     # One aggregation both picks each id's row and pairs it with its version, in a single shuffle.
     sides = union_all([_packed(active), resolved]).groupBy("source_id")
-    judged = _with_action(sides.agg(F.expr("any_value(old, true) AS old"), F.expr("max_by(new, row_id) AS new")), dimension)
+    paired = sides.agg(F.expr("any_value(old, true) AS old"), F.expr("max_by(new, row_id) AS new"))
+    judged = _with_action(paired, dimension)
     revised = _revised(judged.where("old IS NOT NULL"), dimension, now)
     opened = _opened(judged.where("action IN ('open', 'version')"), dimension, now, after)
     return revised.union(opened.selectExpr(*active.columns))

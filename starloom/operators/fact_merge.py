@@ -15,7 +15,6 @@ from starloom.operators.keys import with_new_keys
 from starloom.operators.rows import explode_range, latest_rows, union_all
 
 _REFRESHED = [*SALES.link_keys, *SALE_MEASURES]
-_MATCH = ["match_number", "match_space"]
 
 
 def resolve_sales(extract: DataFrame, keys: Mapping[Entity, DataFrame]) -> DataFrame:
@@ -25,7 +24,8 @@ def resolve_sales(extract: DataFrame, keys: Mapping[Entity, DataFrame]) -> DataF
     says how many extract rows it stands for.
     """
     # Copies are combined first: they compress so well that a join would not notice how many meet in one task.
-    sales = latest_rows(_with_match(extract, "id", "row_id", 1), _MATCH, row_count=F.count("*"))
+    identified = extract.selectExpr("*", "coalesce(id, row_id) AS _number", "id IS NULL AS _is_row")
+    sales = latest_rows(identified, ["_number", "_is_row"], row_count=F.count("*")).drop("_number", "_is_row")
     for dimension in SALES.links:
         sales = lookup(sales, keys[dimension], dimension.id_column)
     return sales.withColumn("reason", _reject_reason(F.isnotnull("store_id_sk"), F.isnotnull("product_id_sk")))
@@ -57,14 +57,18 @@ def merge_facts(stored: DataFrame, loadable: DataFrame, now: Column, after: Colu
         now: The load date of new facts.
         after: The greatest key in the fact table.
     """
-    facts = _with_match(stored, "source_id", "id_sk", 2)
-    incoming = loadable.selectExpr(*_MATCH, f"struct({', '.join(_REFRESHED)}) AS sale")
-    updates = {name: f"if(sale IS NULL, {name}, sale.{name}) AS {name}" for name in _REFRESHED}
-    refreshed = facts.join(incoming, _MATCH, "left").selectExpr(*[updates.get(name, name) for name in FACT_SCHEMA.names])
-    first_seen = loadable.where("id IS NOT NULL").join(facts, _MATCH, "anti")
+    # Facts without an id bypass the join, where they would all meet in one task.
+    matchable, unmatchable = stored.where("source_id IS NOT NULL"), stored.where("source_id IS NULL")
+    sale = F.struct(*_REFRESHED).alias("sale")
+    incoming = loadable.where("id IS NOT NULL").select(F.col("id").alias("source_id"), sale)
+    updates = {name: F.expr(f"if(sale IS NULL, {name}, sale.{name})") for name in _REFRESHED}
+    refreshed = matchable.join(incoming, "source_id", "left").withColumns(updates)
+
+    first_seen = incoming.join(matchable, "source_id", "anti").select("source_id", "sale.*")
     copies = explode_range(loadable.where("id IS NULL"), "row_count", "copy_no")
-    inserted = with_new_keys(union_all([first_seen, copies]), [*_MATCH, "copy_no"], after)
-    return refreshed.union(inserted.withColumns({"source_id": F.col("id"), "load_date": now}).selectExpr(*FACT_SCHEMA.names))
+    inserted = with_new_keys(union_all([first_seen, copies]), ["source_id", "row_id", "copy_no"], after)
+    parts = (refreshed, unmatchable, inserted.withColumn("load_date", now))
+    return union_all(part.selectExpr(*FACT_SCHEMA.names) for part in parts)
 
 
 def month_store_totals(sales: DataFrame, *also_by: str) -> DataFrame:
@@ -90,17 +94,6 @@ def aggregate_rows(sales: DataFrame, store_keys: DataFrame, after: Column) -> Da
     return with_new_keys(totals, ["month", "store_id"], after).withColumns(whole)
 
 
-def _with_match(rows: DataFrame, sale_id: str, own_number: str, own_space: int) -> DataFrame:
-    """Add the key by which sales and facts meet.
-
-    Rows without an id would all fall to one task. They go by a number of their own instead, in a
-    space that the other side does not use.
-    """
-    return rows.selectExpr(
-        "*", f"coalesce({sale_id}, {own_number}) AS match_number", f"if({sale_id} IS NULL, {own_space}, 0) AS match_space"
-    )
-
-
 def _reject_reason(store_known: Column, product_known: Column) -> Column:
     """Why a sale cannot become a fact; null if it can. An unknown customer never rejects a sale."""
     return (

@@ -72,7 +72,8 @@ def _in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], total
     # Range bounds come from a sample. Storing the slices makes both passes below see the same ones.
     sliced = materialized(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
     piece = [*keys, "_slice"]
-    summaries = sliced.groupBy(*piece).agg(*(total.aggregate(total.value).alias(name) for name, total in totals.items()))
+    slice_totals = [total.aggregate(total.value).alias(name) for name, total in totals.items()]
+    summaries = sliced.groupBy(*piece).agg(*slice_totals)
     carried = summaries.select(
         *piece,
         *(replace(total, value=name).over(keys, ["_slice"]).alias(f"_other_{name}") for name, total in totals.items()),

@@ -24,7 +24,9 @@ def for_entities(entities: Iterable[Entity], build: Callable[[Entity], DataFrame
     return union_all(build(entity).selectExpr(f"'{entity.name}' AS entity", "*") for entity in entities)
 
 
-def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("row_id",), **totals: Column) -> DataFrame:
+def latest_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("row_id",), **totals: Column
+) -> DataFrame:
     """Per non-null key, the row that is greatest in the columns ``order``, beside any ``totals``.
 
     Rows that tie in ``order`` must be copies. An aggregate is used instead of a window, so that the

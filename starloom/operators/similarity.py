@@ -50,7 +50,7 @@ def _similar_texts(texts: DataFrame) -> DataFrame:
     texts = texts.repartition(shuffle_width(texts.sparkSession), "text")
     shorter, longer = _side(_signed(texts, [(0, 0)]), "a"), _side(_signed(texts, _GROWTHS), "b")
     candidates = tiled_join(shorter, longer, ["block", "signature"])
-    one_way = candidates.where("length(text_a) < length(text_b) OR length(text_a) = length(text_b) AND text_a <= text_b")
+    one_way = candidates.where("(length(text_a), text_a) <= (length(text_b), text_b)")
     return one_way.selectExpr("block", "text_a", "text_b", _DISTANCE).where("distance >= 0").distinct()
 
 

@@ -14,7 +14,7 @@ from starloom.operators.dimension_merge import merge_extract, resolve_parents
 from starloom.operators.fact_merge import aggregate_rows, counted_copies, merge_facts, resolve_sales
 from starloom.operators.keys import last_key
 from starloom.plans.warehouse import Warehouse, run_version
-from starloom.session import cached, run_together
+from starloom.session import run_together, scratch_table
 from starloom.sources.tables import Table
 
 
@@ -63,7 +63,7 @@ def load_facts(warehouse: Warehouse, run_ts: datetime) -> None:
     table = warehouse.targets[SALES.name]
     stored = table.read()
     keys = {dimension: warehouse.active_keys(dimension, run_ts) for dimension in SALES.links}
-    with cached(resolve_sales(warehouse.temp[SALES].read(), keys)) as sales:
+    with scratch_table(resolve_sales(warehouse.temp[SALES].read(), keys)) as sales:
         _store(
             run_ts,
             (table, merge_facts(stored, sales.where("reason IS NULL"), instant(run_ts), last_key(stored))),

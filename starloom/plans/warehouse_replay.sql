@@ -9,8 +9,9 @@ dimension_states AS (
 ),
 targets AS (
     SELECT target, target NOT IN ('sales', 'month_store') AS is_dimension
-    FROM unnest(['country', 'region', 'store', 'category', 'subcategory', 'product', 'customer', 'sales', 'month_store'])
-        AS names(target)
+    FROM unnest([
+        'country', 'region', 'store', 'category', 'subcategory', 'product', 'customer', 'sales', 'month_store'
+    ]) AS names(target)
 ),
 -- Every row of the nine targets, with the run that added it and the money it holds in the end.
 stored_rows AS (

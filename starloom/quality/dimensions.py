@@ -50,7 +50,8 @@ def dq_validity_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
         next_start=min_after("span_start"),
     )
     overlapping = swept.where("reach > span_start OR next_start < span_end")
-    return faulty.where("problem IS NOT NULL").union(overlapping.selectExpr("entity", "id_sk", "'overlap'", "source_id"))
+    overlaps = overlapping.selectExpr("entity", "id_sk", "'overlap' AS problem", "source_id")
+    return faulty.where("problem IS NOT NULL").union(overlaps)
 
 
 def dq_target_parent_links(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -118,7 +119,8 @@ def source_drift(warehouse: Warehouse, landing: Landing) -> DataFrame:
 
     def sides(dimension: Entity) -> DataFrame:
         parent, (text,) = dimension.parent, dimension.texts
-        stored = _with_parent_id(warehouse.active(dimension), warehouse, dimension, parent.key_column, "stored_parent_id")
+        active = warehouse.active(dimension)
+        stored = _with_parent_id(active, warehouse, dimension, parent.key_column, "stored_parent_id")
         source = landing.current(dimension).toDF("source_id", "source_parent_id", "source_desc")
         return stored.join(source, "source_id").selectExpr(
             "source_id", f"{text} AS stored_desc", "source_desc", "stored_parent_id", "source_parent_id"

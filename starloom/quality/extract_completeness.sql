@@ -2,7 +2,9 @@ WITH numbers AS (
     SELECT run_ts, entity, row_id FROM dimension_rows
     UNION ALL SELECT run_ts, 'sales', row_id FROM extracted_sales
 ),
-steps AS (SELECT *, row_id::HUGEINT - lag(row_id) OVER (PARTITION BY run_ts, entity ORDER BY row_id) AS step FROM numbers)
+steps AS (
+    SELECT *, row_id::HUGEINT - lag(row_id) OVER (PARTITION BY run_ts, entity ORDER BY row_id) AS step FROM numbers
+)
 SELECT run_ts, entity, min(row_id) AS first_row_id, max(row_id) AS last_row_id, count(*) AS row_count,
     count(*) FILTER (step = 0) AS resent_rows,
     coalesce(sum(step - 1) FILTER (step > 1), 0)::DECIMAL(20, 0) AS missing_rows

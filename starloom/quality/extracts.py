@@ -9,7 +9,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from starloom.functions.money import ratio, sum_or_null
-from starloom.model import CHILD_DIMENSIONS, DIMENSIONS, ENTITIES, INTEGER, MONEY, MONEY_TOTAL, SALES, TEXT, TIME, Entity
+from starloom.model import (
+    CHILD_DIMENSIONS,
+    DIMENSIONS,
+    ENTITIES,
+    INTEGER,
+    MONEY,
+    MONEY_TOTAL,
+    SALES,
+    TEXT,
+    TIME,
+    Entity,
+)
 from starloom.operators.constraints import orphans, overlong_texts
 from starloom.operators.joins import lookup
 from starloom.operators.rows import for_entities, union_all

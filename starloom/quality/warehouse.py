@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.clock import instant
@@ -37,11 +37,7 @@ def fact_changes_by_run(spark: SparkSession, source_dir: str, out_dir: str | Non
 
 def key_violations(warehouse: Warehouse) -> DataFrame:
     """Check ``primary_key``, ``not_null``, ``foreign_key`` and ``one_active`` on every target that has rows."""
-    verdicts = union_all(
-        values.selectExpr(f"'{target}' AS target", f"'{rule}' AS rule", f"'{column}' AS column_name", "count", "broken")
-        for target in TARGETS
-        for rule, column, values in _checks(warehouse, target)
-    )
+    verdicts = union_all(check for target in TARGETS for check in _checks(warehouse, target))
     return verdicts.groupBy("target", "rule", "column_name").agg(
         F.sum("count").alias("checked_rows"), F.expr("sum(if(broken, count, 0)) AS broken_rows")
     )
@@ -55,25 +51,34 @@ def fact_changes(warehouse: Warehouse, runs: Runs) -> DataFrame:
         for run_ts in runs.clocks or [None]
     )
     changes = run_to_run_changes(states, runs, ["id_sk"])
-    updated = F.isnotnull("old")
+
+    def updates_of(fields: Iterable[str]) -> Column:
+        return F.count_if(F.isnotnull("old") & differs("old", "new", fields))
+
     return changes.groupBy("run_ts").agg(
-        F.count_if(~updated).alias("inserted"),
-        F.count_if(updated & differs("old", "new", SALE_MEASURES)).alias("corrected"),
-        *(F.count_if(updated & differs("old", "new", [link.key_column])).alias(f"{link.name}_moved") for link in SALES.links),
+        F.count_if(F.isnull("old")).alias("inserted"),
+        updates_of(SALE_MEASURES).alias("corrected"),
+        *(updates_of([link.key_column]).alias(f"{link.name}_moved") for link in SALES.links),
     )
 
 
-def _checks(warehouse: Warehouse, target: str) -> Iterator[tuple[str, str, DataFrame]]:
-    """Each rule and column, with the ``count`` of every value in the column and whether it is ``broken``."""
+def _checks(warehouse: Warehouse, target: str) -> Iterator[DataFrame]:
+    """For each rule of a target, the ``count`` of every value in its column and whether that is ``broken``."""
     rows, entity = warehouse.read(target), source_of(target)
-    yield "primary_key", "id_sk", rows.groupBy("id_sk").count().withColumn("broken", F.expr("id_sk IS NULL OR count > 1"))
+
+    def check(rule: str, column: str, values: DataFrame, broken: str) -> DataFrame:
+        labels = f"'{target}' AS target", f"'{rule}' AS rule", f"'{column}' AS column_name"
+        return values.selectExpr(*labels, "count", f"{broken} AS broken")
+
+    each_row = rows.withColumn("count", F.lit(1))
+    yield check("primary_key", "id_sk", rows.groupBy("id_sk").count(), "id_sk IS NULL OR count > 1")
     if not entity.is_fact:
-        members = rows.where("active_flag").groupBy("source_id").count()
-        yield "one_active", "source_id", members.withColumn("broken", F.expr("count > 1"))
-        yield "not_null", "source_id", rows.selectExpr("1L AS count", "source_id IS NULL AS broken")
+        yield check("one_active", "source_id", rows.where("active_flag").groupBy("source_id").count(), "count > 1")
+        yield check("not_null", "source_id", each_row, "source_id IS NULL")
     for link in links_of(target):
         key = link.key_column
-        known = mark_known(rows.groupBy(key).count(), warehouse.read(link.name).selectExpr(f"id_sk AS {key}").distinct(), "known")
-        yield "foreign_key", key, known.withColumn("broken", F.isnotnull(key) & ~F.col("known"))
+        versions = warehouse.read(link.name).selectExpr(f"id_sk AS {key}").distinct()
+        used = mark_known(rows.groupBy(key).count(), versions, "known")
+        yield check("foreign_key", key, used, f"{key} IS NOT NULL AND NOT known")
         if link.id_column in entity.not_null:
-            yield "not_null", key, rows.selectExpr("1L AS count", f"{key} IS NULL AS broken")
+            yield check("not_null", key, each_row, f"{key} IS NULL")

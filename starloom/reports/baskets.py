@@ -43,7 +43,10 @@ def basket_frequent_itemsets(
     all_baskets = contents.select("group").distinct().count()
     threshold = max(min_baskets, (all_baskets + one_basket_in - 1) // one_basket_in)
     return frequent_itemsets(contents, threshold).selectExpr(
-        "items AS products", "size(items) AS set_size", "group_count AS baskets", f"group_count / {all_baskets} AS support"
+        "items AS products",
+        "size(items) AS set_size",
+        "group_count AS baskets",
+        f"group_count / {all_baskets} AS support",
     )
 
 

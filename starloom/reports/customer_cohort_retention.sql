@@ -1,5 +1,6 @@
 WITH placed AS (
-    SELECT *, min(transaction_time) OVER (PARTITION BY customer_id) AS first_time, strftime(first_time, '%Y-%m') AS cohort
+    SELECT *, min(transaction_time) OVER (PARTITION BY customer_id) AS first_time,
+        strftime(first_time, '%Y-%m') AS cohort
     FROM current_sales
     WHERE transaction_time IS NOT NULL AND customer_id IN (SELECT id FROM current_customer)
 ),

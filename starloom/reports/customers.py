@@ -28,10 +28,9 @@ def customer_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     everyone = customers.selectExpr("count(*)").scalar()
     merits = customers.withColumns({score: F.expr(value).cast(MONEY_TOTAL) for score, value in SCORED.items()})
     stacked = merits.unpivot(customers.columns, list(SCORED), "score", "merit")
-    grades = count_below(stacked, ["score"], "merit").withColumn("everyone", everyone)
-    graded = lookup(
-        stacked, grades.selectExpr("score", "merit", f"int(1 + {GRADES} * below div everyone) AS grade"), ["score", "merit"]
-    )
+    ranks = count_below(stacked, ["score"], "merit").withColumn("everyone", everyone)
+    grades = ranks.selectExpr("score", "merit", f"int(1 + {GRADES} * below div everyone) AS grade")
+    graded = lookup(stacked, grades, ["score", "merit"])
     scores = [F.max(F.when(F.col("score") == score, F.col("grade"))).alias(score) for score in SCORED]
     return graded.groupBy(*customers.columns).agg(*scores)
 
@@ -46,7 +45,9 @@ def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame
     # Both windows hold one row per month, however much a customer buys or however large a cohort is.
     known = lookup(months, landing.member_ids(CUSTOMER), "customer_id", "inner")
     placed = known.withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
-    cells = placed.groupBy("cohort", "month").agg(F.count("*").alias("customers"), sum_or_zero("amount").alias("amount"))
+    cells = placed.groupBy("cohort", "month").agg(
+        F.count("*").alias("customers"), sum_or_zero("amount").alias("amount")
+    )
     size = F.max("customers").over(Window.partitionBy("cohort"))
     return cells.select(
         month_label("cohort").alias("cohort"),

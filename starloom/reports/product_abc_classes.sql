@@ -5,7 +5,8 @@ WITH totals AS (
     GROUP BY ALL
 ),
 ranked AS (
-    SELECT *, row_number() OVER best_first AS position, sum(amount) OVER best_first AS so_far, sum(amount) OVER () AS total
+    SELECT *, row_number() OVER best_first AS position, sum(amount) OVER best_first AS so_far,
+        sum(amount) OVER () AS total
     FROM totals
     WHERE amount > 0
     WINDOW best_first AS (ORDER BY amount DESC, product_id)

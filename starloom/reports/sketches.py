@@ -49,18 +49,21 @@ def approx_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimate the median and upper quantiles of receipt values per store and, under a null store, in all."""
     sales = Landing(spark, source_dir).current(SALES).where("amount IS NOT NULL AND transaction_time IS NOT NULL")
     receipts = sales.groupBy("store_id", "transaction_time", "customer_id").agg(sum_or_null("amount").alias("value"))
-    scoped = receipts.selectExpr("explode(array(struct(store_id), struct(NULL AS store_id))) AS scope", "value")
-    summary = F.percentile_approx(F.col("value").cast("double"), list(QUANTILES.values()), QUANTILE_ACCURACY)
+    scoped = receipts.selectExpr(
+        "explode(array(struct(store_id), struct(NULL AS store_id))) AS scope", "value", "double(value) AS estimate"
+    )
+    summary = F.percentile_approx("estimate", list(QUANTILES.values()), QUANTILE_ACCURACY)
     estimates = (
         scoped.groupBy("scope")
         .agg(F.count("*").alias("receipts"), summary.alias("estimates"))
         .selectExpr("scope", "receipts", "posexplode(estimates) AS (position, estimate)")
     )
     huge = scoped.where(F.abs("value") >= EXACT_AS_DOUBLE)
-    originals = huge.groupBy("scope", F.col("value").cast("double").alias("estimate")).agg(F.min("value").alias("value"))
+    originals = huge.groupBy("scope", "estimate").agg(F.min("value").alias("value"))
+    restored = estimates.join(originals, ["scope", "estimate"], "left")
     value = F.coalesce("value", F.col("estimate").cast(MONEY_TOTAL))
     quantiles = [F.max(F.when(F.col("position") == at, value)).alias(name) for at, name in enumerate(QUANTILES)]
-    return estimates.join(originals, ["scope", "estimate"], "left").groupBy("scope.store_id", "receipts").agg(*quantiles)
+    return restored.groupBy("scope.store_id", "receipts").agg(*quantiles)
 
 
 def approx_hot_keys(spark: SparkSession, source_dir: str, min_percent: float = 1) -> DataFrame:

@@ -69,23 +69,19 @@ def materialized(rows: DataFrame) -> DataFrame:
     The table outlives any executor. Unlike a checkpoint it is columnar and has a true size, so later
     steps read only the columns they need and Spark can tell whether it is small enough to broadcast.
     """
-    spark = rows.sparkSession
-    folder = f"{shared_folder(spark)}/starloom-scratch-{uuid.uuid4().hex}"
-    rows.write.parquet(folder)
-    file_system, location = locate(spark, folder)
-    file_system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _write_scratch(rows)[0]
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute rows once for several actions; lineage stays, so lost blocks are computed again."""
+def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialized`` for rows that only the actions of one block need; the table is removed right after it."""
+    table, folder = _write_scratch(rows)
     try:
-        # Filling the cache at once keeps concurrent actions from each computing the same blocks.
-        rows.persist().count()
-        yield rows
+        yield table
     finally:
-        rows.unpersist()
+        file_system, location = locate(rows.sparkSession, folder)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -98,3 +94,14 @@ def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Re
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def _write_scratch(rows: DataFrame) -> tuple[DataFrame, str]:
+    spark = rows.sparkSession
+    folder = f"{shared_folder(spark)}/starloom-scratch-{uuid.uuid4().hex}"
+    file_system, location = locate(spark, folder)
+    try:
+        rows.write.parquet(folder)
+    finally:
+        file_system.deleteOnExit(location)
+    return spark.read.schema(rows.schema).parquet(folder), folder

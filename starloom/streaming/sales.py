@@ -14,7 +14,7 @@ from starloom.model import INTEGER, MONEY_TOTAL, SALES, TEXT, TIME, schema_of
 from starloom.operators.fact_merge import month_store_totals, screen_sales
 from starloom.operators.joins import mark_known, missing_keys
 from starloom.operators.rows import latest_rows
-from starloom.session import cached, output_folder
+from starloom.session import output_folder, scratch_table
 from starloom.sources.landing import Landing
 from starloom.sources.records import OK, QUARANTINE_SCHEMA, type_sales_records
 from starloom.sources.tables import AppendTable, Table
@@ -72,8 +72,8 @@ def stream_month_store_totals(
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         with (
-            cached(contributions.read(batch_id - 1, batch.select("id"))) as old,
-            cached(latest_rows(old.union(batch.select(*old.columns)), ["id"], ["run_ts", "row_id"])) as new,
+            scratch_table(contributions.read(batch_id - 1, batch.select("id"))) as old,
+            scratch_table(latest_rows(old.union(batch.select(*old.columns)), ["id"], ["run_ts", "row_id"])) as new,
         ):
             contributions.upsert(batch_id, new)
             totals.write(_adjusted_totals(totals.read(batch_id - 1), old, new), batch_id)
@@ -96,7 +96,7 @@ def stream_csv_ingest(
         )
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(type_sales_records(batch)) as records:
+        with scratch_table(type_sales_records(batch)) as records:
             quarantine.write(records.where(F.col("status") != OK), batch_id)
             valid = records.where(F.col("status") == OK).selectExpr("*", "record_id AS first_record_id", "1L AS copies")
             staging.fold(batch_id, valid, once_per_text)
@@ -135,7 +135,10 @@ def _qualified(sales: DataFrame, landing: Landing) -> DataFrame:
     )
     screened = screen_sales(sales, stores, missing_keys(sales, products))
     return mark_known(screened, missing_keys(sales, customers), "is_stranger").withColumns(
-        {"reason": F.expr("if(id IS NULL, 'no_id', reason)"), "customer_id": F.expr("if(is_stranger, NULL, customer_id)")}
+        {
+            "reason": F.expr("if(id IS NULL, 'no_id', reason)"),
+            "customer_id": F.expr("if(is_stranger, NULL, customer_id)"),
+        }
     )
 
 

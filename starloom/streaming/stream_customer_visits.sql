@@ -5,7 +5,8 @@ WITH receipts AS (
 ),
 marked AS (
     SELECT *,
-        paid_at > lag(paid_at) OVER (PARTITION BY customer_id, store_id ORDER BY paid_at) + INTERVAL 30 MINUTE AS arrives
+        paid_at > lag(paid_at) OVER (PARTITION BY customer_id, store_id ORDER BY paid_at) + INTERVAL 30 MINUTE
+            AS arrives
     FROM receipts
 ),
 numbered AS (

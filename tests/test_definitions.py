@@ -42,7 +42,9 @@ def test_job_on_a_loaded_warehouse_returns_its_definition(spark, landings, loade
     assert_as_defined(run_job(spark, name, landings[landing], loaded(landing).root), JOBS[name], landings[landing])
 
 
-@pytest.mark.parametrize("name", ["sales_change_feed", "sales_wide_table", "mass_close_guard", "stream_customer_current"])
+@pytest.mark.parametrize(
+    "name", ["sales_change_feed", "sales_wide_table", "mass_close_guard", "stream_customer_current"]
+)
 def test_rows_of_unlisted_runs_belong_to_no_extract(spark, landings, name):
     assert run_job(spark, name, landings["no_runs"]).isEmpty()
 

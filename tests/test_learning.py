@@ -30,7 +30,12 @@ PURCHASES = """
     GROUP BY customer_id
     HAVING earlier IS NOT NULL
 """
-BEST_SELLERS = f"SELECT product FROM (SELECT unnest(earlier) AS product FROM ({PURCHASES})) GROUP BY 1 ORDER BY -count(*), 1"
+BEST_SELLERS = f"""
+    SELECT product
+    FROM (SELECT unnest(earlier) AS product FROM ({PURCHASES}))
+    GROUP BY product
+    ORDER BY count(*) DESC, product
+"""
 STORE_MONTHS = """
     SELECT st.id,
         coalesce(sum(amount) FILTER (date_diff('month', transaction_time, st.run_ts) = 1), 0),

@@ -64,7 +64,9 @@ def test_a_move_passes_down_the_hierarchy_and_old_facts_follow(unbroken):
     stores = unbroken.numbered_versions(STORE)
     assert_same_rows(stores.select("version_no", "start_date", "close_date"), [(1, JAN, FEB), (2, FEB, None)])
     facts = unbroken.read("sales").join(unbroken.version_labels(STORE), "store_id_sk")
-    assert_same_rows(facts.select("source_id", "store_version", "load_date"), [(1, 2, JAN), (None, 1, JAN), (None, 2, FEB)])
+    assert_same_rows(
+        facts.select("source_id", "store_version", "load_date"), [(1, 2, JAN), (None, 1, JAN), (None, 2, FEB)]
+    )
 
 
 def test_a_load_in_many_broken_attempts_equals_an_unbroken_one_down_to_the_keys(spark, source, unbroken, tmp_path):
@@ -73,7 +75,8 @@ def test_a_load_in_many_broken_attempts_equals_an_unbroken_one_down_to_the_keys(
 
     with pytest.raises(LoadStopped):
         load_warehouse(spark, source, root, gates=[stop_before("product", FEB)])
-    assert [warehouse.has_reached(target, FEB) for target in ("subcategory", "product", "sales")] == [True, False, False]
+    assert warehouse.has_reached("subcategory", FEB)
+    assert not warehouse.has_reached("product", FEB) and not warehouse.has_reached("sales", FEB)
     assert_same_rows(warehouse.read("product"), rows_of(unbroken.read("product", as_of=JAN)))
 
     for table in ("DWH_D_PRODUCT_LU", "SALES_REJECTS", "DWH_F_AGG_SALES_STORE_MONTH_T"):

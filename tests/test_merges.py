@@ -51,7 +51,8 @@ def merge_in_steps(active: list[tuple], extract: list[tuple]) -> list[tuple]:
         if row[6] and unequal(row[2], source[row[1]][0]):
             row[5:] = FEB, False
     staying = {row[1] for row in rows if row[6]}
-    return [*map(tuple, rows), *((None, member, *source[member], FEB, None, True) for member in source.keys() - staying)]
+    opened = [(None, member, *source[member], FEB, None, True) for member in source.keys() - staying]
+    return [*map(tuple, rows), *opened]
 
 
 STORED_STATES = list(product([101, 102, None], ["North", "north", None]))

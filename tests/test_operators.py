@@ -10,6 +10,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.model import INTEGER, TIME, schema_of
 from starloom.operators import intervals, itemsets, similarity
 from starloom.operators.components import connected_components
 from starloom.operators.groups import split_large_groups
@@ -22,7 +23,8 @@ from tests.support import assert_same_rows, largest_task_share, rows_of
 @pytest.mark.parametrize("order", [["n"], ["day", "n"]])
 def test_the_latest_row_keeps_its_own_nulls(spark, order):
     rows = [(1, 1, 1, "old"), (1, 2, 2, None), (1, 2, 2, None), (2, 1, 3, "only"), (None, 1, 4, "no key")]
-    latest = latest_rows(spark.createDataFrame(rows, "id int, day int, n int, text string"), ["id"], order, copies=F.count("*"))
+    table = spark.createDataFrame(rows, "id int, day int, n int, text string")
+    latest = latest_rows(table, ["id"], order, copies=F.count("*"))
     assert_same_rows(latest, [(1, 2, 2, None, 3), (2, 1, 3, "only", 1)])
 
 
@@ -61,7 +63,8 @@ def test_a_long_range_is_expanded_by_many_tasks(spark):
 @pytest.mark.parametrize("keys", [[], ["key"]])
 def test_running_totals_cross_the_slices_of_a_large_group(spark, spread_out, keys):
     random = Random(1)
-    rows = [(random.choice([0] * 30 + [1] * 9 + list(range(2, 12))), n, random.choice([None, *range(-50, 50)])) for n in range(300)]
+    groups, values = [0] * 30 + [1] * 9 + list(range(2, 12)), [None, *range(-50, 50)]
+    rows = [(random.choice(groups), n, random.choice(values)) for n in range(300)]
     result = with_running(
         spark.createDataFrame(rows, "key int, n int, value int"),
         keys,
@@ -81,7 +84,8 @@ def test_running_totals_cross_the_slices_of_a_large_group(spark, spread_out, key
 
 def test_equal_values_have_the_same_count_below(spark):
     rows = spark.createDataFrame([("a", 5), ("a", 5), ("a", -1), ("a", 9), ("b", 9)], "key string, value int")
-    assert_same_rows(count_below(rows, ["key"], "value"), [("a", -1, 1, 0), ("a", 5, 2, 1), ("a", 9, 1, 3), ("b", 9, 1, 0)])
+    counts = count_below(rows, ["key"], "value")
+    assert_same_rows(counts, [("a", -1, 1, 0), ("a", 5, 2, 1), ("a", 9, 1, 3), ("b", 9, 1, 0)])
 
 
 def test_the_version_in_force_is_found_to_the_microsecond_in_short_and_long_histories(spark, monkeypatch):
@@ -94,16 +98,18 @@ def test_the_version_in_force_is_found_to_the_microsecond_in_short_and_long_hist
 
     def search(member: int, time: datetime | None) -> tuple:
         own = [(key, start, close) for key, owner, start, close in versions if owner == member]
-        covering = [key for key, start, close in own if time and start and start <= time and (not close or close > time)]
+        begun = [(key, close) for key, start, close in own if time and start and start <= time]
+        covering = [key for key, close in begun if close is None or close > time]
         return member, time, max(covering, default=None), bool(own)
 
     found = intervals.with_version_in_force(
         spark.createDataFrame(events, "member bigint, time timestamp_ntz"),
-        spark.createDataFrame(versions, "id_sk bigint, source_id bigint, start_date timestamp_ntz, close_date timestamp_ntz"),
+        spark.createDataFrame(versions, schema_of(id_sk=INTEGER, source_id=INTEGER, start_date=TIME, close_date=TIME)),
         "member",
         "time",
     )
-    assert_same_rows(found.select("member", "time", "version.id_sk", "has_versions"), [search(*event) for event in events])
+    expected = [search(*event) for event in events]
+    assert_same_rows(found.select("member", "time", "version.id_sk", "has_versions"), expected)
 
 
 def test_components_follow_long_chains_stars_and_cycles(spark):
@@ -133,7 +139,8 @@ def test_pairs_are_counted_exactly_although_large_groups_are_set_aside(spark, mo
     groups = [sorted({int(random.expovariate(0.08)) for _ in range(random.randint(1, 25))}) for _ in range(50)]
     counts = Counter(pair for items in groups for pair in combinations(items, 2))
     found = itemsets.pair_occurrences(members_of(spark, groups), min_groups).groupBy("item_a", "item_b").count()
-    assert_same_rows(found.where(f"count >= {min_groups}"), [(*pair, n) for pair, n in counts.items() if n >= min_groups])
+    frequent = [(*pair, n) for pair, n in counts.items() if n >= min_groups]
+    assert_same_rows(found.where(f"count >= {min_groups}"), frequent)
 
 
 def test_two_giant_groups_are_counted_without_listing_their_pairs(spark):

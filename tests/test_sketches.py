@@ -42,7 +42,7 @@ def test_buyers_are_estimated_within_five_percent(spark, landings, landing):
 def test_each_quantile_is_a_receipt_within_one_percent_of_its_rank(spark, landings, landing):
     receipts = dict(ask(landings[landing], SORTED_RECEIPTS))
     stores = approx_amount_quantiles(spark, landings[landing]).collect()
-    assert {store.store_id: store.receipts for store in stores} == {key: len(values) for key, values in receipts.items()}
+    assert_same_rows([store[:2] for store in stores], [(key, len(values)) for key, values in receipts.items()])
     for store in stores:
         values = receipts[store.store_id]
         for name, quantile in QUANTILES.items():

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+from itertools import count
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -74,10 +76,11 @@ def test_a_stream_survives_a_stop_inside_a_batch_and_one_after_it(spark, tmp_pat
 
 
 def test_a_late_receipt_unites_two_visits(spark, tmp_path):
-    early, middle, late = (JAN.replace(hour=9, minute=10), JAN.replace(hour=9, minute=40), JAN.replace(hour=10, minute=10))
+    early, middle, late = (JAN + timedelta(minutes=minutes) for minutes in (10, 40, 70))
+    row_ids = count()
 
     def visits_after(*times):
-        deliver(tmp_path, "src_sales", [(time.hour * 60 + time.minute, JAN, 1, 2, 3, 4, time, 1, None, None) for time in times])
+        deliver(tmp_path, "src_sales", [(next(row_ids), JAN, 1, 2, 3, 4, time, 1, None, None) for time in times])
         return stream_customer_visits(spark, str(tmp_path), str(tmp_path / "out"))
 
     assert_same_rows(visits_after(early, late), [(4, 2, early, early, 1), (4, 2, late, late, 1)])
