@@ -99,8 +99,17 @@ class Warehouse:
             table.read().createOrReplaceTempView(table.name)
 
     def superseded_folders(self) -> list[str]:
-        """The folders that no current table needs, for a retention policy to expire. Reads ``as_of`` use them."""
-        return [folder for table in (*self.exports.values(), *self.tables()) for folder in table.superseded_folders()]
+        """The folders that a retention policy may expire; only reads ``as_of`` an earlier run use them.
+
+        Dimension versions that a target lagging behind has yet to be loaded against are not listed.
+        """
+        reached = [versions[-1] for table in self.targets.values() if (versions := table.versions())]
+        slowest = min(reached, default=None)
+        work_tables = [*self.exports.values(), *self.tables(targets=())]
+        return [
+            *(folder for table in work_tables for folder in table.superseded_folders()),
+            *(folder for table in self.targets.values() for folder in table.superseded_folders(slowest)),
+        ]
 
     def read(self, target: str, as_of: datetime | None = None) -> DataFrame:
         """A target after its last complete load, or as it stood at ``as_of``."""

@@ -54,7 +54,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     """Where a job puts its tables: the caller's choice, or else a new folder in the shared space."""
-    return out_dir.rstrip("/") if out_dir else f"{shared_folder(spark)}/starloom-{uuid.uuid4().hex}"
+    return str(out_dir).rstrip("/") if out_dir else f"{shared_folder(spark)}/starloom-{uuid.uuid4().hex}"
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

@@ -14,22 +14,26 @@ from starloom.functions.runs import Runs
 from starloom.model import INTEGER, SALES, TEXT, TIME, Entity, schema_of, version_schema
 from starloom.operators.joins import missing_keys
 from starloom.operators.rows import latest_rows
+from starloom.session import locate
 
 RUNS_SCHEMA = schema_of(run_ts=TIME)
 RECORDS_SCHEMA = schema_of(record_id=INTEGER, source_table=TEXT, file_name=TEXT, record_text=TEXT)
 
+# By default a stream skips a file that is dated over a week before the newest, as a late delivery may be.
+MAX_FILE_AGE = "36500d"
+
 
 class Landing:
     """Typed access to the input tables, each a Parquet file or folder called ``<table>.parquet``.
 
-    An entity's *extract* for a run is its rows with that ``run_ts``. Rows whose ``run_ts`` is not
-    listed in ``load_runs`` belong to no extract. Where an extract holds an id more than once, the
-    row with the greatest ``row_id`` is the one that *counts*.
+    An entity's *extract* for a run is its rows with that ``run_ts``, by which a folder may be
+    partitioned. Rows whose ``run_ts`` is not listed in ``load_runs`` belong to no extract. Where an
+    extract holds an id more than once, the row with the greatest ``row_id`` is the one that *counts*.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = folder.rstrip("/")
+        self.folder = str(folder).rstrip("/")
 
     @cached_property
     def runs(self) -> Runs:
@@ -101,9 +105,13 @@ class Landing:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")
 
     def _stream(self, table: str, schema: StructType, files_per_batch: int) -> DataFrame:
-        # A file stream refuses the plain path of a single file, but takes a pattern for file or folder.
-        pattern = f"{self.folder}/{{{table}.parquet}}"
-        return self.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+        path = f"{self.folder}/{table}.parquet"
+        file_system, location = locate(self.spark, path)
+        if file_system.isFile(location):
+            # A file stream refuses the plain path of a single file, but takes a pattern that matches it.
+            path = f"{self.folder}/{{{table}.parquet}}"
+        reader = self.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=MAX_FILE_AGE)
+        return reader.schema(schema).parquet(path)
 
 
 def _records_of(entity: Entity, records: DataFrame) -> DataFrame:

@@ -64,11 +64,15 @@ class Table:
         """The folders that hold the table's rows, for this and any other Parquet reader."""
         return self._complete(up_to)[-1:]
 
-    def superseded_folders(self) -> list[str]:
-        """The folders that only serve reads of earlier versions, for a retention policy to expire."""
-        live = set(self.live_folders())
-        replaced = [folder for folder in self._complete()[:-1] if folder not in live]
-        return [folder for folder in self._partitions(replaced) if folder not in live]
+    def superseded_folders(self, up_to: int | None = None) -> list[str]:
+        """The folders that no read of the newest version, or of any from ``up_to`` on, needs.
+
+        They hold replaced rows or failed writes, and are left for a retention policy to expire.
+        """
+        complete, live = self._complete(up_to), set(self.live_folders(up_to))
+        newest = max(map(_number_of, complete), default=-1)
+        failed = [folder for folder in self._entries("") if folder not in complete and _number_of(folder) <= newest]
+        return failed + [folder for folder in self._partitions(complete[:-1]) if folder not in live]
 
     def _save(self, rows: DataFrame, folder: str) -> None:
         if self.partition_by:

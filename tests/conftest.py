@@ -7,12 +7,11 @@ from functools import cache
 import pytest
 from pyspark.sql import SparkSession
 
-from starloom.operators import groups
 from starloom.plans.load import load_warehouse
 from starloom.plans.warehouse import Warehouse
 from starloom.session import build_session
 from tests.dirty import dirty_tables
-from tests.support import FEB, JAN, write_landing
+from tests.support import FEB, JAN, as_if_large, write_landing
 
 TEST_SETTINGS = {
     "spark.driver.memory": "6g",
@@ -32,25 +31,9 @@ def spark() -> Iterator[SparkSession]:
 
 
 @pytest.fixture
-def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
-    """Change session settings for one test."""
-    former = {}
-
-    def change(settings: dict[str, str]) -> None:
-        for name, value in settings.items():
-            former.setdefault(name, spark.conf.get(name))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in former.items():
-        spark.conf.set(name, value)
-
-
-@pytest.fixture
-def spread_out(configure: Callable, monkeypatch: pytest.MonkeyPatch) -> None:
-    """Make small tables take the paths of large ones: no broadcast, many partitions, sliced windows."""
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    monkeypatch.setattr(groups, "MAX_WINDOW_ROWS", 10)
+def spread_out(spark: SparkSession) -> Iterator[None]:
+    with as_if_large(spark):
+        yield
 
 
 @pytest.fixture(scope="session")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from datetime import datetime
 from pathlib import Path
 from unittest import mock
@@ -12,12 +12,13 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from starloom.definitions import sql_definition, with_shared_subqueries
 from starloom.model import ENTITIES, PRODUCT, SUBCATEGORY, version_schema
+from starloom.operators import groups
 from starloom.sources.landing import RECORDS_SCHEMA, RUNS_SCHEMA
 from starloom.sources.tables import Table
 
@@ -94,6 +95,24 @@ def largest_task_share(rows: DataFrame) -> float:
     return max(sizes.values()) / sizes.total()
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change session settings for one block."""
+    with ExitStack() as restore:
+        for name, value in settings.items():
+            restore.callback(spark.conf.set, name, spark.conf.get(name))
+            spark.conf.set(name, value)
+        yield
+
+
+@contextmanager
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    """Make small tables take the paths of large ones: no broadcast, many partitions, sliced windows."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with configured(spark, settings), mock.patch.object(groups, "MAX_WINDOW_ROWS", 10):
+        yield
+
+
 @contextmanager
 def failing_write(path_end: str, version: int | None = None, after_writing: bool = False) -> Iterator[None]:
     """Make the writes of one table, or of one of its versions, fail as if the process had died there."""

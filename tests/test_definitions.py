@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import nullcontext
+
 import pytest
 
 from starloom.definitions import sql_definition
 from starloom.jobs import JOBS, run_job
-from tests.support import assert_as_defined
+from tests.support import as_if_large, assert_as_defined
 
 DEFINED = [name for name, job in JOBS.items() if sql_definition(job)]
 DRILLS = ["warehouse_restart_after_stop", "warehouse_repeated_run"]
@@ -25,15 +28,21 @@ ON_A_WAREHOUSE = [
 ON_THE_LANDING = [name for name in DEFINED if name not in DRILLS + ON_A_WAREHOUSE]
 
 
-@pytest.mark.parametrize("name", ON_THE_LANDING)
-@pytest.mark.parametrize("landing", ["small", "empty"])
-def test_job_returns_its_definition(spark, landings, landing, name):
-    assert_as_defined(run_job(spark, name, landings[landing]), JOBS[name], landings[landing])
+@pytest.fixture(scope="module", params=["small", "dirty", "empty"])
+def comparisons(request, spark, landings) -> dict[str, Future]:
+    """Each job's comparison on one landing folder. They run side by side, as one alone leaves most cores idle."""
+    source = landings[request.param]
+
+    def compare(name: str) -> None:
+        assert_as_defined(run_job(spark, name, source), JOBS[name], source)
+
+    with as_if_large(spark) if request.param == "dirty" else nullcontext(), ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in ON_THE_LANDING}
 
 
 @pytest.mark.parametrize("name", ON_THE_LANDING)
-def test_job_returns_its_definition_for_odd_rows_in_many_partitions(spark, landings, spread_out, name):
-    assert_as_defined(run_job(spark, name, landings["dirty"]), JOBS[name], landings["dirty"])
+def test_job_returns_its_definition(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", [name for name in ON_A_WAREHOUSE if name in DEFINED])

@@ -87,6 +87,13 @@ def test_a_load_in_many_broken_attempts_equals_an_unbroken_one_down_to_the_keys(
     assert_same_rows(contents(load_warehouse(spark, source, root)), contents(unbroken))
 
 
+def test_a_lagging_target_keeps_the_dimension_versions_that_it_still_needs(spark, source, unbroken, tmp_path):
+    with pytest.raises(LoadStopped):
+        load_warehouse(spark, source, str(tmp_path), ["region"], [stop_before("region", FEB)])
+    assert not [folder for folder in Warehouse(spark, str(tmp_path)).superseded_folders() if "/TGT/" in folder]
+    assert [folder for folder in unbroken.superseded_folders() if "DWH_D_COUNTRY_LU" in folder]
+
+
 def test_the_drills_stop_twice_and_repeat_once(spark, source, tmp_path, caplog):
     with caplog.at_level(logging.INFO, "starloom"):
         restarted = warehouse_restart_after_stop(spark, source, str(tmp_path))

@@ -12,6 +12,8 @@ from starloom.model import PRODUCT, SALES
 from starloom.operators.joins import lookup
 from starloom.session import CHECKPOINT_SETTING, materialized, output_folder
 from starloom.sources.landing import Landing
+from starloom.streaming import stream_product_parent_history
+from tests.support import assert_as_defined, configured
 
 # The least that a session must allow, with the sizes scaled down to those of the test.
 PLAIN_SKEW_SETTINGS = {
@@ -24,14 +26,13 @@ PLAIN_SKEW_SETTINGS = {
 
 
 @pytest.fixture
-def plan_of(capsys, configure):
-    configure({"spark.sql.maxMetadataStringLength": "1000"})
-
+def plan_of(spark, capsys):
     def explain(rows: DataFrame) -> str:
         rows.explain()
         return capsys.readouterr().out
 
-    return explain
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        yield explain
 
 
 def test_a_report_reads_only_its_run_and_its_columns(spark, landings, plan_of):
@@ -41,6 +42,15 @@ def test_a_report_reads_only_its_run_and_its_columns(spark, landings, plan_of):
     assert "partial_max_by" in plan
 
 
+def test_a_landing_that_is_partitioned_by_run_is_pruned_and_can_be_streamed(spark, landings, tmp_path, plan_of):
+    flat = Landing(spark, landings["dirty"])
+    flat.run_table().write.parquet(str(tmp_path / "load_runs.parquet"))
+    flat.landed(PRODUCT).write.parquet(str(tmp_path / "src_product.parquet"), partitionBy="run_ts")
+    assert re.search(r"PartitionFilters: \[[^\]]*run_ts", plan_of(Landing(spark, str(tmp_path)).latest(PRODUCT)))
+    history = stream_product_parent_history(spark, str(tmp_path))
+    assert_as_defined(history, stream_product_parent_history, landings["dirty"])
+
+
 def test_active_versions_are_read_without_the_history(loaded, plan_of):
     assert re.search(r"PartitionFilters: \[[^\]]*active_flag", plan_of(loaded("small").active(PRODUCT)))
 
@@ -54,15 +64,15 @@ def test_the_best_products_are_chosen_before_the_shuffle(spark, landings, plan_o
 
 
 @pytest.mark.parametrize("key_type", ["bigint", "string"])
-def test_a_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark, configure, plan_of, key_type):
-    configure(PLAIN_SKEW_SETTINGS)
+def test_a_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark, plan_of, key_type):
     key = f"CAST(if(id % 3 = 0, 0, id % 1000) AS {key_type}) AS key"
     sales = spark.range(0, 150_000, 1, 8).selectExpr(key, "xxhash64(id) AS amount")
     members = sales.groupBy("key").count()
 
     def is_split(joined: DataFrame) -> bool:
         totals = joined.groupBy("key").max("amount", "count")
-        totals.collect()
+        with configured(spark, PLAIN_SKEW_SETTINGS):
+            totals.collect()
         return "skew=true" in plan_of(totals)
 
     assert is_split(lookup(sales, members, "key"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import timedelta
 from itertools import count
 from pathlib import Path
@@ -46,10 +47,12 @@ QUARANTINES = {
 }
 
 
-def deliver(landing: Path, table: str, rows: list[tuple]) -> None:
+def deliver(landing: Path, table: str, rows: list[tuple]) -> Path:
     folder = landing / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    file = folder / f"part-{len(list(folder.iterdir()))}.parquet"
+    pq.write_table(arrow_table(table, rows), file)
+    return file
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -66,7 +69,8 @@ def test_a_stream_survives_a_stop_inside_a_batch_and_one_after_it(spark, tmp_pat
     for after_writing in (False, True):
         with failing_write(last_table, 1, after_writing), pytest.raises(StreamingQueryException, match="made to fail"):
             job(spark, str(landing), out_dir, FILE_BY_FILE)
-    deliver(landing, streamed, tables[streamed][3::4])
+    long_ago = JAN.timestamp()
+    os.utime(deliver(landing, streamed, tables[streamed][3::4]), (long_ago, long_ago))
     assert_as_defined(job(spark, str(landing), out_dir, FILE_BY_FILE), job, str(landing))
 
     if name in QUARANTINES:
