@@ -1,4 +1,4 @@
-"""Jobs that learn from past sales and descriptions, each built so that held-out data can judge it."""
+"""Jobs that learn from past sales and descriptions, each built so that held-out data can measure it."""
 
 from starloom.learning.customers import customer_churn_scores, customer_segments
 from starloom.learning.forecast import store_sales_forecast

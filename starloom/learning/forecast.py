@@ -32,7 +32,7 @@ PRICE_PRIOR_SALES = 2000
 def store_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Forecast each store's amount for the last full month from the months before it.
 
-    The month's ``actual`` amount and the ``previous_amount`` stand beside the forecast, to judge it by.
+    The month's ``actual`` amount and the ``previous_amount`` stand beside the forecast, to measure it by.
     """
     landing = Landing(spark, source_dir)
     stores = landing.member_ids(STORE)

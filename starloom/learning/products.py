@@ -42,7 +42,7 @@ def product_subcategory_suggestion(spark: SparkSession, source_dir: str) -> Data
 def product_recommendations(spark: SparkSession, source_dir: str, places: int = 10) -> DataFrame:
     """Recommend to each customer the products that customers of the same taste buy, and they have not.
 
-    The purchases of the last 90 days are held out, so that they can judge the recommendations.
+    The purchases of the last 90 days are held out, so that they can measure the recommendations.
     """
     landing = Landing(spark, source_dir)
     cutoff = landing.now - F.make_dt_interval(F.lit(HELD_OUT_DAYS))

@@ -10,7 +10,7 @@ from starloom.operators.dimension_merge import version_keys
 from starloom.operators.fact_merge import month_store_totals
 from starloom.operators.joins import lookup
 from starloom.plans.load import load_warehouse
-from starloom.plans.warehouse import Warehouse, run_version
+from starloom.plans.warehouse import Warehouse, run_version, runs_after
 from starloom.session import output_folder
 from starloom.sources.landing import Landing
 from starloom.sources.tables import PartitionTable
@@ -33,11 +33,10 @@ def month_store_aggregate_replace(spark: SparkSession, source_dir: str, out_dir:
     """
     landing = Landing(spark, source_dir)
     table = PartitionTable(spark, f"{output_folder(spark, out_dir)}/month_store_exact", EXACT_TOTALS_SCHEMA, "month")
-    for run_ts in landing.runs:
-        if not table.has_reached(run_version(run_ts)):
-            stores = landing.extract(STORE, run_ts).selectExpr("id AS store_id").distinct()
-            totals = lookup(month_store_totals(landing.extract(SALES, run_ts)), stores, "store_id", "semi")
-            table.write(totals.withColumn("run_ts", instant(run_ts)), run_version(run_ts))
+    for run_ts in runs_after(landing.runs, table.newest_version()):
+        stores = landing.extract(STORE, run_ts).selectExpr("id AS store_id").distinct()
+        totals = lookup(month_store_totals(landing.extract(SALES, run_ts)), stores, "store_id", "inner")
+        table.write(totals.withColumn("run_ts", instant(run_ts)), run_version(run_ts))
     return table.read()
 
 

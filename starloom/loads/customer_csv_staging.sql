@@ -7,7 +7,7 @@ WITH split AS (
     FROM export_records
     WHERE source_table = 'CUSTOMER'
 ),
-judged AS (
+classified AS (
     SELECT record_id,
         CASE
             WHEN (length(record_text) - length(rtrim(record_text, '\'))) % 2 = 1 THEN 'bad_escape'
@@ -21,4 +21,4 @@ judged AS (
 )
 SELECT record_id, status, v[1]::BIGINT AS id, v[2] AS customer_first_name, v[3] AS customer_middle_name,
     v[4] AS customer_last_name, v[5] AS customer_address
-FROM judged
+FROM classified

@@ -3,7 +3,7 @@ WITH members AS (
         (SELECT max(id_sk) FROM dwh_subcategory s WHERE s.source_id = p.subcategory_id AND s.active_flag) AS parent_sk
     FROM current_product p
 ),
-judged AS (
+classified AS (
     SELECT d.*, m.parent_sk, m.product_desc AS new_desc, (FROM latest_run) AS now,
         (d.active_flag AND d.product_desc <> m.product_desc) IS TRUE AS renamed,
         (d.active_flag AND NOT renamed AND (m.id IS NULL OR d.subcategory_id_sk <> m.parent_sk)) IS TRUE AS closes
@@ -17,7 +17,7 @@ revised AS (
         if(renamed, now, start_date) AS start_date,
         if(closes, now, close_date) AS close_date,
         if(closes, false, active_flag) AS active_flag
-    FROM judged
+    FROM classified
 )
 FROM revised
 UNION ALL

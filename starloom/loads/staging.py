@@ -60,7 +60,7 @@ def customer_csv_staging(spark: SparkSession, source_dir: str, out_dir: str | No
 
 
 def csv_strict_load_gate(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stage only the sales files without a single broken record, and give the verdict on each file.
+    """Stage only the sales files without a single broken record, and give the outcome for each file.
 
     A damaged file may also have lost records, so it is refused whole and can be sent again whole.
     """
@@ -75,10 +75,10 @@ def csv_strict_load_gate(spark: SparkSession, source_dir: str, out_dir: str | No
             accepted.alias("accepted"),
             F.when(accepted, sum_or_zero("amount")).alias("staged_amount"),
         )
-        verdicts = publish(files, warehouse.audit_folder, "SALES_FILE_VERDICTS")
-        admitted = lookup(typed, verdicts.where("accepted"), "file_name", "semi")
+        outcomes = publish(files, warehouse.audit_folder, "SALES_FILE_OUTCOMES")
+        admitted = lookup(typed, outcomes.where("accepted"), "file_name", "semi")
         warehouse.staging[SALES].write(admitted.withColumnRenamed("record_id", "row_id"))
-    return verdicts
+    return outcomes
 
 
 def stage_records(warehouse: Warehouse, entity: Entity, typed: DataFrame) -> DataFrame:

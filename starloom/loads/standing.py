@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.model import PRODUCT, SUBCATEGORY
-from starloom.operators.dimension_merge import judge_versions, merge_into_damaged, newest_active_keys, resolve_parents
+from starloom.operators.dimension_merge import (
+    classify_versions,
+    merge_into_damaged,
+    newest_active_keys,
+    resolve_parents,
+)
 from starloom.operators.keys import last_key
 from starloom.operators.rows import latest_rows, union_all
 from starloom.sources.landing import Landing
@@ -21,7 +26,7 @@ def product_change_plan(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     landing = Landing(spark, source_dir)
     standing, extract = landing.standing(PRODUCT), _latest_products(landing)
-    judged = judge_versions(standing.where("active_flag"), extract, PRODUCT).selectExpr(
+    classified = classify_versions(standing.where("active_flag"), extract, PRODUCT).selectExpr(
         "source_id",
         "old.id_sk",
         "action",
@@ -33,7 +38,7 @@ def product_change_plan(spark: SparkSession, source_dir: str) -> DataFrame:
     opened = opening.selectExpr(
         "source_id", "if(has_active IS NULL, 'insert', 'reopen') AS action", "new.subcategory_id_sk AS new_parent_sk"
     )
-    return union_all([judged, opened])
+    return union_all([classified, opened])
 
 
 def product_merge_into_standing(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -59,13 +59,13 @@ def merge_extract(active: DataFrame, resolved: DataFrame, dimension: Entity, now
     # One aggregation both picks each id's row and pairs it with its version, in a single shuffle.
     sides = union_all([_packed(active), resolved]).groupBy("source_id")
     paired = sides.agg(F.expr("any_value(old, true) AS old"), F.expr("max_by(new, row_id) AS new"))
-    judged = _with_action(paired, dimension)
-    revised = _revised(judged.where("old IS NOT NULL"), dimension, now)
-    opened = _opened(judged.where("action IN ('open', 'version')"), dimension, now, after)
+    classified = _with_action(paired, dimension)
+    revised = _revised(classified.where("old IS NOT NULL"), dimension, now)
+    opened = _opened(classified.where("action IN ('open', 'version')"), dimension, now, after)
     return revised.union(opened.selectExpr(*active.columns))
 
 
-def judge_versions(active: DataFrame, resolved: DataFrame, dimension: Entity) -> DataFrame:
+def classify_versions(active: DataFrame, resolved: DataFrame, dimension: Entity) -> DataFrame:
     """Each active version as struct ``old``, beside its member and the ``action`` due, however many an id has."""
     return _with_action(lookup(_packed(active), latest_rows(resolved, ["source_id"]), "source_id"), dimension)
 
@@ -75,12 +75,13 @@ def merge_into_damaged(
 ) -> DataFrame:
     """``merge_extract`` for a table in which an id may have several active versions.
 
-    Each is judged separately, and the member gets a new version only if none of them stays active.
+    Each is treated separately, and the member gets a new version only if none of them stays active.
     """
-    judged = judge_versions(active, resolved, dimension)
-    staying = judged.where(f"NOT {_CLOSING}").select("source_id").distinct()
+    classified = classify_versions(active, resolved, dimension)
+    staying = classified.where(f"NOT {_CLOSING}").select("source_id").distinct()
     opening = latest_rows(resolved, ["source_id"]).join(staying, "source_id", "anti")
-    return _revised(judged, dimension, now).union(_opened(opening, dimension, now, after).selectExpr(*active.columns))
+    opened = _opened(opening, dimension, now, after)
+    return _revised(classified, dimension, now).union(opened.selectExpr(*active.columns))
 
 
 def _attributes(dimension: Entity) -> list[str]:
@@ -102,15 +103,15 @@ def _with_action(paired: DataFrame, dimension: Entity) -> DataFrame:
     return paired.withColumn("action", action)
 
 
-def _revised(judged: DataFrame, dimension: Entity, now: Column) -> DataFrame:
+def _revised(classified: DataFrame, dimension: Entity, now: Column) -> DataFrame:
     updates = {
         **{name: f"if(action = 'overwrite', new.{name}, old.{name})" for name in _attributes(dimension)},
         "start_date": "if(action = 'overwrite', now, old.start_date)",
         "close_date": f"if({_CLOSING}, now, old.close_date)",
         "active_flag": f"NOT {_CLOSING}",
     }
-    stored = {name: f"old.{name}" for name in judged.schema["old"].dataType.names}
-    return judged.withColumn("now", now).selectExpr(*[f"{sql} AS {name}" for name, sql in (stored | updates).items()])
+    columns = [f"{updates.get(name, f'old.{name}')} AS {name}" for name in classified.schema["old"].dataType.names]
+    return classified.withColumn("now", now).selectExpr(*columns)
 
 
 def _opened(members: DataFrame, dimension: Entity, now: Column, after: Column) -> DataFrame:

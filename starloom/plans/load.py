@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 from starloom.model import TARGETS, Entity, source_of, with_prerequisites
 from starloom.plans import steps
 from starloom.plans.gates import Gate
-from starloom.plans.warehouse import Warehouse
+from starloom.plans.warehouse import Warehouse, runs_after
 from starloom.sources.landing import Landing
 
 log = logging.getLogger(__name__)
@@ -79,6 +79,6 @@ def load_warehouse(
     """
     warehouse, landing, targets = Warehouse(spark, root), Landing(spark, source_dir), with_prerequisites(targets)
     warehouse.create(set(map(source_of, targets)), targets)
-    for run_ts in landing.runs:
+    for run_ts in runs_after(landing.runs, min(map(warehouse.loaded_version, targets))):
         load_run(warehouse, landing, run_ts, targets, gates)
     return warehouse

@@ -84,7 +84,7 @@ def _store(run_ts: datetime, *outputs: tuple[Table, DataFrame]) -> None:
     version = run_version(run_ts)
 
     def write(table: Table, rows: DataFrame) -> None:
-        if not table.has_reached(version):
+        if table.newest_version() < version:
             table.write(rows.withColumn("run_ts", instant(run_ts)), version)
 
     run_together(outputs[0][0].spark, *(partial(write, *output) for output in outputs))

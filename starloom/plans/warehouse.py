@@ -48,6 +48,11 @@ def run_version(run_ts: datetime) -> int:
     return int(run_ts.strftime("%Y%m%d%H%M%S%f"))
 
 
+def runs_after(runs: Iterable[datetime], version: int) -> list[datetime]:
+    """The runs that a table at this version has yet to take."""
+    return [run_ts for run_ts in runs if run_version(run_ts) > version]
+
+
 class Warehouse:
     """The tables under one root folder. All state is in those tables, so any process can open them again.
 
@@ -115,14 +120,18 @@ class Warehouse:
         """A target after its last complete load, or as it stood at ``as_of``."""
         return self.targets[target].read(run_version(as_of) if as_of else None)
 
-    def has_reached(self, target: str, run_ts: datetime) -> bool:
-        """Whether a target and its audit tables hold this run or a later one. Loads only move forward in time."""
+    def loaded_version(self, target: str) -> int:
+        """The version of the last run that a target and its audit tables all hold."""
         tables = [self.targets[target]]
         if target != MONTH_STORE:
             tables.append(self.findings[source_of(target)])
         if target == SALES.name:
             tables.append(self.rejects)
-        return all(table.has_reached(run_version(run_ts)) for table in tables)
+        return min(table.newest_version() for table in tables)
+
+    def has_reached(self, target: str, run_ts: datetime) -> bool:
+        """Whether a target holds this run or a later one. Loads only move forward in time."""
+        return self.loaded_version(target) >= run_version(run_ts)
 
     def active(self, dimension: Entity, as_of: datetime | None = None) -> DataFrame:
         """A dimension's active versions. They lie in a partition of their own, so history is not read."""

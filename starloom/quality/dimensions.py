@@ -67,8 +67,8 @@ def dq_target_parent_links(spark: SparkSession, source_dir: str) -> DataFrame:
         .when(F.expr("active_flag AND subcategory_id_sk IS NULL"), "no_parent")
         .when(F.expr("active_flag AND NOT parent_active"), "inactive_parent")
     )
-    judged = lookup(landing.standing(PRODUCT), parents, "subcategory_id_sk").withColumn("problem", problem)
-    return judged.where("problem IS NOT NULL").selectExpr(
+    classified = lookup(landing.standing(PRODUCT), parents, "subcategory_id_sk").withColumn("problem", problem)
+    return classified.where("problem IS NOT NULL").selectExpr(
         "id_sk", "source_id", "subcategory_id_sk", "problem", "successor AS current_parent_sk"
     )
 

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH classified AS (
     SELECT entity, id_sk,
         unnest([
             CASE WHEN start_date IS NULL THEN 'no_start' END,
@@ -10,7 +10,7 @@ WITH judged AS (
         source_id
     FROM standing_versions
 )
-FROM judged WHERE problem IS NOT NULL
+FROM classified WHERE problem IS NOT NULL
 UNION
 SELECT a.entity, a.id_sk, 'overlap', a.source_id
 FROM standing_versions a

@@ -124,14 +124,14 @@ def sales_price_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flag the sales whose unit price is over ten times, or under a tenth of, the product's exact median.
 
     Such prices are mostly amounts keyed in with the point in the wrong place. The median is the lower
-    one, and a product with fewer than five priced sales is not judged.
+    one, and a product with fewer than five priced sales is left out.
     """
     sales = Landing(spark, source_dir).current(SALES).where("quantity > 0 AND amount > 0")
     priced = materialized(sales.select("id", "product_id", F.expr("amount / quantity").cast(MONEY).alias("unit_price")))
     sizes = priced.groupBy("product_id").agg(F.count("*").alias("product_sales"))
-    judged = sizes.where(F.col("product_sales") >= MIN_PRICES)
+    classified = sizes.where(F.col("product_sales") >= MIN_PRICES)
     medians = (
-        lookup(count_below(priced, ["product_id"], "unit_price"), judged, "product_id", "inner")
+        lookup(count_below(priced, ["product_id"], "unit_price"), classified, "product_id", "inner")
         .where("2 * below < product_sales AND product_sales <= 2 * (below + equal)")
         .selectExpr("product_id", "unit_price AS median_price", "product_sales")
     )

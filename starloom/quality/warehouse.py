@@ -37,8 +37,8 @@ def fact_changes_by_run(spark: SparkSession, source_dir: str, out_dir: str | Non
 
 def key_violations(warehouse: Warehouse) -> DataFrame:
     """Check ``primary_key``, ``not_null``, ``foreign_key`` and ``one_active`` on every target that has rows."""
-    verdicts = union_all(check for target in TARGETS for check in _checks(warehouse, target))
-    return verdicts.groupBy("target", "rule", "column_name").agg(
+    outcomes = union_all(check for target in TARGETS for check in _checks(warehouse, target))
+    return outcomes.groupBy("target", "rule", "column_name").agg(
         F.sum("count").alias("checked_rows"), F.expr("sum(if(broken, count, 0)) AS broken_rows")
     )
 

@@ -16,10 +16,13 @@ SKETCH_BITS = 14
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # An estimate's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 2000
+QUANTILE_ACCURACY = 500
 # The quantile summary holds doubles, which give back the cents of any amount below this one.
 EXACT_AS_DOUBLE = 10**13
 
+# The frequent-items summaries are merged by one task, so their number must not grow with the table.
+MAX_SUMMARIES = 10_000
+
 
 def approx_distinct_customers(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Estimate the different buyers per store and month, per store, per month and in all.
@@ -73,7 +76,7 @@ def approx_hot_keys(spark: SparkSession, source_dir: str, min_percent: float = 1
     reach that share. A second scan counts just those exactly, so no step shuffles all the keys.
     """
     sales = Landing(spark, source_dir).landed(SALES).select(*SALES.link_ids)
-    suspects = sales.freqItems(SALES.link_ids, min_percent / 200).first()
+    suspects = sales.coalesce(MAX_SUMMARIES).freqItems(SALES.link_ids, min_percent / 200).first()
     suspected = F.col("value").isin(sorted({value for values in suspects for value in values if value is not None}))
     values = sales.unpivot([], SALES.link_ids, "column_name", "value").where("value IS NOT NULL")
     counts = values.groupBy("column_name", F.when(suspected, F.col("value")).alias("key_value")).agg(

@@ -9,10 +9,11 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
-from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.files import OwnFolder
+
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -57,31 +58,27 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return str(out_dir).rstrip("/") if out_dir else f"{shared_folder(spark)}/starloom-{uuid.uuid4().hex}"
 
 
-def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    """The Hadoop file system that holds a path, and the path in its terms."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
 def materialized(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a new table in the shared folder, which is removed when Spark exits.
 
     The table outlives any executor. Unlike a checkpoint it is columnar and has a true size, so later
     steps read only the columns they need and Spark can tell whether it is small enough to broadcast.
     """
-    return _write_scratch(rows)[0]
+    folder = _scratch_folder(rows.sparkSession)
+    try:
+        return _stored(rows, folder)
+    finally:
+        folder.remove_at_exit()
 
 
 @contextmanager
 def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
     """``materialized`` for rows that only the actions of one block need; the table is removed right after it."""
-    table, folder = _write_scratch(rows)
+    folder = _scratch_folder(rows.sparkSession)
     try:
-        yield table
+        yield _stored(rows, folder)
     finally:
-        file_system, location = locate(rows.sparkSession, folder)
-        file_system.delete(location, True)
-        file_system.cancelDeleteOnExit(location)
+        folder.remove()
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -96,12 +93,10 @@ def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Re
     return [future.result() for future in futures]
 
 
-def _write_scratch(rows: DataFrame) -> tuple[DataFrame, str]:
-    spark = rows.sparkSession
-    folder = f"{shared_folder(spark)}/starloom-scratch-{uuid.uuid4().hex}"
-    file_system, location = locate(spark, folder)
-    try:
-        rows.write.parquet(folder)
-    finally:
-        file_system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(folder), folder
+def _scratch_folder(spark: SparkSession) -> OwnFolder:
+    return OwnFolder(spark, f"{shared_folder(spark)}/starloom-scratch-")
+
+
+def _stored(rows: DataFrame, folder: OwnFolder) -> DataFrame:
+    rows.write.parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starloom.files import OwnFolder
 from starloom.model import TEXT
 from starloom.sources.tables import WorkTable, marked_writer
 
@@ -63,8 +64,8 @@ class Export(WorkTable):
 
     not_null: Sequence[str] = ()
 
-    def _fill(self, rows: DataFrame, folder: str) -> None:
-        export_csv(rows, folder)
+    def _fill(self, rows: DataFrame, folder: OwnFolder) -> None:
+        export_csv(rows, folder.path)
 
     def _load(self, folders: list[str]) -> DataFrame:
         return import_csv(self.spark, folders[0], self.schema, self.not_null) if folders else self._empty()

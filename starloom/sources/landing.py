@@ -9,12 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starloom.files import is_file
 from starloom.functions.clock import instant
 from starloom.functions.runs import Runs
 from starloom.model import INTEGER, SALES, TEXT, TIME, Entity, schema_of, version_schema
 from starloom.operators.joins import missing_keys
 from starloom.operators.rows import latest_rows
-from starloom.session import locate
 
 RUNS_SCHEMA = schema_of(run_ts=TIME)
 RECORDS_SCHEMA = schema_of(record_id=INTEGER, source_table=TEXT, file_name=TEXT, record_text=TEXT)
@@ -106,8 +106,7 @@ class Landing:
 
     def _stream(self, table: str, schema: StructType, files_per_batch: int) -> DataFrame:
         path = f"{self.folder}/{table}.parquet"
-        file_system, location = locate(self.spark, path)
-        if file_system.isFile(location):
+        if is_file(self.spark, path):
             # A file stream refuses the plain path of a single file, but takes a pattern that matches it.
             path = f"{self.folder}/{{{table}.parquet}}"
         reader = self.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=MAX_FILE_AGE)

@@ -74,5 +74,5 @@ def _fields(entity: Entity) -> dict[str, Column]:
 
 
 def _with_status(typed: DataFrame, entity: Entity, fault: Column) -> DataFrame:
-    judged = typed.withColumn("status", fault.otherwise(OK)).drop("_fields")
-    return judged.withColumns({name: F.when(F.col("status") == OK, F.col(name)) for name in entity.columns})
+    classified = typed.withColumn("status", fault.otherwise(OK)).drop("_fields")
+    return classified.withColumns({name: F.when(F.col("status") == OK, F.col(name)) for name in entity.columns})

@@ -8,13 +8,13 @@ The kinds of table differ only in which folders a reader is shown. A table has o
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from starloom.session import locate, output_folder
+from starloom.files import OwnFolder, matching_paths
+from starloom.session import output_folder
 
 MARKER = "_SUCCESS"
 
@@ -41,12 +41,12 @@ class Table:
 
         Writing the newest version again does nothing, which makes a numbered step safe to repeat.
         """
-        newest = max(self.versions(), default=-1)
+        newest = self.newest_version()
         version = newest + 1 if version is None else version
         if version < newest:
             raise ValueError(f"{self.name} is at version {newest} and cannot go back to {version}")
         if version > newest:
-            self._save(rows.selectExpr(*self.schema.names), f"{self.path}/version={version}_{uuid.uuid4().hex[:8]}")
+            self._save(rows.selectExpr(*self.schema.names), OwnFolder(self.spark, f"{self.path}/version={version}_"))
 
     def read(self, up_to: int | None = None) -> DataFrame:
         """The table after the newest version, or as it stood after version ``up_to``."""
@@ -56,9 +56,9 @@ class Table:
         """The numbers of the complete versions, oldest first."""
         return [_number_of(folder) for folder in self._complete(up_to)]
 
-    def has_reached(self, version: int) -> bool:
-        """Whether this version or a later one is complete."""
-        return any(number >= version for number in self.versions())
+    def newest_version(self, up_to: int | None = None) -> int:
+        """The number of the last complete version; -1 if there is none."""
+        return max(self.versions(up_to), default=-1)
 
     def live_folders(self, up_to: int | None = None) -> list[str]:
         """The folders that hold the table's rows, for this and any other Parquet reader."""
@@ -69,16 +69,16 @@ class Table:
 
         They hold replaced rows or failed writes, and are left for a retention policy to expire.
         """
-        complete, live = self._complete(up_to), set(self.live_folders(up_to))
-        newest = max(map(_number_of, complete), default=-1)
-        failed = [folder for folder in self._entries("") if folder not in complete and _number_of(folder) <= newest]
-        return failed + [folder for folder in self._partitions(complete[:-1]) if folder not in live]
+        complete, newest = self._complete(up_to), self.newest_version(up_to)
+        failed = {folder for folder in self._entries("") if _number_of(folder) <= newest}.difference(complete)
+        replaced = set(self._partitions(complete)).difference(self.live_folders(up_to))
+        return sorted(failed | replaced)
 
-    def _save(self, rows: DataFrame, folder: str) -> None:
+    def _save(self, rows: DataFrame, folder: OwnFolder) -> None:
         if self.partition_by:
             # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
             rows = rows.hint("rebalance", self.partition_by)
-        marked_writer(rows).parquet(folder, partitionBy=self.partition_by)
+        marked_writer(rows).parquet(folder.path, partitionBy=self.partition_by)
 
     def _load(self, folders: list[str]) -> DataFrame:
         if not folders:
@@ -98,12 +98,11 @@ class Table:
         """The partitions inside these version folders, oldest first; without partitioning, the folders."""
         if not self.partition_by:
             return folders
-        inside = [entry for entry in self._entries(f"{self.partition_by}=*") if entry.rpartition("/")[0] in folders]
-        return sorted(inside, key=_number_of)
+        wanted, entries = set(folders), self._entries(f"{self.partition_by}=*")
+        return sorted((entry for entry in entries if entry.rpartition("/")[0] in wanted), key=_number_of)
 
     def _entries(self, pattern: str) -> list[str]:
-        file_system, location = locate(self.spark, f"{self.path}/version=*/{pattern}")
-        return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+        return matching_paths(self.spark, f"{self.path}/version=*/{pattern}")
 
 
 class AppendTable(Table):
@@ -139,24 +138,23 @@ class DimensionTable(Table):
         partitions = self._partitions(complete)
         return [folder for folder in partitions if folder.endswith("=false") or folder.startswith(complete[-1])]
 
-    def _save(self, rows: DataFrame, folder: str) -> None:
-        marked_writer(rows).parquet(folder, partitionBy=self.partition_by)
+    def _save(self, rows: DataFrame, folder: OwnFolder) -> None:
+        marked_writer(rows).parquet(folder.path, partitionBy=self.partition_by)
 
 
 @dataclass
 class WorkTable(Table):
     """A table that is emptied and refilled: each write frees the folder that this object wrote before."""
 
-    _own_folder: str | None = field(default=None, init=False, repr=False)
+    _own_folder: OwnFolder | None = field(default=None, init=False, repr=False)
 
-    def _save(self, rows: DataFrame, folder: str) -> None:
+    def _save(self, rows: DataFrame, folder: OwnFolder) -> None:
         self._fill(rows, folder)
         if self._own_folder:
-            file_system, location = locate(self.spark, self._own_folder)
-            file_system.delete(location, True)
+            self._own_folder.remove()
         self._own_folder = folder
 
-    def _fill(self, rows: DataFrame, folder: str) -> None:
+    def _fill(self, rows: DataFrame, folder: OwnFolder) -> None:
         super()._save(rows, folder)
 
 

@@ -4,7 +4,7 @@ sales_fields AS (
     FROM export_records
     WHERE source_table = 'SALES'
 ),
-judged_sales_fields AS (
+classified_sales_fields AS (
     SELECT *,
         CASE
             WHEN len(f) <> 8 THEN 'field_count'
@@ -24,5 +24,5 @@ typed_sales_records AS (
         v[1]::BIGINT AS id, v[2]::BIGINT AS store_id, v[3]::BIGINT AS product_id, v[4]::BIGINT AS customer_id,
         v[5]::TIMESTAMP AS transaction_time, v[6]::BIGINT AS quantity,
         v[7]::DECIMAL(20, 2) AS amount, v[8]::DECIMAL(20, 2) AS discount
-    FROM judged_sales_fields
+    FROM classified_sales_fields
 )

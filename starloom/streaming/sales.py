@@ -114,15 +114,15 @@ def stream_customer_visits(
     late receipt can unite two visits.
     """
     folder = f"{output_folder(spark, out_dir)}/customer_visit_stream"
-    seen = AppendTable(spark, f"{folder}/receipts", RECEIPT_SCHEMA)
+    seen = KeyedTable(spark, f"{folder}/receipts", RECEIPT_SCHEMA, RECEIPT_SCHEMA.names)
     visits = KeyedTable(spark, f"{folder}/visits", VISIT_SCHEMA, ["customer_id", "store_id", "visit_start"])
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        receipts = batch.select(*RECEIPT_SCHEMA.names).dropna().distinct()
-        seen.write(receipts.join(seen.read(batch_id - 1), RECEIPT_SCHEMA.names, "anti"), batch_id)
-        fresh = seen.read_after(batch_id - 1)
-        old = visits.read(batch_id - 1, fresh.select("customer_id", "store_id"))
-        visits.rebuild(batch_id, old, _extended_visits(old, fresh))
+        receipts = batch.select(*seen.key).dropna().distinct()
+        with scratch_table(receipts.join(seen.read(batch_id - 1), seen.key, "anti")) as fresh:
+            seen.upsert(batch_id, fresh)
+            old = visits.read(batch_id - 1, fresh.select("customer_id", "store_id"))
+            visits.rebuild(batch_id, old, _extended_visits(old, fresh))
 
     run_stream(Landing(spark, source_dir).landed_stream(SALES, pace.files_per_batch), apply_batch, folder, pace)
     return visits.read()

@@ -30,7 +30,7 @@ class KeyedTable:
 
     def read(self, up_to: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table now or after batch ``up_to``; only the rows that agree with ``matching``, a part of the key."""
-        parts = [self.snapshots.read(up_to), self.changes.read_after(self._last_snapshot(up_to), up_to)]
+        parts = [self.snapshots.read(up_to), self.changes.read_after(self.snapshots.newest_version(up_to), up_to)]
         if matching is not None:
             parts = [lookup(part, matching.distinct(), matching.columns, "semi") for part in parts]
         snapshot, changes = parts
@@ -40,7 +40,7 @@ class KeyedTable:
         """Store the rows in place of those with the same keys, and delete the keys of ``removed``."""
         marked = [(rows, False)] if removed is None else [(rows, False), (removed.select(*self.key), True)]
         changes = union_all(part.withColumn("removed", F.lit(flag)) for part, flag in marked)
-        last_snapshot = self._last_snapshot(batch_id - 1)
+        last_snapshot = self.snapshots.newest_version(batch_id - 1)
         if last_snapshot < 0 or batch_id - last_snapshot >= BATCHES_PER_SNAPSHOT:
             self.snapshots.write(self._applied(self.read(batch_id - 1), changes), batch_id)
         else:
@@ -55,8 +55,11 @@ class KeyedTable:
         """Replace the stored rows ``old`` by the rows ``new``, whose keys may be others."""
         self.upsert(batch_id, new, removed=old.join(new, self.key, "anti"))
 
-    def _last_snapshot(self, up_to: int | None) -> int:
-        return max(self.snapshots.versions(up_to), default=-1)
+    def superseded_folders(self) -> list[str]:
+        """The folders that a retention policy may expire: not even a replay of the last batch reads them."""
+        last_batch = max(self.snapshots.newest_version(), self.changes.newest_version())
+        base = self.snapshots.newest_version(last_batch - 1)
+        return [*self.snapshots.superseded_folders(base), *self.changes.live_folders(base)]
 
     def _applied(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         parts = (rows.join(changes, self.key, "anti"), changes.where("NOT removed"))

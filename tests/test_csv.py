@@ -113,7 +113,7 @@ def test_customer_records_are_read_as_if_character_by_character(spark):
     assert_same_rows(values, [(record, *read_customer_record(record)) for record in records])
 
 
-def test_a_very_long_customer_record_is_judged_whole(spark):
+def test_a_very_long_customer_record_is_read_whole(spark):
     records = [("1,a,b,c," + "\\,x" * 200_000 + ending,) for ending in ("", ",", "\\")]
     typed = type_customer_records(spark.createDataFrame(records, "record_text string"))
     assert_same_rows(typed.select("status"), [("too_long",), ("field_count",), ("bad_escape",)])

@@ -75,7 +75,7 @@ def test_one_pass_equals_the_steps_for_every_state(spark):
     assert_same_rows(merge(spark, merge_extract, REGION, active, superseded + extract), merge_in_steps(active, extract))
 
 
-def test_two_active_versions_are_judged_separately_in_every_state(spark):
+def test_two_active_versions_are_treated_separately_in_every_state(spark):
     cases = list(enumerate(product(STORED_STATES, STORED_STATES, EXTRACTED_STATES)))
     active = [(2 * member + twin, member, *case[twin]) for member, case in cases for twin in (0, 1)]
     extract = [(member, *case[2]) for member, case in cases if case[2]]

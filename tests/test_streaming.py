@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import timedelta
+from decimal import Decimal
 from itertools import count
 from pathlib import Path
 
@@ -15,10 +17,10 @@ from starloom.jobs import JOBS
 from starloom.model import INTEGER, TEXT, schema_of
 from starloom.sources.records import QUARANTINE_SCHEMA
 from starloom.sources.tables import AppendTable
-from starloom.streaming import sales, state, stream_customer_visits
+from starloom.streaming import sales, state, stream_customer_visits, stream_month_store_totals
 from starloom.streaming.runner import Pace
 from tests.dirty import dirty_tables
-from tests.support import JAN, SCHEMAS, arrow_table, ask, assert_as_defined, assert_same_rows, failing_write
+from tests.support import FEB, JAN, SCHEMAS, arrow_table, ask, assert_as_defined, assert_same_rows, failing_write
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 
@@ -91,6 +93,24 @@ def test_a_late_receipt_unites_two_visits(spark, tmp_path):
     assert_same_rows(visits_after(middle, late), [(4, 2, early, late, 3)])
 
 
+def test_a_stream_with_an_interval_keeps_taking_files_until_it_is_stopped(spark, tmp_path):
+    deliver(tmp_path, "src_sales", [(1, JAN, 1, 2, 3, None, JAN, 1, Decimal(5), None)])
+    correction = deliver(tmp_path / "later", "src_sales", [(2, FEB, 1, 9, 3, None, FEB, 1, Decimal(7), None)])
+    with ThreadPoolExecutor(1) as pool:
+        totals = pool.submit(stream_month_store_totals, spark, str(tmp_path), pace=Pace(interval="100 milliseconds"))
+        while not spark.streams.active and not totals.done():
+            wait([totals], timeout=0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            correction.rename(tmp_path / "src_sales.parquet" / "correction.parquet")
+            while query.lastProgress.batchId < 1:
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_same_rows(totals.result(), [("2024-02", 9, 1, 7, 0)])
+
+
 def test_a_batch_writes_only_its_own_rows_until_a_snapshot_is_due(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(state, "BATCHES_PER_SNAPSHOT", 3)
     schema = schema_of(id=INTEGER, text=TEXT)
@@ -108,3 +128,7 @@ def test_a_batch_writes_only_its_own_rows_until_a_snapshot_is_due(spark, tmp_pat
 
     table.upsert(3, frame((4, "new")))
     assert_same_rows(table.snapshots.read(), [(1, None), (2, "back"), (4, "new")])
+    assert table.superseded_folders() == []
+
+    table.upsert(4, frame())
+    assert len(table.superseded_folders()) == 3
