@@ -18,14 +18,14 @@ log = logging.getLogger("starloom")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a gate stopped the load."""
+    """Run one command. The exit status is 1 if a gate stopped the load or the warehouse does not exist."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
         options.action(options)
-    except LoadStopped as stop:
-        log.error("%s", stop)
+    except (LoadStopped, FileNotFoundError) as problem:
+        log.error("%s", problem)
         return 1
     return 0
 
@@ -51,12 +51,12 @@ def _list_jobs(options: argparse.Namespace) -> None:
 
 def _query(options: argparse.Namespace) -> None:
     spark = build_session()
-    Warehouse(spark, options.warehouse).register_views()
+    Warehouse.existing(spark, options.warehouse).register_views()
     spark.sql(options.query).show(options.rows, truncate=40)
 
 
 def _list_superseded(options: argparse.Namespace) -> None:
-    for folder in Warehouse(build_session(), options.warehouse).superseded_folders():
+    for folder in Warehouse.existing(build_session(), options.warehouse).superseded_folders():
         print(folder)
 
 

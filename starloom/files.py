@@ -7,6 +7,8 @@ import uuid
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+GLOB_CHARACTERS = "*?[]{}"
+
 
 def is_file(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)

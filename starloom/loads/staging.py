@@ -87,7 +87,7 @@ def stage_records(warehouse: Warehouse, entity: Entity, typed: DataFrame) -> Dat
     quarantine = Table(warehouse.spark, f"{warehouse.audit_folder}/{entity.name.upper()}_QUARANTINE", QUARANTINE_SCHEMA)
     is_ok = F.col("status") == OK
     with scratch_table(typed.withColumn("record_text", F.when(~is_ok, F.col("record_text")))) as records:
-        quarantine.write(records.where(~is_ok))
+        quarantine.write(records.where(~is_ok).hint("rebalance"))
         staging.write(records.where(is_ok).withColumnRenamed("record_id", "row_id"))
     staged = staging.read().selectExpr("row_id AS record_id", f"'{OK}' AS status", *entity.columns)
     return union_all([staged, quarantine.read().select("record_id", "status")])

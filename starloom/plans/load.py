@@ -78,7 +78,8 @@ def load_warehouse(
     Absent tables are created. Without ``root`` a new warehouse is built in the session's shared folder.
     """
     warehouse, landing, targets = Warehouse(spark, root), Landing(spark, source_dir), with_prerequisites(targets)
+    runs = runs_after(landing.runs, min(map(warehouse.loaded_version, targets)))
     warehouse.create(set(map(source_of, targets)), targets)
-    for run_ts in runs_after(landing.runs, min(map(warehouse.loaded_version, targets))):
+    for run_ts in runs:
         load_run(warehouse, landing, run_ts, targets, gates)
     return warehouse

@@ -55,7 +55,8 @@ def load_dimension(warehouse: Warehouse, dimension: Entity, run_ts: datetime) ->
     parent_keys = warehouse.active_keys(dimension.parent, run_ts) if dimension.parent else None
     resolved = resolve_parents(extract, dimension, parent_keys)
     merged = merge_extract(stored.where("active_flag"), resolved, dimension, instant(run_ts), last_key(stored))
-    _store(run_ts, (table, merged), (warehouse.findings[dimension], constraint_findings(extract, dimension)))
+    findings = constraint_findings(extract, dimension)
+    _store(warehouse, run_ts, (table, merged), (warehouse.findings[dimension], findings))
 
 
 def load_facts(warehouse: Warehouse, run_ts: datetime) -> None:
@@ -64,22 +65,21 @@ def load_facts(warehouse: Warehouse, run_ts: datetime) -> None:
     stored = table.read()
     keys = {dimension: warehouse.active_keys(dimension, run_ts) for dimension in SALES.links}
     with scratch_table(resolve_sales(warehouse.temp[SALES].read(), keys)) as sales:
-        _store(
-            run_ts,
-            (table, merge_facts(stored, sales.where("reason IS NULL"), instant(run_ts), last_key(stored))),
-            (warehouse.rejects, counted_copies(sales.where("reason IS NOT NULL"))),
-            (warehouse.findings[SALES], repeated_id_findings(sales)),
-        )
+        merged = merge_facts(stored, sales.where("reason IS NULL"), instant(run_ts), last_key(stored))
+        # Every task finds a few of these rows; rebalancing spares a tiny file for each.
+        rejects = counted_copies(sales.where("reason IS NOT NULL")).hint("rebalance")
+        findings = repeated_id_findings(sales).hint("rebalance")
+        _store(warehouse, run_ts, (table, merged), (warehouse.rejects, rejects), (warehouse.findings[SALES], findings))
 
 
 def append_month_store(warehouse: Warehouse, run_ts: datetime) -> None:
     """Append the temp sales' totals by month and store version to the aggregate."""
     table = warehouse.targets[MONTH_STORE]
     sales, store_keys = warehouse.temp[SALES].read(), warehouse.active_keys(STORE, run_ts)
-    _store(run_ts, (table, aggregate_rows(sales, store_keys, last_key(table.read()))))
+    _store(warehouse, run_ts, (table, aggregate_rows(sales, store_keys, last_key(table.read()))))
 
 
-def _store(run_ts: datetime, *outputs: tuple[Table, DataFrame]) -> None:
+def _store(warehouse: Warehouse, run_ts: datetime, *outputs: tuple[Table, DataFrame]) -> None:
     """Write a step's tables side by side as the run's version, but for those that an earlier attempt finished."""
     version = run_version(run_ts)
 
@@ -87,4 +87,4 @@ def _store(run_ts: datetime, *outputs: tuple[Table, DataFrame]) -> None:
         if table.newest_version() < version:
             table.write(rows.withColumn("run_ts", instant(run_ts)), version)
 
-    run_together(outputs[0][0].spark, *(partial(write, *output) for output in outputs))
+    run_together(warehouse.spark, *(partial(write, *output) for output in outputs))

@@ -17,6 +17,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom.files import matching_paths
 from starloom.model import (
     DIMENSIONS,
     ENTITIES,
@@ -89,6 +90,13 @@ class Warehouse:
         self.targets[SALES.name] = Table(spark, f"{root}/TGT/{SALES.table_name('DWH')}", FACT_SCHEMA)
         self.targets[MONTH_STORE] = AppendTable(spark, f"{root}/TGT/{MONTH_STORE_TABLE}", MONTH_STORE_SCHEMA)
 
+    @classmethod
+    def existing(cls, spark: SparkSession, root: str) -> Warehouse:
+        """Open a warehouse for reading. A mistyped root would otherwise look like one with empty tables."""
+        if not matching_paths(spark, f"{root}/TGT"):
+            raise FileNotFoundError(f"there is no warehouse at {root}")
+        return cls(spark, root)
+
     def tables(self, entities: Iterable[Entity] = ENTITIES, targets: Iterable[str] = TARGETS) -> list[Table]:
         """The staging and temp tables of these entities, and these targets."""
         layers = [layer[entity] for entity in entities for layer in (self.staging, self.temp)]

@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from starloom.files import OwnFolder, matching_paths
+from starloom.files import GLOB_CHARACTERS, OwnFolder, is_file, matching_paths
 from starloom.session import output_folder
 
 MARKER = "_SUCCESS"
@@ -28,6 +28,10 @@ class Table:
     schema: StructType
     partition_by: str | None = None
 
+    def __post_init__(self) -> None:
+        if any(character in self.path for character in GLOB_CHARACTERS):
+            raise ValueError(f"{self.path} would be read as a pattern; choose a path without {GLOB_CHARACTERS}")
+
     @property
     def name(self) -> str:
         return self.path.rpartition("/")[2]
@@ -45,8 +49,12 @@ class Table:
         version = newest + 1 if version is None else version
         if version < newest:
             raise ValueError(f"{self.name} is at version {newest} and cannot go back to {version}")
-        if version > newest:
-            self._save(rows.selectExpr(*self.schema.names), OwnFolder(self.spark, f"{self.path}/version={version}_"))
+        if version == newest:
+            return
+        folder = OwnFolder(self.spark, f"{self.path}/version={version}_")
+        self._save(rows.selectExpr(*self.schema.names), folder)
+        if not is_file(self.spark, f"{folder.path}/{MARKER}"):
+            raise OSError(f"the output committer left no {MARKER} marker in {folder.path}, so no reader would see it")
 
     def read(self, up_to: int | None = None) -> DataFrame:
         """The table after the newest version, or as it stood after version ``up_to``."""

@@ -51,7 +51,7 @@ def stream_sales_fact_upsert(
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         sales = _qualified(batch, landing)
-        quarantine.write(sales.where("reason IS NOT NULL"), batch_id)
+        quarantine.write(sales.where("reason IS NOT NULL").hint("rebalance"), batch_id)
         renamed = sales.selectExpr("*", "id AS source_id", "run_ts AS load_date", "run_ts AS updated_ts")
         facts.fold(batch_id, renamed.where("reason IS NULL"), newest)
 
@@ -97,7 +97,7 @@ def stream_csv_ingest(
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         with scratch_table(type_sales_records(batch)) as records:
-            quarantine.write(records.where(F.col("status") != OK), batch_id)
+            quarantine.write(records.where(F.col("status") != OK).hint("rebalance"), batch_id)
             valid = records.where(F.col("status") == OK).selectExpr("*", "record_id AS first_record_id", "1L AS copies")
             staging.fold(batch_id, valid, once_per_text)
 

@@ -45,3 +45,8 @@ def test_a_job_prints_and_stores_its_result(source, tmp_path, capsys):
     assert main(["run", "dimension_extract_delta", "--source", source, "--out", str(tmp_path / "out")]) == 0
     assert "missing" in capsys.readouterr().out
     assert list(tmp_path.glob("out/results/dimension_extract_delta/*/*.parquet"))
+
+
+def test_a_mistyped_warehouse_is_an_error_and_not_an_empty_result(tmp_path, caplog):
+    assert main(["sql", "--warehouse", str(tmp_path / "typo"), "SELECT 1"]) == 1
+    assert "no warehouse" in caplog.text

@@ -104,3 +104,8 @@ def test_publishing_replaces_the_table_and_leaves_its_neighbours(tmp_path, frame
     publish(frame(("a", 1)), str(folder), "report", "month")
     assert_same_rows(publish(frame(("b", 2)), str(folder), "report", "month"), [("b", 2)])
     assert (folder / "notes.txt").read_text() == "keep"
+
+
+def test_a_path_that_would_be_read_as_a_pattern_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="pattern"):
+        Table(spark, str(tmp_path / "sales[1]"), SCHEMA)
