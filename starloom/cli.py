@@ -13,6 +13,7 @@ from starloom.plans.load import load_warehouse
 from starloom.plans.warehouse import Warehouse
 from starloom.session import build_session
 from starloom.sources.tables import publish
+from starloom.streaming.runner import Pace
 
 log = logging.getLogger("starloom")
 
@@ -38,7 +39,7 @@ def _load(options: argparse.Namespace) -> None:
 
 
 def _run(options: argparse.Namespace) -> None:
-    result = run_job(build_session(), options.job, options.source, options.out)
+    result = run_job(build_session(), options.job, options.source, options.out, Pace(interval=options.every))
     if options.out:
         result = publish(result, options.out, f"results/{options.job}")
     result.show(options.rows, truncate=40)
@@ -78,6 +79,7 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[source, rows], help="run one job")
     run.add_argument("job", choices=JOBS, metavar="job", help="a name from the list of jobs")
     run.add_argument("--out", help="where to store the job's tables and its result")
+    run.add_argument("--every", help="keep a stream running, and look for new files this often, as in '5 minutes'")
     run.set_defaults(action=_run)
 
     query = commands.add_parser("sql", parents=[warehouse, rows], help="query the stored tables with Spark SQL")

@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom import history, learning, loads, quality, reports, streaming
+from starloom.streaming.runner import CATCH_UP, Pace
 
 Job = Callable[..., DataFrame]
 
@@ -18,11 +19,13 @@ JOBS: dict[str, Job] = {
 }
 
 
-def run_job(spark: SparkSession, name: str, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run a job. One that stores tables puts them under ``out_dir``, or else in the session's shared folder."""
-    job = JOBS[name]
-    stores_tables = "out_dir" in inspect.signature(job).parameters
-    return job(spark, source_dir, out_dir) if stores_tables else job(spark, source_dir)
+def run_job(
+    spark: SparkSession, name: str, source_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Run a job by name. ``out_dir`` goes to the jobs that store tables, and ``pace`` to the streams."""
+    job, options = JOBS[name], {"out_dir": out_dir, "pace": pace}
+    accepted = inspect.signature(job).parameters
+    return job(spark, source_dir, **{option: value for option, value in options.items() if option in accepted})
 
 
 def purpose(name: str) -> str:

@@ -13,6 +13,7 @@ from starloom.operators.ordered import max_before, min_after, with_running
 from starloom.operators.rows import for_entities
 from starloom.plans.load import load_warehouse
 from starloom.plans.warehouse import Warehouse
+from starloom.session import materialized
 from starloom.sources.landing import Landing
 
 # What can be wrong with the dates and the flag of a single version.
@@ -28,12 +29,15 @@ VERSION_FAULTS = {
 def dq_multiple_active(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find the standing members with several active versions, which would multiply rows in every lookup."""
     active = _standing_versions(Landing(spark, source_dir)).where("active_flag")
-    members = active.groupBy("entity", "source_id").agg(
+    member = ["entity", "source_id"]
+    # Counting comes first, so that keys are gathered only for the members whose report lists them.
+    offenders = materialized(active.groupBy(*member).count().where("count > 1"))
+    versions = lookup(active, offenders, member, "semi").groupBy(*member)
+    return versions.agg(
         F.count("*").alias("active_count"),
         F.sort_array(F.collect_list("id_sk")).alias("active_keys"),
         (F.min("content") != F.max("content")).alias("conflicting"),
     )
-    return members.where("active_count > 1")
 
 
 def dq_validity_intervals(spark: SparkSession, source_dir: str) -> DataFrame:

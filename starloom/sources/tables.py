@@ -174,6 +174,14 @@ def publish(rows: DataFrame, out_dir: str | None, name: str, partition_by: str |
     return table.read()
 
 
+def read_published(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """The table that a job last published under this name."""
+    folders = Table(spark, f"{out_dir}/{name}", StructType()).live_folders()
+    if not folders:
+        raise FileNotFoundError(f"no table {name} has been published in {out_dir}")
+    return spark.read.parquet(*folders)
+
+
 def marked_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that leaves the marker of a complete write, even where the cluster has turned it off."""
     return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
