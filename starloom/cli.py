@@ -1,10 +1,11 @@
-"""The command line: load a warehouse, run a job, query the stored tables, and list what may be expired."""
+"""The command line: capture and load runs, run a job, query the stored tables, and list what may be expired."""
 
 from __future__ import annotations
 
 import argparse
 import logging
 from collections.abc import Sequence
+from datetime import datetime
 
 from starloom.jobs import JOBS, purpose, run_job
 from starloom.model import TARGETS
@@ -12,6 +13,7 @@ from starloom.plans.gates import LoadStopped, refuse_findings, refuse_mass_close
 from starloom.plans.load import load_warehouse
 from starloom.plans.warehouse import Warehouse
 from starloom.session import build_session
+from starloom.sources.capture import capture_run
 from starloom.sources.tables import publish
 from starloom.streaming.runner import Pace
 
@@ -31,6 +33,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _capture(options: argparse.Namespace) -> None:
+    capture_run(build_session(), options.tables, options.source, options.clock or datetime.now())
+
+
 def _load(options: argparse.Namespace) -> None:
     gates = [refuse_findings] if options.strict else []
     if options.max_close_percent is not None:
@@ -70,6 +76,11 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starloom", description="A retail star schema on Spark.")
     commands = parser.add_subparsers(required=True)
 
+    capture = commands.add_parser("capture", parents=[source], help="copy the source tables in as a new run")
+    capture.add_argument("--tables", required=True, help="the catalog namespace of the eight source tables")
+    capture.add_argument("--clock", type=datetime.fromisoformat, help="the run's clock; by default the time now")
+    capture.set_defaults(action=_capture)
+
     load = commands.add_parser("load", parents=[source, warehouse], help="load the runs that are not stored yet")
     load.add_argument("--targets", nargs="+", choices=TARGETS, default=TARGETS, help="only these and their parents")
     load.add_argument("--max-close-percent", type=float, help="stop before more of a dimension is closed")

@@ -15,7 +15,7 @@ class Runs:
     """The clocks of all load runs, oldest first."""
 
     def __init__(self, clocks: Iterable[datetime]):
-        self.clocks = sorted(clocks)
+        self.clocks = sorted(set(clocks))
         self.first = min(self.clocks, default=None)
         self.latest = max(self.clocks, default=None)
 

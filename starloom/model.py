@@ -90,6 +90,11 @@ class Entity:
     def source_schema(self) -> StructType:
         return schema_of(**self.columns)
 
+    @property
+    def landed_table(self) -> str:
+        """The table in the landing folder that holds its extracts."""
+        return f"src_{self.name}"
+
     @property
     def landed_schema(self) -> StructType:
         """Source columns after the two that the landing adds."""

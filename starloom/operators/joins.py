@@ -15,7 +15,7 @@ TILE_ROWS = 500
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
-    """Join many rows to a table with few rows per key, in such a way that Spark can always split a hot key.
+    """Join many rows to a table with few rows per key, in such a way that Spark can split a hot key.
 
     No broadcast is forced: Spark broadcasts ``table`` while its size is under the session's
     threshold, and shuffles beyond it. In a shuffle, adaptive execution cuts an oversized partition

@@ -16,6 +16,8 @@ from starloom.model import INTEGER, SALES, TEXT, TIME, Entity, schema_of, versio
 from starloom.operators.joins import missing_keys
 from starloom.operators.rows import latest_rows
 
+RUNS_TABLE = "load_runs"
+RECORDS_TABLE = "export_records"
 RUNS_SCHEMA = schema_of(run_ts=TIME)
 RECORDS_SCHEMA = schema_of(record_id=INTEGER, source_table=TEXT, file_name=TEXT, record_text=TEXT)
 
@@ -47,11 +49,11 @@ class Landing:
 
     def run_table(self) -> DataFrame:
         """The control table, with one ``run_ts`` per run."""
-        return self._read("load_runs", RUNS_SCHEMA)
+        return self._read(RUNS_TABLE, RUNS_SCHEMA)
 
     def landed(self, entity: Entity) -> DataFrame:
         """Every landed row, whether or not its run is listed."""
-        return self._read(f"src_{entity.name}", entity.landed_schema)
+        return self._read(entity.landed_table, entity.landed_schema)
 
     def extract(self, entity: Entity, run_ts: datetime | None) -> DataFrame:
         """One run's extract, repeats included."""
@@ -91,21 +93,26 @@ class Landing:
 
     def records(self, entity: Entity) -> DataFrame:
         """An entity's raw CSV records that wait in the exchange folder."""
-        return _records_of(entity, self._read("export_records", RECORDS_SCHEMA))
+        return _records_of(entity, self._read(RECORDS_TABLE, RECORDS_SCHEMA))
 
     def landed_stream(self, entity: Entity, files_per_batch: int) -> DataFrame:
         """``landed`` as a stream of the table's files."""
-        return self._stream(f"src_{entity.name}", entity.landed_schema, files_per_batch)
+        return self._stream(entity.landed_table, entity.landed_schema, files_per_batch)
 
     def records_stream(self, entity: Entity, files_per_batch: int) -> DataFrame:
         """``records`` as a stream of the table's files."""
-        return _records_of(entity, self._stream("export_records", RECORDS_SCHEMA, files_per_batch))
+        return _records_of(entity, self._stream(RECORDS_TABLE, RECORDS_SCHEMA, files_per_batch))
+
+    def path_of(self, table: str) -> str:
+        return f"{self.folder}/{table}.parquet"
 
     def _read(self, table: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")
+        rows = self.spark.read.schema(schema).parquet(self.path_of(table))
+        # Spark moves a partition column to the end.
+        return rows if rows.columns == schema.names else rows.select(*schema.names)
 
     def _stream(self, table: str, schema: StructType, files_per_batch: int) -> DataFrame:
-        path = f"{self.folder}/{table}.parquet"
+        path = self.path_of(table)
         if is_file(self.spark, path):
             # A file stream refuses the plain path of a single file, but takes a pattern that matches it.
             path = f"{self.folder}/{{{table}.parquet}}"

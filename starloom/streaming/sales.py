@@ -5,6 +5,8 @@ Each job resumes from the progress stored in its ``out_dir``, and returns its ta
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from starloom.model import INTEGER, MONEY_TOTAL, SALES, TEXT, TIME, schema_of
 from starloom.operators.fact_merge import month_store_totals, screen_sales
 from starloom.operators.joins import mark_known, missing_keys
 from starloom.operators.rows import latest_rows
-from starloom.session import output_folder, scratch_table
+from starloom.session import output_folder, run_together, scratch_table
 from starloom.sources.landing import Landing
 from starloom.sources.records import OK, QUARANTINE_SCHEMA, type_sales_records
 from starloom.sources.tables import AppendTable, Table
@@ -133,8 +135,9 @@ def _qualified(sales: DataFrame, landing: Landing) -> DataFrame:
     stores, products, customers = (
         landing.landed(link).selectExpr("run_ts", f"id AS {link.id_column}").distinct() for link in SALES.links
     )
-    screened = screen_sales(sales, stores, missing_keys(sales, products))
-    return mark_known(screened, missing_keys(sales, customers), "is_stranger").withColumns(
+    searches = [partial(missing_keys, sales, ids) for ids in (products, customers)]
+    missing_products, strangers = run_together(landing.spark, *searches)
+    return mark_known(screen_sales(sales, stores, missing_products), strangers, "is_stranger").withColumns(
         {
             "reason": F.expr("if(id IS NULL, 'no_id', reason)"),
             "customer_id": F.expr("if(is_stranger, NULL, customer_id)"),

@@ -25,7 +25,7 @@ from starloom.sources.tables import Table
 SCHEMAS = {
     "load_runs": RUNS_SCHEMA,
     "export_records": RECORDS_SCHEMA,
-    **{f"src_{entity.name}": entity.landed_schema for entity in ENTITIES},
+    **{entity.landed_table: entity.landed_schema for entity in ENTITIES},
     **{f"dwh_{dimension.name}": version_schema(dimension) for dimension in (SUBCATEGORY, PRODUCT)},
 }
 
