@@ -41,7 +41,7 @@ class Table:
         self._empty().write.mode("ignore").parquet(f"{self.path}/schema")
 
     def write(self, rows: DataFrame, version: int | None = None) -> None:
-        """Store the table's columns of these rows as one version, by default the next in number.
+        """Store the table's columns of these rows, in its types, as one version, by default the next in number.
 
         Writing the newest version again does nothing, which makes a numbered step safe to repeat.
         """
@@ -52,7 +52,7 @@ class Table:
         if version == newest:
             return
         folder = OwnFolder(self.spark, f"{self.path}/version={version}_")
-        self._save(rows.selectExpr(*self.schema.names), folder)
+        self._save(rows.to(self.schema), folder)
         if not is_file(self.spark, f"{folder.path}/{MARKER}"):
             raise OSError(f"the output committer left no {MARKER} marker in {folder.path}, so no reader would see it")
 
