@@ -68,7 +68,8 @@ def product_month_end_snapshots(
         for end in map(instant, ends)
     ]
     chosen = landing.standing(PRODUCT).groupBy("source_id").agg(F.array(*winners).alias("winners"))
-    snapshots = chosen.select(F.inline("winners")).join(products_with_subcategory(landing), "id_sk").select(
+    described = chosen.select(F.inline("winners")).join(products_with_subcategory(landing), "id_sk")
+    snapshots = described.select(
         "month", "source_id", "id_sk", "product_desc", "subcategory_id", "subcategory_desc"
     )
     return publish(snapshots, out_dir, "product_month_end", partition_by="month")

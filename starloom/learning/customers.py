@@ -40,7 +40,7 @@ def customer_segments(spark: SparkSession, source_dir: str, segments: int = SEGM
 
 
 def customer_churn_scores(spark: SparkSession, source_dir: str, days: int = CHURN_DAYS) -> DataFrame:
-    """Predict who buys nothing in the last ``days`` before the latest run, beside what really happened.
+    """Predict who buys nothing in the last 90 days before the latest run, beside what really happened.
 
     A logistic regression learns from the period before that one, with features as of that period's
     start. No sale from the cutoff on reaches the model, so ``churned`` is a fair test of it.

@@ -7,10 +7,10 @@ Counting sales, not money, keeps a few wrongly keyed amounts from bending the tr
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from statistics import median
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.clock import month_number
@@ -22,10 +22,11 @@ from starloom.sources.landing import Landing
 
 HISTORY_MONTHS = 24
 GROWTH_MONTHS = 6
+PRICE_MONTHS = 3
 BACKTEST_MONTHS = 3
 # Candidates for the weight of a month relative to the month after it.
 DECAYS = (0.2, 0.5, 0.7, 0.85, 0.95)
-# A store's own average price counts as much as the chain's once it rests on this many sales.
+# A store's premium over the chain's price is half believed once it rests on this many sales.
 PRICE_PRIOR_SALES = 2000
 
 
@@ -52,11 +53,9 @@ def forecast_next_month(history: DataFrame) -> DataFrame:
     """Each store's ``forecast`` from its ``sales`` and ``amount`` in the months that lie ``age`` months back."""
     chain = history.groupBy("age").agg(F.sum("sales").alias("sales"), F.sum("amount").alias("amount")).collect()
     sales_by_age = {month.age: month.sales for month in chain}
-    chain_price = float(sum(month.amount for month in chain)) / max(sum(sales_by_age.values()), 1)
-    decay = _best_decay(history, sales_by_age)
-    share = F.expr(_smoothed_share(sales_by_age, decay, origin=0))
-    price = (F.sum("amount").cast("double") + chain_price * PRICE_PRIOR_SALES) / (F.sum("sales") + PRICE_PRIOR_SALES)
-    return history.groupBy("store_id").agg(F.round(share * chain_sales(sales_by_age) * price, 2).alias("forecast"))
+    share = F.expr(_smoothed_share(sales_by_age, _best_decay(history, sales_by_age), origin=0))
+    amount = share * chain_sales(sales_by_age) * _store_price(sorted(chain))
+    return history.groupBy("store_id").agg(F.round(amount, 2).alias("forecast"))
 
 
 def chain_sales(sales_by_age: Mapping[int, int]) -> float:
@@ -67,6 +66,16 @@ def chain_sales(sales_by_age: Mapping[int, int]) -> float:
     return sales_by_age[min(sales_by_age)] if sales_by_age else 0
 
 
+def _store_price(chain: Sequence[Row]) -> Column:
+    """A store's amount per sale: the chain's of the newest months, as prices drift, plus the store's usual premium."""
+    if not chain:
+        return F.lit(0.0)
+    recent = median(float(month.amount) / month.sales for month in chain[:PRICE_MONTHS])
+    usual = float(sum(month.amount for month in chain)) / sum(month.sales for month in chain)
+    surplus = F.sum("amount").cast("double") - F.sum("sales") * usual
+    return recent + surplus / (F.sum("sales") + PRICE_PRIOR_SALES)
+
+
 def _smoothed_share(sales_by_age: Mapping[int, int], decay: float, origin: int) -> str:
     """SQL for a store's share of the sales before the month ``origin``, recent months weighing more."""
     chain = sum(sales * decay**age for age, sales in sorted(sales_by_age.items()) if age > origin)

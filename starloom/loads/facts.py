@@ -10,7 +10,6 @@ from starloom.operators.dimension_merge import version_keys
 from starloom.operators.fact_merge import screen_sales
 from starloom.operators.joins import lookup
 from starloom.operators.ordered import sum_before, with_running
-from starloom.operators.rows import latest_rows
 from starloom.plans.load import load_warehouse
 from starloom.plans.warehouse import Warehouse
 from starloom.session import materialized
@@ -44,7 +43,7 @@ def sales_rejects(spark: SparkSession, source_dir: str, out_dir: str | None = No
     failing = materialized(screened.where("reason IS NOT NULL"))
     rivals = lookup(sales, failing.select(*sale).distinct(), sale, "semi")
     counted = rivals.groupBy(*sale).agg(F.max("row_id").alias("row_id"))
-    rejects = latest_rows(failing, sale).join(counted, counted.columns).unionByName(failing.where("id IS NULL"))
+    rejects = failing.distinct().join(counted, counted.columns).unionByName(failing.where("id IS NULL"))
     stored = publish(rejects, out_dir, "sales_rejects", partition_by="run_ts")
     return stored.select("run_ts", "row_id", "id", "store_id", "product_id", "transaction_time", "amount", "reason")
 

@@ -16,7 +16,7 @@ from starloom.learning import (
     product_subcategory_suggestion,
     store_sales_forecast,
 )
-from starloom.learning.forecast import chain_sales
+from starloom.learning.forecast import chain_sales, forecast_next_month
 from starloom.learning.products import label_by_words
 from tests.support import APR, SCHEMAS, ask, assert_same_rows, connect, landed, rows_of, write_landing
 
@@ -88,6 +88,13 @@ def test_the_chain_forecast_follows_season_and_growth_when_it_has_a_year_to_go_b
     assert chain_sales({}) == 0
 
 
+def test_the_forecast_follows_a_price_rise_and_a_store_that_has_closed(spark):
+    rows = [(store, age, 1000, Decimal(12_000 if age <= 3 else 10_000)) for store in (1, 2) for age in range(1, 11)]
+    rows += [(3, age, 1000, Decimal(10_000)) for age in range(5, 11)]
+    history = spark.createDataFrame(rows, "store_id bigint, age int, sales bigint, amount decimal(38,2)")
+    assert dict(rows_of(forecast_next_month(history))) == pytest.approx({1: 12_000, 2: 12_000, 3: 0}, abs=150)
+
+
 @pytest.mark.parametrize("landing", ["medium", "large"])
 def test_segments_are_tight_and_numbered_by_spend(spark, landings, landing):
     customers = customer_segments(spark, landings[landing]).toPandas()
