@@ -5,17 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.functions.clock import instant
-from starloom.model import INTEGER, MONEY_TOTAL, MONTH_STORE, SALES, STORE, TEXT, TIME, schema_of
+from starloom.model import MONTH_STORE, SALES, STORE
 from starloom.operators.dimension_merge import version_keys
 from starloom.operators.fact_merge import month_store_totals
 from starloom.operators.joins import lookup
 from starloom.plans.load import load_warehouse
 from starloom.plans.warehouse import Warehouse, run_version, runs_after
-from starloom.session import output_folder
 from starloom.sources.landing import Landing
-from starloom.sources.tables import PartitionTable
-
-EXACT_TOTALS_SCHEMA = schema_of(month=TEXT, store_id=INTEGER, amount=MONEY_TOTAL, discount=MONEY_TOTAL, run_ts=TIME)
 
 
 def month_store_aggregate_load(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -31,8 +27,7 @@ def month_store_aggregate_replace(spark: SparkSession, source_dir: str, out_dir:
 
     Unlike the appended aggregate it holds one row per month and store, however often it is run.
     """
-    landing = Landing(spark, source_dir)
-    table = PartitionTable(spark, f"{output_folder(spark, out_dir)}/month_store_exact", EXACT_TOTALS_SCHEMA, "month")
+    landing, table = Landing(spark, source_dir), Warehouse(spark, out_dir).exact_totals
     for run_ts in runs_after(landing.runs, table.newest_version()):
         stores = landing.extract(STORE, run_ts).selectExpr("id AS store_id").distinct()
         totals = lookup(month_store_totals(landing.extract(SALES, run_ts)), stores, "store_id", "inner")

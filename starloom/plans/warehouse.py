@@ -21,6 +21,7 @@ from starloom.files import matching_paths
 from starloom.model import (
     DIMENSIONS,
     ENTITIES,
+    EXACT_TOTALS_SCHEMA,
     FACT_SCHEMA,
     INTEGER,
     MONTH_STORE,
@@ -37,9 +38,10 @@ from starloom.model import (
 from starloom.operators.dimension_merge import version_keys
 from starloom.session import output_folder, run_together
 from starloom.sources.exchange import Export
-from starloom.sources.tables import AppendTable, DimensionTable, Table, WorkTable
+from starloom.sources.tables import AppendTable, DimensionTable, PartitionTable, Table, WorkTable
 
 MONTH_STORE_TABLE = "DWH_F_AGG_SALES_STORE_MONTH_T"
+EXACT_TOTALS_TABLE = "DWH_F_AGG_SALES_STORE_MONTH_EXACT_T"
 FINDINGS_SCHEMA = schema_of(run_ts=TIME, problem=TEXT, id=INTEGER, column_name=TEXT, extent=INTEGER)
 REJECTS_SCHEMA = schema_of(run_ts=TIME, row_id=INTEGER, **SALES.columns, reason=TEXT)
 
@@ -62,6 +64,7 @@ class Warehouse:
         staging: Each entity's staging table.
         temp: Each entity's temp table.
         targets: The nine tables of the star schema, by name.
+        exact_totals: The aggregate in exact cents, which a job of its own keeps by replacing months.
         findings: Each entity's repeated ids and over-long texts, by run. ``extent`` is the number
             of rows or characters.
         rejects: The sales that each run could not load.
@@ -89,6 +92,7 @@ class Warehouse:
         }
         self.targets[SALES.name] = Table(spark, f"{root}/TGT/{SALES.table_name('DWH')}", FACT_SCHEMA)
         self.targets[MONTH_STORE] = AppendTable(spark, f"{root}/TGT/{MONTH_STORE_TABLE}", MONTH_STORE_SCHEMA)
+        self.exact_totals = PartitionTable(spark, f"{root}/TGT/{EXACT_TOTALS_TABLE}", EXACT_TOTALS_SCHEMA, "month")
 
     @classmethod
     def existing(cls, spark: SparkSession, root: str) -> Warehouse:
@@ -108,7 +112,7 @@ class Warehouse:
 
     def register_views(self) -> None:
         """Make every staging, temp, target and audit table, as it stands now, available to SQL by its name."""
-        for table in (*self.tables(), *self.findings.values(), self.rejects):
+        for table in (*self.tables(), self.exact_totals, *self.findings.values(), self.rejects):
             table.read().createOrReplaceTempView(table.name)
 
     def superseded_folders(self) -> list[str]:
@@ -118,9 +122,9 @@ class Warehouse:
         """
         reached = [versions[-1] for table in self.targets.values() if (versions := table.versions())]
         slowest = min(reached, default=None)
-        work_tables = [*self.exports.values(), *self.tables(targets=())]
+        others = [*self.exports.values(), *self.tables(targets=()), self.exact_totals]
         return [
-            *(folder for table in work_tables for folder in table.superseded_folders()),
+            *(folder for table in others for folder in table.superseded_folders()),
             *(folder for table in self.targets.values() for folder in table.superseded_folders(slowest)),
         ]
 
