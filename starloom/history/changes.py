@@ -14,7 +14,11 @@ from starloom.sources.tables import publish
 
 
 def dimension_extract_delta(spark: SparkSession, source_dir: str) -> DataFrame:
-    """List, run by run, the members of every dimension that are new, returned, missing or changed."""
+    """List, run by run, the members of every dimension that are new, returned, missing or changed.
+
+    Each extract is compared with the one before. For a changed member, ``text_changed`` and
+    ``parent_changed`` tell a rename from a move.
+    """
     landing = Landing(spark, source_dir)
 
     def in_one_shape(dimension: Entity) -> DataFrame:
@@ -37,7 +41,11 @@ def dimension_extract_delta(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_attribute_changes(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Log each change of a customer's names or address, and whether the load's comparison detects it."""
+    """Log each change of a customer's names or address, and whether the load's comparison detects it.
+
+    One row per run, customer and changed column. A change that is not ``detected`` went only from or to
+    null, which the dimension load ignores.
+    """
     changes = _changes(Landing(spark, source_dir), CUSTOMER).where("old IS NOT NULL AND new IS NOT NULL")
     texts = ", ".join(f"'{text}', old.{text}, new.{text}" for text in CUSTOMER.texts)
     by_column = changes.withColumn("detected", changed("old", "new", CUSTOMER.texts)).selectExpr(
@@ -47,7 +55,12 @@ def customer_attribute_changes(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def sales_change_feed(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Turn the full sales extracts into inserts, updates and deletes, stored by run, for incremental consumers."""
+    """Turn the full sales extracts into inserts, updates and deletes, stored by run, for incremental consumers.
+
+    One row per run and changed id, holding the new values, or for a delete the last ones. Applied in
+    run order, the feed gives the latest extract. Sales without an id cannot be followed and are left
+    out.
+    """
     changes = _changes(Landing(spark, source_dir), SALES)
     operation = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
     feed = changes.withColumn("sale", F.coalesce("new", "old")).select(
@@ -57,7 +70,11 @@ def sales_change_feed(spark: SparkSession, source_dir: str, out_dir: str | None
 
 
 def customer_full_history(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep every name and address that a customer has had as a version, where the dimension overwrites them."""
+    """Keep every name and address that a customer has had as a version, where the dimension overwrites them.
+
+    A version runs from the run that brought its values to the run that changes them or lacks the
+    customer.
+    """
     history = Window.partitionBy("id").orderBy("run_ts")
     spans = _changes(Landing(spark, source_dir), CUSTOMER).withColumns(
         {"close_date": F.lead("run_ts").over(history), "version_no": F.count("new").over(history).cast("int")}

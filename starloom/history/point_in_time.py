@@ -22,7 +22,11 @@ from starloom.sources.tables import publish
 
 
 def sales_point_in_time_product(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Key each current sale to the product version in force when it was sold, or say why there is none."""
+    """Key each current sale to the product version in force when it was sold, or say why there is none.
+
+    The fact points old sales to today's versions; this gives the view as of the sale. The ``status`` is
+    ``no_time``, ``unknown_product``, ``no_version`` or ``matched``.
+    """
     landing = Landing(spark, source_dir)
     status = (
         F.when(F.isnull("transaction_time"), "no_time")
@@ -41,7 +45,11 @@ def sales_point_in_time_product(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def subcategory_sales_as_was_as_is(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Total the sales by their subcategory at the time of sale and today, to show what a restatement moves."""
+    """Total the sales by their subcategory at the time of sale and today, to show what a restatement moves.
+
+    One row per pair of the two, either of which is null where it is unknown. Every current sale with a
+    time counts exactly once.
+    """
     landing = Landing(spark, source_dir)
     sales = _with_product_version(landing, landing.current(SALES).where("transaction_time IS NOT NULL"))
     by_product = sales.groupBy("product_id", F.col("version.subcategory_id").alias("was_subcategory_id")).agg(
@@ -59,7 +67,11 @@ def subcategory_sales_as_was_as_is(spark: SparkSession, source_dir: str) -> Data
 def product_month_end_snapshots(
     spark: SparkSession, source_dir: str, out_dir: str | None = None, year: int = 2023
 ) -> DataFrame:
-    """Store the product range as it stood at the last instant of each month of a year, by month."""
+    """Store the product range as it stood at the last instant of each month of a year, by month.
+
+    One row per month and product with a version in force, so that reports can join on the month instead
+    of on a range of dates.
+    """
     ends = [datetime.combine(date(year, month, monthrange(year, month)[1]), time.max) for month in range(1, 13)]
     landing = Landing(spark, source_dir)
     # The twelve winners of a product are found side by side, so that rows multiply only after the shuffle.

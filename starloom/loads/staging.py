@@ -38,23 +38,39 @@ def staging_layers_refresh(spark: SparkSession, source_dir: str, out_dir: str |
 
 
 def sales_csv_export(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export the latest sales extract as gzip CSV and read it back, with every cent and microsecond."""
+    """Export the latest sales extract as gzip CSV and read it back, with every cent and microsecond.
+
+    The files are headerless and replace the earlier export. Every extract row comes back, repeats
+    included, and a record that does not fit the schema fails the read.
+    """
     return _export_and_import(spark, source_dir, out_dir, SALES)
 
 
 def customer_csv_export(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export the latest customer extract as gzip CSV and read it back, with all awkward text intact."""
+    """Export the latest customer extract as gzip CSV and read it back, with all awkward text intact.
+
+    Commas, quotes, line breaks and outer spaces survive, and null stays apart from every text. The
+    files replace the earlier export, and a record that does not fit the schema fails the read.
+    """
     return _export_and_import(spark, source_dir, out_dir, CUSTOMER)
 
 
 def sales_csv_staging(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stage the raw sales records that are sound, and quarantine the others with their fault."""
+    """Stage the raw sales records that are sound, and quarantine the others with their fault.
+
+    One row per record, with its ``status`` and, if that is ``ok``, its typed values. One broken record
+    thus costs only itself, where ``csv_strict_load_gate`` refuses its whole file.
+    """
     records = Landing(spark, source_dir).records(SALES)
     return stage_records(Warehouse(spark, out_dir), SALES, type_sales_records(records))
 
 
 def customer_csv_staging(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stage the raw, backslash-escaped customer records that are sound, and quarantine the others."""
+    """Stage the raw, backslash-escaped customer records that are sound, and quarantine the others.
+
+    One row per record, with its ``status`` and, if that is ``ok``, its unescaped values. A record needs
+    a whole-number id and texts within the declared width.
+    """
     records = Landing(spark, source_dir).records(CUSTOMER)
     return stage_records(Warehouse(spark, out_dir), CUSTOMER, type_customer_records(records))
 

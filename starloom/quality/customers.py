@@ -35,7 +35,11 @@ def customer_duplicate_clusters(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def customer_fuzzy_matches(spark: SparkSession, source_dir: str) -> DataFrame:
-    """List the current customers at one address whose names are at most two typing errors apart."""
+    """List the current customers at one address whose names are at most two typing errors apart.
+
+    One row per pair, for a person to check before ids are merged. First and last name are compared
+    without outer spaces and with A to Z lowered. No pair is missed, however crowded the address.
+    """
     customers = _signed(Landing(spark, source_dir).current(CUSTOMER)).selectExpr(
         "id", "customer_address AS block", "concat(customer_first_name, ' ', customer_last_name) AS text"
     )

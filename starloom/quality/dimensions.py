@@ -27,7 +27,11 @@ VERSION_FAULTS = {
 
 
 def dq_multiple_active(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Find the standing members with several active versions, which would multiply rows in every lookup."""
+    """Find the standing members with several active versions, which would multiply rows in every lookup.
+
+    ``conflicting`` says whether those versions differ in description or parent. If not, any one of them
+    can be kept.
+    """
     active = _standing_versions(Landing(spark, source_dir)).where("active_flag")
     member = ["entity", "source_id"]
     # Counting comes first, so that keys are gathered only for the members whose report lists them.
@@ -41,7 +45,11 @@ def dq_multiple_active(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dq_validity_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
-    """List the standing versions whose dates and flag contradict each other, or that overlap another version."""
+    """List the standing versions whose dates and flag contradict each other, or that overlap another version.
+
+    One row per version and ``problem``; both versions of an overlap are listed, and gaps are allowed.
+    Each makes a point-in-time lookup doubtful, and ``product_history_repair`` mends them for products.
+    """
     versions = _standing_versions(Landing(spark, source_dir)).drop("content")
     faults = F.array(*(F.when(F.expr(test), problem) for problem, test in VERSION_FAULTS.items()))
     faulty = versions.select("entity", "id_sk", F.explode(faults).alias("problem"), "source_id")
@@ -59,7 +67,12 @@ def dq_validity_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dq_target_parent_links(spark: SparkSession, source_dir: str) -> DataFrame:
-    """List the standing product versions with a missing, dangling or stale parent key, and the key to use."""
+    """List the standing product versions with a missing, dangling or stale parent key, and the key to use.
+
+    Any version can have an ``unknown_parent``; only active ones are checked for ``no_parent`` and
+    ``inactive_parent``. For the last, ``current_parent_sk`` is that subcategory's newest active
+    version.
+    """
     landing = Landing(spark, source_dir)
     subcategories = landing.standing(SUBCATEGORY)
     successors = newest_active_keys(subcategories, SUBCATEGORY).toDF("source_id", "successor")

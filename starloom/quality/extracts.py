@@ -32,7 +32,11 @@ ALERT_PERCENT = 5
 
 
 def dq_null_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Count the nulls in every key column of every extract, and flag those where the key is required."""
+    """Count the nulls in every key column of every extract, and flag those where the key is required.
+
+    One row per run, entity and key column, also for an empty extract. Every ``id`` is required, and so
+    are a sale's store and product; parents and customers are optional and only counted.
+    """
     landing = Landing(spark, source_dir)
 
     def key_counts(entity: Entity) -> DataFrame:
@@ -49,7 +53,11 @@ def dq_null_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dq_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    """List the ids that an extract holds more than once, telling mere repeats from rows that disagree."""
+    """List the ids that an extract holds more than once, telling mere repeats from rows that disagree.
+
+    One row per run, entity and id. ``kept_row_id`` names the row that the loads use, so a
+    ``conflicting`` id shows where that choice discards information.
+    """
     landing = Landing(spark, source_dir)
     key = ["id", "run_ts", "entity"]
 
@@ -76,7 +84,11 @@ def dq_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dq_orphan_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """List the dimension rows whose parent is not in the same run's extract, and whether it once was."""
+    """List the dimension rows whose parent is not in the same run's extract, and whether it once was.
+
+    One row per run, entity, id and missing parent; a null parent is no violation. A parent seen before
+    was dropped by the source, while one never seen is more likely a wrong id.
+    """
     landing = Landing(spark, source_dir)
     children = for_entities(
         CHILD_DIMENSIONS,
@@ -94,7 +106,11 @@ def dq_orphan_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dq_orphan_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    """List the stores, products and customers that sales name but the run's extracts lack, with the money at stake."""
+    """List the stores, products and customers that sales name but the run's extracts lack, with the money at stake.
+
+    One row per run, column and missing id, over all extract rows. A missing store or product keeps
+    those sales out of the fact; a missing customer only makes them anonymous.
+    """
     landing = Landing(spark, source_dir)
     sales = landing.extracts(SALES)
 
@@ -114,7 +130,11 @@ def dq_orphan_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dq_text_length(spark: SparkSession, source_dir: str) -> DataFrame:
-    """List the texts that have more code points than the warehouse declares for their column."""
+    """List the texts that have more code points than the warehouse declares for their column.
+
+    One row per source row and column. The loads keep such texts whole, but a database that enforces the
+    width would refuse them.
+    """
     landing = Landing(spark, source_dir)
 
     def too_long(dimension: Entity) -> DataFrame:
@@ -126,7 +146,11 @@ def dq_text_length(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def extract_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Profile every source column of the latest extracts: nulls, exact distinct counts and extremes."""
+    """Profile every source column of the latest extracts: nulls, exact distinct counts and extremes.
+
+    One row per entity and column, over all rows, repeats included. It shows a column that has gone
+    empty or out of range before the extract is loaded.
+    """
     landing = Landing(spark, source_dir)
 
     def cells(entity: Entity, kind: DataType) -> DataFrame:

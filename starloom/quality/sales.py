@@ -21,7 +21,11 @@ OUTLIER_FACTOR = 10
 
 
 def month_store_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Show where a run changes a store's totals for a month that had already ended at the run before."""
+    """Show where a run changes a store's totals for a month that had already ended at the run before.
+
+    One row per run, month and store whose number of rows or amount differs from the run before. These
+    are the figures that late, corrected or voided sales change after they have been reported.
+    """
     landing = Landing(spark, source_dir)
     totals = month_store_totals(landing.extracts(SALES).where("transaction_time IS NOT NULL"), "run_ts")
     known = lookup(totals, landing.member_ids_by_run(STORE), ["run_ts", "store_id"], "semi")
@@ -42,7 +46,11 @@ def month_store_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def late_sales_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Count, per run and month of sale, the sales that arrive after the run that should have held them."""
+    """Count, per run and month of sale, the sales that arrive after the run that should have held them.
+
+    A sale is late if it is older than the run before the one that first brings it. ``max_days_late``
+    shows how long a month must stay open before its totals can be trusted.
+    """
     landing = Landing(spark, source_dir)
     # Inverting row_id's bits reverses its order, so that the least pair is the first run's counted row.
     first_row = "min_by(struct(run_ts, store_id, transaction_time, amount), struct(run_ts, ~row_id)) AS sale"
@@ -84,7 +92,11 @@ def fact_aggregate_reconciliation(spark: SparkSession, source_dir: str) -> DataF
 
 
 def fact_stale_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """List the facts that the latest run no longer refreshes, and why. The merge never deletes them."""
+    """List the facts that the latest run no longer refreshes, and why. The merge never deletes them.
+
+    One row per sale, with the values of its last load. The ``reason`` is ``deleted`` if the source has
+    dropped the sale, and otherwise says why the latest run rejects it.
+    """
     landing = Landing(spark, source_dir)
     is_latest = F.col("run_ts") == landing.now
     telling = _screened(landing).where(F.isnull("reason") | is_latest)
@@ -97,7 +109,11 @@ def fact_stale_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def late_dimension_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Follow the sales that were rejected on arrival: did the dimension catch up, or was the sale corrected?"""
+    """Follow the sales that were rejected on arrival: did the dimension catch up, or was the sale corrected?
+
+    One row per such sale, with the run that first loaded it and the number of runs that rejected it
+    until then. The ``outcome`` is ``dimension_arrived``, ``sale_corrected`` or still ``waiting``.
+    """
     # A sale has one counted row per run, which bounds the window.
     history = Window.partitionBy("id").orderBy("run_ts")
     whole = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -13,7 +13,11 @@ from starloom.sources.landing import Landing
 
 
 def basket_product_pairs(spark: SparkSession, source_dir: str, min_baskets: int = 3) -> DataFrame:
-    """List the pairs of products that share several baskets, with confidence and lift."""
+    """List the pairs of products that share several baskets, with confidence and lift.
+
+    ``confidence`` is the share of the first product's baskets that also hold the second. A ``lift``
+    above 1 means that the two meet more often than their popularity explains.
+    """
     contents = _basket_contents(Landing(spark, source_dir))
     all_baskets = contents.selectExpr("double(count(DISTINCT group))").scalar()
     products = contents.groupBy("item").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_baskets)

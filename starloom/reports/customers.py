@@ -36,7 +36,11 @@ def customer_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Follow each month's first-time buyers through the later months: how many return, and what they spend."""
+    """Follow each month's first-time buyers through the later months: how many return, and what they spend.
+
+    One row per cohort, which is the month of a known customer's first sale, and month in which any of
+    them buys. ``retention`` is the share of the cohort that does.
+    """
     landing = Landing(spark, source_dir)
     sales = landing.current(SALES).where("transaction_time IS NOT NULL")
     months = sales.groupBy("customer_id", month_start("transaction_time").alias("month")).agg(

@@ -15,13 +15,21 @@ from starloom.sources.tables import publish
 
 
 def store_hierarchy_history(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the stores and publish one row per store version, with the region and country versions above it."""
+    """Load the stores and publish one row per store version, with the region and country versions above it.
+
+    The stored table also holds the store's key, so one join places any fact, old or new. A missing
+    level leaves nulls, and ``path_active`` says whether all three versions are current.
+    """
     warehouse = load_warehouse(spark, source_dir, out_dir, [STORE.name])
     return publish(store_paths(warehouse), warehouse.root, "store_hierarchy").drop(STORE.key_column)
 
 
 def product_hierarchy_flat(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish one row per current product with its subcategory and category, as far as they are known."""
+    """Publish one row per current product with its subcategory and category, as far as they are known.
+
+    No product is dropped: a null or unknown parent leaves nulls from there upward, and ``complete``
+    false.
+    """
     products = current_paths(Landing(spark, source_dir), PRODUCT).selectExpr(
         "product_id",
         "product_desc",
@@ -35,7 +43,11 @@ def product_hierarchy_flat(spark: SparkSession, source_dir: str, out_dir: str |
 
 
 def sales_wide_table(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish the current sales of known stores and products with all their descriptions, split by month."""
+    """Publish the current sales of known stores and products with all their descriptions, split by month.
+
+    One row per sale, for tools that cannot join. An unknown customer or an unknown level above the
+    store or product leaves nulls. ``net_amount`` is the amount less the discount.
+    """
     landing = Landing(spark, source_dir)
     # The dimensions that grow come first, so that a shuffle carries as few descriptions as possible.
     sales = _with_known(landing.current(SALES), landing.members(CUSTOMER), CUSTOMER)

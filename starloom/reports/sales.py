@@ -20,7 +20,11 @@ ABC_LIMITS = {"A": 80, "B": 95}
 
 
 def location_sales_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Roll each month's sales up from stores to regions, countries and the whole chain, in one result."""
+    """Roll each month's sales up from stores to regions, countries and the whole chain, in one result.
+
+    A store whose region or country is unknown counts under a null id, so every level adds up to the
+    same totals; ``level`` tells such a group from a subtotal.
+    """
     landing = Landing(spark, source_dir)
     measures = [
         quantity_sum("quantity").alias("quantity"),
@@ -40,7 +44,11 @@ def location_sales_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def country_category_cube(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Give sales, different buyers and the discount rate for every combination of year, country and category."""
+    """Give sales, different buyers and the discount rate for every combination of year, country and category.
+
+    Only sales of known stores and products count. The ``by_`` flags say which columns a row is grouped
+    on, as a null there can also mean an unknown value.
+    """
     landing = Landing(spark, source_dir)
     sales = landing.current(SALES).withColumn("year", F.year("transaction_time"))
     for dimension in (STORE, PRODUCT):
@@ -60,7 +68,11 @@ def country_category_cube(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def store_month_growth(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Compare each store's month with the month and the year before, with its year to date and its rank."""
+    """Compare each store's month with the month and the year before, with its year to date and its rank.
+
+    One row per known store and month with a sale. The comparisons go by calendar month, and are null
+    where the store sold nothing then. Stores with equal amounts share a rank.
+    """
     landing = Landing(spark, source_dir)
     sales = landing.current(SALES).where("transaction_time IS NOT NULL")
     totals = sales.groupBy("store_id", month_start("transaction_time").alias("first_day")).agg(
@@ -84,7 +96,10 @@ def store_month_growth(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def top_products_by_region(spark: SparkSession, source_dir: str, places: int = 5) -> DataFrame:
-    """List the best-selling products of every region and month, by amount."""
+    """List the best-selling products of every region and month, by amount.
+
+    Returns count with their sign, and a tie goes to the smaller product id.
+    """
     landing = Landing(spark, source_dir)
     stores = lookup(landing.members(STORE), landing.member_ids(REGION), "region_id", "semi")
     sales = lookup(landing.current(SALES).where("transaction_time IS NOT NULL"), stores, "store_id", "inner")
@@ -101,7 +116,11 @@ def top_products_by_region(spark: SparkSession, source_dir: str, places: int = 5
 
 
 def product_abc_classes(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Class all products by their cumulative share of sales: A to 80%, B to 95%, C, or none if they earn nothing."""
+    """Class all products by their cumulative share of sales: A to 80%, B to 95%, C, or none if they earn nothing.
+
+    The few A products deserve the closest stock control. The product that crosses a limit still belongs
+    to the better class.
+    """
     landing = Landing(spark, source_dir)
     totals = landing.current(SALES).groupBy("product_id").agg(F.sum("amount").alias("amount"))
     joined = landing.member_ids(PRODUCT).join(totals, "product_id", "left")

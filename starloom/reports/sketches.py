@@ -49,7 +49,11 @@ def combine_sketches(sketches: DataFrame) -> DataFrame:
 
 
 def approx_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimate the median and upper quantiles of receipt values per store and, under a null store, in all."""
+    """Estimate the median and upper quantiles of receipt values per store and, under a null store, in all.
+
+    A receipt is the sales that share store, time and customer. Each estimate is the value of a real
+    receipt close to that rank, and ``receipts`` is exact.
+    """
     sales = Landing(spark, source_dir).current(SALES).where("amount IS NOT NULL AND transaction_time IS NOT NULL")
     receipts = sales.groupBy("store_id", "transaction_time", "customer_id").agg(sum_or_null("amount").alias("value"))
     scoped = receipts.selectExpr(

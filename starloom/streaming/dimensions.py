@@ -28,7 +28,11 @@ HISTORY_SCHEMA = schema_of(
 def stream_customer_current(
     spark: SparkSession, source_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep every customer's newest known name and address, and the runs in which the customer was seen."""
+    """Keep every customer's newest known name and address, and the runs in which the customer was seen.
+
+    The row of the greatest run wins whole, nulls included. A customer is active while seen in the
+    latest run, and rows of unlisted runs are ignored.
+    """
     folder = f"{output_folder(spark, out_dir)}/customer_stream"
     customers = KeyedTable(spark, f"{folder}/customers", CUSTOMER_SCHEMA, ["id"])
 

@@ -87,7 +87,11 @@ def stream_month_store_totals(
 def stream_csv_ingest(
     spark: SparkSession, source_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Stage raw sales records as their files arrive, typed and once per text, and quarantine broken ones."""
+    """Stage raw sales records as their files arrive, typed and once per text, and quarantine broken ones.
+
+    A text that is delivered again, in any file, only raises its ``copies``, so a file can safely be
+    sent twice.
+    """
     folder = f"{output_folder(spark, out_dir)}/sales_record_stream"
     staging = KeyedTable(spark, f"{folder}/staging", STAGED_SCHEMA, ["record_text"])
     quarantine = AppendTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
