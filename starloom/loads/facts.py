@@ -35,7 +35,10 @@ def sales_fact_key_versions(spark: SparkSession, source_dir: str, out_dir: str |
 
 
 def sales_rejects(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Quarantine, run by run, the sales that cannot become facts because their store or product is unknown."""
+    """Quarantine, run by run, the sales that cannot become facts because their store or product is unknown.
+
+    An id is rejected or not by the row that counts; a row without an id is listed as often as it came.
+    """
     landing = Landing(spark, source_dir)
     sales, sale = landing.extracts(SALES), ["id", "run_ts"]
     screened = screen_sales(sales, landing.member_ids_by_run(STORE), landing.missing_ids_by_run(PRODUCT))

@@ -51,6 +51,7 @@ def warehouse_repeated_run(spark: SparkSession, source_dir: str, out_dir: str |
     """Load the latest extracts a second time, an hour later, and count what that does to each stored table.
 
     Nothing changes or disappears, but sales without an id and the aggregate's rows are added again.
+    They stay in the warehouse, so rehearse this on a copy.
     """
     landing, warehouse = Landing(spark, source_dir), load_warehouse(spark, source_dir, out_dir)
     latest = landing.runs.latest

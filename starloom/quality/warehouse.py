@@ -30,7 +30,8 @@ def warehouse_key_audit(spark: SparkSession, source_dir: str, out_dir: str | Non
 def fact_changes_by_run(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the fact and count the facts that each run inserted, corrected, or moved to other dimension versions.
 
-    A moved fact changes last year's reports by hierarchy although no sale was touched.
+    A moved fact changes last year's reports by hierarchy although no sale was touched. The counts
+    need the fact's earlier versions, so they hold only while none has been expired.
     """
     return fact_changes(load_warehouse(spark, source_dir, out_dir, [SALES.name]), Landing(spark, source_dir).runs)
 

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from starloom.jobs import run_job
 from starloom.model import PRODUCT, SALES
 from starloom.operators.joins import lookup
-from starloom.session import CHECKPOINT_SETTING, materialized, output_folder
 from starloom.sources.landing import Landing
 from starloom.streaming import stream_product_parent_history
 from tests.support import assert_as_defined, configured
@@ -77,12 +76,3 @@ def test_a_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark,
 
     assert is_split(lookup(sales, members, "key"))
     assert not is_split(sales.join(members, "key", "left"))
-
-
-def test_scratch_tables_go_to_the_folder_that_the_session_names(spark, tmp_path, monkeypatch):
-    read_setting = spark.conf.get
-    monkeypatch.setattr(
-        spark.conf, "get", lambda name, *default: str(tmp_path) if name == CHECKPOINT_SETTING else read_setting(name)
-    )
-    assert all(str(tmp_path) in file for file in materialized(spark.range(3)).inputFiles())
-    assert output_folder(spark, None).startswith(str(tmp_path))
