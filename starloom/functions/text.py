@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 
 def match_form(text: Column | str) -> Column:
-    """Text without outer spaces and with A to Z lowered; null if nothing is left.
+    """Text without outer spaces and with A to Z lowered.
 
     Other white space, accents and scripts are kept, because folding them could join different people.
     """
-    return F.nullif(F.translate(F.trim(text), ascii_uppercase, ascii_lowercase), F.lit(""))
+    return F.translate(F.trim(text), ascii_uppercase, ascii_lowercase)
 
 
 def distinct_words(text: Column | str) -> Column:

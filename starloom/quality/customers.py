@@ -22,7 +22,7 @@ def customer_duplicate_clusters(spark: SparkSession, source_dir: str) -> DataFra
     Every landed row is evidence, whatever its run. A cluster is named by its smallest id.
     """
     landed = Landing(spark, source_dir).landed(CUSTOMER)
-    signed = _signed(landed).distinct()
+    signed = materialized(_signed(landed).distinct())
     # Linking each id to its signature's smallest id connects the same ids as linking all pairs would.
     anchors = signed.groupBy(*SIGNATURE).agg(F.min("id").alias("a"), F.count("*").alias("ids")).where("ids > 1")
     components = connected_components(lookup(signed, anchors, SIGNATURE, "inner").selectExpr("a", "id AS b"))
@@ -48,4 +48,5 @@ def customer_fuzzy_matches(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _signed(customers: DataFrame) -> DataFrame:
     """Each row's id and cleaned signature; a row with a blank part identifies nobody and is left out."""
-    return customers.select("id", *(match_form(name).alias(name) for name in SIGNATURE)).dropna()
+    filled = customers.where(" AND ".join(f"trim({name}) <> ''" for name in SIGNATURE))
+    return filled.select("id", *(match_form(name).alias(name) for name in SIGNATURE))

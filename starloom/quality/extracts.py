@@ -22,7 +22,7 @@ from starloom.model import (
     Entity,
 )
 from starloom.operators.constraints import orphans, overlong_texts
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, mark_known
 from starloom.operators.rows import for_entities, union_all
 from starloom.operators.successive import counted_by_key, run_to_run_changes
 from starloom.session import materialized, run_together
@@ -113,14 +113,12 @@ def dq_orphan_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     landing = Landing(spark, source_dir)
     sales = landing.extracts(SALES)
-
-    def naming_missing(link: Entity) -> DataFrame:
-        missing = landing.missing_ids_by_run(link)
-        return lookup(sales, missing, missing.columns, "semi").selectExpr(
-            "*", f"'{link.id_column}' AS column_name", f"{link.id_column} AS missing_id"
-        )
-
-    broken = union_all(run_together(spark, *(partial(naming_missing, link) for link in SALES.links)))
+    searches = [partial(landing.missing_ids_by_run, link) for link in SALES.links]
+    for column, missing in zip(SALES.link_ids, run_together(spark, *searches), strict=True):
+        marked = mark_known(sales, missing, "is_missing")
+        sales = marked.withColumn(column, F.when(F.col("is_missing"), F.col(column))).drop("is_missing")
+    named = sales.unpivot(["run_ts", "amount", "transaction_time"], SALES.link_ids, "column_name", "missing_id")
+    broken = named.where("missing_id IS NOT NULL")
     return broken.groupBy("run_ts", "column_name", "missing_id").agg(
         F.count("*").alias("row_count"),
         sum_or_null("amount").alias("amount"),
