@@ -38,7 +38,7 @@ def fact_changes_by_run(spark: SparkSession, source_dir: str, out_dir: str | Non
 
 def key_violations(warehouse: Warehouse) -> DataFrame:
     """Check ``primary_key``, ``not_null``, ``foreign_key`` and ``one_active`` on every target that has rows."""
-    outcomes = union_all(check for target in TARGETS for check in _checks(warehouse, target))
+    outcomes = union_all(check for target in TARGETS for check in _rule_outcomes(warehouse, target))
     return outcomes.groupBy("target", "rule", "column_name").agg(
         F.sum("count").alias("checked_rows"), F.expr("sum(if(broken, count, 0)) AS broken_rows")
     )
@@ -63,7 +63,7 @@ def fact_changes(warehouse: Warehouse, runs: Runs) -> DataFrame:
     )
 
 
-def _checks(warehouse: Warehouse, target: str) -> Iterator[DataFrame]:
+def _rule_outcomes(warehouse: Warehouse, target: str) -> Iterator[DataFrame]:
     """For each rule of a target, the ``count`` of every value in its column and whether that is ``broken``."""
     rows, entity = warehouse.read(target), source_of(target)
 
