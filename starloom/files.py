@@ -28,6 +28,14 @@ class OwnFolder:
         self.path = f"{prefix}{uuid.uuid4().hex}"
         self._file_system, self._location = _locate(spark, self.path)
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme and host, for readers that do not know Spark's default file system."""
+        return self._file_system.makeQualified(self._location).toString()
+
+    def create(self) -> None:
+        self._file_system.mkdirs(self._location)
+
     def remove(self) -> None:
         self._file_system.delete(self._location, True)
 
