@@ -68,6 +68,12 @@ def flattened(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray
     return lists.flatten().to_numpy(), lists.value_lengths().fill_null(0).to_numpy().astype(np.int64)
 
 
+def listed_fields(lists: pa.ListArray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """For a column of lists of structs, the row that each struct belongs to, and the structs' fields."""
+    owner = np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy())
+    return owner, [field.to_numpy() for field in lists.flatten().flatten()]
+
+
 def list_column(values: np.ndarray | pa.Array, counts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), values)
 

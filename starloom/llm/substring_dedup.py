@@ -30,6 +30,7 @@ from starloom.llm.arrays import (
     dense_ranks,
     is_shared,
     list_column,
+    listed_fields,
     merge_intervals,
     offsets_of,
     run_heads,
@@ -188,7 +189,7 @@ def _settle_copies(pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _fetch(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[list]:
     for chunk in chunks(batches, "text", 1 << 20):
-        texts, (owner, (start, width, phrase, anchor)) = Texts.of(chunk["text"]), _listed(chunk["pieces"])
+        texts, (owner, (start, width, phrase, anchor)) = Texts.of(chunk["text"]), listed_fields(chunk["pieces"])
         begin = texts.offsets[owner] + start
         contents = slices_of(texts.data.tobytes(), begin, begin + width - 1 + depth)
         yield [*(chunk[name].take(owner) for name in _KEY), start, width, phrase, anchor, contents]
@@ -213,7 +214,7 @@ def _sort_out(bucket: pa.Table, depth: int) -> pa.Table:
 
 
 def _cut(text: pa.Array, repeats: pa.Array, depth: int, whole_characters: bool) -> list:
-    texts, (owner, (start, width)) = Texts.of(text), _listed(repeats)
+    texts, (owner, (start, width)) = Texts.of(text), listed_fields(repeats)
     # Shifting each text by its number keeps the ranges of neighbouring texts from touching.
     begin = texts.offsets[owner] + start
     first, end = merge_intervals(begin + owner, begin + width - 1 + depth + owner)
@@ -233,12 +234,6 @@ def _cut(text: pa.Array, repeats: pa.Array, depth: int, whole_characters: bool)
     return [sizes, removed, list_column(ranges, np.bincount(owner, minlength=len(text))), kept.column()]
 
 
-def _listed(pieces: pa.ListArray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The row that each listed piece belongs to, and the pieces' fields."""
-    owner = np.repeat(np.arange(len(pieces)), pieces.value_lengths().fill_null(0).to_numpy())
-    return owner, [field.to_numpy() for field in pieces.flatten().flatten()]
-
-
 def _places(doc: np.ndarray, tie: np.ndarray, start: np.ndarray) -> np.ndarray:
     """Single numbers that are ordered like the given positions in the corpus."""
     return dense_ranks(doc, tie) << 32 | start
