@@ -5,14 +5,63 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.llm.bpe import encode
+from starloom.llm.chat import Template, content_part, format_conversations
+from starloom.llm.decontamination import find_contamination
+from starloom.llm.frames import fold_of, literal_table
+from starloom.llm.language import fit_languages, identify_languages
+from starloom.llm.quality import fit_quality, score_quality
 from starloom.llm.simhash import near_duplicate_groups
 from starloom.llm.substring_dedup import remove_repeats
+from starloom.llm.top_k import quantised, top_inner_products
+from starloom.llm.url_filter import ALLOW, BLOCK, judge_urls
+from starloom.llm.vocabulary import Vocabulary
+
+MIN_QUALITY = 0.3
+VECTOR_SCALE, QUERY_ONE_IN, NEIGHBOURS = 256, 50, 5
+# The crawl's rules, as host, path and verdict.
+URL_RULES = (
+    ("com", "/", ALLOW),
+    ("example.com", "/en/", BLOCK),
+    ("www.example.com", "/en/", ALLOW),
+    ("net", "/es/", BLOCK),
+    ("net", "/fr/", BLOCK),
+)
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(sf_dir).rstrip('/')}/{name}.parquet")
 
 
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score every document's quality, learning from the labels of four folds and holding out the fifth."""
+    docs, held_out = read_table(spark, sf_dir, "documents"), fold_of(5) == 0
+    model = fit_quality(docs, read_table(spark, sf_dir, "labels").where(~held_out), metadata=["n_chars"])
+    predicted = (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted")
+    return score_quality(docs, model, ["doc_id"]).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def chat_digests(turns: DataFrame, template: Template = Template()) -> DataFrame:
+    """Format conversations of plain ``text`` turns, and digest the turns and the masked text as read back."""
+    with_parts = turns.withColumn("parts", F.array(content_part("text", text=F.col("text"))))
+    formatted = F.col("formatted")
+    read = format_conversations(with_parts, template).select(
+        "conv_id",
+        template.read_turns(formatted).alias("turns"),
+        template.read_loss_text(formatted, F.col("loss_spans")).alias("loss"),
+        F.length(formatted).cast("long").alias("formatted_chars"),
+    )
+    lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Cut from each document the passages of 100 bytes or more that came before, and digest what is left."""
     cut = remove_repeats(read_table(spark, sf_dir, "documents").select("doc_id", "text"), keep=["doc_id"])
@@ -20,7 +69,43 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Predict every document's language, learning from three folds and holding out the fourth."""
+    docs, held_out = read_table(spark, sf_dir, "documents"), fold_of(4) == 2
+    identified = identify_languages(docs, fit_languages(docs.where(~held_out)), ["doc_id"])
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def token_round_trip(spark: SparkSession, sf_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Encode every document with byte-level BPE, decode it again, and digest both."""
+    docs, vocabulary = read_table(spark, sf_dir, "documents"), Vocabulary.load(tokenizer_file)
+    return encode(docs, vocabulary, packed=True, round_trip=True, keep=["doc_id"]).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Find for every fiftieth embedding, among all others, the five with the greatest integer inner product."""
+    vector = quantised("embedding", VECTOR_SCALE).alias("vector")
+    vectors = read_table(spark, sf_dir, "embeddings").select("vec_id", vector)
+    return top_inner_products(vectors.where(F.col("vec_id") % QUERY_ONE_IN == 0), vectors, NEIGHBOURS)
+
+
 def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Give each document its SimHash fingerprint and the least id of its group of near copies."""
     groups = near_duplicate_groups(read_table(spark, sf_dir, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """List the documents that hold a benchmark item, or an edited copy of one, with the item and the place."""
+    return find_contamination(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Allow or block every page by the longest of the crawl's rules that fits its URL."""
+    rules = literal_table(spark, URL_RULES, "host: string, path: string, verdict: string")
+    return judge_urls(read_table(spark, sf_dir, "pages").select("page_id", "url"), rules).drop("url")
