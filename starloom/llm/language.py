@@ -10,7 +10,7 @@ The model is fitted on a bounded sample; all texts are then read whole, in one p
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.arrays import HASH_BASE
+from starloom.llm.arrays import HASH_BASE, offsets_of
 from starloom.llm.frames import annotate
 from starloom.llm.sampling import training_sample
 from starloom.llm.texts import Characters, Texts, chunks, owners
@@ -29,7 +29,8 @@ MAX_GRAM, SLOT_BITS = 3, 16
 RIDGE = 0.01
 # The regressions aim at 0 and 1. Their softmax is sharpened so that a clear lead reads as near certainty.
 SHARPNESS = 10
-CHUNK_BYTES = 1 << 18
+# One pair of matrix products covers this much text, whose n-grams are hashed in blocks of this length.
+CHUNK_BYTES, BLOCK_CHARACTERS = 1 << 18, 1 << 15
 
 
 @dataclass
@@ -63,7 +64,7 @@ def fit_languages(
     if not len(sample):
         return LanguageModel([], np.empty(0, np.int64), np.empty((0, 0), bool), np.empty((0, 0)))
 
-    def presences(rows: pa.Table) -> map:
+    def presences(rows: pa.Table) -> Iterator[np.ndarray]:
         return map(presence, (Texts.of(chunk["text"]).strings() for chunk in chunks(rows.to_batches(), "text")))
 
     chosen = np.vstack(list(presences(sample[:landmarks])))
@@ -106,13 +107,16 @@ def presence(strings: list[str]) -> np.ndarray:
     """Which hashed n-grams each lower-cased text has: a matrix with one row per text."""
     # Spaces between the texts mark their edges, and keep any n-gram from seeing two of them.
     edge = " " * (MAX_GRAM - 1)
-    characters = Characters.of([*(edge + string for string in strings), edge])
-    row = owners(characters.offsets[:-1]) << SLOT_BITS
-    present, hashes = np.zeros(len(strings) << SLOT_BITS, bool), np.zeros(len(row), np.uint64)
-    for step in range(MAX_GRAM):
-        hashes += characters.codes[step : step + len(row)]
-        hashes *= np.uint64(HASH_BASE)
-        present[row + (hashes >> (64 - SLOT_BITS)).view(np.int64)] = True
+    joined, offsets = edge.join(["", *strings, ""]), offsets_of([len(edge) + len(string) for string in strings])
+    present = np.zeros(len(strings) << SLOT_BITS, bool)
+    for start in range(0, offsets[-1], BLOCK_CHARACTERS):
+        codes = Characters.of([joined[start : start + BLOCK_CHARACTERS + len(edge)]]).codes
+        row = owners(offsets.clip(start, start + BLOCK_CHARACTERS)) << SLOT_BITS
+        hashes = np.zeros(len(row), np.uint64)
+        for step in range(MAX_GRAM):
+            hashes += codes[step : step + len(row)]
+            hashes *= np.uint64(HASH_BASE)
+            present[row + (hashes >> (64 - SLOT_BITS)).view(np.int64)] = True
     return present.reshape(len(strings), -1)
 
 

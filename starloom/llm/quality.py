@@ -18,11 +18,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from starloom.llm.arrays import expand, flattened, offsets_of, rolling_hashes, scrambled
 from starloom.llm.frames import annotate, named
 from starloom.llm.sampling import training_sample
-from starloom.llm.texts import KINDS, Characters, Texts, chunks, owners
+from starloom.llm.texts import KINDS, Characters, Texts, Words, chunks, in_turns, owners
 from starloom.session import scratch_table
 
 MAX_EXAMPLES, MAX_SAMPLE_BYTES = 10_000, 32 << 20
@@ -115,8 +116,7 @@ def score_quality(docs: DataFrame, model: QualityModel, keep: Sequence[str] | No
 
 def features_of(text: pa.Array, metadata: pa.Array) -> Features:
     """The features of some texts and their lists of hashed metadata. A text's words have unit length together."""
-    characters, rows = Characters.of(Texts.of(text).strings()), len(text)
-    words = characters.words()
+    (words, kinds), rows = _words_and_kinds(text), len(text)
     writer, n_words = owners(words.offsets), np.diff(words.offsets)
     cells, repeats = np.unique(writer << HASH_BITS | _slots(words.hashes), return_counts=True)
     user = cells >> HASH_BITS
@@ -127,10 +127,9 @@ def features_of(text: pa.Array, metadata: pa.Array) -> Features:
 
     triples = (rolling_hashes(words.hashes, 3) >> 24).astype(np.int64)
     triples = np.sort((writer[2:] << 40 | triples)[writer[2:] == writer[:-2]])
-    kinds = [np.bincount(own, minlength=len(KINDS)) for own in np.split(characters.kinds, characters.offsets[1:-1])]
     statistics = np.column_stack(
         [
-            np.sqrt(np.array(kinds) / np.maximum(np.diff(characters.offsets), 1)[:, None]),
+            np.sqrt(kinds / np.maximum(kinds.sum(axis=1, keepdims=True), 1)),
             np.log1p(n_words),
             1 / np.sqrt(1 + n_words),
             per_word(writer, words.lengths),
@@ -150,10 +149,19 @@ def features_of(text: pa.Array, metadata: pa.Array) -> Features:
     return Features(index[order].astype(np.int32), value[order], np.bincount(row))
 
 
+def _words_and_kinds(text: pa.Array) -> tuple[Words, np.ndarray]:
+    """Some texts' words, and how many characters of each kind every text has."""
+    turns, kinds = [], np.zeros((len(text), len(KINDS)))
+    for characters in map(Characters.of, in_turns(Texts.of(text).strings())):
+        turns.append(characters.words())
+        kinds += [np.bincount(own, None, len(KINDS)) for own in np.split(characters.kinds, characters.offsets[1:-1])]
+    return Words.joined(turns), kinds
+
+
 def _inputs(docs: DataFrame, metadata: Sequence[str]) -> list[Column]:
     def tag(name: str) -> Column:
         value = named(name)
-        if docs.select(value).schema[0].dataType.typeName() in ("short", "integer", "long", "float", "double"):
+        if isinstance(docs.select(value).schema[0].dataType, NumericType):
             value = F.rint(F.log2(F.abs(value.cast("double")) + 1))
         return F.xxhash64(F.lit(name), value)
 

@@ -10,6 +10,7 @@ tasks verify, and a task passes on only a spanning forest of its links, never th
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import combinations
@@ -22,7 +23,6 @@ from pyspark.sql import functions as F
 
 from starloom.llm.arrays import bounded_slices, expand, flattened, offsets_of, slice_hashes
 from starloom.llm.frames import annotate, has_unique_ids, keyed, map_batches, unkeyed
-from starloom.llm.texts import Texts
 from starloom.operators.components import connected_components
 from starloom.operators.joins import lookup
 from starloom.session import materialized
@@ -31,7 +31,10 @@ SHINGLE_WORDS, MAX_DISTANCE, HASH_SEED = 3, 3, 42
 SEGMENTS, SEGMENT_BITS = 2, 32
 # A page of a bucket holds about this many fingerprints, and a task compares this many pairs at a time.
 PAGE_SIZE, COMPARED_AT_ONCE = 256, 1 << 20
+HASHED_AT_ONCE = 1 << 15
 
+_FOLDED = bytes(range(256)).lower().translate(bytes.maketrans(b"\t\n\v\f\r", b"     "))
+_SPACES = re.compile(b"  +")
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.float64)
 
 
@@ -142,20 +145,21 @@ def _spanning_forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def _fingerprints(text: pa.Array, shingle_words: int) -> list[np.ndarray]:
-    # The methods of bytes know only ASCII, which is the definition of words and of case here.
+    # With one space after every word, a shingle is a slice. The methods of bytes know only ASCII, as is wanted.
     encoded = text.cast(pa.binary()).fill_null(b"").to_pylist()
-    spaced = Texts.of(pa.array([b" ".join([*raw.lower().split(), b""]) for raw in encoded], pa.binary()))
-    stops = np.flatnonzero(spaced.data == ord(" "))
-    starts, first_word = np.append(0, stops + 1), np.searchsorted(stops, spaced.offsets)
+    spaced = [_SPACES.sub(b" ", raw.translate(_FOLDED) + b" ").lstrip() for raw in encoded]
+    data = b"".join(spaced)
+    stops = np.flatnonzero(np.frombuffer(data, np.uint8) == ord(" "))
+    starts, first_word = np.append(0, stops + 1), np.searchsorted(stops, offsets_of(list(map(len, spaced))))
 
     words = np.diff(first_word)
-    shingles = np.maximum(words - shingle_words + 1, words > 0)
-    owner, index = expand(shingles)
-    first = first_word[owner] + index
-    last = first + np.minimum(words, shingle_words)[owner] - 1
-    hashes = slice_hashes(spaced.data.tobytes(), starts[first], stops[last], xxhash.xxh64_intdigest, HASH_SEED)
-
-    planes = hashes.astype("<u8").view(np.uint8).reshape(-1, 8).T
-    tallies = [np.bincount(owner * 256 + plane, minlength=len(text) * 256).reshape(-1, 256) for plane in planes]
-    votes = np.hstack([tally @ _BITS_OF_BYTE for tally in tallies])
+    shingles, votes = np.maximum(words - shingle_words + 1, words > 0), np.zeros((len(text), 64))
+    pieces = 1 + shingles.sum() // HASHED_AT_ONCE
+    for owner, index in zip(*(np.array_split(values, pieces) for values in expand(shingles))):
+        first = first_word[owner] + index
+        last = first + np.minimum(words, shingle_words)[owner] - 1
+        hashes = slice_hashes(data, starts[first], stops[last], xxhash.xxh64_intdigest, HASH_SEED)
+        planes, cell = hashes.astype("<u8").view(np.uint8).reshape(-1, 8).T, owner * 256
+        tallies = [np.bincount(cell + plane, minlength=len(text) * 256).reshape(-1, 256) for plane in planes]
+        votes += np.hstack([tally @ _BITS_OF_BYTE for tally in tallies])
     return [np.packbits(2 * votes > shingles[:, None], axis=1, bitorder="little").view("<i8").ravel()]

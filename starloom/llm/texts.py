@@ -70,6 +70,15 @@ class Words(NamedTuple):
     lengths: np.ndarray
     offsets: np.ndarray
 
+    @classmethod
+    def joined(cls, turns: list[Words]) -> Words:
+        """Put together the words of the same texts' successive parts."""
+        if len(turns) == 1:
+            return turns[0]
+        hashes, lengths, offsets = zip(*turns)
+        order = np.argsort(np.concatenate(list(map(owners, offsets))), kind="stable")
+        return cls(np.concatenate(hashes)[order], np.concatenate(lengths)[order], sum(offsets))
+
 
 class Characters(NamedTuple):
     """The lower-cased code points of some texts, laid end to end, with the kind that each had."""
@@ -103,7 +112,23 @@ class Characters(NamedTuple):
 
 
 def words_of(column: pa.Array) -> Words:
-    return Characters.of(Texts.of(column).strings()).words()
+    return Words.joined([Characters.of(parts).words() for parts in in_turns(Texts.of(column).strings())])
+
+
+def in_turns(strings: list[str]) -> Iterator[list[str]]:
+    """The next part of every text, until all are used up, so that a long text needs no long arrays.
+
+    Ordinary texts take one turn. A part ends at a space unless it has none.
+    """
+    starts = [0] * len(strings)
+    while True:
+        stops = [
+            len(text) if len(text) - start <= CHUNK_BYTES else _part_end(text, start)
+            for text, start in zip(strings, starts)
+        ]
+        yield [text[start:stop] for text, start, stop in zip(strings, starts, stops)]
+        if (starts := stops) == list(map(len, strings)):
+            return
 
 
 def owners(offsets: np.ndarray) -> np.ndarray:
@@ -118,3 +143,7 @@ def chunks(batches: Iterable[pa.RecordBatch], column: str | int, size: int = CHU
         lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
         for rows in bounded_slices(lengths.fill_null(0).to_numpy().astype(np.int64) + ROW_BYTES, size):
             yield batch[rows]
+
+
+def _part_end(text: str, start: int) -> int:
+    return text.rfind(" ", start, start + CHUNK_BYTES) + 1 or start + CHUNK_BYTES

@@ -38,7 +38,7 @@ def near_pairs(values, distance: int) -> list[tuple]:
 @pytest.mark.parametrize("size", [1, 3, 5])
 def test_fingerprints_equal_their_definition(spark, size):
     texts = [None, "", " \t\n", "One", "one TWO", "a b c d", " A\x0bb\x0c\rc  ", "É\xa0é \x1cx\x85y z", "x y " * 9]
-    rows = list(enumerate([*texts, prose(random.Random(1), 30_000)]))
+    rows = list(enumerate([*texts, prose(random.Random(1), 80_000)]))
     found = with_fingerprints(documents(spark, rows), size, ["doc_id"]).collect()
     assert bag(found) == bag((doc_id, fingerprint(text, size)) for doc_id, text in rows)
 
@@ -92,4 +92,5 @@ def test_null_ids_repeated_rows_and_clashing_columns(spark):
 
 
 def test_empty_table(spark):
-    assert near_duplicate_groups(documents(spark, [])).count() == drop_near_duplicates(documents(spark, [])).count() == 0
+    nothing = documents(spark, [])
+    assert near_duplicate_groups(nothing).count() == drop_near_duplicates(nothing).count() == 0
