@@ -1,7 +1,7 @@
 """Operators that prepare text corpora for training language models.
 
 The rest of the library does not depend on this package. Its task code travels with each job, so
-executors need numpy, pyarrow, regex and xxhash, but not Starloom itself.
+executors need numpy, pyarrow and xxhash, but not Starloom itself.
 """
 
 import sys

@@ -126,6 +126,11 @@ def content_part(kind: str, **fields: Column) -> Column:
     return F.struct(*(values.get(name, F.lit(None)).cast(type_).alias(name) for name, type_ in PART_FIELDS.items()))
 
 
+def with_text_parts(turns: DataFrame) -> DataFrame:
+    """Give turns that only have a ``text`` their list of ``parts``."""
+    return turns.withColumn("parts", F.array(content_part("text", text=F.col("text"))))
+
+
 def format_conversations(
     turns: DataFrame,
     template: Template = Template(),

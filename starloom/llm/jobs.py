@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.bpe import encode
-from starloom.llm.chat import Template, content_part, format_conversations
+from starloom.llm.chat import Template, format_conversations, with_text_parts
 from starloom.llm.decontamination import find_contamination
 from starloom.llm.frames import fold_of, literal_table
 from starloom.llm.language import fit_languages, identify_languages
@@ -33,6 +36,11 @@ def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(sf_dir).rstrip('/')}/{name}.parquet")
 
 
+def sql_definition(job: Callable) -> str:
+    """A job's result stated a second time, in DuckDB's SQL, for the jobs that have a file of their name."""
+    return Path(__file__).with_name(f"{job.__name__}.sql").read_text(encoding="utf-8")
+
+
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score every document's quality, learning from the labels of four folds and holding out the fifth."""
     docs, held_out = read_table(spark, sf_dir, "documents"), fold_of(5) == 0
@@ -41,11 +49,15 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return score_quality(docs, model, ["doc_id"]).select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
+def formatted_conversations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Turn every conversation into one marked-up text, with a loss mask over what the assistant says."""
+    return format_conversations(with_text_parts(read_table(spark, sf_dir, "conversations")))
+
+
 def chat_digests(turns: DataFrame, template: Template = Template()) -> DataFrame:
     """Format conversations of plain ``text`` turns, and digest the turns and the masked text as read back."""
-    with_parts = turns.withColumn("parts", F.array(content_part("text", text=F.col("text"))))
     formatted = F.col("formatted")
-    read = format_conversations(with_parts, template).select(
+    read = format_conversations(with_text_parts(turns), template).select(
         "conv_id",
         template.read_turns(formatted).alias("turns"),
         template.read_loss_text(formatted, F.col("loss_spans")).alias("loss"),

@@ -60,7 +60,7 @@ _PIECE = np.dtype(
 _KEY = ["doc", "tie"]
 _RUN = [*_KEY, "start", "width"]
 _RUN_SCHEMA = "doc long, tie long, start int, width int"
-_RESULTS = {"n_bytes": "long", "n_removed": "long", "removed": "array<struct<start: long, stop: long>>", "kept": "binary"}
+_RESULTS = {"n_bytes": "long", "n_removed": "long", "removed": "array<struct<start long, stop long>>", "kept": "binary"}
 
 
 def remove_repeats(

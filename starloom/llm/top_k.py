@@ -15,7 +15,6 @@ pivots come from a sample, which decides how much is pruned and never what is fo
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -173,7 +172,8 @@ def _routes(group: pa.Table, cells: _Cells, k: int) -> pa.Table:
     # An integer vector is 0 or at least 1 long. For 0 all scores tie, and a length of 1 then keeps every cell.
     lengths = np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1)
     floors -= SLACK * lengths * (cells.longest + cells.radii).max()
-    least = np.where(lengths * cells.longest >= floors, (floors - points @ cells.pivots.T) / lengths, np.inf).min(axis=0)
+    distances = (floors - points @ cells.pivots.T) / lengths
+    least = np.where(lengths * cells.longest >= floors, distances, np.inf).min(axis=0)
     needed = np.flatnonzero((least <= cells.radii) & (cells.sizes > 0))
     return pa.table({"group": pa.repeat(group["group"][0], len(needed)), "cell": needed, "least": least[needed]})
 
@@ -205,7 +205,7 @@ def _nearest(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return ((pivots**2).sum(axis=1) / 2 - points @ pivots.T).argmin(axis=1)
 
 
-def _matrix(lists: pa.Array | pa.ChunkedArray, width: int, dtype: Callable = np.float64) -> np.ndarray:
+def _matrix(lists: pa.Array | pa.ChunkedArray, width: int, dtype: type = np.float64) -> np.ndarray:
     """Vectors as rows of the candidates' width. A query's components beyond it would only meet zeros."""
     values, lengths = flattened(lists)
     matrix = np.zeros((len(lengths), lengths.max(initial=width)), dtype)

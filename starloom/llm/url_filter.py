@@ -74,7 +74,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, blocklist: DataFrame | None =
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
     rest = F.struct(*map(named, pages.columns)).alias("rest")
     rows = pages.select(url.alias("url"), host_of(url).alias("host"), path_of(url).alias("path"), rest)
-    fitting = [F.concat(F.substring_index("host", ".", -depth), F.left("path", F.lit(chars))) for depth, chars in shapes]
+    fitting = [F.concat(F.substring_index("host", ".", -depth), F.left("path", F.lit(n))) for depth, n in shapes]
     listed = [] if blocklist is None else [F.concat(canonical_url(F.col("url")), F.lit(_EXACT))]
     asked = rows.select("url", F.explode(F.array(*fitting, *listed).cast("array<string>")).alias("entry"))
 

@@ -16,8 +16,9 @@ from starloom.llm.texts import Texts
 from starloom.llm.vocabulary import Vocabulary
 from tests.llm.support import bag, documents, prose, with_clashing_columns
 
-AWKWARD = ["'", "s", "re", "l", "'ll", " ", " ", "\n", "\xa0", "\x1c", "a", "é", "7", "!", "語", "😀", "<|", "endoftext|>"]
-awkward_texts = st.lists(st.sampled_from([*AWKWARD, "<|endoftext|>"]), max_size=40).map("".join)
+AWKWARD = ["'", "s", "re", "l", "'ll", " ", " ", "\n", "\xa0", "\x1c", "a", "é", "7", "!", "語", "😀"]
+SPECIAL = ["<|", "endoftext|>", "<|endoftext|>"]
+awkward_texts = st.lists(st.sampled_from([*AWKWARD, *SPECIAL]), max_size=40).map("".join)
 
 
 def streamed(encoder: Encoder, data: bytes, step: int) -> tuple[list[int], int]:
@@ -47,7 +48,7 @@ def test_tokens_do_not_depend_on_how_the_stream_is_cut(vocabulary, tokenizer, te
 
 
 def test_every_character_is_classed_as_in_the_library(tokenizer):
-    codes = [code for code in range(sys.maxunicode + 1) if not 0xD800 <= code < 0xE000 and not 0x40000 <= code < 0xE0000]
+    codes = [*range(0xD800), *range(0xE000, 0x40000), *range(0xE0000, sys.maxunicode + 1)]
     text = "".join(map(chr, codes))
     expected = np.cumsum([0, *(len(word) for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text))])
     assert word_cuts(text.encode(), np.empty(0, np.int64), ()).tolist() == expected.tolist()
@@ -103,7 +104,7 @@ def test_any_ids_decode_one_by_one_as_in_the_library(vocabulary, tokenizer, ids)
 
 def test_odd_rows_make_an_exact_round_trip(spark, vocabulary, tokenizer, monkeypatch):
     monkeypatch.setattr(bpe, "BLOCK_BYTES", 5000)
-    rows = [(1, None), (2, ""), (3, "a<|endoftext|> b"), (3, "a<|endoftext|> b"), (None, prose(random.Random(2), 20_000))]
+    rows = [(1, None), (2, ""), *[(3, "a<|endoftext|> b")] * 2, (None, prose(random.Random(2), 20_000))]
     docs = with_clashing_columns(documents(spark, rows))
     found = decode(encode(docs, vocabulary), vocabulary).select("doc_id", "token_ids", "n_tokens", "decoded", "_0")
     expected = [(i, ids := tokenizer.encode(text or "").ids, len(ids), text or "", "mine") for i, text in rows]

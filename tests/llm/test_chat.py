@@ -58,7 +58,7 @@ def test_parts_become_ordered_placeholders_with_references_and_token_counts(spar
 
 def test_no_text_can_forge_a_marker_and_every_text_comes_back(spark):
     rng = random.Random(1)
-    bits = ["<", "|", "<|end|>", "end|>", "</s>", "/s>", "[", "[/INST]", "INST]", "&", "#60;", "&#38;", "\\", "$1", "\n", "😀"]
+    bits = "< | <|end|> end|> </s> /s> [ [/INST] INST] & #60; &#38; \\ $1 \n 😀".split(" ")
 
     def text() -> str:
         return "".join(rng.choices(bits, k=rng.randint(0, 5)))

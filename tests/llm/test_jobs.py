@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import zlib
 from hashlib import sha256
-from importlib.resources import files
 
 import duckdb
 import numpy as np
@@ -12,6 +11,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from starloom.llm import jobs
+from starloom.llm.__main__ import main
+from starloom.sources.tables import read_published
 from tests.llm.support import bag
 from tests.llm.test_simhash import components, fingerprint, near_pairs
 from tests.llm.test_substring_dedup import brute_force
@@ -31,7 +32,7 @@ def column(folder: str, table: str, name: str) -> dict:
 def test_a_job_returns_what_its_sql_states(spark, corpus, job, table):
     connection = duckdb.connect()
     connection.read_parquet(f"{corpus}/{table}.parquet").create_view(table)
-    expected, found = connection.sql((files("starloom.llm") / f"{job.__name__}.sql").read_text()), job(spark, corpus)
+    expected, found = connection.sql(jobs.sql_definition(job)), job(spark, corpus)
     assert found.columns == expected.columns
     assert bag(found.collect()) == bag(expected.fetchall())
 
@@ -84,3 +85,9 @@ def test_leaks_are_the_documents_that_share_a_long_run_with_an_item(spark, corpu
         return {doc_id for doc_id, text in column(corpus, "documents", "text").items() if runs(text, size) & leaked}
 
     assert set() < sharing(13) <= {row.doc_id for row in jobs.benchmark_leaks(spark, corpus).collect()} <= sharing(5)
+
+
+def test_the_command_line_prints_and_publishes_a_result(spark, corpus, tmp_path, capsys):
+    main(["formatted_conversations", "--source", corpus, "--out", str(tmp_path)])
+    assert "<|turn|>user<|says|>" in capsys.readouterr().out
+    assert read_published(spark, str(tmp_path), "formatted_conversations").count() == 100

@@ -60,7 +60,7 @@ def test_an_empty_corpus(spark, tmp_path, item):
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
 
 
-@pytest.mark.parametrize(("stage", "rows_left"), zip(dict(corpus_pipeline.STAGES).values(), [2, 2, 5, 5, 5]))
+@pytest.mark.parametrize(("stage", "rows_left"), list(zip(dict(corpus_pipeline.STAGES).values(), [2, 2, 5, 5, 5])))
 def test_every_stage_takes_odd_rows(spark, tmp_path, item, stage, rows_left):
     rows = [(None,) * 5, (1, None, None, "a", 0), (2, "", None, None, 0), *[(3, "word", None, "a", None)] * 2]
     assert stage(spark, spark.createDataFrame(rows, DOCUMENTS), str(tmp_path)).count() == rows_left

@@ -31,7 +31,7 @@ def brute_force(rows: list[tuple], depth: int) -> list[tuple]:
 
 def deduplicated(spark, rows: list[tuple], depth: int) -> list[tuple]:
     found = remove_repeats(documents(spark, rows), depth, keep=["doc_id"]).collect()
-    return bag((row.doc_id, row.n_bytes, row.n_removed, list(map(tuple, row.removed)), bytes(row.kept)) for row in found)
+    return bag((*row[:3], list(map(tuple, row.removed)), bytes(row.kept)) for row in found)
 
 
 def patchwork(seed: int, count: int) -> list[tuple]:

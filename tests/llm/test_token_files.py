@@ -34,7 +34,8 @@ def test_blocks_are_stitched_to_what_one_pass_finds(spark, tmp_path, dtype, bloc
         (tmp_path / name).write_bytes(np.array(ids, dtype).tobytes() + b"\1" * (name == "mixed"))
     files = list_token_files(spark, str(tmp_path))
     files = with_clashing_columns(files.union(files).union(spark.sql("SELECT NULL, NULL")))
-    found = [(file.rpartition("/")[2], *rest) for file, *rest in count_tokens(files, END, dtype, block_tokens).collect()]
+    counts = count_tokens(files, END, dtype, block_tokens).collect()
+    found = [(file.rpartition("/")[2], *rest) for file, *rest in counts]
     assert bag(found) == bag(row for name, ids in contents.items() for row in brute_force(name, ids))
 
 

@@ -58,7 +58,8 @@ def test_equals_brute_force_also_when_the_filter_is_full_and_the_list_too_large(
         best = max(fits, key=lambda rule: (len(rule[0] + rule[1]), len(rule[0]), rule[2]), default=None)
         return (best[0] + best[1], best[2]) if best else (None, "allow")
 
-    judged = judge_urls(urls(spark, [f"http://{host}{path}" for host, path in places]), spark.createDataFrame(rules, RULES))
+    pages = urls(spark, [f"http://{host}{path}" for host, path in places])
+    judged = judge_urls(pages, spark.createDataFrame(rules, RULES))
     assert bag(judged.drop("url").collect()) == bag((*where, *decide(*where)) for where in places)
     assert ("ShuffledHashJoin" in plan_of(judged)) == bool(limits)
 
