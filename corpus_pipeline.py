@@ -7,6 +7,8 @@ next stage reads it, so a lost executor costs a part of one stage and no more.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from starloom.llm.language import UNDETERMINED, fit_languages, identify_language
 from starloom.llm.simhash import drop_near_duplicates
 from starloom.llm.substring_dedup import remove_repeats
 from starloom.llm.vocabulary import Vocabulary
-from starloom.session import materialized
+from starloom.session import build_session, materialized
 from starloom.sources.tables import publish
 
 # A document stays if one language is likelier than all others together.
@@ -94,3 +96,16 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
         result = stage(spark, docs, sf_dir)
         docs = publish(result, out_dir, name) if out_dir else materialized(result)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--source", required=True, help="the corpus folder")
+    parser.add_argument("--out", required=True, help="where to publish each stage's result")
+    options = parser.parse_args()
+    tokens = run(build_session(), options.source, options.out)
+    tokens.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens", "every(round_trip_ok) AS lossless").show()
+
+
+if __name__ == "__main__":
+    main()
