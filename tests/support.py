@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
+from configparser import ConfigParser
 from contextlib import ExitStack, contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -12,7 +14,7 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -29,6 +31,9 @@ SCHEMAS = {
     **{f"dwh_{dimension.name}": version_schema(dimension) for dimension in (SUBCATEGORY, PRODUCT)},
 }
 
+SHAPES = ConfigParser()
+SHAPES.read(Path(__file__).with_name("result_shapes.ini"))
+
 JAN, FEB, MAR, APR = (datetime(2024, month, 1, 2) for month in range(1, 5))
 
 
@@ -81,12 +86,21 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tup
         )
 
 
+def shaped_rows(result: DataFrame, job: Callable) -> list[Row]:
+    """A job's rows, once they are seen to have its promised columns and types, and no key twice."""
+    shape, rows = SHAPES[job.__name__], result.collect()
+    assert [f"{name} {kind}" for name, kind in result.dtypes] == re.split(r",\s", shape["columns"])
+    if "key" in shape:
+        assert len({repr([row[name] for name in shape["key"].split(", ")]) for row in rows}) == len(rows)
+    return rows
+
+
 def assert_as_defined(result: DataFrame, job: Callable, source_dir: str) -> None:
     """The result has the rows and columns of the job's SQL definition, and at most surrogate keys besides."""
     expected = connect(source_dir).sql(sql_definition(job))
     stated = [name for name in result.columns if name in expected.columns or not name.endswith("id_sk")]
     assert stated == expected.columns
-    assert_same_rows(result.select(*stated), expected.fetchall())
+    assert_same_rows([[row[name] for name in stated] for row in shaped_rows(result, job)], expected.fetchall())
 
 
 def largest_task_share(rows: DataFrame) -> float:
@@ -95,6 +109,13 @@ def largest_task_share(rows: DataFrame) -> float:
     return max(sizes.values()) / sizes.total()
 
 
+def rows_scanned(collected: DataFrame) -> int:
+    """The rows that the file scans gave to a query that has been collected with adaptive execution off."""
+    leaves = collected._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(place) for place in range(leaves.size())]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans if "Scan parquet" in scan.nodeName())
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Change session settings for one block."""

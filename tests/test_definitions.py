@@ -9,14 +9,16 @@ import pytest
 
 from starloom.definitions import sql_definition
 from starloom.jobs import JOBS, run_job
-from tests.support import as_if_large, assert_as_defined
+from tests.support import SHAPES, as_if_large, assert_as_defined, shaped_rows
 
 DEFINED = [name for name, job in JOBS.items() if sql_definition(job)]
-DRILLS = ["warehouse_restart_after_stop", "warehouse_repeated_run"]
+DRILLS = ["warehouse_restart_after_stop", "warehouse_repeated_run", "warehouse_late_run_backfill"]
 ON_A_WAREHOUSE = [
     *(name for name in DEFINED if name.endswith("_dimension_load")),
     "warehouse_full_load",
     "warehouse_key_audit",
+    "warehouse_catalog_publish",
+    "sales_fact_incremental_load",
     "sales_fact_load",
     "sales_fact_key_versions",
     "fact_changes_by_run",
@@ -60,4 +62,8 @@ def test_rows_of_unlisted_runs_belong_to_no_extract(spark, landings, name):
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in DEFINED + ON_A_WAREHOUSE])
 def test_estimates_and_models_of_no_rows_are_empty(spark, landings, name):
-    assert run_job(spark, name, landings["empty"]).collect() == []
+    assert shaped_rows(run_job(spark, name, landings["empty"]), JOBS[name]) == []
+
+
+def test_every_job_promises_its_columns():
+    assert set(SHAPES.sections()) == set(JOBS)
