@@ -10,51 +10,71 @@ from starloom.operators.joins import lookup
 from starloom.operators.rows import for_entities
 from starloom.sources.landing import Landing
 
+# Selling again after a longer silence than this more likely means that the earlier sale has a wrong date.
+LONGEST_CREDIBLE_GAP_DAYS = 5 * 365
+
 
 def extract_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
     """Check each extract's row numbers for rows that were sent twice and for rows lost on the way.
 
-    An export numbers its rows without gaps, so a lost part file shows even if every row that did
-    arrive is sound. Empty extracts have no row here; ``mass_close_guard`` reports them.
+    Exports number their rows without gaps, counting on from run to run. ``missing_rows`` were lost inside
+    an extract. ``missing_before`` and ``missing_after`` are the gaps to the nearest rows that did land, also
+    those of unlisted runs: a lost tail, a lost head or, for an empty extract, perhaps all of it. Both
+    neighbours show such a gap, as either may have lost the rows. It is null where nothing has landed on
+    one side, so the first extract's head and the newest extract's tail cannot be checked.
     """
     landing = Landing(spark, source_dir)
-    numbers = for_entities(ENTITIES, lambda entity: landing.extracts(entity).select("run_ts", "row_id"))
-    first, last, different = F.min("row_id"), F.max("row_id"), F.count_distinct("row_id")
-    return numbers.groupBy("run_ts", "entity").agg(
-        first.alias("first_row_id"),
-        last.alias("last_row_id"),
-        F.count("*").alias("row_count"),
-        (F.count("*") - different).alias("resent_rows"),
-        (last.cast("decimal(20,0)") - first + 1 - different).cast("decimal(20,0)").alias("missing_rows"),
+    listed = landing.run_table().selectExpr("run_ts", "NULL AS row_id")
+    numbers = for_entities(ENTITIES, lambda entity: landing.landed(entity).select("run_ts", "row_id").union(listed))
+    extracts = numbers.groupBy("run_ts", "entity").agg(
+        F.min("row_id").alias("first_row_id"),
+        F.max("row_id").alias("last_row_id"),
+        F.count("row_id").alias("row_count"),
+        F.count_distinct("row_id").alias("different"),
     )
+    timeline = Window.partitionBy("entity").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = F.max("last_row_id").over(timeline.orderBy("run_ts"))
+    later = F.min("first_row_id").over(timeline.orderBy(F.desc("run_ts")))
+    first, last = F.col("first_row_id"), F.col("last_row_id")
+
+    def absent(low: Column, high: Column, present: Column | int = 2) -> Column:
+        count = (high.cast("decimal(20,0)") - low + 1 - present).cast("decimal(20,0)")
+        return F.when(count < 0, 0).otherwise(count)
+
+    return extracts.select(
+        *extracts.columns[:-1],
+        (F.col("row_count") - F.col("different")).alias("resent_rows"),
+        F.zeroifnull(absent(first, last, F.col("different"))).alias("missing_rows"),
+        absent(earlier, F.coalesce(first, later)).alias("missing_before"),
+        absent(F.coalesce(last, earlier), later).alias("missing_after"),
+    ).where(landing.runs.includes())
 
 
 def store_feed_gaps(spark: SparkSession, source_dir: str, max_chance: float = 0.001) -> DataFrame:
     """List the stretches of days without a sale that are too long to be chance for that store.
 
-    They point to a till that stopped reporting, or to a closed store. ``chance`` is the probability
-    of so many silent days in a row, given the share of days on which the store has sold since its
-    first sale of the past year. A gap is ``ongoing`` if it reaches the day before the latest run.
+    They point to a till that stopped reporting, or to a closed store. ``chance`` is the probability of so
+    many silent days in a row, given how often the store has sold in its whole history outside that stretch.
+    A gap is ``ongoing`` if it reaches the day before the latest run. One that ends after over five years is
+    ``clock_suspect``, as a till's clock was probably reset, and does not lower the store's selling rate.
     """
     landing = Landing(spark, source_dir)
     today, day = F.to_date(landing.now), F.col("day")
     sale_days = landing.current(SALES).select("store_id", F.to_date("transaction_time").alias("day"))
-    past_year = sale_days.where(F.datediff(today, day).between(1, 365)).distinct()
-    # A store has at most 365 rows in these windows.
+    past_days = lookup(sale_days.where(day < today).distinct(), landing.member_ids(STORE), "store_id", "semi")
+    # A store has one row per day in these windows, however much it sells.
     store = Window.partitionBy("store_id")
-    timeline = lookup(past_year, landing.member_ids(STORE), "store_id", "semi").withColumns(
-        {
-            "next_day": F.coalesce(F.lead(day).over(store.orderBy(day)), today),
-            "selling_share": F.count("*").over(store) / F.datediff(today, F.min(day).over(store)),
-        }
-    )
-    silent_days = F.datediff("next_day", day) - 1
-    gaps = timeline.select(
+    next_day = F.coalesce(F.lead(day).over(store.orderBy(day)), today)
+    stretches = past_days.select(
         "store_id",
         F.date_add(day, 1).alias("first_day"),
-        F.date_sub("next_day", 1).alias("last_day"),
-        silent_days.alias("silent_days"),
-        F.pow(1 - F.col("selling_share"), silent_days).alias("chance"),
-        (F.col("next_day") == today).alias("ongoing"),
-    )
-    return gaps.where(F.col("chance") < max_chance)
+        F.date_sub(next_day, 1).alias("last_day"),
+        (F.datediff(next_day, day) - 1).alias("silent_days"),
+        (next_day == today).alias("ongoing"),
+    ).withColumn("clock_suspect", F.expr(f"NOT ongoing AND silent_days > {LONGEST_CREDIBLE_GAP_DAYS}"))
+
+    credible = F.expr("if(clock_suspect, 0, silent_days)")
+    # One silent day is granted, so that a short and unbroken history does not make every pause impossible.
+    silent_elsewhere = F.sum(credible).over(store) - credible + 1
+    chance = F.pow(silent_elsewhere / (silent_elsewhere + F.count("*").over(store)), "silent_days")
+    return stretches.withColumn("chance", chance).where(F.col("chance") < max_chance)

@@ -41,7 +41,10 @@ def test_captured_runs_are_numbered_without_gaps_and_can_be_loaded(spark, tmp_pa
     set_countries((1, "Upland"))
     assert main(["capture", "--tables", NAMESPACE, "--source", landing, "--clock", FEB.isoformat()]) == 0
 
-    assert_same_rows(extract_completeness(spark, landing).drop("entity"), [(JAN, 1, 3, 3, 0, 0), (FEB, 4, 4, 1, 0, 0)])
+    assert_same_rows(
+        extract_completeness(spark, landing).where("row_count > 0"),
+        [(JAN, "country", 1, 3, 3, 0, 0, None, 0), (FEB, "country", 4, 4, 1, 0, 0, 0, None)],
+    )
     assert_same_rows(
         country_dimension_load(spark, landing).drop("id_sk"),
         [(1, 1, "Upland", FEB, None, True), (2, 1, "Southland", JAN, FEB, False)],
