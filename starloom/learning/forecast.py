@@ -3,14 +3,15 @@
 One store's month is mostly noise, while the chain's month shows the season clearly. So the chain's
 number of sales is forecast first, and shared out by each store's smoothed share and usual price.
 Counting sales, not money, keeps a few wrongly keyed amounts from bending the trend.
+Every earlier month takes part in every estimate, and weighs less the older it is.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from statistics import median
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.clock import month_number
@@ -20,11 +21,9 @@ from starloom.operators.joins import lookup
 from starloom.session import materialized
 from starloom.sources.landing import Landing
 
-HISTORY_MONTHS = 24
-GROWTH_MONTHS = 6
-PRICE_MONTHS = 3
-BACKTEST_MONTHS = 3
-# Candidates for the weight of a month relative to the month after it.
+# The weight of a month relative to the month after it: for yearly growth, for the price, and in the backtest.
+GROWTH_DECAY, PRICE_DECAY, BACKTEST_DECAY = 0.85, 0.7, 0.7
+# The candidates for that weight in a store's share, among which the backtest chooses.
 DECAYS = (0.2, 0.5, 0.7, 0.85, 0.95)
 # A store's premium over the chain's price is half believed once it rests on this many sales.
 PRICE_PRIOR_SALES = 2000
@@ -39,8 +38,8 @@ def store_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     stores = landing.member_ids(STORE)
     age = month_number(landing.now) - 1 - month_number("transaction_time")
     totals = landing.current(SALES).groupBy("store_id", age.alias("age"))
-    recent = totals.agg(F.count("*").alias("sales"), sum_or_zero("amount").alias("amount"))
-    months = materialized(lookup(recent.where(F.col("age").between(0, HISTORY_MONTHS)), stores, "store_id", "semi"))
+    totals = totals.agg(F.count("*").alias("sales"), sum_or_zero("amount").alias("amount"))
+    months = materialized(lookup(totals.where("age >= 0"), stores, "store_id", "semi"))
     outcomes = months.groupBy("store_id").agg(
         F.expr("sum(amount) FILTER (WHERE age = 0) AS actual"),
         F.expr("sum(amount) FILTER (WHERE age = 1) AS previous_amount"),
@@ -53,16 +52,17 @@ def forecast_next_month(history: DataFrame) -> DataFrame:
     """Each store's ``forecast`` from its ``sales`` and ``amount`` in the months that lie ``age`` months back."""
     chain = history.groupBy("age").agg(F.sum("sales").alias("sales"), F.sum("amount").alias("amount")).collect()
     sales_by_age = {month.age: month.sales for month in chain}
-    share = F.expr(_smoothed_share(sales_by_age, _best_decay(history, sales_by_age), origin=0))
+    decay = _best_decay(history, sales_by_age)
+    share = F.try_divide(F.sum(_weighted_sales(decay)), F.lit(_chain_before(sales_by_age, decay, origin=0)))
     amount = share * chain_sales(sales_by_age) * _store_price(sorted(chain))
     return history.groupBy("store_id").agg(F.round(amount, 2).alias("forecast"))
 
 
 def chain_sales(sales_by_age: Mapping[int, int]) -> float:
     """The chain's next month: the same month a year ago times the recent yearly growth, or else the last month."""
-    comparable = [age for age in range(1, GROWTH_MONTHS + 1) if age in sales_by_age and age + 12 in sales_by_age]
-    if comparable and 12 in sales_by_age:
-        return sales_by_age[12] * median(sales_by_age[age] / sales_by_age[age + 12] for age in comparable)
+    growth = {age: sales / sales_by_age[age + 12] for age, sales in sales_by_age.items() if age + 12 in sales_by_age}
+    if growth and 12 in sales_by_age:
+        return sales_by_age[12] * _recent_median(growth, GROWTH_DECAY)
     return sales_by_age[min(sales_by_age)] if sales_by_age else 0
 
 
@@ -70,31 +70,46 @@ def _store_price(chain: Sequence[Row]) -> Column:
     """A store's amount per sale: the chain's of the newest months, as prices drift, plus the store's usual premium."""
     if not chain:
         return F.lit(0.0)
-    recent = median(float(month.amount) / month.sales for month in chain[:PRICE_MONTHS])
+    recent = _recent_median({month.age: float(month.amount) / month.sales for month in chain}, PRICE_DECAY)
     usual = float(sum(month.amount for month in chain)) / sum(month.sales for month in chain)
     surplus = F.sum("amount").cast("double") - F.sum("sales") * usual
     return recent + surplus / (F.sum("sales") + PRICE_PRIOR_SALES)
 
 
-def _smoothed_share(sales_by_age: Mapping[int, int], decay: float, origin: int) -> str:
-    """SQL for a store's share of the sales before the month ``origin``, recent months weighing more."""
-    chain = sum(sales * decay**age for age, sales in sorted(sales_by_age.items()) if age > origin)
-    return f"try_divide(sum(if(age > {origin}, sales * power({decay}, age), 0)), {chain}D)"
+def _recent_median(value_by_age: Mapping[int, float], decay: float) -> float:
+    """The weighted median of some months' values."""
+    ages = sorted(value_by_age, key=lambda age: (value_by_age[age], age))
+    reached = list(accumulate(decay ** (age - min(ages)) for age in ages))
+    return next(value_by_age[age] for age, weight in zip(ages, reached, strict=True) if weight >= reached[-1] / 2)
+
+
+def _weighted_sales(decay: float) -> Column:
+    return F.col("sales") * F.pow(F.lit(decay), "age")
+
+
+def _chain_before(sales_by_age: Mapping[int, int], decay: float, origin: int) -> float:
+    """The weighted sales of all stores in the months before the month ``origin``."""
+    return float(sum(sales * decay**age for age, sales in sorted(sales_by_age.items()) if age > origin))
 
 
 def _best_decay(history: DataFrame, sales_by_age: Mapping[int, int]) -> float:
-    """The decay that would have predicted the stores' shares of the last few months best."""
-    origins = sorted(sales_by_age)[:-1][:BACKTEST_MONTHS]
-    if not origins:
+    """The decay that would have predicted the stores' shares best, each month from the months before it."""
+    if len(sales_by_age) < 2:
         return DECAYS[0]
 
-    def misses(decay: float) -> str:
-        return " + ".join(
-            f"abs({_smoothed_share(sales_by_age, decay, age)} - sum(if(age = {age}, sales, 0)) / {sales_by_age[age]})"
-            for age in origins
-        )
+    def by_age(values: Mapping[int, float]) -> Column:
+        return F.expr(f"map({', '.join(f'{age}, {value}D' for age, value in values.items())})[age]")
+
+    # A store that sold nothing in a month misses its share too, so it needs a row there.
+    idle = history.select("store_id").distinct().select("*", F.explode(F.lit(list(sales_by_age))), F.lit(0))
+    months = history.select("store_id", "age", "sales").union(idle).groupBy("store_id", "age")
+    earlier = Window.partitionBy("store_id").orderBy(F.desc("age")).rowsBetween(Window.unboundedPreceding, -1)
+
+    def miss(decay: float) -> Column:
+        chain = by_age({age: _chain_before(sales_by_age, decay, age) for age in sales_by_age})
+        expected = F.try_divide(F.sum(_weighted_sales(decay)).over(earlier), chain) * by_age(sales_by_age)
+        return F.abs(F.zeroifnull(expected) - F.col("sales")) * F.pow(F.lit(BACKTEST_DECAY), "age")
 
-    candidates = [F.expr(misses(decay)).alias(f"misses_{at}") for at, decay in enumerate(DECAYS)]
-    by_store = history.groupBy("store_id").agg(*candidates)
-    errors = by_store.drop("store_id").groupBy().sum().first()
+    misses = (miss(decay).alias(f"miss_{at}") for at, decay in enumerate(DECAYS))
+    errors = months.agg(F.sum("sales").alias("sales")).select(*misses).groupBy().sum().first()
     return min(zip(errors, DECAYS, strict=True))[1]

@@ -18,7 +18,7 @@ from starloom.learning import (
 )
 from starloom.learning.forecast import chain_sales, forecast_next_month
 from starloom.learning.products import label_by_words
-from tests.support import APR, SCHEMAS, ask, assert_same_rows, connect, landed, rows_of, write_landing
+from tests.support import APR, FEB, JAN, SCHEMAS, ask, assert_same_rows, connect, landed, rows_of, write_landing
 
 PURCHASES = """
     SELECT customer_id,
@@ -69,6 +69,12 @@ def without_sales_from(source: str, moment: str, folder) -> str:
     return str(folder)
 
 
+def area_under_curve(customers) -> float:
+    churned, stayed = customers.churned.sum(), (~customers.churned).sum()
+    rank_sum = customers.churn_probability.rank()[customers.churned].sum()
+    return (rank_sum - churned * (churned + 1) / 2) / (churned * stayed)
+
+
 def test_the_forecast_beats_repeating_the_month_before(spark, landings):
     errors = store_sales_forecast(spark, landings["large"]).selectExpr(
         "sum(abs(actual - forecast)) / sum(abs(actual - previous_amount))"
@@ -95,6 +101,30 @@ def test_the_forecast_follows_a_price_rise_and_a_store_that_has_closed(spark):
     assert dict(rows_of(forecast_next_month(history))) == pytest.approx({1: 12_000, 2: 12_000, 3: 0}, abs=150)
 
 
+def test_the_forecast_finds_season_and_growth_in_three_years_and_the_oldest_month_counts(spark):
+    def forecast(oldest_price: int) -> dict:
+        sales = {age: round(1000 * 1.1 ** (-age / 12) * (3 if age % 12 == 0 else 1)) for age in range(1, 37)}
+        rows = [
+            (store, age, count, Decimal(count * (oldest_price if (store, age) == (1, 36) else 10)))
+            for store in (1, 2)
+            for age, count in sales.items()
+        ]
+        history = spark.createDataFrame(rows, "store_id bigint, age int, sales bigint, amount decimal(38,2)")
+        return dict(rows_of(forecast_next_month(history)))
+
+    assert forecast(10) == pytest.approx({1: 30_000, 2: 30_000}, rel=0.01)
+    assert forecast(20)[1] > 30_500
+
+
+def test_the_models_hold_on_an_earlier_run_that_they_were_not_tuned_on(spark, landings, tmp_path):
+    source = write_landing(tmp_path, [JAN, FEB])
+    for table in SCHEMAS.keys() - {"load_runs"}:
+        connect(landings["large"]).sql(f"FROM {table}").write_parquet(f"{source}/{table}.parquet")
+    stores = store_sales_forecast(spark, source).toPandas().astype(float)
+    assert (stores.actual - stores.forecast).abs().sum() < 0.95 * (stores.actual - stores.previous_amount).abs().sum()
+    assert area_under_curve(customer_churn_scores(spark, source).toPandas()) > 0.72
+
+
 @pytest.mark.parametrize("landing", ["medium", "large"])
 def test_segments_are_tight_and_numbered_by_spend(spark, landings, landing):
     customers = customer_segments(spark, landings[landing]).toPandas()
@@ -110,9 +140,7 @@ def test_segments_are_tight_and_numbered_by_spend(spark, landings, landing):
 
 def test_churn_probabilities_rank_well_and_are_calibrated(spark, landings):
     customers = customer_churn_scores(spark, landings["large"]).toPandas()
-    churned, stayed = customers.churned.sum(), (~customers.churned).sum()
-    rank_sum = customers.churn_probability.rank()[customers.churned].sum()
-    assert (rank_sum - churned * (churned + 1) / 2) / (churned * stayed) > 0.78
+    assert area_under_curve(customers) > 0.78
     assert abs(customers.churn_probability.mean() - customers.churned.mean()) < 0.07
 
 
