@@ -14,7 +14,7 @@ from starloom.operators.rows import union_all
 from starloom.plans.steps import refill_layers
 from starloom.plans.warehouse import Warehouse
 from starloom.session import output_folder, run_together, scratch_table
-from starloom.sources.exchange import Export
+from starloom.sources.exchange import import_csv, replace_export
 from starloom.sources.landing import Landing
 from starloom.sources.records import OK, QUARANTINE_SCHEMA, type_customer_records, type_sales_records
 from starloom.sources.tables import Table, publish
@@ -134,6 +134,5 @@ def _row_measures(table: Table, entity: Entity) -> DataFrame:
 
 def _export_and_import(spark: SparkSession, source_dir: str, out_dir: str | None, entity: Entity) -> DataFrame:
     path = f"{output_folder(spark, out_dir)}/{entity.name.upper()}_export"
-    export = Export(spark, path, entity.source_schema, not_null=entity.not_null)
-    export.write(Landing(spark, source_dir).latest(entity))
-    return export.read()
+    replace_export(Landing(spark, source_dir).latest(entity).select(*entity.columns), path)
+    return import_csv(spark, path, entity.source_schema, entity.not_null)

@@ -7,6 +7,7 @@ backslash, which the import takes off again.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starloom.files import OwnFolder
+from starloom.files import OwnFolder, matching_paths, move
 from starloom.model import TEXT
 from starloom.sources.tables import WorkTable, marked_writer
 
@@ -45,6 +46,23 @@ def export_csv(rows: DataFrame, folder: str) -> None:
     writer.option("zlib.compress.level", "BEST_SPEED").csv(folder, compression="gzip", quoteAll=bool(texts))
 
 
+def replace_export(rows: DataFrame, folder: str) -> None:
+    """Make ``folder`` hold the exchange files of these rows and no others, for any outside reader.
+
+    The files take the folder's place only once they are complete. The export before is kept, whole, under
+    ``<folder>.earlier``.
+    """
+    spark = rows.sparkSession
+    incoming = OwnFolder(spark, f"{folder}.incoming-")
+    try:
+        export_csv(rows, incoming.path)
+        if matching_paths(spark, folder):
+            move(spark, folder, f"{folder}.earlier/{uuid.uuid4().hex}")
+        move(spark, incoming.path, folder)
+    finally:
+        incoming.remove()
+
+
 def import_csv(spark: SparkSession, folder: str, schema: StructType, not_null: Sequence[str] = ()) -> DataFrame:
     """Read all exchange files of a folder, typed by position.
 

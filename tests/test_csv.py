@@ -20,7 +20,7 @@ from starloom.plans.warehouse import Warehouse
 from starloom.sources.exchange import export_csv, import_csv
 from starloom.sources.records import QUARANTINE_SCHEMA, type_customer_records, type_sales_records
 from starloom.sources.tables import Table
-from tests.support import assert_as_defined, assert_same_rows, write_landing
+from tests.support import ask, assert_as_defined, assert_same_rows, write_landing
 
 SOUND_SALE = "1,2,3,,2023-05-17 09:41:07.5,-4,5.6,\\N"
 
@@ -68,6 +68,10 @@ def test_the_import_fails_on_a_record_that_does_not_fit(spark, tmp_path, record)
 def test_an_export_replaces_the_one_before(spark, landings, tmp_path):
     sales_csv_export(spark, landings["dirty"], str(tmp_path))
     assert_as_defined(sales_csv_export(spark, landings["small"], str(tmp_path)), sales_csv_export, landings["small"])
+    for folder, landing in (("SALES_export", "small"), ("SALES_export.earlier/*", "dirty")):
+        plain = spark.read.csv(str(tmp_path / folder), SALES.source_schema, nullValue="\\N")
+        assert_same_rows(plain, ask(landings[landing], "SELECT * EXCLUDE (row_id, run_ts) FROM latest_sales"))
+    assert {path.name for path in tmp_path.iterdir()} == {"SALES_export", "SALES_export.earlier"}
 
 
 def test_sales_records_get_their_first_fault(spark):
