@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.model import PRODUCT, SALE_MEASURES, SALES, STORE
-from starloom.operators.dimension_merge import version_keys
+from starloom.model import CUSTOMER, PRODUCT, SALE_MEASURES, SALES, STORE
 from starloom.operators.fact_merge import screen_sales
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, lookup_optional
 from starloom.operators.ordered import sum_before, with_running
 from starloom.plans.load import load_warehouse
 from starloom.plans.warehouse import Warehouse
@@ -31,7 +30,9 @@ def sales_fact_key_versions(spark: SparkSession, source_dir: str, out_dir: str |
     A full reload moves even old sales to today's versions; only a sale that has stopped loading can
     still point to a closed one.
     """
-    return facts_by_versions(load_warehouse(spark, source_dir, out_dir, [SALES.name]))
+    warehouse = load_warehouse(spark, source_dir, out_dir, [SALES.name])
+    facts = warehouse.read(SALES.name).where("source_id IS NOT NULL")
+    return with_version_labels(facts.select("source_id", *SALES.link_keys), warehouse)
 
 
 def sales_rejects(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -63,19 +64,16 @@ def surrogate_key_assignment(spark: SparkSession, source_dir: str, out_dir: str
 
 
 def facts_by_source_ids(warehouse: Warehouse) -> DataFrame:
-    """The stored facts, with each dimension key translated back to the member's id."""
-    facts = warehouse.read(SALES.name)
-    for dimension in SALES.links:
-        facts = lookup(facts, version_keys(warehouse.read(dimension.name), dimension), dimension.key_column)
+    """The stored facts, with the ids of the members that they point to."""
+    facts = warehouse.read(SALES.name).withColumn("customer_id", F.expr("nvl2(customer_id_sk, customer_id, NULL)"))
     return facts.select("id_sk", "source_id", *SALES.link_ids, *SALE_MEASURES, "load_date")
 
 
-def facts_by_versions(warehouse: Warehouse) -> DataFrame:
-    """The stored facts that have an id, with the id, number and state of each version they point to."""
-    facts, columns = warehouse.read(SALES.name).where("source_id IS NOT NULL"), ["source_id"]
-    for dimension in SALES.links:
-        labels = [dimension.id_column, f"{dimension.name}_version", f"{dimension.name}_active"]
-        versions = warehouse.version_labels(dimension).select(dimension.key_column, *labels)
-        facts = lookup(facts, versions, dimension.key_column)
-        columns += labels
-    return facts.select(*columns)
+def with_version_labels(facts: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Replace the facts' three keys by the id, number and state of the version that each points to."""
+    columns = facts.drop(*SALES.link_ids, *SALES.link_keys).columns
+    labels = {link: [link.id_column, f"{link.name}_version", f"{link.name}_active"] for link in SALES.links}
+    for dimension, join in ((CUSTOMER, lookup_optional), (STORE, lookup), (PRODUCT, lookup)):
+        versions = warehouse.version_labels(dimension).select(dimension.key_column, *labels[dimension])
+        facts = join(facts.drop(dimension.id_column), versions, dimension.key_column)
+    return facts.select(*columns, *(name for names in labels.values() for name in names))

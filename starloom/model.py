@@ -155,13 +155,19 @@ MONTH_STORE = "month_store"
 TARGETS = (*ENTITY_BY_NAME, MONTH_STORE)
 
 VALIDITY = {"start_date": TIME, "close_date": TIME, "active_flag": FLAG}
+# A fact also keeps the ids that its sale named, the last run that changed it, and flags for how it did.
 FACT_SCHEMA = schema_of(
     id_sk=INTEGER,
     source_id=INTEGER,
     **dict.fromkeys(SALES.link_keys, INTEGER),
     **SALE_MEASURES,
     load_date=TIME,
+    **dict.fromkeys(SALES.link_ids, INTEGER),
+    updated_ts=TIME,
+    change_flags=ORDINAL,
 )
+# The meaning of those flags, from the lowest bit up.
+FACT_CHANGES = ("inserted", "corrected", *(f"{link.name}_moved" for link in SALES.links))
 MONTH_STORE_SCHEMA = schema_of(
     id_sk=INTEGER, run_ts=TIME, month=TEXT, store_id_sk=INTEGER, amount=WHOLE_TOTAL, discount=WHOLE_TOTAL
 )

@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.clock import month_label, month_start
+from starloom.functions.compare import differs
 from starloom.functions.money import sum_or_null
-from starloom.model import FACT_SCHEMA, SALE_MEASURES, SALES, WHOLE_TOTAL, Entity
-from starloom.operators.joins import lookup, mark_known
-from starloom.operators.keys import with_new_keys
+from starloom.model import CUSTOMER, FACT_CHANGES, FACT_SCHEMA, PRODUCT, SALES, STORE, WHOLE_TOTAL, Entity
+from starloom.operators.joins import lookup, lookup_optional, mark_known
+from starloom.operators.keys import key_at, lane_of, with_new_keys
 from starloom.operators.rows import explode_range, latest_rows, union_all
 
-_REFRESHED = [*SALES.link_keys, *SALE_MEASURES]
+_REFRESHED = [*SALES.link_keys, *SALES.values]
 
 
 def resolve_sales(extract: DataFrame, keys: Mapping[Entity, DataFrame]) -> DataFrame:
@@ -26,7 +28,13 @@ def resolve_sales(extract: DataFrame, keys: Mapping[Entity, DataFrame]) -> DataF
     # Copies are combined first: they compress so well that a join would not notice how many meet in one task.
     identified = extract.selectExpr("*", "coalesce(id, row_id) AS _number", "id IS NULL AS _is_row")
     sales = latest_rows(identified, ["_number", "_is_row"], row_count=F.count("*")).drop("_number", "_is_row")
-    for dimension in SALES.links:
+    return with_version_keys(sales, keys)
+
+
+def with_version_keys(sales: DataFrame, keys: Mapping[Entity, DataFrame]) -> DataFrame:
+    """Add the keys of each sale's store, product and customer, and the ``reason`` to reject it if any."""
+    sales = lookup_optional(sales, keys[CUSTOMER], CUSTOMER.id_column)
+    for dimension in (STORE, PRODUCT):
         sales = lookup(sales, keys[dimension], dimension.id_column)
     return sales.withColumn("reason", _reject_reason(F.isnotnull("store_id_sk"), F.isnotnull("product_id_sk")))
 
@@ -51,24 +59,53 @@ def merge_facts(stored: DataFrame, loadable: DataFrame, now: Column, after: Colu
     load date. Facts whose sale is missing or rejected stay as they are; nothing is ever deleted.
     Sales without an id can match nothing, so every run inserts them.
 
+    The fact is scanned once and shuffled once. Facts and sales are dealt into the lanes that hand out keys
+    and are sorted there, which puts each fact right before its sale; one pass then pairs, compares and numbers.
+
     Args:
         stored: The fact table.
         loadable: The rows of ``resolve_sales`` that have no reason to be rejected.
         now: The load date of new facts.
-        after: The greatest key in the fact table.
+        after: A number that no key in the fact table exceeds.
     """
-    # Facts without an id bypass the join, where they would all meet in one task.
-    matchable, unmatchable = stored.where("source_id IS NOT NULL"), stored.where("source_id IS NULL")
-    sale = F.struct(*_REFRESHED).alias("sale")
-    incoming = loadable.where("id IS NOT NULL").select(F.col("id").alias("source_id"), sale)
-    updates = {name: F.expr(f"if(sale IS NULL, {name}, sale.{name})") for name in _REFRESHED}
-    refreshed = matchable.join(incoming, "source_id", "left").withColumns(updates)
+    # Rows without an id are spread by another number, and their copy number keeps them from parting a pair.
+    values = f"struct({', '.join(_REFRESHED)})"
+    facts = stored.selectExpr(
+        *(name for name in FACT_SCHEMA.names if name not in _REFRESHED),
+        "coalesce(source_id, id_sk) AS number",
+        "if(source_id IS NULL, -1L, 0L) AS copy_no",
+        f"{values} AS old",
+    )
+    sales = counted_copies(loadable).selectExpr(
+        "id AS source_id",
+        "coalesce(id, row_id) AS number",
+        "coalesce(copy_no, if(id IS NULL, 1L, 0L)) AS copy_no",
+        f"{values} AS new",
+    )
+    line = Window.partitionBy("lane").orderBy("number", "copy_no", F.desc("id_sk"))
 
-    first_seen = incoming.join(matchable, "source_id", "anti").select("source_id", "sale.*")
-    copies = explode_range(loadable.where("id IS NULL"), "row_count", "copy_no")
-    inserted = with_new_keys(union_all([first_seen, copies]), ["source_id", "row_id", "copy_no"], after)
-    parts = (refreshed, unmatchable, inserted.withColumn("load_date", now))
-    return union_all(part.selectExpr(*FACT_SCHEMA.names) for part in parts)
+    def is_same(step: int) -> Column:
+        return F.coalesce(F.col("source_id") == F.lead("source_id", step).over(line), F.lit(False))
+
+    rows = union_all([facts, sales]).withColumn("lane", lane_of(["number", "copy_no"]))
+    sale = F.when(is_same(1), F.lead("new").over(line)).otherwise(F.col("new"))
+    paired = rows.withColumns({"new": sale, "taken": is_same(-1)}).where("NOT taken")
+    turn = F.count_if(F.isnull("old")).over(line.rowsBetween(Window.unboundedPreceding, 0))
+    judged = paired.withColumns({"new_key": key_at(F.col("lane"), turn, after), "flags": _change_flags(), "now": now})
+    updates = {
+        "id_sk": "coalesce(id_sk, new_key)",
+        **{name: f"if(new IS NULL, old.{name}, new.{name})" for name in _REFRESHED},
+        "load_date": "if(old IS NULL, now, load_date)",
+        "updated_ts": "if(flags > 0, now, updated_ts)",
+        "change_flags": "if(flags > 0, flags, change_flags)",
+    }
+    return judged.selectExpr(*(f"{updates.get(name, name)} AS {name}" for name in FACT_SCHEMA.names))
+
+
+def change_counts(merged: DataFrame, now: Column) -> DataFrame:
+    """One row with the number of facts that the merge at ``now`` flagged in each way."""
+    flags = {name: F.getbit("change_flags", F.lit(bit)) == 1 for bit, name in enumerate(FACT_CHANGES)}
+    return merged.where(F.col("updated_ts") == now).agg(*(F.count_if(flags[name]).alias(name) for name in flags))
 
 
 def month_store_totals(sales: DataFrame, *also_by: str) -> DataFrame:
@@ -101,3 +138,12 @@ def _reject_reason(store_known: Column, product_known: Column) -> Column:
         .when(~store_known, "unknown_store")
         .when(~product_known, "unknown_product")
     )
+
+
+def _change_flags() -> Column:
+    """A fact is corrected if the source changed its sale, and moved if the same id now has another version."""
+    matched = F.isnotnull("old") & F.isnotnull("new")
+    differ = partial(differs, "old", "new")
+    moves = (differ([link.key_column]) & ~differ([link.id_column]) for link in SALES.links)
+    flags = [F.isnull("old"), *(matched & change for change in (differ(SALES.values), *moves))]
+    return sum(flag.cast("int") * (1 << bit) for bit, flag in enumerate(flags))

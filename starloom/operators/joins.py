@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from starloom.session import materialized, shuffle_width
+from starloom.session import shuffle_width
 
 # A tile of a many-to-many join pairs about this many rows of each side.
 TILE_ROWS = 500
@@ -35,6 +35,15 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.selectExpr("*", stand_in).join(entries, ["_stand_in", *kept], how).drop("_stand_in")
 
 
+def lookup_optional(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """A left ``lookup`` by a key that is often null. Such rows can match nothing, and skip the join and its shuffle.
+
+    ``rows`` is read twice, so it should come straight from a table or from an aggregation.
+    """
+    found = lookup(rows.where(F.isnotnull(key)), table, key)
+    return found.unionByName(rows.where(F.isnull(key)), allowMissingColumns=True)
+
+
 def mark_known(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
     """Add a flag that says whether a row's values occur in ``keys``, a table of different keys."""
     marked = lookup(rows, keys.withColumn(name, F.lit(True)), keys.columns)
@@ -42,14 +51,14 @@ def mark_known(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
 
 
 def missing_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The different non-null keys that the rows name but ``keys`` lacks, stored so that their size is known.
+    """The different non-null keys that the rows name but ``keys`` lacks.
 
-    They are usually few even when ``keys`` is far too large to broadcast. Looking the rows up in them
-    instead then shuffles only the key columns, not the rows.
+    They are usually few even when ``keys`` is far too large to broadcast. Storing them, so that their size
+    is known, and looking the rows up in them then shuffles only the key columns, not the rows.
     """
     named = rows.select(*keys.columns).dropna().distinct()
     # Spark could move an anti join below the distinct, and would then shuffle every row.
-    return materialized(mark_known(named, keys, "_known").where("NOT _known").drop("_known"))
+    return mark_known(named, keys, "_known").where("NOT _known").drop("_known")
 
 
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:

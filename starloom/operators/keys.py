@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 # A trillion new rows leave about fifteen million in each lane.
 LANES = 1 << 16
+# Each load run hands out keys from a block of its own, so none has to look for the greatest key so far.
+KEYS_PER_RUN = 10**13
 
 
 def last_key(table: DataFrame) -> Column:
@@ -23,6 +25,15 @@ def with_new_keys(rows: DataFrame, identity: Sequence[str], after: Column) -> Da
     takes one even shuffle and no counting pass, and a retried task or a repeated load gives every
     row the same key again. Like those of an identity column, the keys have gaps.
     """
-    lane = F.pmod(F.xxhash64(*identity), F.lit(LANES))
-    turn = F.row_number().over(Window.partitionBy(lane).orderBy(*identity)).cast("long") - 1
-    return rows.withColumn("id_sk", after + 1 + turn * LANES + lane)
+    lane = lane_of(identity)
+    turn = F.row_number().over(Window.partitionBy(lane).orderBy(*identity))
+    return rows.withColumn("id_sk", key_at(lane, turn, after))
+
+
+def lane_of(identity: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*identity), F.lit(LANES))
+
+
+def key_at(lane: Column, turn: Column, after: Column) -> Column:
+    """The key that a lane hands out in its ``turn``, which counts from 1."""
+    return after + 1 + (turn.cast("long") - 1) * LANES + lane

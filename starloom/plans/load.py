@@ -7,7 +7,7 @@ are therefore the same call as the first load.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor, wait
 from datetime import datetime
 
@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 from starloom.model import TARGETS, Entity, source_of, with_prerequisites
 from starloom.plans import steps
 from starloom.plans.gates import Gate
-from starloom.plans.warehouse import Warehouse, runs_after
+from starloom.plans.warehouse import Warehouse, run_version, runs_after
 from starloom.sources.landing import Landing
 
 log = logging.getLogger(__name__)
@@ -77,9 +77,46 @@ def load_warehouse(
 
     Absent tables are created. Without ``root`` a new warehouse is built in the session's shared folder.
     """
-    warehouse, landing, targets = Warehouse(spark, root), Landing(spark, source_dir), with_prerequisites(targets)
-    runs = runs_after(landing.runs, min(map(warehouse.loaded_version, targets)))
+    warehouse, landing = Warehouse(spark, root), Landing(spark, source_dir)
+    load_runs(warehouse, landing, landing.runs.clocks, targets, gates)
+    return warehouse
+
+
+def load_runs(
+    warehouse: Warehouse,
+    landing: Landing,
+    runs: Sequence[datetime],
+    targets: Iterable[str] = TARGETS,
+    gates: Sequence[Gate] = (),
+    after_run: Callable[[Warehouse], None] | None = None,
+) -> None:
+    """Create absent tables, and load those of the runs that are not stored yet, calling ``after_run`` after each.
+
+    Loads only move forward in time. A run that the warehouse has already passed is left out, with a warning.
+    """
+    targets = with_prerequisites(targets)
+    skipped = warehouse.skipped_runs(runs, targets)
+    for run_ts in skipped:
+        log.warning("run %s was listed after a newer one was loaded, and is left out until it is backfilled", run_ts)
+    pending = runs_after(runs, min(map(warehouse.loaded_version, targets)))
     warehouse.create(set(map(source_of, targets)), targets)
-    for run_ts in runs:
+    for run_ts in (run_ts for run_ts in pending if run_ts not in skipped):
         load_run(warehouse, landing, run_ts, targets, gates)
-    return warehouse
+        if after_run:
+            after_run(warehouse)
+
+
+def rewind_for_late_runs(warehouse: Warehouse, landing: Landing) -> list[datetime]:
+    """Take back every run from the first skipped one on, so that the next load redoes them in order.
+
+    Returns the runs that had been skipped. Earlier runs stay as they are, keys included. Nothing is taken
+    back if the state to go back to has been expired, and after a failure the call can be repeated.
+    """
+    skipped = warehouse.skipped_runs(landing.runs.clocks)
+    if skipped:
+        log.warning("backfilling %s", ", ".join(map(str, skipped)))
+        for target in TARGETS:
+            warehouse.read(target, as_of=skipped[0])
+        for table in (table for target in reversed(TARGETS) for table in warehouse.tables_of(target)):
+            table.withdraw(run_version(skipped[0]))
+    return skipped

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
@@ -11,8 +12,7 @@ from starloom.functions.clock import instant
 from starloom.model import MONTH_STORE, SALES, STORE, Entity, source_of
 from starloom.operators.constraints import constraint_findings, repeated_id_findings
 from starloom.operators.dimension_merge import merge_extract, resolve_parents
-from starloom.operators.fact_merge import aggregate_rows, counted_copies, merge_facts, resolve_sales
-from starloom.operators.keys import last_key
+from starloom.operators.fact_merge import aggregate_rows, change_counts, counted_copies, merge_facts, resolve_sales
 from starloom.plans.warehouse import Warehouse, run_version
 from starloom.session import run_together, scratch_table
 from starloom.sources.tables import Table
@@ -45,38 +45,41 @@ def load_target(warehouse: Warehouse, target: str, run_ts: datetime) -> None:
         load_dimension(warehouse, source_of(target), run_ts)
 
 
-def load_dimension(warehouse: Warehouse, dimension: Entity, run_ts: datetime) -> None:
+def load_dimension(
+    warehouse: Warehouse, dimension: Entity, run_ts: datetime, merge: Callable[..., DataFrame] = merge_extract
+) -> None:
     """Merge the temp table into its dimension, and record its repeated ids and over-long texts.
 
     Closed versions and their successors are one write, and so succeed or fail together.
     """
-    table = warehouse.targets[dimension.name]
-    stored, extract = table.read(), warehouse.temp[dimension].read()
+    extract, after = warehouse.temp[dimension].read(), warehouse.key_floor(dimension.name, run_ts)
     parent_keys = warehouse.active_keys(dimension.parent, run_ts) if dimension.parent else None
     resolved = resolve_parents(extract, dimension, parent_keys)
-    merged = merge_extract(stored.where("active_flag"), resolved, dimension, instant(run_ts), last_key(stored))
+    merged = merge(warehouse.active(dimension), resolved, dimension, instant(run_ts), after)
     findings = constraint_findings(extract, dimension)
-    _store(warehouse, run_ts, (table, merged), (warehouse.findings[dimension], findings))
+    _store(warehouse, run_ts, (warehouse.targets[dimension.name], merged), (warehouse.findings[dimension], findings))
 
 
 def load_facts(warehouse: Warehouse, run_ts: datetime) -> None:
-    """Upsert the temp sales into the fact, and record repeated ids and the sales that cannot be loaded."""
+    """Upsert the temp sales into the fact, and record repeated ids, rejected sales and what the merge changed."""
     table = warehouse.targets[SALES.name]
-    stored = table.read()
     keys = {dimension: warehouse.active_keys(dimension, run_ts) for dimension in SALES.links}
     with scratch_table(resolve_sales(warehouse.temp[SALES].read(), keys)) as sales:
-        merged = merge_facts(stored, sales.where("reason IS NULL"), instant(run_ts), last_key(stored))
+        after = warehouse.key_floor(SALES.name, run_ts)
+        merged = merge_facts(table.read(), sales.where("reason IS NULL"), instant(run_ts), after)
         # Every task finds a few of these rows; rebalancing spares a tiny file for each.
         rejects = counted_copies(sales.where("reason IS NOT NULL")).hint("rebalance")
         findings = repeated_id_findings(sales).hint("rebalance")
         _store(warehouse, run_ts, (table, merged), (warehouse.rejects, rejects), (warehouse.findings[SALES], findings))
+    changes = change_counts(warehouse.read(SALES.name, run_ts), instant(run_ts))
+    _store(warehouse, run_ts, (warehouse.fact_changes, changes))
 
 
 def append_month_store(warehouse: Warehouse, run_ts: datetime) -> None:
     """Append the temp sales' totals by month and store version to the aggregate."""
-    table = warehouse.targets[MONTH_STORE]
     sales, store_keys = warehouse.temp[SALES].read(), warehouse.active_keys(STORE, run_ts)
-    _store(warehouse, run_ts, (table, aggregate_rows(sales, store_keys, last_key(table.read()))))
+    totals = aggregate_rows(sales, store_keys, warehouse.key_floor(MONTH_STORE, run_ts))
+    _store(warehouse, run_ts, (warehouse.targets[MONTH_STORE], totals))
 
 
 def _store(warehouse: Warehouse, run_ts: datetime, *outputs: tuple[Table, DataFrame]) -> None:

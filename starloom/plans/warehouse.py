@@ -6,22 +6,24 @@
     <root>/STG        staging: the exports, typed
     <root>/TMP        temp: the copy of staging that the merges read
     <root>/TGT        seven dimensions, the sales fact and the month-by-store aggregate
-    <root>/AUDIT      each run's findings and rejected sales
+    <root>/AUDIT      each run's findings, rejected sales and counts of changed facts
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.files import matching_paths
+from starloom.functions.clock import instant
 from starloom.model import (
     DIMENSIONS,
     ENTITIES,
     EXACT_TOTALS_SCHEMA,
+    FACT_CHANGES,
     FACT_SCHEMA,
     INTEGER,
     MONTH_STORE,
@@ -36,14 +38,16 @@ from starloom.model import (
     source_of,
 )
 from starloom.operators.dimension_merge import version_keys
+from starloom.operators.keys import KEYS_PER_RUN
 from starloom.session import output_folder, run_together
 from starloom.sources.exchange import Export
 from starloom.sources.tables import AppendTable, DimensionTable, PartitionTable, Table, WorkTable
 
-MONTH_STORE_TABLE = "DWH_F_AGG_SALES_STORE_MONTH_T"
+MONTH_STORE_TABLE = "DWH_F_AGG_SLS_PLC_MONTH_T"
 EXACT_TOTALS_TABLE = "DWH_F_AGG_SALES_STORE_MONTH_EXACT_T"
 FINDINGS_SCHEMA = schema_of(run_ts=TIME, problem=TEXT, id=INTEGER, column_name=TEXT, extent=INTEGER)
 REJECTS_SCHEMA = schema_of(run_ts=TIME, row_id=INTEGER, **SALES.columns, reason=TEXT)
+CHANGES_SCHEMA = schema_of(run_ts=TIME, **dict.fromkeys(FACT_CHANGES, INTEGER))
 
 
 def run_version(run_ts: datetime) -> int:
@@ -68,6 +72,7 @@ class Warehouse:
         findings: Each entity's repeated ids and over-long texts, by run. ``extent`` is the number
             of rows or characters.
         rejects: The sales that each run could not load.
+        fact_changes: How many facts each run inserted, corrected and moved.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
@@ -85,6 +90,7 @@ class Warehouse:
             self.temp[entity] = WorkTable(spark, f"{root}/TMP/{entity.table_name('TMP')}", schema)
             self.findings[entity] = AppendTable(spark, f"{audit}/{label}_FINDINGS", FINDINGS_SCHEMA)
         self.rejects = AppendTable(spark, f"{audit}/SALES_REJECTS", REJECTS_SCHEMA)
+        self.fact_changes = AppendTable(spark, f"{audit}/SALES_CHANGES", CHANGES_SCHEMA)
 
         self.targets: dict[str, Table] = {
             entity.name: DimensionTable(spark, f"{root}/TGT/{entity.table_name('DWH')}", dimension_schema(entity))
@@ -112,7 +118,7 @@ class Warehouse:
 
     def register_views(self) -> None:
         """Make every staging, temp, target and audit table, as it stands now, available to SQL by its name."""
-        for table in (*self.tables(), self.exact_totals, *self.findings.values(), self.rejects):
+        for table in (*self.tables(), self.exact_totals, *self.findings.values(), self.rejects, self.fact_changes):
             table.read().createOrReplaceTempView(table.name)
 
     def superseded_folders(self) -> list[str]:
@@ -129,17 +135,35 @@ class Warehouse:
         ]
 
     def read(self, target: str, as_of: datetime | None = None) -> DataFrame:
-        """A target after its last complete load, or as it stood at ``as_of``."""
+        """A target after its last complete load, or as it stood at ``as_of``, unless that state has been expired."""
+        if as_of and self._is_expired(target, as_of):
+            raise FileNotFoundError(f"{target} as of {as_of} has been expired from {self.root}")
         return self.targets[target].read(run_version(as_of) if as_of else None)
 
+    def tables_of(self, target: str) -> list[Table]:
+        """The tables that a run writes for a target. The last is its log, which keeps a version of every run."""
+        if target == MONTH_STORE:
+            return [self.targets[target]]
+        audits = [self.rejects, self.fact_changes] if target == SALES.name else []
+        return [self.targets[target], *audits, self.findings[source_of(target)]]
+
+    def logged_versions(self, target: str, up_to: int | None = None) -> list[int]:
+        """The versions of all runs that a target has taken, also where their rows have since been replaced."""
+        return self.tables_of(target)[-1].versions(up_to)
+
     def loaded_version(self, target: str) -> int:
         """The version of the last run that a target and its audit tables all hold."""
-        tables = [self.targets[target]]
-        if target != MONTH_STORE:
-            tables.append(self.findings[source_of(target)])
-        if target == SALES.name:
-            tables.append(self.rejects)
-        return min(table.newest_version() for table in tables)
+        return min(table.newest_version() for table in self.tables_of(target))
+
+    def skipped_runs(self, runs: Sequence[datetime], targets: Iterable[str] = TARGETS) -> list[datetime]:
+        """Those of the runs that a target has passed without taking them, because they were listed late."""
+        logs = [set(log) for log in map(self.logged_versions, targets) if log]
+        passed = {run for log in logs for run in runs if run_version(run) not in log and run_version(run) < max(log)}
+        return sorted(passed)
+
+    def key_floor(self, target: str, run_ts: datetime) -> Column:
+        """The number after which the keys that a run adds to a target begin."""
+        return F.lit(len(self.logged_versions(target, run_version(run_ts) - 1)) * KEYS_PER_RUN)
 
     def has_reached(self, target: str, run_ts: datetime) -> bool:
         """Whether a target holds this run or a later one. Loads only move forward in time."""
@@ -168,3 +192,15 @@ class Warehouse:
             *dimension.texts,
             *dimension.link_keys,
         )
+
+    def _is_expired(self, target: str, as_of: datetime) -> bool:
+        table, version = self.targets[target], run_version(as_of)
+        if table.newest_version() <= version:
+            return False
+        if source_of(target).is_fact:
+            return table.newest_version(version) < max(self.logged_versions(target, version), default=-1)
+        if any(folder.endswith("active_flag=true") for folder in table.live_folders(version)):
+            return False
+        # Either no version was active then, or their folder is gone. Today's history tells which.
+        was_open = F.col("active_flag") | (F.col("close_date") > instant(as_of))
+        return not table.read().where((F.col("created_ts") <= instant(as_of)) & was_open).isEmpty()

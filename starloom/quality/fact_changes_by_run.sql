@@ -1,19 +1,22 @@
 WITH loads AS (
-    SELECT s.run_ts, s.id, (s.transaction_time, s.quantity, s.amount, s.discount) AS measures,
-        (st.source_id, st.version_no) AS store, (p.source_id, p.version_no) AS product,
-        (c.source_id, c.version_no) AS customer
+    SELECT s.*, (store_id, product_id, customer_id, transaction_time, quantity, amount, discount) AS sale,
+        st.version_no AS store, p.version_no AS product, c.version_no AS customer
     FROM screened_sales s
     JOIN store_states st ON st.run_ts = s.run_ts AND st.source_id = s.store_id AND st.active_flag
     JOIN product_states p ON p.run_ts = s.run_ts AND p.source_id = s.product_id AND p.active_flag
     LEFT JOIN customer_states c ON c.run_ts = s.run_ts AND c.source_id = s.customer_id AND c.active_flag
+),
+changes AS (
+    SELECT n.run_ts, o.id IS NULL AS is_new, n.sale IS DISTINCT FROM o.sale AS sale,
+        n.store_id = o.store_id AND n.store <> o.store AS store,
+        n.product_id = o.product_id AND n.product <> o.product AS product,
+        n.customer_id = o.customer_id AND n.customer IS DISTINCT FROM o.customer AS customer
+    FROM loads n
+    ASOF LEFT JOIN loads o ON o.id = n.id AND n.run_ts > o.run_ts
 )
-SELECT n.run_ts,
-    count(*) FILTER (o.id IS NULL) AS inserted,
-    count(o.id) FILTER (n.measures IS DISTINCT FROM o.measures) AS corrected,
-    count(o.id) FILTER (n.store IS DISTINCT FROM o.store) AS store_moved,
-    count(o.id) FILTER (n.product IS DISTINCT FROM o.product) AS product_moved,
-    count(o.id) FILTER (n.customer IS DISTINCT FROM o.customer) AS customer_moved
-FROM loads n
-ASOF LEFT JOIN loads o ON o.id = n.id AND n.run_ts > o.run_ts
-GROUP BY n.run_ts
-HAVING inserted + corrected + store_moved + product_moved + customer_moved > 0
+SELECT run_ts, count(*) FILTER (is_new) AS inserted, count(*) FILTER (sale AND NOT is_new) AS corrected,
+    count(*) FILTER (store) AS store_moved, count(*) FILTER (product) AS product_moved,
+    count(*) FILTER (customer) AS customer_moved
+FROM runs
+LEFT JOIN changes USING (run_ts)
+GROUP BY run_ts

@@ -2,21 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.clock import instant
-from starloom.functions.compare import differs
-from starloom.functions.runs import Runs
-from starloom.model import SALE_MEASURES, SALES, TARGETS, links_of, source_of
+from starloom.model import SALES, TARGETS, links_of, source_of
 from starloom.operators.joins import mark_known
 from starloom.operators.rows import union_all
-from starloom.operators.successive import run_to_run_changes
 from starloom.plans.load import load_warehouse
 from starloom.plans.warehouse import Warehouse
-from starloom.sources.landing import Landing
 
 
 def warehouse_key_audit(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -30,10 +25,11 @@ def warehouse_key_audit(spark: SparkSession, source_dir: str, out_dir: str | Non
 def fact_changes_by_run(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the fact and count the facts that each run inserted, corrected, or moved to other dimension versions.
 
-    A moved fact changes last year's reports by hierarchy although no sale was touched. The counts
-    need the fact's earlier versions, so they hold only while none has been expired.
+    A fact is corrected if the source changed anything in its sale, such as the store that it names. It is
+    moved if it names the same member as before but points to another version, which changes last year's
+    reports by hierarchy. The merge counts as it goes, so the counts outlive the fact's earlier versions.
     """
-    return fact_changes(load_warehouse(spark, source_dir, out_dir, [SALES.name]), Landing(spark, source_dir).runs)
+    return load_warehouse(spark, source_dir, out_dir, [SALES.name]).fact_changes.read()
 
 
 def key_violations(warehouse: Warehouse) -> DataFrame:
@@ -44,25 +40,6 @@ def key_violations(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def fact_changes(warehouse: Warehouse, runs: Runs) -> DataFrame:
-    """Compare the fact as it stood after each run with the run before; a run that changed nothing has no row."""
-    content = F.struct(*SALES.link_keys, *SALE_MEASURES).alias("value")
-    states = union_all(
-        warehouse.read(SALES.name, run_ts).select("id_sk", instant(run_ts).alias("run_ts"), content)
-        for run_ts in runs.clocks or [None]
-    )
-    changes = run_to_run_changes(states, runs, ["id_sk"])
-
-    def updates_of(fields: Iterable[str]) -> Column:
-        return F.count_if(F.isnotnull("old") & differs("old", "new", fields))
-
-    return changes.groupBy("run_ts").agg(
-        F.count_if(F.isnull("old")).alias("inserted"),
-        updates_of(SALE_MEASURES).alias("corrected"),
-        *(updates_of([link.key_column]).alias(f"{link.name}_moved") for link in SALES.links),
-    )
-
-
 def _rule_outcomes(warehouse: Warehouse, target: str) -> Iterator[DataFrame]:
     """For each rule of a target, the ``count`` of every value in its column and whether that is ``broken``."""
     rows, entity = warehouse.read(target), source_of(target)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.clock import month_label
 from starloom.model import COUNTRY, CUSTOMER, MONEY_TOTAL, PRODUCT, REGION, SALES, STORE, Entity
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, lookup_optional
 from starloom.plans.load import load_warehouse
 from starloom.plans.warehouse import Warehouse
 from starloom.sources.landing import Landing
@@ -88,5 +88,6 @@ def store_paths(warehouse: Warehouse) -> DataFrame:
 def _with_known(rows: DataFrame, members: DataFrame, dimension: Entity) -> DataFrame:
     """Attach the member that each row names, and clear an id that names none."""
     key = dimension.id_column
-    attached = lookup(rows, members.withColumn("_known_id", F.col(key)), key)
+    join = lookup_optional if dimension is CUSTOMER else lookup
+    attached = join(rows, members.withColumn("_known_id", F.col(key)), key)
     return attached.drop(key).withColumnRenamed("_known_id", key)

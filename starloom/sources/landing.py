@@ -15,6 +15,7 @@ from starloom.functions.runs import Runs
 from starloom.model import INTEGER, SALES, TEXT, TIME, Entity, schema_of, version_schema
 from starloom.operators.joins import missing_keys
 from starloom.operators.rows import latest_rows
+from starloom.session import materialized
 
 RUNS_TABLE = "load_runs"
 RECORDS_TABLE = "export_records"
@@ -85,7 +86,7 @@ class Landing:
 
     def missing_ids_by_run(self, dimension: Entity) -> DataFrame:
         """The ids that a run's sales name but its extract of the dimension lacks, beside ``run_ts``."""
-        return missing_keys(self.extracts(SALES), self.member_ids_by_run(dimension))
+        return materialized(missing_keys(self.extracts(SALES), self.member_ids_by_run(dimension)))
 
     def standing(self, dimension: Entity) -> DataFrame:
         """A versioned dimension as an earlier system left it, possibly damaged."""

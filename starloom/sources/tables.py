@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from starloom.files import GLOB_CHARACTERS, OwnFolder, is_file, matching_paths
+from starloom.files import GLOB_CHARACTERS, OwnFolder, is_file, matching_paths, move
 from starloom.session import output_folder
 
 MARKER = "_SUCCESS"
@@ -82,6 +82,12 @@ class Table:
         replaced = set(self._partitions(complete)).difference(self.live_folders(up_to))
         return sorted(failed | replaced)
 
+    def withdraw(self, version: int) -> None:
+        """Take back the versions from this one on, newest first. They are kept in the subfolder ``withdrawn``."""
+        for folder in reversed(self._complete()):
+            if _number_of(folder) >= version:
+                move(self.spark, folder, f"{self.path}/withdrawn/{folder.rpartition('/')[2]}")
+
     def _save(self, rows: DataFrame, folder: OwnFolder) -> None:
         if self.partition_by:
             # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
@@ -91,8 +97,10 @@ class Table:
     def _load(self, folders: list[str]) -> DataFrame:
         if not folders:
             return self._empty()
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).selectExpr(*self.schema.names)
+        reader = self.spark.read.schema(self.schema)
+        if not self.partition_by:
+            return reader.parquet(*folders)
+        return reader.option("basePath", self.path).parquet(*folders).selectExpr(*self.schema.names)
 
     def _empty(self) -> DataFrame:
         nulls = [f"CAST(NULL AS {column.dataType.simpleString()}) AS {column.name}" for column in self.schema]
@@ -119,9 +127,12 @@ class AppendTable(Table):
     def live_folders(self, up_to: int | None = None) -> list[str]:
         return self._complete(up_to)
 
+    def folders_after(self, version: int, up_to: int | None = None) -> list[str]:
+        return [folder for folder in self._complete(up_to) if _number_of(folder) > version]
+
     def read_after(self, version: int, up_to: int | None = None) -> DataFrame:
         """The rows that the versions after this one added."""
-        return self._load([folder for folder in self._complete(up_to) if _number_of(folder) > version])
+        return self._load(self.folders_after(version, up_to))
 
 
 class PartitionTable(Table):

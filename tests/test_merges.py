@@ -106,7 +106,8 @@ def resolve(spark, extract: list[tuple]):
 
 
 def test_facts_are_overwritten_inserted_or_left_alone(spark):
-    stored = [(key, sale, 5, 5, 5, None, 1, None, None, JAN) for key, sale in [(1, 1), (2, 2), (3, 3), (7, None)]]
+    facts = [(1, 1), (2, 2), (3, 3), (7, None)]
+    stored = [(key, sale, 5, 5, 5, None, 1, None, None, JAN, 1, 1, 1, JAN, 1) for key, sale in facts]
     extract = [
         (1, 1, 1, 1, 1, 8),
         (2, 1, 1, 1, 99, None),
@@ -122,10 +123,10 @@ def test_facts_are_overwritten_inserted_or_left_alone(spark):
     assert_same_rows(
         [(key if key <= LAST_KEY else None, *rest) for key, *rest in merged],
         [
-            (1, 1, 11, 11, None, None, None, None, None, JAN),
+            (1, 1, 11, 11, None, None, None, None, None, JAN, 1, 1, 99, FEB, 0b01110),
             *stored[1:],
-            (None, 7, 11, 11, 11, None, 9, None, None, FEB),
-            *[(None, None, 11, 11, None, None, 6, None, None, FEB)] * 2,
+            (None, 7, 11, 11, 11, None, 9, None, None, FEB, 1, 1, 1, FEB, 0b00001),
+            *[(None, None, 11, 11, None, None, 6, None, None, FEB, 1, 1, None, FEB, 0b00001)] * 2,
         ],
     )
 

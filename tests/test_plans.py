@@ -7,12 +7,15 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from starloom.functions.clock import instant
 from starloom.jobs import run_job
 from starloom.model import PRODUCT, SALES
+from starloom.operators.fact_merge import merge_facts, resolve_sales
 from starloom.operators.joins import lookup
+from starloom.session import materialized
 from starloom.sources.landing import Landing
 from starloom.streaming import stream_product_parent_history
-from tests.support import assert_as_defined, configured
+from tests.support import APR, assert_as_defined, configured
 
 # The least that a session must allow, with the sizes scaled down to those of the test.
 PLAIN_SKEW_SETTINGS = {
@@ -54,6 +57,19 @@ def test_active_versions_are_read_without_the_history(loaded, plan_of):
     assert re.search(r"PartitionFilters: \[[^\]]*active_flag", plan_of(loaded("small").active(PRODUCT)))
 
 
+def test_the_fact_is_merged_in_one_scan_and_one_shuffle_and_null_customers_skip_their_join(loaded, spread_out, plan_of):
+    warehouse = loaded("small")
+    sales = resolve_sales(warehouse.temp[SALES].read(), {link: warehouse.active_keys(link) for link in SALES.links})
+    joined, _, bypassing = plan_of(sales).partition("Filter isnull(customer_id")
+    assert "Union" in joined and "Filter isnotnull(customer_id" in joined and "DWH_D_CUSTOMER_LU" not in bypassing
+
+    after = warehouse.key_floor(SALES.name, APR)
+    plan = plan_of(merge_facts(warehouse.read(SALES.name), materialized(sales), instant(APR), after))
+    above_the_fact, _ = plan.split("DWH_F_SALES_TRXN_B")
+    assert above_the_fact.count("Exchange") == above_the_fact.count("Sort ") == 1
+    assert "Join" not in plan and "max(" not in plan
+
+
 def test_all_runs_are_compared_in_one_shuffle(spark, landings, plan_of):
     assert plan_of(run_job(spark, "customer_attribute_changes", landings["small"])).count("Exchange") == 1
 
