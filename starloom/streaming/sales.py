@@ -5,12 +5,14 @@ Each job resumes from the progress stored in its ``out_dir``, and returns its ta
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.clock import microseconds
+from starloom.functions.clock import instant, microseconds
 from starloom.functions.money import sum_or_zero
 from starloom.model import INTEGER, MONEY_TOTAL, SALES, TEXT, TIME, schema_of
 from starloom.operators.fact_merge import month_store_totals, screen_sales
@@ -52,10 +54,11 @@ def stream_sales_fact_upsert(
         return latest_rows(rows, ["source_id"], ["updated_ts", "row_id"], load_date=F.min("load_date"))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        sales = _qualified(batch, landing)
-        quarantine.write(sales.where("reason IS NOT NULL").hint("rebalance"), batch_id)
-        renamed = sales.selectExpr("*", "id AS source_id", "run_ts AS load_date", "run_ts AS updated_ts")
-        facts.fold(batch_id, renamed.where("reason IS NULL"), newest)
+        with _qualified(batch, landing) as sales:
+            unqualified = sales.where("reason IS NOT NULL").hint("rebalance")
+            renamed = sales.selectExpr("*", "id AS source_id", "run_ts AS load_date", "run_ts AS updated_ts")
+            upsert = partial(facts.fold, batch_id, renamed.where("reason IS NULL"), newest)
+            run_together(spark, partial(quarantine.write, unqualified, batch_id), upsert)
 
     run_stream(landing.landed_stream(SALES, pace.files_per_batch), apply_batch, folder, pace)
     return facts.read().drop("row_id")
@@ -125,7 +128,7 @@ def stream_customer_visits(
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         receipts = batch.select(*seen.key).dropna().distinct()
-        with scratch_table(receipts.join(seen.read(batch_id - 1), seen.key, "anti")) as fresh:
+        with scratch_table(receipts.join(seen.read(batch_id - 1, receipts), seen.key, "anti")) as fresh:
             seen.upsert(batch_id, fresh)
             old = visits.read(batch_id - 1, fresh.select("customer_id", "store_id"))
             visits.rebuild(batch_id, old, _extended_visits(old, fresh))
@@ -134,19 +137,28 @@ def stream_customer_visits(
     return visits.read()
 
 
-def _qualified(sales: DataFrame, landing: Landing) -> DataFrame:
-    """Add the ``reason`` why a row cannot become a fact, and clear a customer that the row's run does not know."""
+@contextmanager
+def _qualified(sales: DataFrame, landing: Landing) -> Iterator[DataFrame]:
+    """The sales with the ``reason`` why a row cannot become a fact, and without customers that their run lacks.
+
+    Only the dimension extracts of the batch's own runs are read, and nothing stays stored after the block.
+    """
+    in_runs = F.col("run_ts").between(*map(instant, sales.agg(F.min("run_ts"), F.max("run_ts")).first()))
     stores, products, customers = (
-        landing.landed(link).selectExpr("run_ts", f"id AS {link.id_column}").distinct() for link in SALES.links
-    )
-    searches = [partial(missing_keys, sales, ids) for ids in (products, customers)]
-    missing_products, strangers = run_together(landing.spark, *searches)
-    return mark_known(screen_sales(sales, stores, missing_products), strangers, "is_stranger").withColumns(
-        {
-            "reason": F.expr("if(id IS NULL, 'no_id', reason)"),
-            "customer_id": F.expr("if(is_stranger, NULL, customer_id)"),
-        }
+        landing.landed(link).where(in_runs).selectExpr("run_ts", f"id AS {link.id_column}").distinct()
+        for link in SALES.links
     )
+    with ExitStack() as stored:
+        tables = (scratch_table(missing_keys(sales, ids)) for ids in (products, customers))
+        searches = [partial(stored.enter_context, table) for table in tables]
+        missing_products, strangers = run_together(landing.spark, *searches)
+        screened = mark_known(screen_sales(sales, stores, missing_products), strangers, "is_stranger").withColumns(
+            {
+                "reason": F.expr("if(id IS NULL, 'no_id', reason)"),
+                "customer_id": F.expr("if(is_stranger, NULL, customer_id)"),
+            }
+        )
+        yield stored.enter_context(scratch_table(screened))
 
 
 def _adjusted_totals(totals: DataFrame, old_sales: DataFrame, new_sales: DataFrame) -> DataFrame:

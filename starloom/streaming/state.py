@@ -4,20 +4,29 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starloom.files import size_of
 from starloom.model import FLAG, INTEGER, schema_of
 from starloom.operators.joins import lookup
 from starloom.operators.rows import latest_rows, union_all
 from starloom.sources.tables import AppendTable, Table
 
-BATCHES_PER_SNAPSHOT = 10
+# A new snapshot is considered every so many batches, and written if the changes have reached this share of the old.
+BATCHES_PER_SNAPSHOT, CHANGED_SHARE = 10, 0.25
+# It is written in any case once there are this many folders of changes to list.
+MAX_CHANGE_FOLDERS = 500
+# Up to this many keys are handed to the scan one by one, and more as the range that they span.
+MAX_LISTED_KEYS = 500
 
 
 class KeyedTable:
-    """A snapshot and the changes since. A batch writes only its own rows, and every tenth a new snapshot.
+    """A snapshot and the changes since. A batch writes only its own rows, until they add up to a new snapshot.
+
+    Rows are stored in the order of their keys, and a batch's keys are pushed into the scan, so Parquet's
+    statistics skip the files and pages that hold none of them.
 
     Each update is based on the table as it stood before that batch, so replaying a batch changes nothing.
     """
@@ -29,22 +38,28 @@ class KeyedTable:
         self.changes = AppendTable(spark, f"{path}/changes", change_schema)
 
     def read(self, up_to: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The table now or after batch ``up_to``; only the rows that agree with ``matching``, a part of the key."""
-        parts = [self.snapshots.read(up_to), self.changes.read_after(self.snapshots.newest_version(up_to), up_to)]
-        if matching is not None:
-            parts = [lookup(part, matching.distinct(), matching.columns, "semi") for part in parts]
+        """The table now or after batch ``up_to``; only the rows that agree with ``matching``, a start of the key."""
+        base = self.snapshots.newest_version(up_to)
+        parts = [self.snapshots.read(up_to), self.changes.read_after(base, up_to)]
+        if matching is not None and base >= 0:
+            wanted = self._scan_filter(matching)
+            parts = [lookup(part.where(wanted), matching.distinct(), matching.columns, "semi") for part in parts]
         snapshot, changes = parts
         return self._applied(snapshot, latest_rows(changes, self.key, ["batch_id"]))
 
+    def last_batch(self) -> int:
+        """The number of the last batch that is stored; -1 if there is none."""
+        return max(self.snapshots.newest_version(), self.changes.newest_version())
+
     def upsert(self, batch_id: int, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Store the rows in place of those with the same keys, and delete the keys of ``removed``."""
         marked = [(rows, False)] if removed is None else [(rows, False), (removed.select(*self.key), True)]
         changes = union_all(part.withColumn("removed", F.lit(flag)) for part, flag in marked)
-        last_snapshot = self.snapshots.newest_version(batch_id - 1)
-        if last_snapshot < 0 or batch_id - last_snapshot >= BATCHES_PER_SNAPSHOT:
-            self.snapshots.write(self._applied(self.read(batch_id - 1), changes), batch_id)
+        if self._snapshot_is_due(batch_id - 1):
+            self.snapshots.write(self._applied(self.read(batch_id - 1), changes).orderBy(*self.key), batch_id)
         else:
-            self.changes.write(changes.withColumn("batch_id", F.lit(batch_id).cast(INTEGER)), batch_id)
+            numbered = changes.withColumn("batch_id", F.lit(batch_id).cast(INTEGER))
+            self.changes.write(numbered.sortWithinPartitions(*self.key), batch_id)
 
     def fold(self, batch_id: int, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert what ``combine``, which leaves one row per key, makes of the rows and their stored namesakes."""
@@ -57,10 +72,27 @@ class KeyedTable:
 
     def superseded_folders(self) -> list[str]:
         """The folders that a retention policy may expire: not even a replay of the last batch reads them."""
-        last_batch = max(self.snapshots.newest_version(), self.changes.newest_version())
-        base = self.snapshots.newest_version(last_batch - 1)
+        base = self.snapshots.newest_version(self.last_batch() - 1)
         return [*self.snapshots.superseded_folders(base), *self.changes.live_folders(base)]
 
+    def _scan_filter(self, matching: DataFrame) -> Column:
+        """A test on the first key column that all matching rows pass, made of literals so that it reaches the scan."""
+        lead = F.col(self.key[0])
+        few = [row[0] for row in matching.select(lead).dropna().distinct().take(MAX_LISTED_KEYS + 1)]
+        if len(few) <= MAX_LISTED_KEYS:
+            return lead.isin(few)
+        return lead.between(*matching.agg(F.min(lead), F.max(lead)).first())
+
+    def _snapshot_is_due(self, up_to: int) -> bool:
+        snapshot = self.snapshots.live_folders(up_to)
+        since = self.changes.folders_after(self.snapshots.newest_version(up_to), up_to)
+        if not snapshot or len(since) >= MAX_CHANGE_FOLDERS:
+            return True
+        if (len(since) + 1) % BATCHES_PER_SNAPSHOT:
+            return False
+        spark = self.snapshots.spark
+        return sum(size_of(spark, folder) for folder in since) >= CHANGED_SHARE * size_of(spark, snapshot[0])
+
     def _applied(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         parts = (rows.join(changes, self.key, "anti"), changes.where("NOT removed"))
         return union_all(part.selectExpr(*self.snapshots.schema.names) for part in parts)

@@ -6,6 +6,7 @@ import os
 from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import timedelta
 from decimal import Decimal
+from functools import partial
 from itertools import count
 from pathlib import Path
 
@@ -13,14 +14,27 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from starloom.files import matching_paths
 from starloom.jobs import JOBS
 from starloom.model import INTEGER, TEXT, schema_of
+from starloom.session import shared_folder
 from starloom.sources.records import QUARANTINE_SCHEMA
 from starloom.sources.tables import AppendTable
 from starloom.streaming import sales, state, stream_customer_visits, stream_month_store_totals
 from starloom.streaming.runner import Pace
 from tests.dirty import dirty_tables
-from tests.support import FEB, JAN, SCHEMAS, arrow_table, ask, assert_as_defined, assert_same_rows, failing_write
+from tests.support import (
+    FEB,
+    JAN,
+    SCHEMAS,
+    arrow_table,
+    ask,
+    assert_as_defined,
+    assert_same_rows,
+    configured,
+    failing_write,
+    rows_scanned,
+)
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 
@@ -132,3 +146,28 @@ def test_a_batch_writes_only_its_own_rows_until_a_snapshot_is_due(spark, tmp_pat
 
     table.upsert(4, frame())
     assert len(table.superseded_folders()) == 3
+
+
+def test_a_small_batch_reads_a_small_part_of_a_large_table_and_does_not_rewrite_it(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(state, "BATCHES_PER_SNAPSHOT", 2)
+    rows = spark.range(1_000_000).selectExpr("id * 7919 % 1000003 AS id", "string(id) AS text")
+    table = state.KeyedTable(spark, str(tmp_path), schema_of(id=INTEGER, text=TEXT), ["id"])
+    table.upsert(0, rows)
+    for batch_id, batch in enumerate([spark.range(5, 1_000_000, 400_000), spark.range(600_000, 603_000)], 1):
+        with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+            found = table.read(matching=batch)
+            assert {row.id for row in found.collect()} == {row.id for row in batch.collect()}
+        assert 0 < rows_scanned(found) < 100_000
+        table.upsert(batch_id, found)
+    assert table.snapshots.versions() == [0]
+
+
+def test_ten_batches_leave_no_scratch_table(spark, tmp_path):
+    for table in ("src_store", "src_product", "src_customer"):
+        deliver(tmp_path, table, [] if table == "src_customer" else [(1, JAN, 1, None, "one")])
+    for sale in range(10):
+        deliver(tmp_path, "src_sales", [(sale, JAN, sale, 1, 1, 1, JAN, 1, None, None)])
+    scratch = partial(matching_paths, spark, f"{shared_folder(spark)}/starloom-scratch-*")
+    before = scratch()
+    assert sales.stream_sales_fact_upsert(spark, str(tmp_path), str(tmp_path / "out"), FILE_BY_FILE).count() == 10
+    assert scratch() == before
