@@ -35,7 +35,8 @@ def pair_occurrences(members: DataFrame, min_groups: int) -> DataFrame:
     ranked = large.withColumn("rank", F.row_number().over(largest_first))
     aside = materialized(ranked.where(F.col("rank") <= min(min_groups - 1, MAX_SET_ASIDE)).select("group", "item"))
     rest = materialized(large.join(aside, ["group", "item"], "anti").select("group", "item"))
-    met = met.union(tiled_join(_as(rest, "item_a"), _as(rest, "item_b"), ["group"]).where("item_a < item_b"))
+    tiles = tiled_join(_as(rest, "item_a"), _as(rest, "item_b"), ["group"])
+    met = materialized(met.union(tiles.where("item_a < item_b")))
 
     counts = met.groupBy("item_a", "item_b").count()
     hopeful = counts.where(F.col("count") >= min_groups - MAX_SET_ASIDE).drop("count")
