@@ -9,11 +9,13 @@ from datetime import datetime
 
 from starloom.jobs import JOBS, purpose, run_job
 from starloom.model import TARGETS
+from starloom.plans.catalog import publish_layers
 from starloom.plans.gates import LoadStopped, refuse_findings, refuse_mass_close
-from starloom.plans.load import load_warehouse
+from starloom.plans.load import load_runs, rewind_for_late_runs
 from starloom.plans.warehouse import Warehouse
 from starloom.session import build_session
 from starloom.sources.capture import capture_run
+from starloom.sources.landing import Landing
 from starloom.sources.tables import publish
 from starloom.streaming.runner import Pace
 
@@ -41,7 +43,14 @@ def _load(options: argparse.Namespace) -> None:
     gates = [refuse_findings] if options.strict else []
     if options.max_close_percent is not None:
         gates.append(refuse_mass_close(options.max_close_percent))
-    load_warehouse(build_session(), options.source, options.warehouse, options.targets, gates)
+    spark = build_session()
+    warehouse, landing = Warehouse(spark, options.warehouse), Landing(spark, options.source)
+    if options.backfill:
+        rewind_for_late_runs(warehouse, landing)
+    after_run = publish_layers if options.publish else None
+    if after_run:
+        after_run(warehouse)
+    load_runs(warehouse, landing, landing.runs.clocks, options.targets, gates, after_run)
 
 
 def _run(options: argparse.Namespace) -> None:
@@ -58,7 +67,10 @@ def _list_jobs(options: argparse.Namespace) -> None:
 
 def _query(options: argparse.Namespace) -> None:
     spark = build_session()
-    Warehouse.existing(spark, options.warehouse).register_views()
+    warehouse = Warehouse.existing(spark, options.warehouse)
+    warehouse.register_views()
+    if options.publish:
+        publish_layers(warehouse)
     spark.sql(options.query).show(options.rows, truncate=40)
 
 
@@ -68,10 +80,11 @@ def _list_superseded(options: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    source, warehouse, rows = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    source, warehouse, rows, catalog = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     source.add_argument("--source", required=True, help="the landing folder")
     warehouse.add_argument("--warehouse", required=True, help="the warehouse's root folder")
     rows.add_argument("--rows", type=int, default=20, help="how many result rows to print")
+    catalog.add_argument("--publish", action="store_true", help="publish the layers as namespaces STG, TMP and TGT")
 
     parser = argparse.ArgumentParser(prog="starloom", description="A retail star schema on Spark.")
     commands = parser.add_subparsers(required=True)
@@ -81,10 +94,11 @@ def _parser() -> argparse.ArgumentParser:
     capture.add_argument("--clock", type=datetime.fromisoformat, help="the run's clock; by default the time now")
     capture.set_defaults(action=_capture)
 
-    load = commands.add_parser("load", parents=[source, warehouse], help="load the runs that are not stored yet")
+    load = commands.add_parser("load", parents=[source, warehouse, catalog], help="load the runs not stored yet")
     load.add_argument("--targets", nargs="+", choices=TARGETS, default=TARGETS, help="only these and their parents")
     load.add_argument("--max-close-percent", type=float, help="stop before more of a dimension is closed")
     load.add_argument("--strict", action="store_true", help="stop at a repeated id or an over-long text")
+    load.add_argument("--backfill", action="store_true", help="take in late runs by redoing the runs after them")
     load.set_defaults(action=_load)
 
     run = commands.add_parser("run", parents=[source, rows], help="run one job")
@@ -93,7 +107,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--every", help="keep a stream running, and look for new files this often, as in '5 minutes'")
     run.set_defaults(action=_run)
 
-    query = commands.add_parser("sql", parents=[warehouse, rows], help="query the stored tables with Spark SQL")
+    query = commands.add_parser("sql", parents=[warehouse, rows, catalog], help="query the tables with Spark SQL")
     query.add_argument("query")
     query.set_defaults(action=_query)
 

@@ -11,7 +11,15 @@ from starloom.loads.dimensions import (
     subcategory_dimension_load,
 )
 from starloom.loads.facts import sales_fact_key_versions, sales_fact_load, sales_rejects, surrogate_key_assignment
-from starloom.loads.runs import warehouse_full_load, warehouse_repeated_run, warehouse_restart_after_stop
+from starloom.loads.incremental import sales_fact_incremental_load
+from starloom.loads.inferred import sales_inferred_members
+from starloom.loads.runs import (
+    warehouse_catalog_publish,
+    warehouse_full_load,
+    warehouse_late_run_backfill,
+    warehouse_repeated_run,
+    warehouse_restart_after_stop,
+)
 from starloom.loads.staging import (
     csv_strict_load_gate,
     customer_csv_export,
@@ -37,14 +45,18 @@ __all__ = [
     "region_dimension_load",
     "sales_csv_export",
     "sales_csv_staging",
+    "sales_fact_incremental_load",
     "sales_fact_key_versions",
     "sales_fact_load",
+    "sales_inferred_members",
     "sales_rejects",
     "staging_layers_refresh",
     "store_dimension_load",
     "subcategory_dimension_load",
     "surrogate_key_assignment",
+    "warehouse_catalog_publish",
     "warehouse_full_load",
+    "warehouse_late_run_backfill",
     "warehouse_repeated_run",
     "warehouse_restart_after_stop",
 ]

@@ -1,22 +1,28 @@
-"""The whole load, and two drills that show it can be restarted and repeated."""
+"""The whole load, its publication to SQL, and drills that show it can be restarted, repeated and backfilled."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.money import sum_or_zero
+from starloom.loads.aggregates import appended_totals
+from starloom.loads.dimensions import dimension_versions
+from starloom.loads.facts import facts_by_source_ids
 from starloom.model import DIMENSIONS, MONTH_STORE, PRODUCT, SALES, TARGETS, source_of
-from starloom.operators.rows import union_all
+from starloom.operators.rows import bag_difference, union_all
+from starloom.plans.catalog import layer_tables, publish_layers
 from starloom.plans.gates import LoadStopped, stop_before
-from starloom.plans.load import load_run, load_warehouse
+from starloom.plans.load import load_run, load_runs, load_warehouse, rewind_for_late_runs
 from starloom.plans.warehouse import Warehouse
-from starloom.session import output_folder
+from starloom.session import materialized, output_folder, run_together
 from starloom.sources.landing import Landing
+from starloom.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -60,6 +66,33 @@ def warehouse_repeated_run(spark: SparkSession, source_dir: str, out_dir: str |
     return _for_targets(lambda target: _compare_by_key(warehouse.read(target, latest), warehouse.read(target)))
 
 
+def warehouse_catalog_publish(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load all runs, and after each publish the layers as the SQL namespaces STG, TMP and TGT.
+
+    One row per table with its control totals, which are read by SQL through the published names.
+    """
+    warehouse, landing = Warehouse(spark, out_dir), Landing(spark, source_dir)
+    publish_layers(warehouse)
+    load_runs(warehouse, landing, landing.runs.clocks, after_run=publish_layers)
+    return spark.sql(" UNION ALL ".join(_totals_by_name(*published) for published in layer_tables(warehouse)))
+
+
+def warehouse_late_run_backfill(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rehearse a late run: load all but the last run but one, then take it in, and count what that corrects.
+
+    One row per target. Rows are compared without their surrogate keys, so a changed row is both removed
+    and added. Afterwards the warehouse is what a load of all runs in order would have made it.
+    """
+    warehouse, landing = Warehouse(spark, out_dir), Landing(spark, source_dir)
+    runs = landing.runs.clocks
+    load_runs(warehouse, landing, runs[:-2] + runs[-1:])
+    copies = run_together(spark, *(partial(materialized, _without_keys(warehouse, target)) for target in TARGETS))
+    before = dict(zip(TARGETS, copies, strict=True))
+    rewind_for_late_runs(warehouse, landing)
+    load_runs(warehouse, landing, runs)
+    return _for_targets(lambda target: bag_difference(before[target], _without_keys(warehouse, target)))
+
+
 def load_summary(warehouse: Warehouse, landing: Landing) -> DataFrame:
     """Per run and target: the rows extracted, inserted, stored in all, and active afterwards.
 
@@ -103,6 +136,24 @@ def _for_targets(build: Callable[[str], DataFrame]) -> DataFrame:
     return union_all(build(target).selectExpr(f"'{target}' AS target", "*") for target in TARGETS)
 
 
+def _totals_by_name(layer: str, table: Table) -> str:
+    columns = table.schema.names
+    distinct_ids = next((f"count(DISTINCT {name})" for name in ("id", "source_id") if name in columns), "NULL")
+    return f"""
+        SELECT '{layer}' AS layer, '{table.name}' AS table_name, count(*) AS row_count, {distinct_ids} AS distinct_ids,
+            {"count_if(active_flag)" if "active_flag" in columns else "NULL"} AS active_rows,
+            CAST({"zeroifnull(sum(amount))" if "amount" in columns else "NULL"} AS decimal(38, 2)) AS amount
+        FROM {layer}.{table.name}
+    """
+
+
+def _without_keys(warehouse: Warehouse, target: str) -> DataFrame:
+    """A target with every surrogate key spelled out as what it stands for."""
+    views = {SALES.name: facts_by_source_ids, MONTH_STORE: appended_totals}
+    rows = views[target](warehouse) if target in views else dimension_versions(warehouse, source_of(target))
+    return rows.drop(*(name for name in rows.columns if name.endswith("_sk")))
+
+
 def _row_events(stored: DataFrame, target: str) -> DataFrame:
     if source_of(target).is_fact:
         return stored.selectExpr("load_date AS run_ts" if target == SALES.name else "run_ts", "1 AS inserted")

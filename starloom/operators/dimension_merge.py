@@ -54,17 +54,38 @@ def merge_extract(active: DataFrame, resolved: DataFrame, dimension: Entity, now
         resolved: The result of ``resolve_parents``. Of an id's rows the last one counts.
         dimension: The entity being merged.
         now: The run's clock, at which versions close and their successors start.
-        after: The greatest key in the whole dimension.
+        after: A number that no key in the whole dimension exceeds.
     """
-    # One aggregation both picks each id's row and pairs it with its version, in a single shuffle.
-    sides = union_all([_packed(active), resolved]).groupBy("source_id")
-    paired = sides.agg(F.expr("any_value(old, true) AS old"), F.expr("max_by(new, row_id) AS new"))
-    classified = _with_action(paired, dimension)
+    classified = _with_action(_paired(active, resolved), dimension)
     revised = _revised(classified.where("old IS NOT NULL"), dimension, now)
     opened = _opened(classified.where("action IN ('open', 'version')"), dimension, now, after)
     return revised.union(opened.selectExpr(*active.columns))
 
 
+def merge_with_placeholders(
+    active: DataFrame, resolved: DataFrame, dimension: Entity, now: Column, after: Column, named: DataFrame
+) -> DataFrame:
+    """``merge_extract``, after which every id in ``named`` has an active version, if only a placeholder.
+
+    A placeholder has no text and no parent, and is marked by its ``inferred_ts``. It stays active while the
+    extracts lack its member. The first that has it overwrites the placeholder and sets its ``filled_ts``.
+    """
+    mentions = named.toDF("source_id").withColumn("is_named", F.lit(True))
+    paired = _paired(active, union_all([resolved, mentions]), F.expr("any(is_named) IS TRUE AS is_named"))
+    is_placeholder = F.expr("old.inferred_ts IS NOT NULL AND old.filled_ts IS NULL")
+    arrives = is_placeholder & F.isnotnull("new")
+    classified = _with_action(paired, dimension).withColumns(
+        {
+            "action": F.when(arrives, "overwrite").when(is_placeholder, "keep").otherwise(F.col("action")),
+            "old": F.when(arrives, F.col("old").withField("filled_ts", now)).otherwise(F.col("old")),
+        }
+    )
+    opening = classified.where("action IN ('open', 'version') OR action = 'close' AND is_named")
+    marked = opening.withColumn("inferred_ts", F.when(F.isnull("new"), now))
+    revised = _revised(classified.where("old IS NOT NULL"), dimension, now)
+    return union_all([revised, _opened(marked, dimension, now, after, "inferred_ts")])
+
+
 def classify_versions(active: DataFrame, resolved: DataFrame, dimension: Entity) -> DataFrame:
     """Each active version as struct ``old``, beside its member and the ``action`` due, however many an id has."""
     return _with_action(lookup(_packed(active), latest_rows(resolved, ["source_id"]), "source_id"), dimension)
@@ -92,6 +113,12 @@ def _packed(active: DataFrame) -> DataFrame:
     return active.selectExpr("source_id", "struct(*) AS old")
 
 
+def _paired(active: DataFrame, resolved: DataFrame, *also: Column) -> DataFrame:
+    """One aggregation both picks each id's row and pairs it with its version, in a single shuffle."""
+    sides = union_all([_packed(active), resolved]).groupBy("source_id")
+    return sides.agg(F.expr("any_value(old, true) AS old"), F.expr("max_by(new, row_id) AS new"), *also)
+
+
 def _with_action(paired: DataFrame, dimension: Entity) -> DataFrame:
     action = (
         F.when(F.isnull("old"), "open")
@@ -114,7 +141,7 @@ def _revised(classified: DataFrame, dimension: Entity, now: Column) -> DataFrame
     return classified.withColumn("now", now).selectExpr(*columns)
 
 
-def _opened(members: DataFrame, dimension: Entity, now: Column, after: Column) -> DataFrame:
+def _opened(members: DataFrame, dimension: Entity, now: Column, after: Column, *carried: str) -> DataFrame:
     versions = members.withColumn("now", now).selectExpr(
         "source_id",
         "new.*",
@@ -123,5 +150,6 @@ def _opened(members: DataFrame, dimension: Entity, now: Column, after: Column) -
         "true AS active_flag",
         "now AS created_ts",
         *(f"new.{key} AS created_parent_sk" for key in dimension.link_keys),
+        *carried,
     )
     return with_new_keys(versions, ["source_id"], after)

@@ -24,6 +24,14 @@ def for_entities(entities: Iterable[Entity], build: Callable[[Entity], DataFrame
     return union_all(build(entity).selectExpr(f"'{entity.name}' AS entity", "*") for entity in entities)
 
 
+def bag_difference(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row that counts two tables' rows, and those left on either side once equal rows have paired off."""
+    sides = before.selectExpr("*", "true AS _is_old").union(after.selectExpr("*", "false"))
+    copies = sides.groupBy(*before.columns).agg(F.expr("count_if(_is_old) AS old"), F.expr("count_if(!_is_old) AS new"))
+    counts = {"rows_before": "old", "rows_after": "new", "removed_rows": "old - new", "added_rows": "new - old"}
+    return copies.selectExpr(*(f"zeroifnull(sum(greatest({count}, 0))) AS {name}" for name, count in counts.items()))
+
+
 def latest_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("row_id",), **totals: Column
 ) -> DataFrame:

@@ -3,6 +3,7 @@
 from starloom.reports.baskets import basket_frequent_itemsets, basket_product_pairs
 from starloom.reports.customers import customer_cohort_retention, customer_rfm_scores
 from starloom.reports.hierarchies import product_hierarchy_flat, sales_wide_table, store_hierarchy_history
+from starloom.reports.returns import sales_return_matching
 from starloom.reports.sales import (
     country_category_cube,
     location_sales_rollup,
@@ -24,6 +25,7 @@ __all__ = [
     "location_sales_rollup",
     "product_abc_classes",
     "product_hierarchy_flat",
+    "sales_return_matching",
     "sales_wide_table",
     "store_hierarchy_history",
     "store_month_growth",

@@ -3,25 +3,40 @@
 from __future__ import annotations
 
 import logging
+import shutil
+from collections import Counter
 from decimal import Decimal
 
 import pytest
 
-from starloom.loads import store_dimension_load, warehouse_repeated_run, warehouse_restart_after_stop
+from starloom.definitions import sql_definition
+from starloom.jobs import JOBS
+from starloom.loads import (
+    store_dimension_load,
+    warehouse_catalog_publish,
+    warehouse_late_run_backfill,
+    warehouse_repeated_run,
+    warehouse_restart_after_stop,
+)
 from starloom.model import COUNTRY, CUSTOMER, MONTH_STORE, SALES, STORE, TARGETS, with_prerequisites
+from starloom.plans.catalog import layer_tables
 from starloom.plans.gates import LoadStopped, refuse_findings, refuse_mass_close, stop_before
-from starloom.plans.load import load_warehouse
+from starloom.plans.load import load_warehouse, rewind_for_late_runs
 from starloom.plans.warehouse import Warehouse
-from starloom.quality.warehouse import key_violations
+from starloom.quality.warehouse import fact_changes_by_run, key_violations, warehouse_key_audit
+from starloom.sources.landing import Landing
 from tests.support import (
     FEB,
     JAN,
+    MAR,
     ask,
     assert_as_defined,
     assert_same_rows,
+    connect,
     failing_write,
     landed,
     rows_of,
+    shaped_rows,
     write_landing,
 )
 
@@ -49,10 +64,18 @@ def unbroken(spark, source) -> Warehouse:
 
 
 def contents(warehouse: Warehouse) -> list[tuple]:
-    tables = [*warehouse.targets.values(), warehouse.rejects]
+    tables = [*warehouse.targets.values(), warehouse.rejects, warehouse.fact_changes]
     return [(table.name, *row) for table in tables for row in rows_of(table.read())]
 
 
+def after_retention(warehouse: Warehouse, folder) -> Warehouse:
+    """A copy of a warehouse without the folders that a retention policy may expire."""
+    expired = {path.removeprefix("file:") for path in warehouse.superseded_folders()}
+    root = warehouse.root.removeprefix("file:")
+    shutil.copytree(root, folder, ignore=lambda place, names: [name for name in names if f"{place}/{name}" in expired])
+    return Warehouse(warehouse.spark, str(folder))
+
+
 def test_a_target_needs_its_ancestors_and_no_more():
     assert with_prerequisites([MONTH_STORE]) == ["country", "region", "store", MONTH_STORE]
     assert with_prerequisites(["sales"]) == list(TARGETS[:-1])
@@ -79,7 +102,7 @@ def test_a_load_in_many_broken_attempts_equals_an_unbroken_one_down_to_the_keys(
     assert not warehouse.has_reached("product", FEB) and not warehouse.has_reached("sales", FEB)
     assert_same_rows(warehouse.read("product"), rows_of(unbroken.read("product", as_of=JAN)))
 
-    for table in ("DWH_D_PRODUCT_LU", "SALES_REJECTS", "DWH_F_AGG_SALES_STORE_MONTH_T"):
+    for table in ("DWH_D_PRODUCT_LU", "SALES_REJECTS", "SALES_CHANGES", "DWH_F_AGG_SLS_PLC_MONTH_T"):
         with failing_write(table), pytest.raises(OSError, match=table):
             load_warehouse(spark, source, root)
         assert not warehouse.has_reached(MONTH_STORE, FEB)
@@ -142,8 +165,8 @@ def test_every_run_records_its_findings_and_rejects(landings, loaded):
 
 
 @pytest.mark.parametrize("landing", ["small", "dirty"])
-def test_a_loaded_warehouse_keeps_all_its_declared_keys(loaded, landing):
-    checks = key_violations(loaded(landing)).collect()
+def test_a_loaded_warehouse_keeps_all_its_declared_keys(spark, landings, loaded, landing):
+    checks = shaped_rows(warehouse_key_audit(spark, landings[landing], loaded(landing).root), warehouse_key_audit)
     assert {check.target for check in checks} == set(TARGETS)
     assert all(check.checked_rows > 0 and check.broken_rows == 0 for check in checks)
 
@@ -166,3 +189,56 @@ def test_the_key_audit_finds_each_kind_of_damage(spark, tmp_path):
             (MONTH_STORE, "not_null", "store_id_sk", 2, 1),
         ],
     )
+
+
+def test_fact_changes_tell_a_corrected_id_from_a_new_version_and_outlive_retention(spark, tmp_path):
+    # Store 1 gets a new version. Sale 1 follows it, sale 2 is corrected to store 2, and sale 3 is new.
+    stores = landed({run: [(1, 1, "Corner"), (2, None, "Mall")] for run in (JAN, FEB)})
+    sales = landed({JAN: [(1, *SALE), (2, *SALE)], FEB: [(1, *SALE), (2, 2, *SALE[1:]), (3, *SALE)]})
+    source = write_landing(tmp_path / "landing", [JAN, FEB], **{**TWO_RUNS, "src_store": stores, "src_sales": sales})
+    tidied = after_retention(load_warehouse(spark, source), tmp_path / "tidied")
+    assert_same_rows(fact_changes_by_run(spark, source, tidied.root), [(JAN, 2, 0, 0, 0, 0), (FEB, 1, 1, 1, 2, 0)])
+
+    for target in ("sales", "store"):
+        with pytest.raises(FileNotFoundError, match="expired"):
+            tidied.read(target, as_of=JAN)
+    assert tidied.read("customer", as_of=JAN).isEmpty() and tidied.read(MONTH_STORE, as_of=JAN).count() == 1
+
+
+def test_published_names_give_the_current_rows_after_each_load(spark, source, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "ware house"))
+    for landing, facts in ((write_landing(tmp_path / "january", [JAN], **TWO_RUNS), 2), (source, 3)):
+        warehouse_catalog_publish(spark, landing, warehouse.root)
+        assert spark.sql("SELECT * FROM TGT.DWH_F_SALES_TRXN_B").count() == facts
+    for layer, table in layer_tables(warehouse):
+        view = spark.newSession().table(f"{layer}.{table.name}")
+        assert view.dtypes == table.read().dtypes
+        assert_same_rows(view, rows_of(table.read()))
+
+
+def test_a_late_run_is_reported_and_then_backfilled_to_equal_a_load_in_order(spark, tmp_path, caplog):
+    # March brings January's extracts again, so only February's detour makes new versions.
+    tables = {
+        name: rows + [(row_id + 99, MAR, *values) for row_id, run, *values in rows if run == JAN]
+        for name, rows in TWO_RUNS.items()
+    }
+    without = write_landing(tmp_path / "without", [JAN, MAR], **tables)
+    source = write_landing(tmp_path / "all", [JAN, FEB, MAR], **tables)
+    warehouse = load_warehouse(spark, source, load_warehouse(spark, without).root)
+    assert f"run {FEB} was listed after a newer one" in caplog.text
+    with pytest.raises(FileNotFoundError, match="expired"):
+        rewind_for_late_runs(after_retention(warehouse, tmp_path / "tidied"), Landing(spark, source))
+
+    def counts(target: str) -> tuple:
+        job = {"sales": "sales_fact_load", MONTH_STORE: "month_store_aggregate_load"}.get(target)
+        query = sql_definition(JOBS[job or f"{target}_dimension_load"])
+        old, new = (Counter(connect(landing).sql(query).fetchall()) for landing in (without, source))
+        return target, old.total(), new.total(), (old - new).total(), (new - old).total()
+
+    january = [table.live_folders(table.versions()[0]) for table in warehouse.targets.values()]
+    corrected = warehouse_late_run_backfill(spark, source, warehouse.root)
+    assert_same_rows(shaped_rows(corrected, warehouse_late_run_backfill), map(counts, TARGETS))
+    assert counts("store") == ("store", 1, 3, 1, 3)
+    assert january == [table.live_folders(table.versions()[0]) for table in warehouse.targets.values()]
+    assert key_violations(warehouse).where("broken_rows > 0").isEmpty()
+    assert warehouse.skipped_runs([JAN, FEB, MAR]) == []
