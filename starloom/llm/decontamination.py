@@ -5,12 +5,15 @@
    them pairs passages with items. Rarity is relative, so an item that leaked everywhere keeps its seeds.
 3. Smith-Waterman alignment of the words scores each pair, which tolerates changed, added and lost words.
 
+While the seeds are few enough to give to every task, the join runs inside a second scan and no text is
+shuffled. Beyond that size the hits are joined in a shuffle, and the passages fetched by another.
+
 Words are runs of letters and digits, compared without case, so formatting makes no difference.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -33,10 +36,13 @@ MIN_SIMILARITY, PASSAGE_WORDS = 0.5, 13
 # A share of an item counts only if it is worth this many matching words, or is the whole item.
 MIN_WORDS = 8
 BITS_PER_GRAM, MAX_BITMAP_WORDS = 1024, 1 << 21
+# Up to this many seeds, of 32 bytes each, are broadcast.
+MAX_BROADCAST_SEEDS = 2_000_000
 # A task aligns, or cuts out, this many words of passages at a time.
 ALIGNED_AT_ONCE = 1 << 15
 
 _KEY = ["doc", "tie"]
+_PASSAGE = "doc long, tie long, doc_id long, item long, base long, cut array<long>"
 
 
 def find_contamination(
@@ -102,17 +108,19 @@ def _matches(
 ) -> DataFrame:
     items = materialized(_items(benchmark, seed_words))
     grams = items.selectExpr("item", "size(words) AS length", "posexplode(grams) AS (offset, gram)")
-    scan = partial(_scan, bitmap=_bitmap(grams), seed_words=seed_words)
+    bitmap = _bitmap(grams)
+    scan = partial(_scan, bitmap=bitmap, seed_words=seed_words)
     hits = materialized(map_batches(corpus.drop("rest"), scan, "doc long, tie long, position long, gram long"))
+    seeds = materialized(_seeds(grams, hits, corpus.count()))
 
-    # Seeds on nearby diagonals share one passage, which leaves half an item of room on either side for edits.
-    seeded = lookup(hits, materialized(_seeds(grams, hits, corpus.count())), "gram", "inner")
-    begin = "floor((position - offset) / length) * length - length div 2"
-    passage = f"struct(item, greatest({begin}, 0) AS start, {begin} + 3 * length AS stop)"
-    wanted = materialized(seeded.groupBy(*_KEY).agg(F.expr(f"collect_set({passage}) AS passages")))
-
-    candidates = corpus.select(*_KEY, F.col("rest.doc_id").cast("long").alias("doc_id"), "text").join(wanted, _KEY)
-    passages = map_batches(candidates, _cut, "doc long, tie long, doc_id long, item long, base long, cut array<long>")
+    texts = corpus.select(*_KEY, F.col("rest.doc_id").cast("long").alias("doc_id"), "text")
+    if seeds.count() <= MAX_BROADCAST_SEEDS:
+        locate = partial(_seeded_bands, seeds=seeds.toArrow().sort_by("gram"), bitmap=bitmap, seed_words=seed_words)
+    else:
+        band = F.expr("struct(item, length, floor((position - offset) / length) AS band)")
+        bands = lookup(hits, seeds, "gram", "inner").groupBy(*_KEY).agg(F.collect_set(band).alias("bands"))
+        texts, locate = texts.join(bands, _KEY), _joined_bands
+    passages = map_batches(texts, partial(_cut, locate=locate), _PASSAGE)
     pairs = lookup(passages, items.drop("grams"), "item", "inner")
     aligned = annotate(
         pairs,
@@ -182,10 +190,34 @@ def _scan(batches: Iterator[pa.RecordBatch], bitmap: np.ndarray, seed_words: int
         yield [*(chunk[name].take(owner) for name in _KEY), position, gram]
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+def _seeded_bands(chunk: pa.RecordBatch, words: Words, seeds: pa.Table, bitmap: np.ndarray, seed_words: int) -> list:
+    """Each different text, item, item length and band of diagonals in which a seed of the sorted table lies."""
+    owner, position, gram = _grams(words, seed_words, bitmap)
+    item, length, offset, known = (seeds[name].to_numpy() for name in ("item", "length", "offset", "gram"))
+    first = np.searchsorted(known, gram)
+    partners, bands = np.searchsorted(known, gram, "right") - first, [np.empty((4, 0), np.int64)]
+    for hits in bounded_slices(partners, ALIGNED_AT_ONCE):
+        hit, shift = expand(partners[hits])
+        seed = first[hits][hit] + shift
+        band = (position[hits][hit] - offset[seed]) // length[seed]
+        bands.append(np.unique([owner[hits][hit], item[seed], length[seed], band], axis=1))
+    return list(np.unique(np.hstack(bands), axis=1))
+
+
+def _joined_bands(chunk: pa.RecordBatch, words: Words) -> list:
+    """The same, where a join has already listed them beside each text."""
+    owner, fields = listed_fields(chunk["bands"])
+    return [owner, *fields]
+
+
+def _cut(batches: Iterator[pa.RecordBatch], locate: Callable[[pa.RecordBatch, Words], list]) -> Iterator[list]:
+    """One passage per band, which is as wide as its item. Half an item on either side leaves room for edits."""
     for chunk in chunks(batches, "text"):
-        words, (owner, (item, start, stop)) = words_of(chunk["text"]), listed_fields(chunk["passages"])
-        lengths = np.minimum(stop, np.diff(words.offsets)[owner]) - start
+        words = words_of(chunk["text"])
+        owner, item, size, band = locate(chunk, words)
+        begin = band * size - size // 2
+        start = np.maximum(begin, 0)
+        lengths = np.minimum(begin + 3 * size, np.diff(words.offsets)[owner]) - start
         for rows in bounded_slices(lengths, ALIGNED_AT_ONCE):
             source, shift = expand(lengths[rows])
             cut = words.hashes.view(np.int64)[(words.offsets[owner[rows]] + start[rows])[source] + shift]

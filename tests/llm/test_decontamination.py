@@ -3,9 +3,11 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from starloom.llm import decontamination
 from starloom.llm.decontamination import GAP, MATCH, MISMATCH, align, decontaminate, find_contamination
 from tests.llm.support import bag, documents, prose, with_clashing_columns
 
@@ -32,7 +34,9 @@ def test_alignment_equals_the_textbook_recurrence(item, passage):
     assert points == textbook_points(item, passage) == textbook_points(item, passage[start:stop])
 
 
-def test_copies_are_found_through_edits_and_clean_documents_are_left(spark, spread_out):
+@pytest.mark.parametrize("max_seeds", [decontamination.MAX_BROADCAST_SEEDS, 0])
+def test_copies_are_found_through_edits_and_clean_documents_are_left(spark, spread_out, monkeypatch, max_seeds):
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_SEEDS", max_seeds)
     rng = random.Random(1)
     items = [prose(rng, size) for size in (40, 40, 40, 200, 5)] + ["".join(chr(0x4E00 + 7 * n) for n in range(30))]
     words = items[2].split()
