@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from starloom.functions.clock import instant
 from starloom.loads.facts import with_version_labels
-from starloom.model import INTEGER, SALE_MEASURES, SALES, STORE, TIME, schema_of
+from starloom.model import DIMENSIONS, INTEGER, SALE_MEASURES, SALES, STORE, TIME, schema_of
 from starloom.operators.fact_merge import with_version_keys
 from starloom.operators.joins import mark_known
 from starloom.operators.keys import with_new_keys
 from starloom.operators.rows import bag_difference, union_all
-from starloom.plans.load import load_runs
+from starloom.plans.load import load_run
 from starloom.plans.warehouse import Warehouse
 from starloom.session import scratch_table
 from starloom.sources.landing import Landing
@@ -44,8 +44,10 @@ def sales_fact_incremental_load(spark: SparkSession, source_dir: str, out_dir: s
     inserted a fact, and ``updated_ts`` the last that changed it. Sales without an id are ignored.
     """
     landing, fact = Landing(spark, source_dir), IncrementalFact(Warehouse(spark, out_dir))
+    dimensions = [dimension.name for dimension in DIMENSIONS]
+    fact.warehouse.create(DIMENSIONS, dimensions)
     for run_ts in landing.runs:
-        load_runs(fact.warehouse, landing, [run_ts], [link.name for link in SALES.links])
+        load_run(fact.warehouse, landing, run_ts, dimensions)
         fact.advance(landing, run_ts)
     fact.verify(landing)
     versions = [name for link in SALES.links for name in (link.id_column, f"{link.name}_version")]
