@@ -57,6 +57,7 @@ UNPLACED_PRODUCTS = """
     LEFT JOIN current_subcategory s ON s.id = p.subcategory_id
     WHERE s.id IS NULL OR p.id NOT IN (SELECT id FROM src_product WHERE run_ts = (SELECT min(run_ts) FROM load_runs))
 """
+RIGHT_SUGGESTIONS = "avg(int(known_subcategory_id = suggested_subcategory_id))"
 
 
 def without_sales_from(source: str, moment: str, folder) -> str:
@@ -123,6 +124,8 @@ def test_the_models_hold_on_an_earlier_run_that_they_were_not_tuned_on(spark, la
     stores = store_sales_forecast(spark, source).toPandas().astype(float)
     assert (stores.actual - stores.forecast).abs().sum() < 0.95 * (stores.actual - stores.previous_amount).abs().sum()
     assert area_under_curve(customer_churn_scores(spark, source).toPandas()) > 0.72
+    assert product_subcategory_suggestion(spark, source).selectExpr(RIGHT_SUGGESTIONS).first()[0] > 0.55
+    assert hits_against_best_sellers(spark, source) > 1.05
 
 
 @pytest.mark.parametrize("landing", ["medium", "large"])
@@ -168,7 +171,7 @@ def test_a_single_sale_is_enough_for_every_customer_model(spark, tmp_path):
 
 def test_most_new_products_are_given_their_true_subcategory(spark, landings):
     suggestions = product_subcategory_suggestion(spark, landings["large"])
-    assert suggestions.selectExpr("avg(int(known_subcategory_id = suggested_subcategory_id))").first()[0] > 0.65
+    assert suggestions.selectExpr(RIGHT_SUGGESTIONS).first()[0] > 0.65
 
 
 def test_every_new_or_unplaced_product_with_a_description_gets_a_suggestion(spark, landings):
@@ -194,15 +197,18 @@ def recommendations(spark, source: str) -> dict[int, list[int]]:
     return lists
 
 
-def test_recommendations_hit_more_customers_than_the_best_sellers(spark, landings):
-    source = landings["large"]
+def hits_against_best_sellers(spark, source: str) -> float:
     lists, best_sellers = recommendations(spark, source), [product for (product,) in ask(source, BEST_SELLERS)]
     hits = plain_hits = 0
     for customer, earlier, ever in ask(source, PURCHASES):
         new = set(ever) - set(earlier)
         hits += not new.isdisjoint(lists[customer])
         plain_hits += not new.isdisjoint(islice((product for product in best_sellers if product not in earlier), 10))
-    assert hits > 1.15 * plain_hits
+    return hits / plain_hits
+
+
+def test_recommendations_hit_more_customers_than_the_best_sellers(spark, landings):
+    assert hits_against_best_sellers(spark, landings["large"]) > 1.15
 
 
 def test_recommendations_are_new_to_the_customer_and_as_many_as_there_can_be(spark, landings, spread_out):
