@@ -37,6 +37,7 @@ def _shared_subqueries() -> str:
         _fill("sources/typed_records.sql"),
         *map(_dimension_replay, DIMENSIONS),
         _fill("plans/warehouse_replay.sql"),
+        _fill("quality/customer_clusters.sql"),
     ]
     return ",\n".join(parts)
 

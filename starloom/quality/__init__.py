@@ -1,6 +1,6 @@
 """Jobs that check extracts and stored tables, and explain what the loads lose or leave behind."""
 
-from starloom.quality.customers import customer_duplicate_clusters, customer_fuzzy_matches
+from starloom.quality.customers import customer_duplicate_clusters, customer_fuzzy_matches, customer_master_merge
 from starloom.quality.deliveries import extract_completeness, store_feed_gaps
 from starloom.quality.dimensions import (
     dimension_source_drift,
@@ -31,6 +31,7 @@ from starloom.quality.warehouse import fact_changes_by_run, warehouse_key_audit
 __all__ = [
     "customer_duplicate_clusters",
     "customer_fuzzy_matches",
+    "customer_master_merge",
     "dimension_source_drift",
     "dimension_version_causes",
     "dq_duplicate_keys",

@@ -1,19 +1 @@
-WITH RECURSIVE signed AS (
-    SELECT DISTINCT id,
-        [
-            nullif(translate(trim(part, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '')
-            FOR part IN [customer_first_name, customer_last_name, customer_address]
-        ] AS signature
-    FROM src_customer
-),
-links AS (
-    SELECT a.id, b.id AS other FROM signed a JOIN signed b USING (signature) WHERE list_count(signature) = 3
-),
-reached AS (
-    SELECT id, id AS other FROM signed
-    UNION
-    SELECT reached.id, links.other FROM reached JOIN links ON links.id = reached.other
-)
-SELECT id AS customer_id, min(other) AS cluster_id, count(DISTINCT other) AS cluster_size
-FROM reached
-GROUP BY id
+SELECT customer_id, cluster_id, cluster_size FROM customer_clusters

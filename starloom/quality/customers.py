@@ -1,17 +1,19 @@
-"""Finding people who are customers under more than one id."""
+"""Finding people who are customers under more than one id, and merging them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.money import sum_or_zero
 from starloom.functions.text import match_form
-from starloom.model import CUSTOMER
+from starloom.model import CUSTOMER, MONEY_TOTAL, SALES
 from starloom.operators.components import connected_components
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, lookup_optional
 from starloom.operators.similarity import similar_pairs
-from starloom.session import materialized
+from starloom.session import materialized, output_folder
 from starloom.sources.landing import Landing
+from starloom.sources.tables import publish
 
 SIGNATURE = ["customer_first_name", "customer_last_name", "customer_address"]
 
@@ -34,6 +36,33 @@ def customer_duplicate_clusters(spark: SparkSession, source_dir: str) -> DataFra
     )
 
 
+def customer_master_merge(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge each cluster of duplicate customers into one master record, and move their sales to it.
+
+    Every name and the address is the newest that is not blank among all rows of the cluster. A master is
+    active if any of its ids is in the latest extract. Three tables are published: ``customer_master``, the
+    ``customer_master_map`` from ids to masters, and the current sales as ``sales_by_master``.
+    """
+    landing, out_dir = Landing(spark, source_dir), output_folder(spark, out_dir)
+    clusters = customer_duplicate_clusters(spark, source_dir).toDF("customer_id", "master_id", "member_count")
+    masters = publish(clusters, out_dir, "customer_master_map")
+    sales = lookup_optional(landing.current(SALES), masters.drop("member_count"), "customer_id")
+    totals = publish(sales, out_dir, "sales_by_master").groupBy("master_id")
+    totals = totals.agg(F.count("*").alias("sale_count"), sum_or_zero("amount").alias("amount"))
+
+    rows = lookup(landing.landed(CUSTOMER).withColumnRenamed("id", "customer_id"), masters, "customer_id", "inner")
+    newest = "max_by({0}, struct(run_ts, row_id)) FILTER (WHERE trim({0}) <> '') AS {0}"
+    records = rows.groupBy("master_id").agg(
+        F.max("member_count").alias("member_count"),
+        *(F.expr(newest.format(text)) for text in CUSTOMER.texts),
+        F.bool_or(F.col("run_ts").eqNullSafe(landing.now)).alias("active_flag"),
+    )
+    merged = records.join(totals, "master_id", "left").withColumns(
+        {"sale_count": F.zeroifnull("sale_count"), "amount": F.zeroifnull("amount").cast(MONEY_TOTAL)}
+    )
+    return publish(merged, out_dir, "customer_master")
+
+
 def customer_fuzzy_matches(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the current customers at one address whose names are at most two typing errors apart.
 

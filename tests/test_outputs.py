@@ -10,7 +10,7 @@ from starloom import history, loads, reports
 from starloom.history.maintenance import repair_validity
 from starloom.model import ENTITIES, PRODUCT, SALES, version_schema
 from starloom.plans.warehouse import Warehouse
-from starloom.quality import dq_multiple_active, dq_validity_intervals
+from starloom.quality import customer_master_merge, dq_multiple_active, dq_validity_intervals
 from starloom.reports.sketches import combine_sketches
 from starloom.sources.tables import read_published
 from tests.dirty import RUNS, dirty_tables
@@ -105,6 +105,24 @@ def test_stored_sketches_give_the_estimates_without_the_sales(spark, source, out
     assert_same_rows(combine_sketches(read_published(spark, out_dir, "buyer_sketches")), estimates)
 
 
+def test_a_master_takes_each_newest_known_text_and_the_sales_of_all_its_ids(spark, out_dir, tmp_path):
+    # The people are made up. Id 2 shares January's signature with id 1, and February's with id 3.
+    customers = {
+        JAN: [(1, "Ana", "M", "Berg", "Low Road"), (2, " ANA", None, "berg", "low road"), (4, "Jo", None, "Li", None)],
+        FEB: [(2, "Ana", " ", "Berg", "High Road"), (3, "ana", "", "Berg", "High Road")],
+    }
+    sales = [(sale, 1, 1, buyer, JAN, 1, Decimal(5), None) for sale, buyer in enumerate([1, 3, 99, None])]
+    source = write_landing(tmp_path, [JAN, FEB], src_customer=landed(customers), src_sales=landed({FEB: sales}))
+    assert_same_rows(
+        customer_master_merge(spark, source, out_dir),
+        [(1, 3, "ana", "M", "Berg", "High Road", True, 2, 10), (4, 1, "Jo", None, "Li", None, False, 0, 0)],
+    )
+    mapped = read_published(spark, out_dir, "customer_master_map").select("customer_id", "master_id")
+    assert_same_rows(mapped, [(1, 1), (2, 1), (3, 1), (4, 4)])
+    moved = read_published(spark, out_dir, "sales_by_master").select("id", "master_id")
+    assert_same_rows(moved, enumerate([1, 1, None, None]))
+
+
 def test_a_table_that_was_never_published_is_an_error(spark, out_dir):
     with pytest.raises(FileNotFoundError):
         read_published(spark, out_dir, "sales_wide")
