@@ -47,7 +47,8 @@ class Pieces(NamedTuple):
 def parse(texts: Texts, depth: int, crowded: np.ndarray) -> Iterator[Pieces]:
     """Cut all windows of ``depth`` bytes into pieces.
 
-    A window whose anchor is in the sorted array ``crowded`` becomes a piece of its own, anchored by its content.
+    A window whose anchor is in the sorted array ``crowded`` becomes a piece of its own, anchored by a
+    second digest of its bytes.
     """
     trigger = max(depth // 3 // 8 * 8, min(depth, 4))
     for base in range(0, len(texts.data) - depth + 1, BLOCK_WINDOWS):
@@ -69,11 +70,12 @@ def parse(texts: Texts, depth: int, crowded: np.ndarray) -> Iterator[Pieces]:
         anchor = scrambled(hashes[chosen])
         alone = np.searchsorted(crowded, anchor) != np.searchsorted(crowded, anchor, "right")
         source, shift = expand(np.where(alone, width, 1))
-        owner, start, alone = owner[source], start[source] + shift, alone[source]
+        owner, start, anchor, alone = owner[source], start[source] + shift, anchor[source], alone[source]
         width, phrase = np.where(alone, 1, width[source]), np.where(alone, depth, phrase[source])
 
-        content = slice_hashes(block.tobytes(), start, start + width - 1 + depth)
-        yield Pieces(owner, start - offsets[owner], width, phrase, np.where(alone, content, anchor[source]), content)
+        data, stop = block.tobytes(), start + width - 1 + depth
+        anchor[alone] = slice_hashes(data, start[alone], stop[alone], seed=1)
+        yield Pieces(owner, start - offsets[owner], width, phrase, anchor, slice_hashes(data, start, stop))
 
 
 def suffix_order(contents: Texts, phrase: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
