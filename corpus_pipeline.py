@@ -8,6 +8,7 @@ next stage reads it, so a lost executor costs a part of one stage and no more.
 from __future__ import annotations
 
 import argparse
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from starloom.llm.language import UNDETERMINED, fit_languages, identify_language
 from starloom.llm.simhash import drop_near_duplicates
 from starloom.llm.substring_dedup import remove_repeats
 from starloom.llm.vocabulary import Vocabulary
-from starloom.session import build_session, materialized
+from starloom.session import build_session, materialized, scratch_table
 from starloom.sources.tables import publish
 
 # A document stays if one language is likelier than all others together.
@@ -89,12 +90,18 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     """Take the folder's ``documents`` through all stages, and return the tokens of what is left.
 
     With ``out_dir`` each stage's result is published there under the stage's name. Without it the results
-    are scratch tables in the session's shared folder.
+    are scratch tables in the session's shared folder, and each is removed once the next is stored.
     """
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        docs = publish(result, out_dir, name) if out_dir else materialized(result)
+    with ExitStack() as scratch:
+        for name, stage in STAGES:
+            with scratch.pop_all():
+                result = stage(spark, docs, sf_dir)
+                if out_dir:
+                    docs = publish(result, out_dir, name)
+                else:
+                    is_last = name == STAGES[-1][0]
+                    docs = materialized(result) if is_last else scratch.enter_context(scratch_table(result))
     return docs
 
 
