@@ -24,7 +24,8 @@ from starloom.llm.sampling import training_sample
 from starloom.llm.texts import Characters, Texts, chunks, owners
 
 UNDETERMINED = "und"
-MAX_EXAMPLES, MAX_SAMPLE_BYTES, LANDMARKS = 20_000, 32 << 20, 256
+MAX_EXAMPLES, MAX_SAMPLE_BYTES, EXAMPLES_PER_LANGUAGE = 20_000, 32 << 20, 1000
+LANDMARKS = 256
 MAX_GRAM, SLOT_BITS = 3, 16
 RIDGE = 0.01
 # The regressions aim at 0 and 1. Their softmax is sharpened so that a clear lead reads as near certainty.
@@ -60,7 +61,7 @@ def fit_languages(
     """
     examples = docs.select(F.col("text").cast("string"), F.col("lang").cast("string").alias("label"))
     examples = examples.where(F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sample = training_sample(examples, max_examples, max_bytes, balanced=True)
+    sample = training_sample(examples, max_examples, max_bytes, EXAMPLES_PER_LANGUAGE)
     if not len(sample):
         return LanguageModel([], np.empty(0, np.int64), np.empty((0, 0), bool), np.empty((0, 0)))
 

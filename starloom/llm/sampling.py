@@ -6,29 +6,41 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.session import scratch_table
+from starloom.operators.joins import lookup
+from starloom.session import materialized, scratch_table
 
-# Every task hands on at most this many texts of a label, so a dominant label is no burden to any.
-MAX_PER_LABEL = 1000
 
-
-def training_sample(examples: DataFrame, max_rows: int, max_bytes: int, balanced: bool = False) -> pa.Table:
+def training_sample(examples: DataFrame, max_rows: int, max_bytes: int, per_label: int | None = None) -> pa.Table:
     """Fetch at most ``max_rows`` different rows, whose ``text`` is at most ``max_bytes`` in all.
 
     Rows are drawn by a hash of text and ``label``, so the sample and its order do not depend on the
     table's layout, and a text with many copies has one chance like any other. Texts stay whole; one that
-    would take over a tenth of the bytes is passed over. If ``balanced``, the labels take turns, each up
-    to ``MAX_PER_LABEL`` times.
+    would take over a tenth of the bytes is passed over. With ``per_label``, the labels take turns until
+    each has about that many rows.
     """
     drawn = examples.withColumn("draw", F.xxhash64("text", "label"))
-    lots = drawn.select("draw", "label", F.coalesce(F.octet_length("text"), F.lit(0)).alias("size"))
+    lots = drawn.select("draw", "label", F.zeroifnull(F.octet_length("text")).alias("size"))
     lots = lots.where(F.col("size") <= max_bytes // 10).distinct()
-    turn = F.row_number().over(Window.partitionBy("label").orderBy("draw")) if balanced else F.lit(0)
-    lots = lots.withColumn("turn", turn).where(F.col("turn") <= MAX_PER_LABEL).orderBy("turn", "draw").limit(max_rows)
-    fitting = lots.withColumn("fits", F.sum("size").over(Window.orderBy("turn", "draw")) <= max_bytes).where("fits")
+    if per_label:
+        first = _in_turns(materialized(lots), per_label, max_rows)
+    else:
+        first = lots.orderBy("draw").limit(max_rows).withColumn("turn", F.lit(0))
+    fitting = first.withColumn("fits", F.sum("size").over(Window.orderBy("turn", "draw")) <= max_bytes).where("fits")
 
     with scratch_table(fitting.select("draw", "turn")) as chosen:
         rows = drawn.join(F.broadcast(chosen), "draw")
         once = rows.groupBy("turn", "draw").agg(F.min(F.struct(*examples.columns)).alias("row"))
         sample = once.select("turn", "draw", "row.*").toArrow()
     return sample.sort_by([("turn", "ascending"), ("draw", "ascending")]).select(examples.columns).combine_chunks()
+
+
+def _in_turns(lots: DataFrame, per_label: int, max_rows: int) -> DataFrame:
+    """The first lots of each label, numbered by their ``turn``.
+
+    Draws are uniform, so a lot's place within its label follows closely from the label's size. Only the
+    few lots that this admits are ranked, and a dominant label is never sorted.
+    """
+    sized = lookup(lots, materialized(lots.groupBy("label").count()), "label", "inner")
+    placed = sized.withColumn("place", (F.col("draw") / 2.0**64 + 0.5) * F.col("count"))
+    first = placed.where(F.col("place") <= per_label).orderBy("place", "draw").limit(max_rows)
+    return first.withColumn("turn", F.row_number().over(Window.partitionBy("label").orderBy("draw")))

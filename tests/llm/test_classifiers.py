@@ -13,7 +13,7 @@ from starloom.llm.quality import Features, QualityModel, fit_quality, score_qual
 from starloom.llm.sampling import training_sample
 from tests.llm.support import documents, prose, with_clashing_columns
 
-LABELS = "doc_id long, quality int"
+LABELS, TAUGHT = "doc_id long, quality int", "text string, lang string"
 ALPHABETS = {"el": "αβγδεζηθικλμ", "la": "abcdefghijkl", "lb": "ghijklmnopqr"}
 
 
@@ -73,11 +73,11 @@ def test_languages_are_learned_although_one_is_rare(spark):
         return [(prose(rng, rng.randint(5, 60), ALPHABETS[lang]), lang) for lang in counts for _ in range(counts[lang])]
 
     taught = [*texts({"la": 600, "lb": 60, "el": 5}), (None, "la"), ("123", "xx"), ("abc", None)]
-    model = fit_languages(spark.createDataFrame(taught, "text string, lang string"), landmarks=30, max_examples=100)
+    model = fit_languages(spark.createDataFrame(taught, TAUGHT), landmarks=30, max_examples=100)
     assert model.languages == sorted(ALPHABETS)
 
     odd = [(None, "und"), ("", "und"), ("12 + 3 😀", "und"), (prose(rng, 60_000, ALPHABETS["lb"]).upper(), "lb")]
-    docs = spark.createDataFrame([*texts(dict.fromkeys(ALPHABETS, 20)), *odd, *odd], "text string, lang string")
+    docs = spark.createDataFrame([*texts(dict.fromkeys(ALPHABETS, 20)), *odd, *odd], TAUGHT)
     for row in identify_languages(with_clashing_columns(docs), model).collect():
         assert row.lang_pred == row.lang
         assert row.score == 0 if row.lang == "und" else 0.5 < row.score <= 1
@@ -85,7 +85,7 @@ def test_languages_are_learned_although_one_is_rare(spark):
 
 
 def test_without_examples_no_language_is_determined(spark):
-    nothing = spark.createDataFrame([], "text string, lang string")
+    nothing = spark.createDataFrame([], TAUGHT)
     model = fit_languages(nothing)
     assert identify_languages(nothing, model).count() == 0
     assert identify_languages(documents(spark, [(1, "word")]), model, []).first() == ("und", 0)
@@ -97,6 +97,6 @@ def test_a_sample_keeps_its_bounds_and_does_not_depend_on_the_layout(spark):
     examples = spark.createDataFrame(rows, "text string, label int")
     assert len(training_sample(examples, 1000, 1 << 20)) == 202
     assert len(training_sample(examples, 30, 1 << 20)) == 30
-    small = training_sample(examples, 1000, 2000, balanced=True)
+    small = training_sample(examples, 1000, 2000, per_label=50)
     assert 1800 < sum(len(text.encode()) for text in small["text"].to_pylist()) <= 2000
-    assert small.equals(training_sample(examples.repartition(5), 1000, 2000, balanced=True))
+    assert small.equals(training_sample(examples.repartition(5), 1000, 2000, per_label=50))
