@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +20,8 @@ from starloom.sources.tables import AppendTable, Table
 BATCHES_PER_SNAPSHOT, CHANGED_SHARE = 10, 0.25
 # It is written in any case once there are this many folders of changes to list.
 MAX_CHANGE_FOLDERS = 500
-# Up to this many keys are handed to the scan one by one, and more as the range that they span.
-MAX_LISTED_KEYS = 500
+# Up to this many keys are handed to the scan one by one, and more as about this many ranges.
+MAX_LISTED_KEYS, MAX_RANGES = 500, 32
 
 
 class KeyedTable:
@@ -81,7 +83,13 @@ class KeyedTable:
         few = [row[0] for row in matching.select(lead).dropna().distinct().take(MAX_LISTED_KEYS + 1)]
         if len(few) <= MAX_LISTED_KEYS:
             return lead.isin(few)
-        return lead.between(*matching.agg(F.min(lead), F.max(lead)).first())
+        extent = F.min(lead), F.max(lead)
+        low, high = matching.agg(*extent).first()
+        if not isinstance(low, int):
+            return lead.between(low, high)
+        # Many new ids beside a few corrected old ones should not make the scan read all that lies between.
+        ranges = matching.groupBy(F.floor(lead / ((high - low) / MAX_RANGES))).agg(*extent).collect()
+        return reduce(or_, (lead.between(first, last) for place, first, last in ranges if place is not None))
 
     def _snapshot_is_due(self, up_to: int) -> bool:
         snapshot = self.snapshots.live_folders(up_to)

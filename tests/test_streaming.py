@@ -153,7 +153,8 @@ def test_a_small_batch_reads_a_small_part_of_a_large_table_and_does_not_rewrite_
     rows = spark.range(1_000_000).selectExpr("id * 7919 % 1000003 AS id", "string(id) AS text")
     table = state.KeyedTable(spark, str(tmp_path), schema_of(id=INTEGER, text=TEXT), ["id"])
     table.upsert(0, rows)
-    for batch_id, batch in enumerate([spark.range(5, 1_000_000, 400_000), spark.range(600_000, 603_000)], 1):
+    scattered, mostly_new = spark.range(5, 1_000_000, 400_000), spark.range(900_000, 903_000).union(spark.range(2))
+    for batch_id, batch in enumerate([scattered, mostly_new], 1):
         with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
             found = table.read(matching=batch)
             assert {row.id for row in found.collect()} == {row.id for row in batch.collect()}
