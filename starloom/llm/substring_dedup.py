@@ -22,7 +22,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import (
@@ -46,7 +46,7 @@ MIN_BYTES = 100
 # The corpus gets one bucket for this much text.
 BUCKET_BYTES = 8 << 20
 # A task combines this many pieces before it sends them on, and sorts the windows of this many at a time.
-COMBINED_PIECES, SORTED_PIECES = 500_000, 1_000
+COMBINED_PIECES, SORTED_PIECES = 300_000, 1_000
 # An anchor is crowded if it has this many different pieces in one document out of a hundred.
 SAMPLE_ONE_IN, CROWDED_IN_SAMPLE, MAX_CROWDED = 100, 20, 1_000_000
 
@@ -87,18 +87,18 @@ def remove_repeats(
         raise ValueError("min_bytes must be at least 1")
     corpus = keyed(docs, has_unique_ids(docs))
     size = corpus.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(size // BUCKET_BYTES, 2 * shuffle_width(docs.sparkSession))
+    tasks = shuffle_width(docs.sparkSession)
+    buckets = tasks * (size // (BUCKET_BYTES * tasks) + 1)
 
     deal = partial(_deal, depth=min_bytes, crowded=_crowded_anchors(corpus, min_bytes), buckets=buckets)
     dealt = map_batches(corpus.drop("rest"), deal, "bucket int, pieces binary")
-    screened = dealt.groupBy("bucket").applyInArrow(_screen, f"{_RUN_SCHEMA}, phrase int, anchor long")
-    screened = materialized(screened)
+    screened = materialized(_by_bucket(dealt, tasks).applyInArrow(_screen, f"{_RUN_SCHEMA}, phrase int, anchor long"))
 
     # Both joins take the corpus with the same columns, so that Spark shuffles the texts once for the two.
     wanted = _by_document(screened.where("phrase > 0"), "start", "width", "phrase", "anchor")
     fetch = partial(_fetch, depth=min_bytes)
     fetched = map_batches(corpus.join(wanted, _KEY), fetch, f"{_RUN_SCHEMA}, phrase int, anchor long, bytes binary")
-    in_buckets = fetched.withColumn("bucket", F.shiftright("anchor", 32)).groupBy("bucket")
+    in_buckets = _by_bucket(fetched.withColumn("bucket", F.shiftright("anchor", 32).cast("int")), tasks)
     sorted_out = in_buckets.applyInArrow(lambda bucket: _sort_out(bucket, min_bytes), _RUN_SCHEMA)
     repeats = _by_document(screened.where("phrase = 0").select(*_RUN).union(sorted_out), "start", "width")
 
@@ -114,6 +114,11 @@ def remove_repeats(
     return unkeyed(cut, keep, list(_RESULTS))
 
 
+def _by_bucket(rows: DataFrame, tasks: int) -> GroupedData:
+    """Give every task the same number of buckets, which hashing so few keys would not."""
+    return rows.repartitionById(tasks, "bucket").groupBy("bucket")
+
+
 def _by_document(pieces: DataFrame, *fields: str) -> DataFrame:
     """Each document's pieces as a list, which is never longer than its text."""
     return pieces.groupBy(*_KEY).agg(F.collect_list(F.struct(*fields)).alias("pieces"))
