@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from datetime import timedelta
 from decimal import Decimal
 from random import Random
+from types import SimpleNamespace
 
 import pytest
 
@@ -15,7 +17,8 @@ from starloom.operators.matching import match_returns
 from starloom.plans.warehouse import Warehouse
 from starloom.reports import sales_return_matching
 from starloom.sources.tables import read_published
-from tests.support import FEB, JAN, MAR, assert_same_rows, failing_write, landed, shaped_rows, write_landing
+from tests.dirty import RUNS
+from tests.support import FEB, JAN, MAR, ask, assert_same_rows, failing_write, landed, shaped_rows, write_landing
 
 
 def sale(sale_id: int | None, store: int, product: int, amount: int = 5) -> tuple:
@@ -57,6 +60,49 @@ def test_placeholders_take_every_sale_and_keep_their_key_when_filled(spark, tmp_
     assert inferring_warehouse(spark, out_dir).rejects.read().isEmpty()
 
 
+def replayed_placeholders(source: str, entity: str, parent: str) -> list[tuple]:
+    """A dimension's versions after every run has been applied to plain dictionaries, row by row."""
+    members = ask(
+        source,
+        f"""SELECT e.run_ts, id, {entity}_desc, if(active_flag, [source_id, version_no], NULL) FROM counted_{entity} e
+            LEFT JOIN {parent}_states p ON p.run_ts = e.run_ts AND source_id = {parent}_id""",
+    )
+    sales = ask(source, f"SELECT run_ts, id, {entity}_id FROM screened_sales")
+    history, active, facts = defaultdict(list), {}, {}
+
+    def start(member: int, run, text=None, above=None, inferred=None) -> None:
+        active[member] = SimpleNamespace(text=text, above=above, start=run, close=None, inferred=inferred, filled=None)
+        history[member].append(active[member])
+
+    for run in RUNS:
+        extract = {member: values for at, member, *values in members if at == run}
+        for member, old in list(active.items()):
+            is_placeholder, (text, above) = old.inferred and not old.filled, extract.get(member, (None, None))
+            if member in extract and (is_placeholder or None not in (text, old.text) and text != old.text):
+                old.text, old.above, old.start, old.filled = text, above, run, run if is_placeholder else old.filled
+            elif not is_placeholder and (member not in extract or above and old.above and above != old.above):
+                active.pop(member).close = run
+        for member in extract.keys() - active.keys():
+            start(member, run, *extract[member])
+        for sale_id, member in (row[1:] for row in sales if row[0] == run):
+            if member not in active:
+                start(member, run, inferred=run)
+            facts[object() if sale_id is None else sale_id] = (member, len(history[member]))
+    used = Counter(facts.values())
+    return [
+        (entity, member, n, v.text, v.above and v.above[0], v.start, v.close, not v.close, v.inferred, v.filled)
+        + (used[member, n],)
+        for member, versions in history.items()
+        for n, v in enumerate(versions, 1)
+    ]
+
+
+def test_placeholders_on_odd_rows_equal_a_replay(spark, landings):
+    source, levels = landings["dirty"], [("store", "region"), ("product", "subcategory")]
+    expected = [row for level in levels for row in replayed_placeholders(source, *level)]
+    assert_same_rows(sales_inferred_members(spark, source).drop("id_sk"), expected)
+
+
 def test_the_incremental_fact_writes_only_changes_and_fails_if_it_drifts(spark, tmp_path):
     runs, out_dir = [JAN, FEB, MAR], str(tmp_path / "out")
     steady = [sale(1, 1, 1), sale(2, 2, 1), sale(3, 3, 1)]
