@@ -89,9 +89,9 @@ def merge_facts(stored: DataFrame, loadable: DataFrame, now: Column, after: Colu
 
     rows = union_all([facts, sales]).withColumn("lane", lane_of(["number", "copy_no"]))
     sale = F.when(is_same(1), F.lead("new").over(line)).otherwise(F.col("new"))
-    paired = rows.withColumns({"new": sale, "taken": is_same(-1)}).where("NOT taken")
-    turn = F.count_if(F.isnull("old")).over(line.rowsBetween(Window.unboundedPreceding, 0))
-    judged = paired.withColumns({"new_key": key_at(F.col("lane"), turn, after), "flags": _change_flags(), "now": now})
+    new_key = key_at(F.col("lane"), F.row_number().over(line), after)
+    paired = rows.withColumns({"new": sale, "taken": is_same(-1), "new_key": new_key}).where("NOT taken")
+    judged = paired.withColumns({"flags": _change_flags(), "now": now})
     updates = {
         "id_sk": "coalesce(id_sk, new_key)",
         **{name: f"if(new IS NULL, old.{name}, new.{name})" for name in _REFRESHED},
