@@ -9,7 +9,8 @@ import pytest
 
 from starloom.definitions import sql_definition
 from starloom.jobs import JOBS, run_job
-from tests.support import SHAPES, as_if_large, assert_as_defined, shaped_rows
+from starloom.model import TARGETS
+from tests.support import SHAPES, as_if_large, assert_as_defined, assert_same_rows, shaped_rows
 
 DEFINED = [name for name, job in JOBS.items() if sql_definition(job)]
 DRILLS = ["warehouse_restart_after_stop", "warehouse_repeated_run", "warehouse_late_run_backfill"]
@@ -60,10 +61,15 @@ def test_rows_of_unlisted_runs_belong_to_no_extract(spark, landings, name):
     assert run_job(spark, name, landings["no_runs"]).isEmpty()
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name not in DEFINED + ON_A_WAREHOUSE])
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in DEFINED + DRILLS + ON_A_WAREHOUSE])
 def test_estimates_and_models_of_no_rows_are_empty(spark, landings, name):
     assert shaped_rows(run_job(spark, name, landings["empty"]), JOBS[name]) == []
 
 
+def test_a_backfill_without_runs_reports_every_target_as_unchanged(spark, landings):
+    corrected = run_job(spark, "warehouse_late_run_backfill", landings["no_runs"])
+    assert_same_rows(corrected, [(target, 0, 0, 0, 0) for target in TARGETS])
+
+
 def test_every_job_promises_its_columns():
     assert set(SHAPES.sections()) == set(JOBS)
