@@ -10,6 +10,9 @@ from starloom.plans.warehouse import Warehouse
 from starloom.session import run_together
 from starloom.sources.tables import Table
 
+# More folders than this are named by one pattern, which keeps a view small but makes Spark log a warning.
+MAX_NAMED_FOLDERS = 32
+
 
 def layer_tables(warehouse: Warehouse) -> list[tuple[str, Table]]:
     """Every staging, temp and target table, beside the namespace in which it is published."""
@@ -34,7 +37,7 @@ def publish_layers(warehouse: Warehouse) -> None:
 
 
 def _current_rows(table: Table) -> str:
-    """A query over a table's live folders: one scan for each value of the column that the folders are named by."""
+    """A query over a table's live folders, which restores the column that they are named by."""
 
     def columns(constants: dict[str, str]) -> str:
         types = {column.name: column.dataType.simpleString() for column in table.schema}
@@ -48,6 +51,6 @@ def _current_rows(table: Table) -> str:
     scans = []
     for (root, partition), names in versions.items():
         column, _, value = partition.partition("=")
-        folders = f"{root}/version={{{','.join(names)}}}/{partition}"
-        scans.append(f"SELECT {columns({column: repr(value)})} FROM parquet.`{folders}`")
+        for name in names if len(names) <= MAX_NAMED_FOLDERS else [f"{{{','.join(names)}}}"]:
+            scans.append(f"SELECT {columns({column: repr(value)})} FROM parquet.`{root}/version={name}/{partition}`")
     return " UNION ALL ".join(scans) or f"SELECT {columns(dict.fromkeys(table.schema.names, 'NULL'))} LIMIT 0"

@@ -205,7 +205,8 @@ def test_fact_changes_tell_a_corrected_id_from_a_new_version_and_outlive_retenti
     assert tidied.read("customer", as_of=JAN).isEmpty() and tidied.read(MONTH_STORE, as_of=JAN).count() == 1
 
 
-def test_published_names_give_the_current_rows_after_each_load(spark, source, tmp_path):
+def test_published_names_give_the_current_rows_after_each_load(spark, source, tmp_path, monkeypatch):
+    monkeypatch.setattr("starloom.plans.catalog.MAX_NAMED_FOLDERS", 1)
     warehouse = Warehouse(spark, str(tmp_path / "ware house"))
     for landing, facts in ((write_landing(tmp_path / "january", [JAN], **TWO_RUNS), 2), (source, 3)):
         warehouse_catalog_publish(spark, landing, warehouse.root)
