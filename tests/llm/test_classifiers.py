@@ -81,7 +81,8 @@ def test_languages_are_learned_although_one_is_rare(spark):
     for row in identify_languages(with_clashing_columns(docs), model).collect():
         assert row.lang_pred == row.lang
         assert row.score == 0 if row.lang == "und" else 0.5 < row.score <= 1
-    assert identify_languages(documents(spark, [(1, prose(rng, 80, "абвгдежзик"))]), model).first().score < 0.5
+    unheard_of = documents(spark, [(1, prose(rng, 80, "абвгдежзик"))])
+    assert identify_languages(unheard_of, model).first().score < 0.5
 
 
 def test_without_examples_no_language_is_determined(spark):
