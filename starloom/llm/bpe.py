@@ -22,7 +22,7 @@ from starloom.llm.texts import Texts
 from starloom.llm.vocabulary import Vocabulary
 
 # The encoder is fed this many bytes at a time, and merges each different word among them once.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 # Longer words are merged in windows of this many lookaheads.
 SHORT_WORD_BYTES, WINDOW_LOOKAHEADS = 64, 16
 MAX_CHARACTER_BYTES = 4

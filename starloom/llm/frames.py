@@ -17,6 +17,8 @@ from pyspark.sql.types import StructField, StructType
 from starloom.llm.texts import CHUNK_BYTES, chunks
 
 LAST_ID = (1 << 63) - 1
+# A batch is copied several times on its way to Python, all outside the heap, so Spark's 64 MB are too many for texts.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 
 def named(*path: str) -> Column:
@@ -38,7 +40,12 @@ def fold_of(folds: int) -> Column:
 def map_batches(
     rows: DataFrame, produce: Callable[[Iterator[pa.RecordBatch]], Iterator[Sequence]], schema: str | StructType
 ) -> DataFrame:
-    """``mapInArrow`` for a generator of plain columns, which are converted to the types of the schema."""
+    """``mapInArrow`` for a generator of plain columns, which are converted to the types of the schema.
+
+    This lowers the session's limit on the bytes of an Arrow batch, unless the session has set its own.
+    """
+    if rows.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(BATCH_SETTING, BATCH_BYTES)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema)
     return rows.mapInArrow(lambda batches: (_batch(columns, arrow_schema) for columns in produce(batches)), schema)
