@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from starloom.functions.clock import instant, instants
 
+# Spark searches a constant map entry by entry, so the runs are dealt by their day into maps of about this size.
+RUNS_PER_BUCKET = 16
+_EPOCH = date(1970, 1, 1)
+
 
 class Runs:
     """The clocks of all load runs, oldest first."""
@@ -28,12 +32,18 @@ class Runs:
 
     def before(self, run: str = "run_ts") -> Column:
         """The clock of the run just before the one in a column; null for the first."""
-        return self._neighbour(run, -1)
+        return _translated(run, dict(zip(self.clocks[1:], self.clocks)))
 
     def after(self, run: str = "run_ts") -> Column:
         """The clock of the run just after the one in a column; null for the latest."""
-        return self._neighbour(run, 1)
+        return _translated(run, dict(zip(self.clocks, self.clocks[1:])))
+
 
-    def _neighbour(self, run: str, step: int) -> Column:
-        clocks = instants(self.clocks)
-        return F.get(clocks, F.array_position(clocks, F.col(run)).cast("int") - 1 + step)
+def _translated(run: str, partners: dict[datetime, datetime]) -> Column:
+    """The partner of the clock in a column, or null. A row searches one bucket, however long the history is."""
+    buckets = [[] for _ in range(len(partners) // RUNS_PER_BUCKET + 1)]
+    for clock in partners:
+        buckets[(clock.date() - _EPOCH).days % len(buckets)].append(clock)
+    maps = [F.map_from_arrays(instants(clocks), instants([partners[clock] for clock in clocks])) for clocks in buckets]
+    bucket = F.pmod(F.unix_date(F.to_date(run)), F.lit(len(maps))) if len(maps) > 1 else F.lit(0)
+    return F.try_element_at(F.get(F.array(*maps), bucket), F.col(run))
