@@ -2,7 +2,8 @@
 
 1. Every text is scanned for word n-grams of the benchmark, through a bitmap of bounded size.
 2. Those n-grams are counted over the whole corpus. The rare ones are the seeds, and an exact join on
-   them pairs passages with items. Rarity is relative, so an item that leaked everywhere keeps its seeds.
+   them pairs passages with items. Rarity is relative, so an item that leaked everywhere keeps its seeds,
+   and so does any passage of one.
 3. Smith-Waterman alignment of the words scores each pair, which tolerates changed, added and lost words.
 
 While the seeds are few enough to give to every task, the join runs inside a second scan and no text is
@@ -31,6 +32,8 @@ SEED_WORDS = 3
 # An n-gram is no seed only if it is among the commonest quarter of its item's, and would also pair more
 # than one document in 10,000 (or, in a small corpus, more than 100) with an item.
 COMMON_QUANTILE, COMMON_SHARE, COMMON_PAIRS = 0.75, 1e-4, 100
+# Even then the rarest n-gram of each passage stays a seed, unless more items than this share it as a template.
+TEMPLATE_USES = 100
 MATCH, MISMATCH, GAP = 2, -1, -1
 MIN_SIMILARITY, PASSAGE_WORDS = 0.5, 13
 # A share of an item counts only if it is worth this many matching words, or is the whole item.
@@ -56,6 +59,8 @@ def find_contamination(
 
     Null texts, and items shorter than a seed, match nothing. Rows that agree in id and text count once,
     in either table; other rows are judged by their own text, even if their id is null or repeated.
+    A verbatim passage is found however many documents hold it, unless its wording is a template: one that
+    the benchmark itself uses more than ``TEMPLATE_USES`` times.
 
     Args:
         docs: Rows with ``doc_id`` and ``text``.
@@ -111,7 +116,7 @@ def _matches(
     bitmap = _bitmap(grams)
     scan = partial(_scan, bitmap=bitmap, seed_words=seed_words)
     hits = materialized(map_batches(corpus.drop("rest"), scan, "doc long, tie long, position long, gram long"))
-    seeds = materialized(_seeds(grams, hits, corpus.count()))
+    seeds = materialized(_seeds(grams, hits, corpus.count(), max(passage_words - seed_words + 1, 1)))
 
     texts = corpus.select(*_KEY, F.col("rest.doc_id").cast("long").alias("doc_id"), "text")
     if seeds.count() <= MAX_BROADCAST_SEEDS:
@@ -162,13 +167,20 @@ def _bitmap(grams: DataFrame) -> np.ndarray:
     return bitmap
 
 
-def _seeds(grams: DataFrame, hits: DataFrame, documents: int) -> DataFrame:
+def _seeds(grams: DataFrame, hits: DataFrame, documents: int, passage_grams: int) -> DataFrame:
+    """The n-grams that the corpus holds and that are rare: outright, within their item, or within a passage of it."""
     in_corpus, in_items = (rows.groupBy("gram").count() for rows in (hits, grams))
-    pairs = in_corpus.join(in_items.toDF("gram", "uses"), "gram").selectExpr("gram", "double(count) * uses AS pairs")
-    commonness = F.percent_rank().over(Window.partitionBy("item").orderBy(F.asc_nulls_first("pairs")))
-    ranked = lookup(grams, pairs, "gram").withColumn("commonness", commonness).where("pairs IS NOT NULL")
-    is_rare = (F.col("commonness") <= COMMON_QUANTILE) | (F.col("pairs") <= max(COMMON_PAIRS, COMMON_SHARE * documents))
-    return ranked.where(is_rare).select(*grams.columns)
+    counts = in_corpus.join(in_items.toDF("gram", "uses"), "gram")
+    counted = lookup(grams, counts.selectExpr("gram", "uses", "double(count) * uses AS pairs"), "gram")
+
+    item, pairs = Window.partitionBy("item"), F.col("pairs")
+    commonness = F.percent_rank().over(item.orderBy(pairs.asc_nulls_first()))
+    nearby = F.collect_list(pairs).over(item.orderBy("offset").rowsBetween(1 - passage_grams, passage_grams - 1))
+    ranked = counted.withColumns({"commonness": commonness, "nearby": nearby}).where(pairs.isNotNull())
+
+    is_rare = (F.col("commonness") <= COMMON_QUANTILE) | (pairs <= max(COMMON_PAIRS, COMMON_SHARE * documents))
+    is_rarest_of_passage = F.size(F.filter("nearby", lambda other: other >= pairs)) >= passage_grams
+    return ranked.where(is_rare | (is_rarest_of_passage & (F.col("uses") <= TEMPLATE_USES))).select(*grams.columns)
 
 
 def _grams(words: Words, size: int, bitmap: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

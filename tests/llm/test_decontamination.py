@@ -8,7 +8,16 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from starloom.llm import decontamination
-from starloom.llm.decontamination import GAP, MATCH, MISMATCH, align, decontaminate, find_contamination
+from starloom.llm.decontamination import (
+    COMMON_PAIRS,
+    GAP,
+    MATCH,
+    MISMATCH,
+    PASSAGE_WORDS,
+    align,
+    decontaminate,
+    find_contamination,
+)
 from tests.llm.support import bag, documents, prose, with_clashing_columns
 
 sequences = st.lists(st.integers(2, 5), min_size=1, max_size=14)
@@ -72,6 +81,26 @@ def test_an_item_that_leaked_everywhere_is_found_but_its_common_phrase_is_not(sp
     assert bag(clean.collect()) == bag(row for row in rows if row[0] % 3)
 
 
+def test_a_small_part_of_an_item_is_found_however_many_documents_hold_it(spark):
+    rng = random.Random(4)
+    words = prose(rng, 300).split()
+    edited = words[200:230]
+    edited[9::10] = ["other"] * 3
+    parts = [words[:PASSAGE_WORDS], edited, words[100 : 100 + PASSAGE_WORDS - 1]]
+    rows = [(n, f"{prose(rng, 10)} {' '.join(parts[n % 3])} {prose(rng, 10)}") for n in range(6 * COMMON_PAIRS)]
+    found = find_contamination(documents(spark, rows), benchmark(spark, [(1, " ".join(words))]))
+    assert sorted(row.doc_id for row in found.collect()) == [n for n, _ in rows if n % 3 < 2]
+
+
+def test_an_instruction_that_all_items_share_is_no_leak(spark):
+    rng = random.Random(5)
+    instruction = prose(rng, PASSAGE_WORDS + 2)
+    items = [(n, f"{instruction} {prose(rng, 80)}") for n in range(COMMON_PAIRS + 1)]
+    rows = [(1, f"{instruction} {prose(rng, 80)}"), (2, items[7][1])]
+    found = find_contamination(documents(spark, rows), benchmark(spark, items))
+    assert [row[:2] for row in found.collect()] == [(2, 7)]
+
+
 def test_odd_rows_and_empty_tables(spark):
     item = prose(random.Random(3), 20)
     clean = [(1, None), (2, ""), (3, "two words"), (3, "two words"), (4, "clean"), (None, "clean")]
