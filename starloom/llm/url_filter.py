@@ -28,6 +28,10 @@ MAX_BROADCAST_BYTES, ENTRY_OVERHEAD_BYTES = 8 << 20, 64
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)\??([^#]*)"
 # Query parameters that only track the visitor.
 _TRACKING = "^(utm_[a-z]+|gclid|fbclid)(=|$)"
+# What a host may be written with and still be the same: user and password, final dots, and the web's usual ports.
+_HOST_TRIMMINGS = r"(?s)\A.*@|(?<!\.)\.*+(:(80|443)?)?\z"
+# The characters that mean the same whether or not they are percent-encoded (RFC 3986, section 2.3).
+_UNRESERVED = "[A-Za-z0-9._~-]"
 # Ends the entry of a listed URL. No host, path or query holds it, so such an entry never passes for a rule.
 _EXACT = "#"
 
@@ -43,11 +47,17 @@ def path_of(url: Column) -> Column:
 
 
 def canonical_url(url: Column) -> Column:
-    """Host, path and sorted query, without scheme, fragment and tracking parameters; null without a host."""
-    parameters = F.filter(F.split(_url_part(url, 3), "&"), lambda pair: (pair != "") & ~pair.rlike(_TRACKING))
-    query = F.nullif(F.array_join(F.sort_array(parameters), "&"), F.lit(""))
-    place = F.concat(host_of(url), F.coalesce(F.nullif(path_of(url), F.lit("")), F.lit("/")))
-    return F.when(host_of(url) != "", F.concat_ws("?", place, query))
+    """One spelling for the URLs that name the same page: host, path and sorted query. Null without a host.
+
+    Scheme, user, ports 80 and 443, a host's final dot, tracking parameters and the fragment are left out.
+    Percent escapes, and ``.`` and ``..`` in the path, are normalised as in RFC 3986, section 6.2.2.
+    """
+    host = F.regexp_replace(host_of(url), _HOST_TRIMMINGS, "")
+    path = _without_dot_segments(_with_plain_escapes(path_of(url)))
+    parameters = F.split(_with_plain_escapes(_url_part(url, 3)), "&")
+    wanted = F.filter(parameters, lambda pair: (pair != "") & ~pair.rlike(_TRACKING))
+    query = F.nullif(F.array_join(F.sort_array(wanted), "&"), F.lit(""))
+    return F.when(host != "", F.concat_ws("?", F.concat(host, path), query))
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, blocklist: DataFrame | None = None) -> DataFrame:
@@ -112,6 +122,33 @@ def _entries(rules: DataFrame, blocklist: DataFrame | None) -> DataFrame:
     return entries.groupBy("entry", "shape").agg(F.max("verdict").alias("verdict"))
 
 
+def _with_plain_escapes(text: Column) -> Column:
+    """Decode the escapes of unreserved characters, and write all others in capitals."""
+
+    def normalised(piece: Column) -> Column:
+        digits = F.regexp_extract(piece, r"\A%(\p{XDigit}{2})", 1)
+        character = F.decode(F.unhex(digits), "ISO-8859-1")
+        escape = F.when(character.rlike(_UNRESERVED), character).otherwise(F.concat(F.lit("%"), F.upper(digits)))
+        return F.when(digits == "", piece).otherwise(F.concat(escape, F.substr(piece, F.lit(4))))
+
+    return F.array_join(F.transform(F.split(text, "(?=%)"), normalised), "")
+
+
+def _without_dot_segments(path: Column) -> Column:
+    """Walk a path from its end, where each ``..`` cancels one more of the names before it. Empty becomes ``/``."""
+
+    def step(state: Column, segment: Column) -> Column:
+        owed = F.greatest(state.owed + F.when(segment == "..", 1).otherwise(-1), F.lit(0))
+        stays = (segment != "..") & (state.owed == 0)
+        tail = F.when(stays, F.concat(F.lit("/"), segment, state.tail)).otherwise(state.tail)
+        return F.struct(owed.alias("owed"), tail.alias("tail"))
+
+    # A path that ends in dots names a folder.
+    segments = F.split(F.substr(F.regexp_replace(path, r"(/\.\.?)\z", "$1/"), F.lit(2)), "/")
+    start = F.struct(F.lit(0), F.lit("")).cast("struct<owed: int, tail: string>")
+    return F.aggregate(F.reverse(F.array_remove(segments, ".")), start, step).tail
+
+
 def _url_part(url: Column, group: int) -> Column:
     return F.coalesce(F.regexp_extract(url, _HOST_AND_PATH, group), F.lit(""))
 

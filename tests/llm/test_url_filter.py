@@ -8,7 +8,7 @@ import pytest
 
 from starloom.llm import url_filter
 from starloom.llm.jobs import URL_RULES
-from starloom.llm.url_filter import ENTRIES_PER_BLOCK, judge_urls, possible_hits
+from starloom.llm.url_filter import ENTRIES_PER_BLOCK, canonical_url, judge_urls, possible_hits
 from tests.llm.support import bag, plan_of, with_clashing_columns
 
 RULES = "host string, path string, verdict string"
@@ -67,6 +67,8 @@ def test_equals_brute_force_also_when_the_filter_is_full_and_the_list_too_large(
 def test_a_listed_url_is_blocked_in_any_spelling_unless_a_rule_decides(spark):
     expected = {
         "https://A.org/watch?utm_source=x&t=2&v=1#top": "block",
+        "https://guest@a.org.:443/x/%2E%2e/%77atch?t=%32&v=1": "block",
+        "http://a.org:8080/watch?v=1&t=2": "allow",
         "http://a.org/watch?v=2": "allow",
         "http://a.org/watch/more?t=2&v=1": "allow",
         "http://b.org/": "block",
@@ -78,6 +80,27 @@ def test_a_listed_url_is_blocked_in_any_spelling_unless_a_rule_decides(spark):
     assert {row.url: row.verdict for row in judged.collect()} == expected
 
 
+def test_canonical_spellings(spark):
+    expected = {
+        "http://me:p@ss@A.org..:80": "a.org/",
+        "http://a.org:/": "a.org/",
+        "http://a.org:8080/": "a.org:8080/",
+        "http://[::80]:443/": "[::80]/",
+        "http://a.org/a/b/c/./../../g": "a.org/a/g",
+        "http://a.org/../../a/b/..": "a.org/a/",
+        "http://a.org/a//b/.../.": "a.org/a//b/.../",
+        "http://a.org/%7euser/a%2fb/%c3%a9/%2541/100%/%4": "a.org/~user/a%2Fb/%C3%A9/%2541/100%/%4",
+        "http://a.org?%62=%26&utm%5Fid=1&a=%23": "a.org/?a=%23&b=%26",
+        f"http://a.org{'/x' * 20_000}{'/..' * 20_000}/y": "a.org/y",
+        f"http://a{'.' * 100_000}org": f"a{'.' * 100_000}org/",
+        "http://me@:80/": None,
+        "": None,
+        None: None,
+    }
+    pages = urls(spark, expected)
+    assert dict(pages.select("url", canonical_url(pages.url)).collect()) == expected
+
+
 def test_the_filter_passes_every_entry_and_few_strangers(spark):
     asked = spark.range(120_000).selectExpr("id", "concat('site', id, '.org/') AS entry")
     passed = possible_hits(asked, asked.where("id < 20000"), 20_000 // ENTRIES_PER_BLOCK)
