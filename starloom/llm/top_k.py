@@ -5,16 +5,19 @@
    The witnesses give each query a floor that its k-th best score is sure to reach.
 3. A vector x at distance d from pivot p scores at most q·p + |q| d for a query q. So each group of
    queries has, for each cell, a least distance below which no member can reach any of its floors.
-4. Only the vectors beyond that distance are sent to the group. Each task multiplies one group of
-   queries by one shard of what it needs, and the shards' best rows are merged.
+4. Only the vectors beyond that distance are sent to the group. Each task takes one group of queries
+   and one shard of what it needs, and the shards' best rows are merged.
+5. Within the task, a few neighbouring queries at a time are multiplied by what their own bounds leave.
 
-Groups and shards are runs of cells of bounded size, and a crowded cell is spread over several. The
-pivots come from a sample, which decides how much is pruned and never what is found.
+Groups and shards are runs of cells, and a crowded cell is spread over several. A vector travels once per
+group and a query once per shard, so both are as large as a fixed amount of memory allows. The pivots come
+from a sample, which decides how much is pruned and never what is found.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -22,13 +25,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.arrays import flattened, offsets_of
+from starloom.llm.arrays import bounded_slices, flattened, offsets_of
 from starloom.llm.frames import annotate
 from starloom.operators.joins import lookup
-from starloom.session import materialized
+from starloom.session import materialized, shuffle_width
 
 MAX_PIVOTS, SAMPLE_PER_PIVOT, PIVOT_ROUNDS = 1024, 16, 5
-GROUP_QUERIES, SHARD_VECTORS = 1024, 4096
+# A group, and likewise a shard, takes about this much memory at most. A row takes some beside its components.
+TILE_BYTES, ROW_BYTES, COMPONENT_BYTES = 16 << 20, 64, 8
+# A small table is cut into smaller shards, down to this size, until every task has this many.
+MIN_SHARD_VECTORS, SHARDS_PER_TASK = 2048, 2
+# A task holds this many scores or bounds at a time.
+SCORED_AT_ONCE = 1 << 20
 # The relative room that the bounds leave for rounding.
 SLACK = 1e-9
 _LOWEST, _HIGHEST = -(1 << 63), (1 << 63) - 1
@@ -55,8 +63,8 @@ def top_inner_products(
     queries: DataFrame,
     vectors: DataFrame,
     k: int,
-    group_queries: int = GROUP_QUERIES,
-    shard_vectors: int = SHARD_VECTORS,
+    group_queries: int | None = None,
+    shard_vectors: int | None = None,
 ) -> DataFrame:
     """Each query's ``k`` best vectors, as ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score``.
 
@@ -69,34 +77,42 @@ def top_inner_products(
         queries: Rows with ``vec_id`` and an integer ``vector``.
         vectors: The same for the candidates.
         k: The number of results per query; there are fewer if there are fewer candidates.
-        group_queries: About how many queries a task holds.
-        shard_vectors: About how many candidates it holds at most.
+        group_queries: About how many queries a task holds; by default as ``tile_sizes`` says.
+        shard_vectors: About how many candidates it holds at most; likewise.
     """
     queries, vectors = _usable(queries).groupBy("vec_id").agg(F.min("vector").alias("vector")), _usable(vectors)
     count, width = vectors.agg(F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(1))).first()
+    fitting_group, fitting_shard = tile_sizes(count, width, shuffle_width(vectors.sparkSession))
+    group_queries, shard_vectors = group_queries or fitting_group, shard_vectors or fitting_shard
     pivots = _pivots(vectors, count, width)
     vectors = materialized(_with_cells(vectors, pivots))
     cells = _summaries(vectors, pivots, k)
 
-    queries = materialized(_with_cells(queries, pivots))
-    grouped = queries.select("vec_id", "vector", _block(_sizes(queries, pivots), group_queries).alias("group"))
+    queries = materialized(_with_floors(queries, cells, k))
+    grouped = queries.withColumn("group", _block(_sizes(queries, pivots), group_queries))
     routes = grouped.groupBy("group").applyInArrow(
-        lambda group: _routes(group, cells, k), "group long, cell long, least double"
+        lambda group: _routes(group, cells), "group long, cell long, least double"
     )
     routes = materialized(routes)
 
     needed = lookup(vectors, routes, "cell", "inner").where("distance >= least")
-    needed = needed.select("group", _block(cells.sizes, shard_vectors).alias("shard"), "vec_id", "vector")
+    needed = needed.withColumn("shard", _block(cells.sizes, shard_vectors)).drop("norm", "least")
     first, last = (_per_cell(bounds // shard_vectors) for bounds in _extents(cells.sizes))
     shards = routes.select("group", F.explode(F.sequence(first, last)).alias("shard")).distinct()
     tiles = grouped.join(shards, "group").groupBy("group", "shard").cogroup(needed.groupBy("group", "shard"))
     found = tiles.applyInArrow(
-        lambda asking, offered: _solve(asking, offered, width, k), "query_id long, vec_id long, score long"
+        lambda asking, offered: _solve(asking, offered, cells, k), "query_id long, vec_id long, score long"
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def tile_sizes(count: int, width: int, tasks: int) -> tuple[int, int]:
+    """The queries in a group and the candidates in a shard, for ``count`` candidates of ``width`` components."""
+    fitting = max(TILE_BYTES // (ROW_BYTES + width * COMPONENT_BYTES), 1)
+    return fitting, min(fitting, max(count // (SHARDS_PER_TASK * tasks) + 1, MIN_SHARD_VECTORS))
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     typed = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
     return typed.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
@@ -125,6 +141,21 @@ def _with_cells(rows: DataFrame, pivots: np.ndarray) -> DataFrame:
     return annotate(rows, [F.col("vector")], compute, "cell long, distance double, norm double")
 
 
+def _with_floors(queries: DataFrame, cells: _Cells, k: int) -> DataFrame:
+    """Add each query's ``cell``, and its ``floor``: the k-th best score among the witnesses other than itself."""
+
+    def compute(vector: pa.Array, vec_id: pa.Array) -> list[np.ndarray]:
+        points, floors = _matrix(vector, cells.pivots.shape[1]), np.full(len(vector), -np.inf)
+        if len(cells.witnesses) >= k:
+            for rows in _blocks_of(len(points), len(cells.witnesses)):
+                scores = points[rows] @ cells.witnesses.T
+                scores[vec_id.to_numpy()[rows, None] == cells.witness_ids] = -np.inf
+                floors[rows] = np.partition(scores, -k)[:, -k]
+        return [_nearest(points, cells.pivots), floors]
+
+    return annotate(queries, [F.col("vector"), F.col("vec_id")], compute, "cell long, floor double")
+
+
 def _summaries(vectors: DataFrame, pivots: np.ndarray, k: int) -> _Cells:
     sizes, radii, longest = _totals(vectors, pivots, F.count("*"), F.max("distance"), F.max("norm"))
     closeness = F.row_number().over(Window.partitionBy("cell").orderBy("distance", "vec_id"))
@@ -160,45 +191,63 @@ def _per_cell(values: np.ndarray) -> Column:
     return F.expr(f"array({', '.join(f'{value}L' for value in values)})[int(cell)]")
 
 
-def _routes(group: pa.Table, cells: _Cells, k: int) -> pa.Table:
-    """The cells that a group of queries needs, each with the ``least`` distance from its pivot that matters."""
-    points = _matrix(group["vector"], cells.pivots.shape[1])
-    floors = np.full((len(points), 1), -np.inf)
-    if len(cells.witnesses) >= k:
-        for row, (point, query_id) in enumerate(zip(points, group["vec_id"].to_pylist())):
-            scores = np.where(cells.witness_ids == query_id, -np.inf, cells.witnesses @ point)
-            floors[row] = np.partition(scores, -k)[-k]
+def _blocks_of(queries: int, partners: int) -> Iterator[slice]:
+    """Runs of queries that are few enough to be scored against so many partners at once."""
+    return bounded_slices(np.full(queries, partners), SCORED_AT_ONCE)
 
+
+def _least_distances(points: np.ndarray, floors: np.ndarray, cells: _Cells) -> np.ndarray:
+    """For each cell, the distance from its pivot below which no member reaches the floor of any of these queries."""
     # An integer vector is 0 or at least 1 long. For 0 all scores tie, and a length of 1 then keeps every cell.
     lengths = np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1)
-    floors -= SLACK * lengths * (cells.longest + cells.radii).max()
+    floors = floors[:, None] - SLACK * lengths * (cells.longest + cells.radii).max()
     distances = (floors - points @ cells.pivots.T) / lengths
-    least = np.where(lengths * cells.longest >= floors, distances, np.inf).min(axis=0)
+    return np.where(lengths * cells.longest >= floors, distances, np.inf).min(axis=0)
+
+
+def _routes(group: pa.Table, cells: _Cells) -> pa.Table:
+    """The cells that a group of queries needs, each with the ``least`` distance from its pivot that matters."""
+    points, floors = _matrix(group["vector"], cells.pivots.shape[1]), group["floor"].to_numpy()
+    blocks = _blocks_of(len(points), len(cells.pivots))
+    least = np.min([_least_distances(points[rows], floors[rows], cells) for rows in blocks], axis=0)
     needed = np.flatnonzero((least <= cells.radii) & (cells.sizes > 0))
     return pa.table({"group": pa.repeat(group["group"][0], len(needed)), "cell": needed, "least": least[needed]})
 
 
-def _solve(queries: pa.Table, vectors: pa.Table, width: int, k: int) -> pa.Table:
-    vectors = vectors.sort_by("vec_id")
-    query_ids, ids = queries["vec_id"].to_numpy(), vectors["vec_id"].to_numpy()
-    scores = _exact_products(*(_matrix(side["vector"], width, np.int64) for side in (queries, vectors)))
-    scores[query_ids[:, None] == ids] = _LOWEST
+def _solve(queries: pa.Table, vectors: pa.Table, cells: _Cells, k: int) -> pa.Table:
+    """Each query's best rows of one shard, among those that the bounds of its block of queries leave."""
+    queries, vectors = queries.sort_by("cell"), vectors.sort_by("vec_id")
+    query_ids, floors = (queries[name].to_numpy() for name in ("vec_id", "floor"))
+    ids, cell, distance = (vectors[name].to_numpy() for name in ("vec_id", "cell", "distance"))
+    asking, offered = (_matrix(side["vector"], cells.pivots.shape[1], np.int64) for side in (queries, vectors))
+    exact = _exact_type(asking, offered)
+    offered, found = offered.astype(exact), [np.empty((3, 0), np.int64)]
+
+    for rows in _blocks_of(len(asking), max(len(ids), len(cells.pivots))):
+        left = distance >= _least_distances(asking[rows].astype(np.float64), floors[rows], cells)[cell]
+        scores = asking[rows].astype(exact) @ (offered if left.all() else offered[left]).T
+        if exact is object:
+            scores = scores.clip(_LOWEST + 1, _HIGHEST)
+        found.extend(_best(scores, query_ids[rows], ids[left], k))
+    found = np.hstack(found)
+    return pa.table([column[found[2] > _LOWEST] for column in found], ["query_id", "vec_id", "score"])
 
-    found, rows = [np.empty((3, 0), np.int64)], np.arange(len(query_ids))
+
+def _best(scores: np.ndarray, query_ids: np.ndarray, ids: np.ndarray, k: int) -> Iterator[np.ndarray]:
+    """All queries' ids with their best candidate's id and score, then with their second best's, and so on."""
+    scores[query_ids[:, None] == ids] = _LOWEST
+    rows = np.arange(len(query_ids))
     for _ in range(min(k, len(ids))):
         best = scores.argmax(axis=1)
-        found.append(np.array([query_ids, ids[best], scores[rows, best]]))
+        yield np.array([query_ids, ids[best], scores[rows, best].astype(np.int64)])
         scores[rows, best] = _LOWEST
-    found = np.hstack(found)
-    return pa.table([column[found[2] > _LOWEST] for column in found], ["query_id", "vec_id", "score"])
 
 
-def _exact_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """All inner products: in floating point while that is exact, and beyond it in Python's integers."""
-    rough_left, rough_right = left.astype(np.float64), right.astype(np.float64)
-    if np.abs(rough_left).max(initial=0) * np.abs(rough_right).max(initial=0) * left.shape[1] < 2**53:
-        return (rough_left @ rough_right.T).astype(np.int64)
-    return (left.astype(object) @ right.astype(object).T).clip(_LOWEST + 1, _HIGHEST).astype(np.int64)
+def _exact_type(left: np.ndarray, right: np.ndarray) -> type:
+    """The fastest type in which no inner product of two integer matrices' rows, nor any part of one, is rounded."""
+    largest = (max(int(side.max(initial=1)), -int(side.min(initial=0))) for side in (left, right))
+    bound = left.shape[1] * math.prod(largest)
+    return np.float32 if bound < 2**24 else np.float64 if bound < 2**53 else object
 
 
 def _nearest(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:

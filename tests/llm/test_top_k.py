@@ -6,7 +6,7 @@ import random
 import pytest
 
 from starloom.llm import top_k
-from starloom.llm.top_k import quantised, top_inner_products
+from starloom.llm.top_k import ROW_BYTES, TILE_BYTES, quantised, tile_sizes, top_inner_products
 from tests.llm.support import bag, with_clashing_columns
 
 VECTORS = "vec_id long, vector array<long>"
@@ -48,6 +48,20 @@ def test_only_a_part_of_clustered_data_is_sent_to_a_group(spark, monkeypatch):
     assert sent[0].where("distance >= least").count() < 0.4 * 20 * len(vectors)
 
 
+@pytest.mark.parametrize("scale", [1, 4001])
+def test_pruning_block_by_block_within_one_group_loses_nothing(spark, monkeypatch, scale):
+    monkeypatch.setattr(top_k, "SCORED_AT_ONCE", 1000)
+    rng = random.Random(scale)
+    vectors = list(enumerate([x * scale + rng.randint(0, 1) for x in point] for point in clustered(rng, 900, 2)))
+    assert searched(spark, vectors[::7], vectors, 5, shard_vectors=300) == brute_force(vectors[::7], vectors, 5)
+
+
+def test_tiles_are_bounded_by_memory_and_a_small_table_still_fills_all_tasks():
+    for width in (1, 64, 4096):
+        assert tile_sizes(10**10, width, 8000) == (TILE_BYTES // (ROW_BYTES + 8 * width),) * 2
+    assert 100_000 / tile_sizes(100_000, 64, 8)[1] >= 8
+
+
 def test_odd_rows(spark):
     usable = [(1, [2, 1]), (2, [3]), (2, [3]), (3, []), (4, [(1 << 31) + 1, -1, 7])]
     queries = [(1, [2, 1]), (9, [(1 << 31) + 3, 1, 1, 1])]
