@@ -1,12 +1,11 @@
 """Finding benchmark items in training documents, also where the copy was edited: seed, then align.
 
 1. Every text is scanned for word n-grams of the benchmark, through a bitmap of bounded size.
-2. Those n-grams are counted over the whole corpus. The rare ones are the seeds, and an exact join on
-   them pairs passages with items. Rarity is relative, so an item that leaked everywhere keeps its seeds,
-   and so does any passage of one.
+2. All of those n-grams are seeds, and an exact join on them pairs passages with items. None is left out
+   for being common, because an edited copy may keep just one, and any number of documents may hold that copy.
 3. Smith-Waterman alignment of the words scores each pair, which tolerates changed, added and lost words.
 
-While the seeds are few enough to give to every task, the join runs inside a second scan and no text is
+While the seeds are few enough to give to every task, the join runs inside the scan and no text is
 shuffled. Beyond that size the hits are joined in a shuffle, and the passages fetched by another.
 
 Words are runs of letters and digits, compared without case, so formatting makes no difference.
@@ -19,7 +18,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import bounded_slices, expand, flattened, list_column, listed_fields, rolling_hashes
@@ -29,23 +28,22 @@ from starloom.operators.joins import lookup
 from starloom.session import materialized
 
 SEED_WORDS = 3
-# An n-gram is no seed only if it is among the commonest quarter of its item's, and would also pair more
-# than one document in 10,000 (or, in a small corpus, more than 100) with an item.
-COMMON_QUANTILE, COMMON_SHARE, COMMON_PAIRS = 0.75, 1e-4, 100
-# Even then the rarest n-gram of each passage stays a seed, unless more items than this share it as a template.
-TEMPLATE_USES = 100
+# An n-gram is template wording if a single occurrence of it pairs with more places in the benchmark than this.
+COMMON_PAIRS = 100
+# A passage whose only seeds are template wording must also be worth this share of its item.
+TEMPLATE_SHARE = 0.25
 MATCH, MISMATCH, GAP = 2, -1, -1
 MIN_SIMILARITY, PASSAGE_WORDS = 0.5, 13
 # A share of an item counts only if it is worth this many matching words, or is the whole item.
 MIN_WORDS = 8
 BITS_PER_GRAM, MAX_BITMAP_WORDS = 1024, 1 << 21
-# Up to this many seeds, of 32 bytes each, are broadcast.
+# Up to this many seeds, of 33 bytes each, are broadcast.
 MAX_BROADCAST_SEEDS = 2_000_000
 # A task aligns, or cuts out, this many words of passages at a time.
 ALIGNED_AT_ONCE = 1 << 15
 
 _KEY = ["doc", "tie"]
-_PASSAGE = "doc long, tie long, doc_id long, item long, base long, cut array<long>"
+_PASSAGE = "doc long, tie long, doc_id long, item long, template byte, base long, cut array<long>"
 
 
 def find_contamination(
@@ -59,15 +57,16 @@ def find_contamination(
 
     Null texts, and items shorter than a seed, match nothing. Rows that agree in id and text count once,
     in either table; other rows are judged by their own text, even if their id is null or repeated.
-    A verbatim passage is found however many documents hold it, unless its wording is a template: one that
-    the benchmark itself uses more than ``TEMPLATE_USES`` times.
+    A document's matches do not depend on the other documents, so a copy, verbatim or edited, is found however
+    many hold it. Wording that the benchmark itself uses more than ``COMMON_PAIRS`` times is a template, such
+    as an instruction; on its own it counts as a passage only from ``TEMPLATE_SHARE`` of an item.
 
     Args:
         docs: Rows with ``doc_id`` and ``text``.
         benchmark: Rows with ``item_id`` and ``text``.
         min_similarity: The share of a perfect copy's points from which an alignment counts.
         passage_words: An alignment worth this many matching words counts too, however long its item is.
-        seed_words: A copy is found if it has kept a run of this many words that is rare.
+        seed_words: A copy is found if it has kept a run of this many words.
 
     Returns:
         ``doc_id``, ``item_id``, the ``similarity`` from 0 to 1, and the document's words that align, from
@@ -114,15 +113,19 @@ def _matches(
     items = materialized(_items(benchmark, seed_words))
     grams = items.selectExpr("item", "size(words) AS length", "posexplode(grams) AS (offset, gram)")
     bitmap = _bitmap(grams)
+    seeds = materialized(_seeds(grams))
     scan = partial(_scan, bitmap=bitmap, seed_words=seed_words)
-    hits = materialized(map_batches(corpus.drop("rest"), scan, "doc long, tie long, position long, gram long"))
-    seeds = materialized(_seeds(grams, hits, corpus.count(), max(passage_words - seed_words + 1, 1)))
+    hits = map_batches(corpus.drop("rest"), scan, "doc long, tie long, position long, gram long")
+    if seeds.count() > MAX_BROADCAST_SEEDS:
+        # Those that the corpus holds may still be few enough, which is worth a scan of its own.
+        hits = materialized(hits)
+        seeds = materialized(lookup(seeds, hits.select("gram").distinct(), "gram", "inner"))
 
     texts = corpus.select(*_KEY, F.col("rest.doc_id").cast("long").alias("doc_id"), "text")
     if seeds.count() <= MAX_BROADCAST_SEEDS:
         locate = partial(_seeded_bands, seeds=seeds.toArrow().sort_by("gram"), bitmap=bitmap, seed_words=seed_words)
     else:
-        band = F.expr("struct(item, length, floor((position - offset) / length) AS band)")
+        band = F.expr("struct(item, length, floor((position - offset) / length) AS band, template)")
         bands = lookup(hits, seeds, "gram", "inner").groupBy(*_KEY).agg(F.collect_set(band).alias("bands"))
         texts, locate = texts.join(bands, _KEY), _joined_bands
     passages = map_batches(texts, partial(_cut, locate=locate), _PASSAGE)
@@ -132,14 +135,15 @@ def _matches(
         [F.col("cut"), F.col("words")],
         _align_pairs,
         "points long, start long, stop long, length long",
-        [*_KEY, "doc_id", "item", "item_id", "base"],
+        [*_KEY, "doc_id", "item", "item_id", "template", "base"],
         chunk_bytes=1 << 20,
     )
     worth = F.col("points") / MATCH
     similarity = worth / F.col("length")
     is_copy = (similarity >= min_similarity) & (worth >= F.least("length", F.lit(MIN_WORDS)))
+    is_passage = (worth >= passage_words) & ((F.col("template") == 0) | (similarity >= TEMPLATE_SHARE))
     span = ((F.col("base") + F.col(end)).alias(end) for end in ("start", "stop"))
-    matches = aligned.where(is_copy | (worth >= passage_words)).groupBy(*_KEY, "doc_id", "item", "item_id")
+    matches = aligned.where(is_copy | is_passage).groupBy(*_KEY, "doc_id", "item", "item_id")
     return matches.agg(F.max(F.struct(similarity.alias("similarity"), *span)).alias("best")).select("*", "best.*")
 
 
@@ -167,20 +171,10 @@ def _bitmap(grams: DataFrame) -> np.ndarray:
     return bitmap
 
 
-def _seeds(grams: DataFrame, hits: DataFrame, documents: int, passage_grams: int) -> DataFrame:
-    """The n-grams that the corpus holds and that are rare: outright, within their item, or within a passage of it."""
-    in_corpus, in_items = (rows.groupBy("gram").count() for rows in (hits, grams))
-    counts = in_corpus.join(in_items.toDF("gram", "uses"), "gram")
-    counted = lookup(grams, counts.selectExpr("gram", "uses", "double(count) * uses AS pairs"), "gram")
-
-    item, pairs = Window.partitionBy("item"), F.col("pairs")
-    commonness = F.percent_rank().over(item.orderBy(pairs.asc_nulls_first()))
-    nearby = F.collect_list(pairs).over(item.orderBy("offset").rowsBetween(1 - passage_grams, passage_grams - 1))
-    ranked = counted.withColumns({"commonness": commonness, "nearby": nearby}).where(pairs.isNotNull())
-
-    is_rare = (F.col("commonness") <= COMMON_QUANTILE) | (pairs <= max(COMMON_PAIRS, COMMON_SHARE * documents))
-    is_rarest_of_passage = F.size(F.filter("nearby", lambda other: other >= pairs)) >= passage_grams
-    return ranked.where(is_rare | (is_rarest_of_passage & (F.col("uses") <= TEMPLATE_USES))).select(*grams.columns)
+def _seeds(grams: DataFrame) -> DataFrame:
+    """Every n-gram of every item, with 1 in ``template`` if it is template wording, or else 0."""
+    template = (F.count("*") > COMMON_PAIRS).cast("byte")
+    return lookup(grams, grams.groupBy("gram").agg(template.alias("template")), "gram", "inner")
 
 
 def _grams(words: Words, size: int, bitmap: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -203,16 +197,17 @@ def _scan(batches: Iterator[pa.RecordBatch], bitmap: np.ndarray, seed_words: int
 
 
 def _seeded_bands(chunk: pa.RecordBatch, words: Words, seeds: pa.Table, bitmap: np.ndarray, seed_words: int) -> list:
-    """Each different text, item, item length and band of diagonals in which a seed of the sorted table lies."""
+    """Each different text, item, item length, band of diagonals and template flag that the sorted seeds give."""
     owner, position, gram = _grams(words, seed_words, bitmap)
-    item, length, offset, known = (seeds[name].to_numpy() for name in ("item", "length", "offset", "gram"))
+    names = "item", "length", "offset", "template", "gram"
+    item, length, offset, template, known = (seeds[name].to_numpy() for name in names)
     first = np.searchsorted(known, gram)
-    partners, bands = np.searchsorted(known, gram, "right") - first, [np.empty((4, 0), np.int64)]
+    partners, bands = np.searchsorted(known, gram, "right") - first, [np.empty((5, 0), np.int64)]
     for hits in bounded_slices(partners, ALIGNED_AT_ONCE):
         hit, shift = expand(partners[hits])
         seed = first[hits][hit] + shift
         band = (position[hits][hit] - offset[seed]) // length[seed]
-        bands.append(np.unique([owner[hits][hit], item[seed], length[seed], band], axis=1))
+        bands.append(np.unique([owner[hits][hit], item[seed], length[seed], band, template[seed]], axis=1))
     return list(np.unique(np.hstack(bands), axis=1))
 
 
@@ -226,7 +221,7 @@ def _cut(batches: Iterator[pa.RecordBatch], locate: Callable[[pa.RecordBatch, Wo
     """One passage per band, which is as wide as its item. Half an item on either side leaves room for edits."""
     for chunk in chunks(batches, "text"):
         words = words_of(chunk["text"])
-        owner, item, size, band = locate(chunk, words)
+        owner, item, size, band, template = locate(chunk, words)
         begin = band * size - size // 2
         start = np.maximum(begin, 0)
         lengths = np.minimum(begin + 3 * size, np.diff(words.offsets)[owner]) - start
@@ -234,7 +229,7 @@ def _cut(batches: Iterator[pa.RecordBatch], locate: Callable[[pa.RecordBatch, Wo
             source, shift = expand(lengths[rows])
             cut = words.hashes.view(np.int64)[(words.offsets[owner[rows]] + start[rows])[source] + shift]
             origin = (chunk[name].take(owner[rows]) for name in (*_KEY, "doc_id"))
-            yield [*origin, item[rows], start[rows], list_column(cut, lengths[rows])]
+            yield [*origin, item[rows], template[rows], start[rows], list_column(cut, lengths[rows])]
 
 
 def _align_pairs(passages: pa.Array, items: pa.Array) -> list[np.ndarray]:

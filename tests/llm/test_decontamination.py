@@ -92,6 +92,35 @@ def test_a_small_part_of_an_item_is_found_however_many_documents_hold_it(spark):
     assert sorted(row.doc_id for row in found.collect()) == [n for n, _ in rows if n % 3 < 2]
 
 
+@pytest.mark.parametrize("max_seeds", [decontamination.MAX_BROADCAST_SEEDS, 0])
+@pytest.mark.parametrize("copies", [1, 101, 2000])
+def test_an_edited_copy_is_found_alike_however_many_documents_hold_it(spark, monkeypatch, copies, max_seeds):
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_SEEDS", max_seeds)
+    rng = random.Random(6)
+    items = [prose(rng, 60) for _ in range(3)]
+    # The edits are made up for the test. The last copy keeps just one run of three words.
+    passage, every_fourth, every_third = items[0].split()[20:35], items[1].split(), items[2].split()
+    passage[7], every_fourth[3::4], every_third[3::3] = "other", ["other"] * 15, ["other"] * 19
+    parts = [passage, every_fourth, every_third]
+    alignments = [(13.5 / 60, 10, 25), (38 / 60, 10, 69), (31.5 / 60, 10, 70)]
+    rows = [(n, f"{prose(rng, 10)} {' '.join(parts[n % 3])} {prose(rng, 10)}") for n in range(3 * copies)]
+    found = find_contamination(documents(spark, rows), benchmark(spark, enumerate(items)))
+    assert bag(found.collect()) == bag((n, n % 3, *alignments[n % 3]) for n, _ in rows)
+
+
+@pytest.mark.parametrize("max_seeds", [decontamination.MAX_BROADCAST_SEEDS, 0])
+def test_much_of_an_item_is_found_even_if_its_only_seeds_are_template_wording(spark, monkeypatch, max_seeds):
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_SEEDS", max_seeds)
+    rng = random.Random(7)
+    instruction = prose(rng, 15)
+    items = [f"{instruction} {prose(rng, size)}" for size in [25, *[80] * 101]]
+    # The edits are made up for the test, and leave no run of three words outside the instruction.
+    edited = items[7].split()
+    edited[15::3] = ["other"] * 27
+    found = find_contamination(documents(spark, [(1, " ".join(edited))]), benchmark(spark, enumerate(items)))
+    assert bag(found.collect()) == [(1, 0, 15 / 40, 0, 15), (1, 7, 54.5 / 95, 0, 95)]
+
+
 def test_an_instruction_that_all_items_share_is_no_leak(spark):
     rng = random.Random(5)
     instruction = prose(rng, PASSAGE_WORDS + 2)
