@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from starloom.llm.arrays import bounded_slices, expand, flattened, offsets_of, slice_hashes
 from starloom.llm.frames import annotate, has_unique_ids, keyed, map_batches, unkeyed
 from starloom.operators.components import connected_components
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, lookup_expanded
 from starloom.session import materialized
 
 SHINGLE_WORDS, MAX_DISTANCE, HASH_SEED = 3, 3, 42
@@ -90,7 +90,7 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, page_size: int = P
     # Two buckets meet once, from the side of the greater key. A bucket of one fingerprint need not meet itself.
     probes = probes.where("if(flip = 0, size > 1, (key ^ flip) < key)")
     probes = probes.selectExpr("key ^ flip AS key", "if(flip = 0, page, 0) AS from_page", "members AS probing")
-    met = lookup(probes, pages, "key", "inner").where("page >= from_page").select("probing", "members")
+    met = lookup_expanded(probes, pages, "key").where("page >= from_page").select("probing", "members")
     return map_batches(met, partial(_verify, max_distance=max_distance), "a long, b long")
 
 

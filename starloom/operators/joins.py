@@ -44,6 +44,14 @@ def lookup_optional(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return found.unionByName(rows.where(F.isnull(key)), allowMissingColumns=True)
 
 
+def lookup_expanded(rows: DataFrame, table: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """An inner ``lookup`` for rows that an ``explode`` has multiplied. Both sides are always shuffled.
+
+    Spark takes such rows to be as few as they were before, and would gather them in one place to broadcast them.
+    """
+    return lookup(rows, table.hint("merge"), on, "inner")
+
+
 def mark_known(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
     """Add a flag that says whether a row's values occur in ``keys``, a table of different keys."""
     marked = lookup(rows, keys.withColumn(name, F.lit(True)), keys.columns)

@@ -3,10 +3,12 @@ from __future__ import annotations
 import random
 import re
 from itertools import combinations
+from unittest import mock
 
 import pytest
 import xxhash
 
+from starloom.llm import simhash
 from starloom.llm.simhash import drop_near_duplicates, hamming_links, near_duplicate_groups, with_fingerprints
 from tests.llm.support import bag, documents, prose, with_clashing_columns
 
@@ -81,6 +83,19 @@ def test_groups_equal_brute_force(spark):
     assert {row.doc_id for row in drop_near_duplicates(documents(spark, rows)).collect()} == set(group.values())
 
 
+def plan_of_links(operator, spark, capsys) -> str:
+    """The plan by which an operator links the fingerprints of a few documents."""
+    with mock.patch.object(simhash, "connected_components", wraps=simhash.connected_components) as connect:
+        operator(documents(spark, [(1, "a b c"), (2, "d e f")]))
+    connect.call_args.args[0].explain()
+    return capsys.readouterr().out
+
+
+def test_dropping_near_duplicates_broadcasts_no_probes(spark, capsys):
+    plan = plan_of_links(drop_near_duplicates, spark, capsys)
+    assert "Generate explode" in plan and "Broadcast" not in plan
+
+
 def test_null_ids_repeated_rows_and_clashing_columns(spark):
     rows = [(None, "a b c"), (4, "a b c"), (4, "a b c"), (4, "other words here"), (None, "no id at all")]
     docs = with_clashing_columns(documents(spark, rows))
