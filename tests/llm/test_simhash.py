@@ -96,6 +96,11 @@ def test_dropping_near_duplicates_broadcasts_no_probes(spark, capsys):
     assert "Generate explode" in plan and "Broadcast" not in plan
 
 
+def test_grouping_near_duplicates_broadcasts_no_probes(spark, capsys):
+    plan = plan_of_links(near_duplicate_groups, spark, capsys)
+    assert "Generate explode" in plan and "Broadcast" not in plan
+
+
 def test_null_ids_repeated_rows_and_clashing_columns(spark):
     rows = [(None, "a b c"), (4, "a b c"), (4, "a b c"), (4, "other words here"), (None, "no id at all")]
     docs = with_clashing_columns(documents(spark, rows))
