@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.text import distinct_words
 from starloom.model import CUSTOMER, PRODUCT, SALES, SUBCATEGORY
-from starloom.operators.joins import lookup, mark_known
+from starloom.operators.joins import lookup, lookup_expanded, mark_known
 from starloom.operators.ordered import sum_before, with_running
 from starloom.operators.rows import explode_range, latest_rows
 from starloom.session import materialized
@@ -82,7 +82,7 @@ def recommend(purchases: DataFrame, places: int) -> DataFrame:
     profiles = latest_rows(spread, ["customer_id"], ["count", "taste"], depth=F.sum("count") + places)
     customers = materialized(profiles.drop("count"))
     wanted_ranks = explode_range(customers, "depth", "rank")
-    offered = lookup(wanted_ranks, _charts(purchases, customers), ["taste", "rank"], "inner")
+    offered = lookup_expanded(wanted_ranks, _charts(purchases, customers), ["taste", "rank"])
     unbought = offered.join(purchases, ["customer_id", "product_id"], "anti")
     position = F.row_number().over(Window.partitionBy("customer_id").orderBy("rank"))
     return unbought.select("customer_id", position.alias("position"), "product_id").where(F.col("position") <= places)
@@ -97,7 +97,7 @@ def _charts(purchases: DataFrame, customers: DataFrame) -> DataFrame:
     buyers = purchases.groupBy("product_id").agg(F.count("*").alias("buyers"))
     overall = materialized(_ranked(buyers, [], "buyers"))
     depths = customers.groupBy("taste").agg(F.max("depth").alias("depth"))
-    best_sellers = lookup(explode_range(depths, "depth", "rank"), overall, "rank", "inner")
+    best_sellers = lookup_expanded(explode_range(depths, "depth", "rank"), overall, "rank")
     own = lookup(purchases, customers, "customer_id").selectExpr("taste", "product_id", "1 AS fans")
     entries = own.union(best_sellers.selectExpr("taste", "product_id", "0"))
     fans = entries.groupBy("taste", "product_id").agg(F.sum("fans").alias("fans"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
 from decimal import Decimal
 from itertools import islice
@@ -17,7 +18,7 @@ from starloom.learning import (
     store_sales_forecast,
 )
 from starloom.learning.forecast import chain_sales, forecast_next_month
-from starloom.learning.products import label_by_words
+from starloom.learning.products import label_by_words, recommend
 from tests.support import APR, FEB, JAN, SCHEMAS, ask, assert_same_rows, connect, landed, rows_of, write_landing
 
 PURCHASES = """
@@ -220,6 +221,13 @@ def test_recommendations_are_new_to_the_customer_and_as_many_as_there_can_be(spa
     assert not lists
 
 
+def test_the_ranks_that_customers_look_at_are_not_broadcast(spark, capsys):
+    purchases = spark.range(60).selectExpr("id % 20 AS customer_id", "id % 7 AS product_id", "1L AS subcategory_id")
+    recommend(purchases, 3).explain()
+    joins = re.findall(r"(\w+Join) \[_stand_in#\w+, [^\]]*rank#", capsys.readouterr().out)
+    assert joins == ["SortMergeJoin"]
+
+
 @pytest.mark.parametrize(
     ("job", "held_out_from", "columns"),
     [
