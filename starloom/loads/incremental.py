@@ -76,8 +76,11 @@ class IncrementalFact:
         ):
             now, after = instant(run_ts), self.warehouse.key_floor(STORE.name, run_ts)
             inserted = with_new_keys(revised.where("loads AND id_sk IS NULL"), ["source_id"], after)
-            updated = revised.where(f"loads AND content <> struct({', '.join(_CONTENT)})")
-            upserts = union_all([inserted.withColumn("load_date", now), updated]).withColumn("updated_ts", now)
+            is_changed = F.col("content") != F.struct(*_CONTENT)
+            # Naming another unknown customer changes no key, but decides whose arrival will give the fact one.
+            updated = revised.where(F.col("loads") & (is_changed | (F.col("named") != F.struct(*SALES.link_ids))))
+            stamp = F.when(~is_changed, F.col("updated_ts")).otherwise(now)
+            upserts = union_all([inserted.withColumn("load_date", now), updated]).withColumn("updated_ts", stamp)
             self.facts.upsert(batch_id, upserts, removed=revised.where("NOT loads AND id_sk IS NOT NULL"))
             self.waiting.upsert(batch_id, revised.where("waits"), removed=revised.where("waited AND NOT waits"))
 
@@ -91,7 +94,7 @@ class IncrementalFact:
 
     def _revised(self, feed: DataFrame, base: int, previous: datetime | None, run_ts: datetime) -> DataFrame:
         """The sales that the feed or a dimension change touches: as they are now, beside what is stored of them."""
-        facts = self.facts.read(base).withColumn("content", F.struct(*_CONTENT))
+        facts = self.facts.read(base).withColumns({"content": F.struct(*_CONTENT), "named": F.struct(*SALES.link_ids)})
         stored = union_all([facts, self.waiting.read(base)]).withColumn("waited", F.isnull("id_sk"))
         touches = {"in_feed": feed.select("source_id")}
         for link in SALES.links:

@@ -103,6 +103,25 @@ def test_placeholders_on_odd_rows_equal_a_replay(spark, landings):
     assert_same_rows(sales_inferred_members(spark, source).drop("id_sk"), expected)
 
 
+def test_the_incremental_fact_follows_a_sale_to_a_customer_who_arrives_later(spark, tmp_path):
+    runs = [JAN, FEB, MAR]
+    # February names other customers, none of whom is known before March. The people are made up.
+    named = {JAN: (None, 7, 7, 7), FEB: (8, 8, None, 9), MAR: (8, 8, None, 9)}
+    sales = {run: [(n, 1, 1, who, JAN, 1, Decimal(5), None) for n, who in enumerate(named[run])] for run in runs}
+    source = write_landing(
+        tmp_path,
+        runs,
+        src_store=landed({run: [(1, None, "Corner")] for run in runs}),
+        src_product=landed({run: [(1, None, "Mint")] for run in runs}),
+        src_customer=landed({MAR: [(7, "Ana", None, "Berg", None), (8, "Jo", None, "Berg", None)]}),
+        src_sales=landed(sales),
+    )
+    assert_same_rows(
+        sales_fact_incremental_load(spark, source).select("source_id", "customer_id", "load_date", "updated_ts"),
+        [(0, 8, JAN, MAR), (1, 8, JAN, MAR), (2, None, JAN, JAN), (3, None, JAN, JAN)],
+    )
+
+
 def test_the_incremental_fact_writes_only_changes_and_fails_if_it_drifts(spark, tmp_path):
     runs, out_dir = [JAN, FEB, MAR], str(tmp_path / "out")
     steady = [sale(1, 1, 1), sale(2, 2, 1), sale(3, 3, 1)]
