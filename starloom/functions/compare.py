@@ -1,8 +1,8 @@
-"""The two ways in which the warehouse compares an old row with a new one."""
+"""The ways in which the warehouse compares an old row with a new one."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,3 +21,12 @@ def differs(old: str, new: str, fields: Iterable[str]) -> Column:
     """Whether a field of two structs is unequal, null being a value like any other. Never null."""
     tests = [f"{old}.{field} IS DISTINCT FROM {new}.{field}" for field in fields]
     return F.expr(" OR ".join(tests) or "false")
+
+
+def digest(columns: Sequence[str], salt: int = 0) -> Column:
+    """A 64-bit hash that stands for a row's values in a shuffle, null being a value like any other.
+
+    Two given rows that differ share it with a chance of one in 2^64. Each ``salt`` gives another 64 bits.
+    """
+    # Spark's hash skips nulls, and so could not tell which of two columns holds a value.
+    return F.xxhash64(F.lit(salt), *(part for name in columns for part in (F.isnull(name), F.col(name))))

@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.compare import digest
 from starloom.functions.money import sum_or_zero
 from starloom.loads.aggregates import appended_totals
 from starloom.loads.dimensions import dimension_versions
@@ -162,7 +163,8 @@ def _row_events(stored: DataFrame, target: str) -> DataFrame:
 
 
 def _compare_by_key(before: DataFrame, after: DataFrame) -> DataFrame:
-    old, new = before.selectExpr("id_sk", "struct(*) AS old"), after.selectExpr("id_sk", "struct(*) AS new")
+    content = digest(before.columns)
+    old, new = before.select("id_sk", content.alias("old")), after.select("id_sk", content.alias("new"))
     return old.join(new, "id_sk", "full").selectExpr(
         "count(old) AS rows_before",
         "count_if(old IS NULL) AS inserted_rows",

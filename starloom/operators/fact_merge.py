@@ -9,12 +9,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.clock import month_label, month_start
-from starloom.functions.compare import differs
+from starloom.functions.compare import differs, digest
 from starloom.functions.money import sum_or_null
 from starloom.model import CUSTOMER, FACT_CHANGES, FACT_SCHEMA, PRODUCT, SALES, STORE, WHOLE_TOTAL, Entity
 from starloom.operators.joins import lookup, lookup_optional, mark_known
 from starloom.operators.keys import key_at, lane_of, with_new_keys
 from starloom.operators.rows import explode_range, latest_rows, union_all
+from starloom.operators.sieves import mark_caught, sieve_of
 
 _REFRESHED = [*SALES.link_keys, *SALES.values]
 
@@ -26,9 +27,47 @@ def resolve_sales(extract: DataFrame, keys: Mapping[Entity, DataFrame]) -> DataF
     says how many extract rows it stands for.
     """
     # Copies are combined first: they compress so well that a join would not notice how many meet in one task.
+    return with_version_keys(distinct_sales(extract), keys)
+
+
+def distinct_sales(extract: DataFrame) -> DataFrame:
+    """Each id's last row, and each different row without an id, with the ``row_count`` that it stands for.
+
+    The repeats are found from the ids alone, so only their rows are shuffled.
+    """
+    identity = ["_number", "_is_row"]
     identified = extract.selectExpr("*", "coalesce(id, row_id) AS _number", "id IS NULL AS _is_row")
-    sales = latest_rows(identified, ["_number", "_is_row"], row_count=F.count("*")).drop("_number", "_is_row")
-    return with_version_keys(sales, keys)
+    repeats = identified.groupBy("_number").count().where("count > 1")
+    marked = mark_caught(identified, "_number", sieve_of(repeats, "_number"), "_may_repeat")
+    chosen = latest_rows(marked.where("_may_repeat"), identity, row_count=F.count("*"))
+    single = marked.where("NOT _may_repeat AND _number IS NOT NULL").withColumn("row_count", F.lit(1))
+    return chosen.unionByName(single).drop(*identity, "_may_repeat")
+
+
+def unsettled_ids(stored: DataFrame, extract: DataFrame, closed: Mapping[Entity, DataFrame]) -> DataFrame:
+    """A sieve of the ids that a run has to resolve and merge. Only ids and digests are shuffled to find them.
+
+    All other ids are *settled*: the extract has one row for them, which equals their fact, and that fact
+    points to none of the ``closed`` versions and waits for no customer. Merging them would change nothing.
+    """
+    facts = stored.selectExpr("*", "customer_id IS NULL OR customer_id_sk IS NOT NULL AS is_current")
+    for link in SALES.links:
+        marked = mark_caught(facts, link.key_column, sieve_of(closed[link], "id_sk"), "is_closed")
+        facts = marked.withColumn("is_current", F.expr("is_current AND NOT is_closed")).drop("is_closed")
+    content = digest(SALES.values).alias("content")
+    # An id has one fact at most, so only a current fact and a single sale balance each other.
+    sides = extract.select("id", content, F.lit(1).alias("weight")).union(
+        facts.select("source_id", content, F.expr("if(is_current, -1, 1)"))
+    )
+    balances = sides.groupBy("id").agg(F.expr("sum(weight) = 0 AND bit_xor(content) = 0 AS is_settled"))
+    return sieve_of(balances.where("NOT is_settled"), "id")
+
+
+def split_unsettled(rows: DataFrame, sale_id: str, unsettled: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sales or facts that ``unsettled_ids`` catches or that have no id, and the settled ones."""
+    marked = mark_caught(rows, sale_id, unsettled, "_caught")
+    is_open = F.col("_caught") | F.isnull(sale_id)
+    return marked.where(is_open).drop("_caught"), marked.where(~is_open).drop("_caught")
 
 
 def with_version_keys(sales: DataFrame, keys: Mapping[Entity, DataFrame]) -> DataFrame:
@@ -52,7 +91,9 @@ def screen_sales(sales: DataFrame, store_ids: DataFrame, missing_products: DataF
     return marked.select(*sales.columns, reason.alias("reason"))
 
 
-def merge_facts(stored: DataFrame, loadable: DataFrame, now: Column, after: Column) -> DataFrame:
+def merge_facts(
+    stored: DataFrame, loadable: DataFrame, now: Column, after: Column, settled: DataFrame | None = None
+) -> DataFrame:
     """Upsert resolved sales into the stored facts.
 
     A stored fact takes its sale's dimension keys and measures, nulls too, and keeps its own key and
@@ -63,11 +104,14 @@ def merge_facts(stored: DataFrame, loadable: DataFrame, now: Column, after: Colu
     and are sorted there, which puts each fact right before its sale; one pass then pairs, compares and numbers.
 
     Args:
-        stored: The fact table.
+        stored: The fact table, less the ``settled`` facts.
         loadable: The rows of ``resolve_sales`` that have no reason to be rejected.
         now: The load date of new facts.
         after: A number that no key in the fact table exceeds.
+        settled: Facts known to equal their sale, which ``loadable`` may then lack. They are returned as they
+            are. Only their ids are shuffled, to take their turns, so that new keys are the same either way.
     """
+    settled = stored.limit(0) if settled is None else settled
     # Rows without an id are spread by another number, and their copy number keeps them from parting a pair.
     values = f"struct({', '.join(_REFRESHED)})"
     facts = stored.selectExpr(
@@ -82,15 +126,18 @@ def merge_facts(stored: DataFrame, loadable: DataFrame, now: Column, after: Colu
         "coalesce(copy_no, if(id IS NULL, 1L, 0L)) AS copy_no",
         f"{values} AS new",
     )
+    pairs = settled.selectExpr("source_id AS number", "0L AS copy_no")
     line = Window.partitionBy("lane").orderBy("number", "copy_no", F.desc("id_sk"))
 
     def is_same(step: int) -> Column:
         return F.coalesce(F.col("source_id") == F.lead("source_id", step).over(line), F.lit(False))
 
-    rows = union_all([facts, sales]).withColumn("lane", lane_of(["number", "copy_no"]))
+    rows = union_all([facts, sales, pairs]).withColumn("lane", lane_of(["number", "copy_no"]))
     sale = F.when(is_same(1), F.lead("new").over(line)).otherwise(F.col("new"))
-    new_key = key_at(F.col("lane"), F.row_number().over(line), after)
-    paired = rows.withColumns({"new": sale, "taken": is_same(-1), "new_key": new_key}).where("NOT taken")
+    is_pair = F.isnull("old") & F.isnull("new")
+    turn = F.sum(F.when(is_pair, 2).otherwise(1)).over(line.rowsBetween(Window.unboundedPreceding, 0))
+    new_key = key_at(F.col("lane"), turn, after)
+    paired = rows.withColumns({"new": sale, "taken": is_same(-1) | is_pair, "new_key": new_key}).where("NOT taken")
     judged = paired.withColumns({"flags": _change_flags(), "now": now})
     updates = {
         "id_sk": "coalesce(id_sk, new_key)",
@@ -99,7 +146,8 @@ def merge_facts(stored: DataFrame, loadable: DataFrame, now: Column, after: Colu
         "updated_ts": "if(flags > 0, now, updated_ts)",
         "change_flags": "if(flags > 0, flags, change_flags)",
     }
-    return judged.selectExpr(*(f"{updates.get(name, name)} AS {name}" for name in FACT_SCHEMA.names))
+    merged = judged.selectExpr(*(f"{updates.get(name, name)} AS {name}" for name in FACT_SCHEMA.names))
+    return merged.unionByName(settled)
 
 
 def change_counts(merged: DataFrame, now: Column) -> DataFrame:

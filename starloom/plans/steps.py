@@ -12,7 +12,15 @@ from starloom.functions.clock import instant
 from starloom.model import MONTH_STORE, SALES, STORE, Entity, source_of
 from starloom.operators.constraints import constraint_findings, repeated_id_findings
 from starloom.operators.dimension_merge import merge_extract, resolve_parents
-from starloom.operators.fact_merge import aggregate_rows, change_counts, counted_copies, merge_facts, resolve_sales
+from starloom.operators.fact_merge import (
+    aggregate_rows,
+    change_counts,
+    counted_copies,
+    merge_facts,
+    resolve_sales,
+    split_unsettled,
+    unsettled_ids,
+)
 from starloom.plans.warehouse import Warehouse, run_version
 from starloom.session import run_together, scratch_table
 from starloom.sources.tables import Table
@@ -61,12 +69,21 @@ def load_dimension(
 
 
 def load_facts(warehouse: Warehouse, run_ts: datetime) -> None:
-    """Upsert the temp sales into the fact, and record repeated ids, rejected sales and what the merge changed."""
+    """Upsert the temp sales into the fact, and record repeated ids, rejected sales and what the merge changed.
+
+    A full extract mostly repeats what is stored. Those facts are copied to the new version without a shuffle.
+    """
     table = warehouse.targets[SALES.name]
+    stored, extract = table.read(), warehouse.temp[SALES].read()
     keys = {dimension: warehouse.active_keys(dimension, run_ts) for dimension in SALES.links}
-    with scratch_table(resolve_sales(warehouse.temp[SALES].read(), keys)) as sales:
+    closed = {dimension: warehouse.read(dimension.name, run_ts).where("NOT active_flag") for dimension in SALES.links}
+    with (
+        scratch_table(unsettled_ids(stored, extract, closed)) as unsettled,
+        scratch_table(resolve_sales(split_unsettled(extract, "id", unsettled)[0], keys)) as sales,
+    ):
+        facts, settled = split_unsettled(stored, "source_id", unsettled)
         after = warehouse.key_floor(SALES.name, run_ts)
-        merged = merge_facts(table.read(), sales.where("reason IS NULL"), instant(run_ts), after)
+        merged = merge_facts(facts, sales.where("reason IS NULL"), instant(run_ts), after, settled)
         # Every task finds a few of these rows; rebalancing spares a tiny file for each.
         rejects = counted_copies(sales.where("reason IS NOT NULL")).hint("rebalance")
         findings = repeated_id_findings(sales).hint("rebalance")
