@@ -21,7 +21,7 @@ from starloom.operators.fact_merge import (
     split_unsettled,
     unsettled_ids,
 )
-from starloom.plans.warehouse import Warehouse, run_version
+from starloom.plans.warehouse import SALES_PARQUET, Warehouse, run_version
 from starloom.session import run_together, scratch_table
 from starloom.sources.tables import Table
 
@@ -79,7 +79,7 @@ def load_facts(warehouse: Warehouse, run_ts: datetime) -> None:
     closed = {dimension: warehouse.read(dimension.name, run_ts).where("NOT active_flag") for dimension in SALES.links}
     with (
         scratch_table(unsettled_ids(stored, extract, closed)) as unsettled,
-        scratch_table(resolve_sales(split_unsettled(extract, "id", unsettled)[0], keys)) as sales,
+        scratch_table(resolve_sales(split_unsettled(extract, "id", unsettled)[0], keys), **SALES_PARQUET) as sales,
     ):
         facts, settled = split_unsettled(stored, "source_id", unsettled)
         after = warehouse.key_floor(SALES.name, run_ts)

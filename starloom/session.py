@@ -72,11 +72,11 @@ def materialized(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
+def scratch_table(rows: DataFrame, **options: str) -> Iterator[DataFrame]:
     """``materialized`` for rows that only the actions of one block need; the table is removed right after it."""
     folder = _scratch_folder(rows.sparkSession)
     try:
-        yield _stored(rows, folder)
+        yield _stored(rows, folder, **options)
     finally:
         folder.remove()
 
@@ -97,6 +97,6 @@ def _scratch_folder(spark: SparkSession) -> OwnFolder:
     return OwnFolder(spark, f"{shared_folder(spark)}/starloom-scratch-")
 
 
-def _stored(rows: DataFrame, folder: OwnFolder) -> DataFrame:
-    rows.write.parquet(folder.path)
+def _stored(rows: DataFrame, folder: OwnFolder, **options: str) -> DataFrame:
+    rows.write.options(**options).parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)

@@ -8,6 +8,7 @@ The kinds of table differ only in which folders a reader is shown. A table has o
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -21,12 +22,13 @@ MARKER = "_SUCCESS"
 
 @dataclass
 class Table:
-    """A typed table in which each write replaces all rows."""
+    """A typed table in which each write replaces all rows. ``options`` go to its Parquet writer."""
 
     spark: SparkSession
     path: str
     schema: StructType
     partition_by: str | None = None
+    options: Mapping[str, str] = field(default_factory=dict, kw_only=True)
 
     def __post_init__(self) -> None:
         if any(character in self.path for character in GLOB_CHARACTERS):
@@ -92,7 +94,7 @@ class Table:
         if self.partition_by:
             # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
             rows = rows.hint("rebalance", self.partition_by)
-        marked_writer(rows).parquet(folder.path, partitionBy=self.partition_by)
+        marked_writer(rows).options(**self.options).parquet(folder.path, partitionBy=self.partition_by)
 
     def _load(self, folders: list[str]) -> DataFrame:
         if not folders:
@@ -158,7 +160,7 @@ class DimensionTable(Table):
         return [folder for folder in partitions if folder.endswith("=false") or folder.startswith(complete[-1])]
 
     def _save(self, rows: DataFrame, folder: OwnFolder) -> None:
-        marked_writer(rows).parquet(folder.path, partitionBy=self.partition_by)
+        marked_writer(rows).options(**self.options).parquet(folder.path, partitionBy=self.partition_by)
 
 
 @dataclass

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from decimal import Decimal
+from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from starloom.functions.clock import instant
@@ -11,6 +13,7 @@ from starloom.loads.runs import _compare_by_key
 from starloom.model import FACT_SCHEMA, SALES
 from starloom.operators.fact_merge import distinct_sales, merge_facts, resolve_sales, split_unsettled, unsettled_ids
 from starloom.operators.sieves import SIEVE_BITS, mark_caught, sieve_of
+from starloom.plans.warehouse import Warehouse
 from starloom.session import materialized
 from tests.support import FEB, JAN, assert_same_rows, rows_of
 
@@ -71,3 +74,11 @@ def test_two_states_of_a_table_are_compared_without_shuffling_their_values(spark
     assert rows_of(counts) == [(4, 1, 2, 1)]
     counts.explain()
     assert "struct(" not in capsys.readouterr().out
+
+
+def test_tables_of_sales_are_stored_densely(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    for table in warehouse.tables([SALES], [SALES.name]):
+        table.write(spark.range(0, 1, 1, 1).toDF("store_id"))
+        (file,) = Path(table.path).glob("version=*/*.parquet")
+        assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
