@@ -70,7 +70,8 @@ def merge_with_placeholders(
     A placeholder has no text and no parent, and is marked by its ``inferred_ts``. It stays active while the
     extracts lack its member. The first that has it overwrites the placeholder and sets its ``filled_ts``.
     """
-    mentions = named.toDF("source_id").withColumn("is_named", F.lit(True))
+    # Pairing sorts all its rows, so the many mentions of an id are first made one.
+    mentions = named.toDF("source_id").distinct().withColumn("is_named", F.lit(True))
     paired = _paired(active, union_all([resolved, mentions]), F.expr("any(is_named) IS TRUE AS is_named"))
     is_placeholder = F.expr("old.inferred_ts IS NOT NULL AND old.filled_ts IS NULL")
     arrives = is_placeholder & F.isnotnull("new")

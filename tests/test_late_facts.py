@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 from datetime import timedelta
 from decimal import Decimal
@@ -9,10 +10,14 @@ from random import Random
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
+from starloom.functions.clock import instant
 from starloom.loads import sales_fact_incremental_load, sales_inferred_members
 from starloom.loads.incremental import FactMismatch, IncrementalFact
 from starloom.loads.inferred import inferring_warehouse
+from starloom.model import STORE
+from starloom.operators.dimension_merge import merge_with_placeholders, resolve_parents
 from starloom.operators.matching import match_returns
 from starloom.plans.warehouse import Warehouse
 from starloom.reports import sales_return_matching
@@ -60,6 +65,16 @@ def test_placeholders_take_every_sale_and_keep_their_key_when_filled(spark, tmp_
     assert inferring_warehouse(spark, out_dir).rejects.read().isEmpty()
 
 
+def test_the_mentions_of_a_member_are_made_one_before_they_are_sorted(spark, tmp_path, capsys):
+    warehouse = inferring_warehouse(spark, str(tmp_path))
+    resolved = resolve_parents(warehouse.temp[STORE].read(), STORE, warehouse.active_keys(STORE.parent))
+    named = spark.range(1000).selectExpr("id % 2")
+    merged = merge_with_placeholders(warehouse.active(STORE), resolved, STORE, instant(JAN), F.lit(0), named)
+    merged.explain()
+    assert re.search(r"HashAggregate\(keys=\[source_id#\w+\], functions=\[\]", capsys.readouterr().out)
+    assert_same_rows(merged.select("source_id", "inferred_ts"), [(0, JAN), (1, JAN)])
+
+
 def replayed_placeholders(source: str, entity: str, parent: str) -> list[tuple]:
     """A dimension's versions after every run has been applied to plain dictionaries, row by row."""
     members = ask(
