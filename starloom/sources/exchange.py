@@ -11,12 +11,12 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from starloom.files import OwnFolder, matching_paths, move
-from starloom.model import TEXT
+from starloom.model import MONEY, TEXT, TIME, schema_of
 from starloom.sources.tables import WorkTable, marked_writer
 
 DIALECT = {
@@ -63,14 +63,19 @@ def replace_export(rows: DataFrame, folder: str) -> None:
         incoming.remove()
 
 
-def import_csv(spark: SparkSession, folder: str, schema: StructType, not_null: Sequence[str] = ()) -> DataFrame:
+def import_csv(
+    spark: SparkSession, folder: str, schema: StructType, not_null: Sequence[str] = (), by_cast: Sequence[str] = ()
+) -> DataFrame:
     """Read all exchange files of a folder, typed by position.
 
     Reading fails on a record with the wrong number of fields, a value that does not fit its type,
-    or a null in one of the columns ``not_null``.
+    or a null in one of the columns ``not_null``. The columns ``by_cast`` are read as text and then cast,
+    which for times and decimals is faster than the reader's own parsing, but takes more spellings of a time.
     """
     texts = _texts(schema)
-    rows = spark.read.schema(schema).options(**DIALECT).csv(folder, mode="FAILFAST", multiLine=bool(texts))
+    fields = schema_of(**{column.name: TEXT if column.name in by_cast else column.dataType for column in schema})
+    records = spark.read.schema(fields).options(**DIALECT).csv(folder, mode="FAILFAST", multiLine=bool(texts))
+    rows = records.withColumns({name: _cast_or_fail(schema[name]) for name in by_cast})
     restored = {text: F.regexp_replace(text, r"\A\\(\\+N)\z", "$1") for text in texts}
     checked = {name: F.coalesce(name, F.raise_error(f"{name} must not be null")) for name in not_null}
     return rows.withColumns(restored | checked)
@@ -86,7 +91,13 @@ class Export(WorkTable):
         export_csv(rows, folder.path)
 
     def _load(self, folders: list[str]) -> DataFrame:
-        return import_csv(self.spark, folders[0], self.schema, self.not_null) if folders else self._empty()
+        by_cast = [column.name for column in self.schema if column.dataType in (TIME, MONEY)]
+        return import_csv(self.spark, folders[0], self.schema, self.not_null, by_cast) if folders else self._empty()
+
+
+def _cast_or_fail(column: StructField) -> Column:
+    text, problem = F.col(column.name), f"{column.name} must be a {column.dataType.simpleString()}"
+    return F.when(text.isNotNull(), F.coalesce(text.try_cast(column.dataType), F.raise_error(problem)))
 
 
 def _texts(schema: StructType) -> list[str]:

@@ -6,6 +6,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from starloom.functions.clock import instant
@@ -15,6 +16,7 @@ from starloom.operators.fact_merge import distinct_sales, merge_facts, resolve_s
 from starloom.operators.sieves import SIEVE_BITS, mark_caught, sieve_of
 from starloom.plans.warehouse import Warehouse
 from starloom.session import materialized
+from starloom.sources.exchange import import_csv
 from tests.support import FEB, JAN, assert_same_rows, rows_of
 
 ONE = Decimal(1)
@@ -82,3 +84,11 @@ def test_tables_of_sales_are_stored_densely(spark, tmp_path):
         table.write(spark.range(0, 1, 1, 1).toDF("store_id"))
         (file,) = Path(table.path).glob("version=*/*.parquet")
         assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
+
+
+@pytest.mark.parametrize(("time", "amount"), [("2024-02-30 00:00:00.000000", "1.00"), (r"\N", "1.0.0")])
+def test_a_value_that_cannot_be_cast_fails_the_import(spark, tmp_path, time, amount):
+    # The damaged records are made up for the test.
+    (tmp_path / "part.csv").write_text(f"1,1,1,1,1,{time},1,{amount},0.00\n")
+    with pytest.raises(Exception, match="must be a"):
+        import_csv(spark, str(tmp_path), SALES.staging_schema, by_cast=["transaction_time", "amount"]).collect()
