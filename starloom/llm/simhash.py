@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from starloom.llm.arrays import bounded_slices, expand, flattened, offsets_of, slice_hashes
 from starloom.llm.frames import annotate, has_unique_ids, keyed, map_batches, unkeyed
 from starloom.operators.components import connected_components
-from starloom.operators.joins import lookup, lookup_expanded
+from starloom.operators.joins import lookup, lookup_expanded, lookup_shuffled
 from starloom.session import materialized
 
 SHINGLE_WORDS, MAX_DISTANCE, HASH_SEED = 3, 3, 42
@@ -63,7 +63,8 @@ def near_duplicate_groups(
     signed = materialized(with_fingerprints(docs, shingle_words, ["doc_id"]))
     firsts = _with_groups(signed.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), max_distance)
     least = firsts.groupBy("group").agg(F.min("first").alias("component_id"))
-    return lookup(signed, lookup(firsts, least, "group").select("fingerprint", "component_id"), "fingerprint")
+    components = lookup_shuffled(firsts, least, "group").select("fingerprint", "component_id")
+    return lookup_shuffled(signed, components, "fingerprint")
 
 
 def drop_near_duplicates(
@@ -98,7 +99,7 @@ def _with_groups(firsts: DataFrame, max_distance: int) -> DataFrame:
     """Add to a table of different fingerprints the ``group`` of each, which is one of the group's fingerprints."""
     firsts = materialized(firsts)
     labels = connected_components(hamming_links(firsts.select("fingerprint"), max_distance))
-    labelled = firsts.join(materialized(labels).toDF("fingerprint", "group"), "fingerprint", "left")
+    labelled = lookup_shuffled(firsts, materialized(labels).toDF("fingerprint", "group"), "fingerprint")
     return labelled.withColumn("group", F.coalesce("group", "fingerprint"))
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup_shuffled
 from starloom.session import materialized
 
 
@@ -44,5 +44,5 @@ def _leaders(edges: DataFrame, priority: Column) -> DataFrame:
 
 
 def _relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    found = lookup(rows, labels.toDF(column, "_label"), column)
+    found = lookup_shuffled(rows, labels.toDF(column, "_label"), column)
     return found.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)

@@ -44,6 +44,14 @@ def lookup_optional(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return found.unionByName(rows.where(F.isnull(key)), allowMissingColumns=True)
 
 
+def lookup_shuffled(rows: DataFrame, table: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """A left ``lookup`` in a table about as long as the narrow ``rows`` themselves. Both sides are always shuffled.
+
+    A broadcast would save little, and its hash table takes many times the stored bytes that Spark goes by.
+    """
+    return lookup(rows, table.hint("merge"), on)
+
+
 def lookup_expanded(rows: DataFrame, table: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """An inner ``lookup`` for rows that an ``explode`` has multiplied. Both sides are always shuffled.
 

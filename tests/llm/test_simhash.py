@@ -101,6 +101,13 @@ def test_grouping_near_duplicates_broadcasts_no_probes(spark, capsys):
     assert "Generate explode" in plan and "Broadcast" not in plan
 
 
+def test_fingerprints_and_their_labels_are_never_broadcast(spark, capsys):
+    near_duplicate_groups(documents(spark, [(1, "a b c"), (2, "d e f")])).explain()
+    simhash.connected_components(spark.createDataFrame([(1, 2), (2, 3), (3, 4)], "a long, b long")).explain()
+    plans = capsys.readouterr().out
+    assert "Join" in plans and "Broadcast" not in plans
+
+
 def test_null_ids_repeated_rows_and_clashing_columns(spark):
     rows = [(None, "a b c"), (4, "a b c"), (4, "a b c"), (4, "other words here"), (None, "no id at all")]
     docs = with_clashing_columns(documents(spark, rows))
