@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 
@@ -30,3 +30,9 @@ def digest(columns: Sequence[str], salt: int = 0) -> Column:
     """
     # Spark's hash skips nulls, and so could not tell which of two columns holds a value.
     return F.xxhash64(F.lit(salt), *(part for name in columns for part in (F.isnull(name), F.col(name))))
+
+
+def checksum(rows: DataFrame, columns: Sequence[str]) -> Row:
+    """The number of rows and the sums of their digests' halves, which stand for a table in any order of its rows."""
+    digests = rows.select(digest(columns).alias("row"))
+    return digests.selectExpr("count(*)", "sum(shiftright(row, 32))", "sum(shiftright(shiftleft(row, 32), 32))").first()

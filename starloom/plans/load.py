@@ -34,7 +34,8 @@ def load_run(
     """Load one run into an existing warehouse: parents before children, then the fact, then the aggregate.
 
     All entities are staged side by side, and each is merged as soon as its parent is stored. Once
-    an entity has failed no further merge starts; targets that were finished stay loaded.
+    an entity has failed no further merge starts; targets that were finished stay loaded. A run that is
+    resumed keeps what it has staged, unless the extract has changed since.
 
     Args:
         warehouse: The tables to load.
@@ -44,11 +45,15 @@ def load_run(
         gates: Checks to call before each target is written.
         extract_ts: The run whose extracts to load, if they are not this run's own.
     """
-    pending = [target for target in with_prerequisites(targets) if not warehouse.has_reached(target, run_ts)]
+    targets = with_prerequisites(targets)
+    pending = [target for target in targets if not warehouse.has_reached(target, run_ts)]
+    is_resumed = pending != targets
     loads: dict[Entity, Future] = {}
 
     def load_entity(entity: Entity, earlier: list[Future]) -> None:
-        steps.stage_extract(warehouse, entity, landing.extract(entity, extract_ts or run_ts))
+        extract = landing.extract(entity, extract_ts or run_ts)
+        if not (is_resumed and steps.is_staged(warehouse, entity, extract)):
+            steps.stage_extract(warehouse, entity, extract)
         wait(earlier)
         if any(load.done() and load.exception() for load in list(loads.values())):
             return

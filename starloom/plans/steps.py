@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from starloom.functions.clock import instant
+from starloom.functions.compare import checksum
 from starloom.model import MONTH_STORE, SALES, STORE, Entity, source_of
 from starloom.operators.constraints import constraint_findings, repeated_id_findings
 from starloom.operators.dimension_merge import merge_extract, resolve_parents
@@ -36,6 +37,15 @@ def stage_extract(warehouse: Warehouse, entity: Entity, extract: DataFrame) -> N
     refill_layers(warehouse, entity, export.read())
 
 
+def is_staged(warehouse: Warehouse, entity: Entity, extract: DataFrame) -> bool:
+    """Whether staging and temp both hold just this extract. Each is read once, and no row is shuffled."""
+    layers = warehouse.staging[entity], warehouse.temp[entity]
+    if not all(layer.versions() for layer in layers):
+        return False
+    wanted = checksum(extract, entity.staging_schema.names)
+    return all(checksum(layer.read(), layer.schema.names) == wanted for layer in layers)
+
+
 def refill_layers(warehouse: Warehouse, entity: Entity, rows: DataFrame) -> None:
     """Replace the staging table by the rows, and then the temp table by staging."""
     staging = warehouse.staging[entity]

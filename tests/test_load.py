@@ -18,7 +18,7 @@ from starloom.loads import (
     warehouse_repeated_run,
     warehouse_restart_after_stop,
 )
-from starloom.model import COUNTRY, CUSTOMER, MONTH_STORE, SALES, STORE, TARGETS, with_prerequisites
+from starloom.model import COUNTRY, CUSTOMER, MONTH_STORE, REGION, SALES, STORE, TARGETS, with_prerequisites
 from starloom.plans.catalog import layer_tables
 from starloom.plans.gates import LoadStopped, refuse_findings, refuse_mass_close, stop_before
 from starloom.plans.load import load_warehouse, rewind_for_late_runs
@@ -110,6 +110,18 @@ def test_a_load_in_many_broken_attempts_equals_an_unbroken_one_down_to_the_keys(
     assert_same_rows(contents(load_warehouse(spark, source, root)), contents(unbroken))
 
 
+def test_a_restart_stages_again_only_the_extracts_that_have_changed(spark, tmp_path):
+    root, tables = str(tmp_path / "warehouse"), {"src_country": landed({JAN: [(1, "A")]})}
+    for attempt, (name, version) in enumerate([("North", 0), ("North", 0), ("South", 1)]):
+        sent = write_landing(tmp_path / str(attempt), [JAN], **tables, src_region=landed({JAN: [(1, 1, name)]}) * 2)
+        with pytest.raises(LoadStopped):
+            load_warehouse(spark, sent, root, ["region"], [stop_before("region", JAN)])
+        warehouse = Warehouse(spark, root)
+        for layer in (warehouse.exports, warehouse.staging, warehouse.temp):
+            assert layer[REGION].newest_version() == version
+            assert rows_of(layer[REGION].read()) == [(1, 1, 1, name)] * 2
+
+
 def test_a_lagging_target_keeps_the_dimension_versions_that_it_still_needs(spark, source, unbroken, tmp_path):
     with pytest.raises(LoadStopped):
         load_warehouse(spark, source, str(tmp_path), ["region"], [stop_before("region", FEB)])
