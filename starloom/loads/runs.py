@@ -138,16 +138,22 @@ def _for_targets(build: Callable[[str], DataFrame]) -> DataFrame:
 
 
 def _totals_by_name(layer: str, table: Table) -> str:
-    columns = table.schema.names
-    distinct_ids = next((f"count(DISTINCT {name})" for name in ("id", "source_id") if name in columns), "NULL")
+    columns, view = table.schema.names, f"{layer}.{table.name}"
+    distinct_ids = next((_distinct_count(view, name) for name in ("id", "source_id") if name in columns), "NULL")
     return f"""
         SELECT '{layer}' AS layer, '{table.name}' AS table_name, count(*) AS row_count, {distinct_ids} AS distinct_ids,
             {"count_if(active_flag)" if "active_flag" in columns else "NULL"} AS active_rows,
             CAST({"zeroifnull(sum(amount))" if "amount" in columns else "NULL"} AS decimal(38, 2)) AS amount
-        FROM {layer}.{table.name}
+        FROM {view}
     """
 
 
+def _distinct_count(view: str, number: str) -> str:
+    """A subquery for the exact count of an integer's values. Up to 64 neighbouring ones are shuffled as one word."""
+    words = f"SELECT bit_or(shiftleft(1L, int({number} & 63))) AS bits FROM {view} GROUP BY shiftright({number}, 6)"
+    return f"(SELECT zeroifnull(sum(bit_count(bits))) FROM ({words}))"
+
+
 def _without_keys(warehouse: Warehouse, target: str) -> DataFrame:
     """A target with every surrogate key spelled out as what it stands for."""
     views = {SALES.name: facts_by_source_ids, MONTH_STORE: appended_totals}
