@@ -73,7 +73,8 @@ def split_unsettled(rows: DataFrame, sale_id: str, unsettled: DataFrame) -> tupl
 def with_version_keys(sales: DataFrame, keys: Mapping[Entity, DataFrame]) -> DataFrame:
     """Add the keys of each sale's store, product and customer, and the ``reason`` to reject it if any."""
     sales = lookup_optional(sales, keys[CUSTOMER], CUSTOMER.id_column)
-    for dimension in (STORE, PRODUCT):
+    # Stores are few and need no shuffle, so their key is added last instead of being carried through one.
+    for dimension in (PRODUCT, STORE):
         sales = lookup(sales, keys[dimension], dimension.id_column)
     return sales.withColumn("reason", _reject_reason(F.isnotnull("store_id_sk"), F.isnotnull("product_id_sk")))
 

@@ -32,6 +32,9 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     stand_in = f"~{replaced[0]} AS _stand_in" if replaced else f"hash({', '.join(keys)}) AS _stand_in"
     entries = table.selectExpr(*[name for name in table.columns if name not in replaced], stand_in)
     kept = [key for key in keys if key not in replaced]
+    if not kept:
+        # As part of the condition, the stand-in is computed where it is needed instead of travelling with each row.
+        return rows.join(entries, F.expr(f"~{replaced[0]} = _stand_in"), how).drop("_stand_in")
     return rows.selectExpr("*", stand_in).join(entries, ["_stand_in", *kept], how).drop("_stand_in")
 
 

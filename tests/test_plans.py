@@ -15,7 +15,7 @@ from starloom.operators.joins import lookup
 from starloom.session import materialized
 from starloom.sources.landing import Landing
 from starloom.streaming import stream_product_parent_history
-from tests.support import APR, assert_as_defined, configured
+from tests.support import APR, assert_as_defined, assert_same_rows, configured
 
 # The least that a session must allow, with the sizes scaled down to those of the test.
 PLAIN_SKEW_SETTINGS = {
@@ -70,6 +70,14 @@ def test_the_fact_is_merged_in_one_scan_and_one_shuffle_and_null_customers_skip_
     assert "Join" not in plan and "max(" not in plan
 
 
+def test_a_lookup_shuffles_no_second_copy_of_an_integer_key(spark, spread_out, plan_of):
+    keys = [None, 0, -1, 2**63 - 1, -(2**63)]
+    rows = spark.createDataFrame([("sale", key) for key in (*keys, 7)], "kind string, key long")
+    found = lookup(rows, spark.createDataFrame([(key, key) for key in keys], "key long, label long"), "key")
+    assert "hashpartitioning(~key" in plan_of(found)
+    assert_same_rows(found, [("sale", 7, None), *(("sale", key, key) for key in keys)])
+
+
 def test_all_runs_are_compared_in_one_shuffle(spark, landings, plan_of):
     assert plan_of(run_job(spark, "customer_attribute_changes", landings["small"])).count("Exchange") == 1
 
