@@ -53,6 +53,11 @@ SALES_PARQUET = {
     "compression": "zstd",
     "parquet.compression.codec.zstd.level": "1",
     "parquet.enable.dictionary": "false",
+    # Only columns with few different values are the smaller for a dictionary.
+    "parquet.enable.dictionary#store_id_sk": "true",
+    "parquet.enable.dictionary#quantity": "true",
+    "parquet.enable.dictionary#load_date": "true",
+    "parquet.enable.dictionary#change_flags": "true",
 }
 
 

@@ -92,3 +92,12 @@ def test_a_value_that_cannot_be_cast_fails_the_import(spark, tmp_path, time, amo
     (tmp_path / "part.csv").write_text(f"1,1,1,1,1,{time},1,{amount},0.00\n")
     with pytest.raises(Exception, match="must be a"):
         import_csv(spark, str(tmp_path), SALES.staging_schema, by_cast=["transaction_time", "amount"]).collect()
+
+
+def test_only_the_columns_of_a_fact_that_have_few_values_get_a_dictionary(spark, tmp_path):
+    table = Warehouse(spark, str(tmp_path)).targets[SALES.name]
+    table.write(spark.range(0, 1000, 1, 1).selectExpr("id % 7 AS store_id_sk", "id % 7 AS product_id_sk"))
+    (file,) = Path(table.path).glob("version=*/*.parquet")
+    columns = pq.read_metadata(file).row_group(0).to_dict()["columns"]
+    has_dictionary = {column["path_in_schema"]: column["has_dictionary_page"] for column in columns}
+    assert has_dictionary["store_id_sk"] and not has_dictionary["product_id_sk"]
