@@ -54,13 +54,16 @@ def unsettled_ids(stored: DataFrame, extract: DataFrame, closed: Mapping[Entity,
     for link in SALES.links:
         marked = mark_caught(facts, link.key_column, sieve_of(closed[link], "id_sk"), "is_closed")
         facts = marked.withColumn("is_current", F.expr("is_current AND NOT is_closed")).drop("is_closed")
-    content = digest(SALES.values).alias("content")
+    content = digest(SALES.values)
+    # A sale above all stored ids, as every sale of a first load is, has no fact to be compared with.
+    may_be_stored = F.coalesce(F.col("id") <= stored.agg(F.max("source_id")).scalar(), F.lit(False))
+    compared = extract.where(may_be_stored).select("id", content.alias("content"), F.lit(1).alias("weight"))
     # An id has one fact at most, so only a current fact and a single sale balance each other.
-    sides = extract.select("id", content, F.lit(1).alias("weight")).union(
-        facts.select("source_id", content, F.expr("if(is_current, -1, 1)"))
+    sides = compared.union(
+        facts.select("source_id", F.when(F.col("is_current"), content).otherwise(0), F.expr("if(is_current, -1, 1)"))
     )
     balances = sides.groupBy("id").agg(F.expr("sum(weight) = 0 AND bit_xor(content) = 0 AS is_settled"))
-    return sieve_of(balances.where("NOT is_settled"), "id")
+    return sieve_of(union_all([balances.where("NOT is_settled"), extract.where(~may_be_stored)]), "id")
 
 
 def split_unsettled(rows: DataFrame, sale_id: str, unsettled: DataFrame) -> tuple[DataFrame, DataFrame]:

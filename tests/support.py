@@ -116,6 +116,14 @@ def rows_scanned(collected: DataFrame) -> int:
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans if "Scan parquet" in scan.nodeName())
 
 
+def rows_shuffled(collected: DataFrame) -> int:
+    """The rows written to the shuffles of a query that has been collected with adaptive execution off."""
+    steps = [collected._jdf.queryExecution().executedPlan()]
+    for step in steps:
+        steps.extend(step.children().apply(place) for place in range(step.children().size()))
+    return sum(step.metrics().apply("shuffleRecordsWritten").value() for step in steps if step.nodeName() == "Exchange")
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Change session settings for one block."""

@@ -17,7 +17,7 @@ from starloom.operators.sieves import SIEVE_BITS, mark_caught, sieve_of
 from starloom.plans.warehouse import Warehouse
 from starloom.session import materialized
 from starloom.sources.exchange import import_csv
-from tests.support import FEB, JAN, assert_same_rows, rows_of
+from tests.support import FEB, JAN, assert_same_rows, configured, rows_of, rows_shuffled
 
 ONE = Decimal(1)
 
@@ -47,6 +47,17 @@ def test_only_a_single_unchanged_sale_with_current_keys_is_settled(spark):
         assert_same_rows(split_unsettled(rows, sale_id, unsettled)[1].select(sale_id), [(1,), (2,)])
 
 
+@pytest.mark.parametrize("known", [0, 10])
+def test_sales_above_all_stored_ids_are_unsettled_without_being_compared(spark, known):
+    extract = spark.range(6400).to(SALES.staging_schema)
+    stored = spark.range(known).toDF("source_id").to(FACT_SCHEMA)
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        unsettled = unsettled_ids(stored, extract, dict.fromkeys(SALES.links, spark.range(1).toDF("id_sk")))
+        unsettled.collect()
+    assert 0 < rows_shuffled(unsettled) < 640
+    assert_same_rows(split_unsettled(extract, "id", unsettled)[1].select("id"), [(n,) for n in range(known)])
+
+
 def test_leaving_settled_facts_out_of_the_merge_changes_no_row_and_no_key(spark):
     keys = {link: spark.sql(f"SELECT 1L AS {link.id_column}, 11L AS {link.key_column}") for link in SALES.links}
     extract = spark.range(20_000).selectExpr("id AS row_id", "id", *(f"1L AS {name}" for name in SALES.link_ids))
