@@ -119,13 +119,12 @@ def merge_facts(
     # Rows without an id are spread by another number, and their copy number keeps them from parting a pair.
     values = f"struct({', '.join(_REFRESHED)})"
     facts = stored.selectExpr(
-        *(name for name in FACT_SCHEMA.names if name not in _REFRESHED),
+        *(name for name in FACT_SCHEMA.names if name not in ("source_id", *_REFRESHED)),
         "coalesce(source_id, id_sk) AS number",
         "if(source_id IS NULL, -1L, 0L) AS copy_no",
         f"{values} AS old",
     )
     sales = counted_copies(loadable).selectExpr(
-        "id AS source_id",
         "coalesce(id, row_id) AS number",
         "coalesce(copy_no, if(id IS NULL, 1L, 0L)) AS copy_no",
         f"{values} AS new",
@@ -136,7 +135,9 @@ def merge_facts(
     def is_same(step: int) -> Column:
         return F.coalesce(F.col("source_id") == F.lead("source_id", step).over(line), F.lit(False))
 
-    rows = union_all([facts, sales, pairs]).withColumn("lane", lane_of(["number", "copy_no"]))
+    # The lane and the id follow from the number, so they are worked out after the shuffle instead of being sent.
+    lane, sale_id = lane_of(["number", "copy_no"]), F.expr("if(copy_no = 0, number, NULL)")
+    rows = union_all([facts, sales, pairs]).repartition(lane).withColumns({"lane": lane, "source_id": sale_id})
     sale = F.when(is_same(1), F.lead("new").over(line)).otherwise(F.col("new"))
     is_pair = F.isnull("old") & F.isnull("new")
     turn = F.sum(F.when(is_pair, 2).otherwise(1)).over(line.rowsBetween(Window.unboundedPreceding, 0))

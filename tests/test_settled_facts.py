@@ -79,6 +79,14 @@ def test_ids_that_share_a_bit_or_a_row_number_are_not_taken_for_repeats(spark):
     )
 
 
+def test_the_merge_shuffles_neither_its_lane_nor_a_second_copy_of_the_id(spark, capsys):
+    sales = spark.range(3).selectExpr(*(f"id AS {name}" for name in ("id", "row_id", "row_count", *SALES.link_keys)))
+    sales = sales.withColumns({name: F.lit(None).cast(SALES.columns[name]) for name in SALES.values})
+    merge_facts(spark.createDataFrame([], FACT_SCHEMA), sales, instant(JAN), F.lit(0)).explain()
+    _, before_the_shuffle = capsys.readouterr().out.split("Exchange", 1)
+    assert " AS lane#" not in before_the_shuffle and " AS source_id#" not in before_the_shuffle
+
+
 def test_two_states_of_a_table_are_compared_without_shuffling_their_values(spark, capsys):
     schema = "id_sk long, first string, last string"
     before = spark.createDataFrame([(1, "a", None), (2, "a", None), (3, "ab", "c"), (4, None, None)], schema)
